@@ -53,7 +53,8 @@ def trace_transfers(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) ->
         F.when(is_source, document).otherwise(lot).alias("target"),
         (~is_source).cast("int").alias("hops"),
     )
-    reached = graphs.nearest_roots(edges, origin_lots(movements, spec).select(lot.alias("node"))).select(
+    nodes = graphs.nearest_roots(edges, origin_lots(movements, spec).select(lot.alias("node")))
+    reached = nodes.where(F.col("node").startswith(_LOT_NODE)).select(
         lot_of("node").alias("lot"), lot_of("root").alias("seed_lot"), "hops"
     )
     unnamed = movements.where(spec.is_consumption() & ~spec.names_family())

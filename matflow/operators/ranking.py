@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matflow.operators.joins import lookup
+from matflow.session import materialize
 
 RUN = "_run"
 
@@ -54,6 +55,29 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return local.withColumn("previous", linked).drop(RUN, "_opens_run", "_closes_run")
 
 
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add `running`, the sum of the non-null `value` up to and including the row, and the group's `total`.
+
+    Each run is summed on its own, and then raised by the sum of the group's earlier runs.
+    """
+    so_far = Window.partitionBy(*keys, RUN).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Runs are cut by sampling, so they are stored to be the same in both uses below.
+    local = materialize(sorted_runs(rows, [*keys, *order]).withColumn("running", F.sum(value).over(so_far)), "runs")
+    group = Window.partitionBy(*keys)
+    runs = (
+        local.groupBy(*keys, RUN)
+        .agg(F.sum(value).alias("_sum"))
+        .select(
+            *keys,
+            RUN,
+            (F.sum("_sum").over(group.orderBy(RUN)) - F.col("_sum")).alias("_earlier"),
+            F.sum("_sum").over(group).alias("total"),
+        )
+    )
+    raised = lookup(local, runs, [*keys, RUN], "inner", match_null=True)
+    return raised.withColumn("running", F.col("running") + F.col("_earlier")).drop(RUN, "_earlier")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
     """Each group's exact `median` of the non-null column `value`; for an even count, the middle two's mean.
 

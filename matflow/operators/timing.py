@@ -9,12 +9,15 @@ from matflow.functions.aggregates import total
 from matflow.spec import has_real_order, is_issue
 
 
-def order_milestones(movements: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Per real order: `start_date`, its first issue, and `packed_date`, its first dated notification."""
+def order_milestones(movements: DataFrame, notifications: DataFrame, *details: Column) -> DataFrame:
+    """Per real order: `start_date`, its first issue, and `packed_date`, its first dated notification.
+
+    `details` are further aggregates over the order's issues.
+    """
     starts = (
         movements.where(is_issue() & has_real_order())
         .groupBy("order_id")
-        .agg(F.min("entry_date").alias("start_date"))
+        .agg(F.min("entry_date").alias("start_date"), *details)
         .where(F.col("start_date").isNotNull())
     )
     packed = notifications.groupBy("order_id").agg(F.min("notified_at").cast("date").alias("packed_date"))

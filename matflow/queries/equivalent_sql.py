@@ -9,13 +9,18 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from matflow.sources.plant import MOVEMENTS
+
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def equivalent_sql(name: str) -> str:
-    """The statement in `<name>.sql`, made self-contained with those that it uses."""
-    parts: dict[str, str] = {}
+def equivalent_sql(name: str, movements: str | None = None) -> str:
+    """The statement in `<name>.sql`, made self-contained with those that it uses.
+
+    `movements` names a statement whose result takes the place of the movement table.
+    """
+    parts = {MOVEMENTS: equivalent_sql(movements)} if movements else {}
 
     def include(part: str) -> None:
         text = _FILES[part].read_text(encoding="utf-8")
