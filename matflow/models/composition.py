@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +19,15 @@ from matflow.session import materialize, materialize_measured
 from matflow.sources.table_folder import TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
 
+# The commonest materials each become an input of the model.
+_N_MATERIALS = 64
+
 
 def order_features(issues: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
     """Per order and kind of sheet: the issues under that name, and how many layers' worth they add up to.
 
-    Family and carrier are also counted together, since one is often booked as the other.
+    Family and carrier are also counted together, since one is often booked as the other. `materials` lists
+    the order's material codes, which give away the products that are made most.
     """
     kind = F.col("kind")
     groups = [kind == name for name in sheet_kinds(spec)] + [kind.isin(spec.name, spec.carrier_name)]
@@ -32,7 +36,8 @@ def order_features(issues: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> Data
     for number, belongs in enumerate(groups):
         features.append(F.count_if(belongs).alias(f"issues_{number}"))
         features.append(F.coalesce(total(F.when(belongs, size)) / area, F.lit(0)).alias(f"layers_{number}"))
-    return issues.withColumn("kind", named_sheet_kind(spec)).groupBy("order_id").agg(*features)
+    materials = F.collect_set(F.coalesce("material", F.lit(""))).alias("materials")
+    return issues.withColumn("kind", named_sheet_kind(spec)).groupBy("order_id").agg(materials, *features)
 
 
 def predict_composition(
@@ -59,14 +64,19 @@ def predict_composition(
         if known["commonest"] is None:
             scored = orders.withColumn("predicted_composition", F.lit(None).cast("string"))
         else:
+            amounts = features.drop("order_id", "materials").columns
             stages = [
                 StringIndexer(inputCol="composition", outputCol="label"),
-                VectorAssembler(inputCols=features.columns[1:], outputCol="features"),
-                RandomForestClassifier(numTrees=16, maxDepth=7, featureSubsetStrategy="0.5", seed=1),
+                CountVectorizer(inputCol="materials", outputCol="has_material", vocabSize=_N_MATERIALS),
+                VectorAssembler(inputCols=["has_material", *amounts], outputCol="features"),
+                RandomForestClassifier(numTrees=16, maxDepth=8, maxBins=16, featureSubsetStrategy="0.3", seed=1),
             ]
-            indexer, assembler, forest = fit_and_reload(draft, stages, orders.where(is_training)).stages
-            naming = IndexToString(inputCol="prediction", outputCol="predicted_composition", labels=indexer.labels)
-            scored = naming.transform(forest.transform(assembler.transform(orders.where(~is_training))))
-        rows = draft.replace(PREDICTIONS, scored.select("order_id", label.alias("actual_composition"), "predicted_composition"))
-        hits = (F.col("actual_composition") == guess for guess in (F.col("predicted_composition"), known["commonest"]))
+            model = fit_and_reload(draft, stages, orders.where(is_training))
+            labels = model.stages[0].labels
+            naming = IndexToString(inputCol="prediction", outputCol="predicted_composition", labels=labels)
+            scored = naming.transform(model.transform(orders))
+        others = scored.where(~is_training).withColumnRenamed("composition", "actual_composition")
+        rows = draft.replace(PREDICTIONS, others.select("order_id", "actual_composition", "predicted_composition"))
+        actual = F.col("actual_composition")
+        hits = actual == F.col("predicted_composition"), actual == known["commonest"]
         return Predictions(rows, evaluate(draft, rows, "accuracy", *hits))

@@ -15,6 +15,7 @@ from matflow.sources.table_folder import Draft, TableFolder
 log = logging.getLogger(__name__)
 
 PREDICTIONS = "predictions"
+MODEL = "model"
 
 # Order models learn from the time before this day, and are judged on the time since.
 DEFAULT_CUTOFF = datetime.date(2025, 1, 1)
@@ -38,15 +39,13 @@ class Predictions:
 
 def fit_and_reload(draft: Draft, stages: list, training: DataFrame) -> PipelineModel:
     """Fit a pipeline, save it with the draft and return the saved copy, so that scoring proves it usable."""
-    subfolder = draft.new_subfolder("model")
-    Pipeline(stages=stages).fit(training).save(f"{draft.path}/{subfolder}")
-    draft.note("model", subfolder)
+    Pipeline(stages=stages).fit(training).save(draft.attach(MODEL))
     return load_model(draft)
 
 
 def load_model(folder: TableFolder | Draft) -> PipelineModel:
     """The model that a job last saved in the folder."""
-    return PipelineModel.load(f"{folder.path}/{folder.notes()['model']}")
+    return PipelineModel.load(folder.attachment(MODEL))
 
 
 def evaluate(draft: Draft, rows: DataFrame, metric: str, model: Column, baseline: Column) -> Evaluation:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import by_known, gross
 from matflow.functions.text import is_filled, matches
-from matflow.operators.joins import lookup
+from matflow.operators.joins import fan_out, lookup
 from matflow.operators.lineage import with_origin_seed
 from matflow.operators.ranking import with_running_total
 from matflow.session import materialize
@@ -56,7 +56,7 @@ def as_built(
     slots = _numbered_layers(layers, spec)
     orders = lookup(latest.where(has_real_order()), slots.select("product").distinct(), "product", "left_semi")
     orders = materialize(orders.select("order_id", "product"), "orders")
-    planned = lookup(orders, slots.drop("n_slots"), "product", "inner")
+    planned = fan_out(orders, slots.drop("n_slots"), "product")
     assigned = _fill_slots(_consumed_sheets(movements, orders, slots, spec), slots)
 
     slot = ["order_id", "product", *_SHEET, "slot"]
@@ -73,10 +73,15 @@ def as_built(
 
 
 def _numbered_layers(layers: DataFrame, spec: FamilySpec) -> DataFrame:
-    """The layers that have a position; those of the same sheet in a product are `slot` 0 to `n_slots` - 1."""
+    """The layers that have a position; those of the same sheet in a product are `slot` 0 to `n_slots` - 1.
+
+    A layer without a thickness is given the one that is usual for its class.
+    """
+    usual = layers.groupBy("layer_class").agg(F.mode("thickness", deterministic=True).alias("usual"))
+    thickness = F.coalesce("thickness", "usual").alias("thickness")
     kind = F.when(spec.is_family_layer(), spec.name).when(spec.is_carrier_layer(), spec.carrier_name)
-    placed = layers.where(F.col("position").isNotNull()).select(
-        "product", kind.otherwise(F.col("layer_type")).alias("kind"), "thickness", "position"
+    placed = lookup(layers.where(F.col("position").isNotNull()), usual, "layer_class").select(
+        "product", kind.otherwise(F.col("layer_type")).alias("kind"), thickness, "position"
     )
     counted = with_running_total(placed, ["product", *_SHEET], ["position"], F.lit(1))
     return counted.select(*placed.columns, (F.col("running") - 1).alias("slot"), F.col("total").alias("n_slots"))

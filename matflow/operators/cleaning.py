@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +42,23 @@ def order_key(text: Column) -> Column:
     return padded_key(text, ORDER_ID_WIDTH)
 
 
+@cache
+def parsed_values() -> dict[str, Column]:
+    """The typed values of a raw movement. Built once, as that takes about a thousand calls to the JVM."""
+    return {
+        "order_id": order_key(F.col("orden")),
+        "quantity": signed_number(F.col("cantidad")),
+        "amount": signed_number(F.col("importe")),
+        "entry_date": compact_date(F.col("registrado_el")),
+    }
+
+
 def clean_movements(raw: DataFrame) -> DataFrame:
     """`CLEANED_COLUMNS`, followed by the other source columns unchanged. Works on streams too.
 
     No row is dropped or merged: a number or date that cannot be read becomes null.
     """
-    typed = raw.withColumnsRenamed(_RENAMED).withColumns(
-        {
-            "order_id": order_key(F.col("orden")),
-            "quantity": signed_number(F.col("cantidad")),
-            "amount": signed_number(F.col("importe")),
-            "entry_date": compact_date(F.col("registrado_el")),
-        }
-    )
+    typed = raw.withColumnsRenamed(_RENAMED).withColumns(parsed_values())
     dated = typed.withColumns({"year": F.year("entry_date"), "month": F.trunc("entry_date", "month")})
     carried = [name for name in typed.columns if name not in CLEANED_COLUMNS]
     return dated.select(*CLEANED_COLUMNS, *carried)

@@ -14,6 +14,7 @@ from matflow.operators.ranking import top_n, top_per_group
 from matflow.spec import DEFAULT_FAMILY, ISSUE_TYPES, FamilySpec
 
 GROUP_KEYS = ("description", "material", "year", "month", "movement_type", "lot", "order_id")
+FAMILY_GROUP_KEYS = ("lot", "order_id", "year", "month", "description")
 
 # The metrics to rank by, each with the unrounded total that decides the ranking.
 METRICS = {"quantity": "quantity", "amount_billions": "amount", "n_movements": "n_movements"}

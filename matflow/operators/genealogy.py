@@ -36,11 +36,11 @@ def lot_genealogy(movements: DataFrame) -> DataFrame:
     return paths.select(F.col("target").alias("lot"), F.col("source").alias("ancestor_lot"), "hops")
 
 
-def trace_transfers(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
-    """The lots that family material was transferred into, with the consumption that the origin rule misses.
+def descendants(movements: DataFrame, seeds: DataFrame) -> DataFrame:
+    """`lot, seed_lot, hops` for each other lot that transfers lead to from the distinct lots in `seeds`.
 
-    `seed_lot` is the nearest lot that the origin warehouse describes as the family. The search passes
-    through the documents themselves, so the lots of a large document are never paired up.
+    `seed_lot` is the nearest seed, the smallest among equals. The search passes through the documents
+    themselves, so the lots of a large document are never paired up.
     """
 
     def lot_of(node: str) -> Column:
@@ -53,10 +53,14 @@ def trace_transfers(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) ->
         F.when(is_source, document).otherwise(lot).alias("target"),
         (~is_source).cast("int").alias("hops"),
     )
-    nodes = graphs.nearest_roots(edges, origin_lots(movements, spec).select(lot.alias("node")))
-    reached = nodes.where(F.col("node").startswith(_LOT_NODE)).select(
-        lot_of("node").alias("lot"), lot_of("root").alias("seed_lot"), "hops"
-    )
+    nodes = graphs.nearest_roots(edges, seeds.select(lot.alias("node")))
+    lots = nodes.where(F.col("node").startswith(_LOT_NODE))
+    return lots.select(lot_of("node").alias("lot"), lot_of("root").alias("seed_lot"), "hops")
+
+
+def trace_transfers(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
+    """The `descendants` of the family's origin lots, with the consumption that the origin rule misses."""
+    reached = descendants(movements, origin_lots(movements, spec))
     unnamed = movements.where(spec.is_consumption() & ~spec.names_family())
     figures = ("n_rows", "n_orders", "quantity")
     usage = lookup(unnamed, reached.select("lot"), "lot", "left_semi").groupBy("lot").agg(*measures(*figures))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import LIST_SEPARATOR, by_known, joined_list, measures, total
@@ -91,7 +91,7 @@ def lot_consumption(rows: DataFrame) -> DataFrame:
         .agg((F.grouping("warehouse") == 0).alias("by_warehouse"), *measures("n_rows", "quantity", "amount"))
     )
 
-    def overall(name: str):
+    def overall(name: str) -> Column:
         return total(F.when(F.col("by_warehouse"), F.col(name))).alias(name)
 
     share = F.struct("warehouse", F.concat_ws("=", "warehouse", "n_rows").alias("text"))

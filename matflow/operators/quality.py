@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matflow import schemas
-from matflow.functions.parsing import compact_date, signed_number
+from matflow.operators.cleaning import parsed_values
 from matflow.operators.joins import lookup
 from matflow.operators.ranking import exact_median
 from matflow.operators.status import names_product
@@ -31,11 +31,12 @@ def _names_of_true(conditions: dict[str, Column]) -> list[Column]:
 def check_movements(raw: DataFrame) -> DataFrame:
     """Add `reasons`: the comma-separated `CHECKS` that a raw movement fails; empty text if it passes."""
     schemas.require_columns(raw, schemas.MOVEMENTS, "The movement table")
+    parsed = parsed_values()
     failures = (
         F.col("id").isNull(),
-        compact_date(F.col("registrado_el")).isNull(),
-        signed_number(F.col("cantidad")).isNull(),
-        signed_number(F.col("importe")).isNull(),
+        parsed["entry_date"].isNull(),
+        parsed["quantity"].isNull(),
+        parsed["amount"].isNull(),
         F.greatest(*[F.col(name).isNull() for name in _KEY_COLUMNS]),
     )
     return raw.withColumn("reasons", F.concat_ws(",", *_names_of_true(dict(zip(CHECKS, failures)))))

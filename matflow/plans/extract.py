@@ -21,6 +21,7 @@ from matflow.spec import PREPACK_STAGE
 log = logging.getLogger(__name__)
 
 MANIFESTS = "manifests"
+DEFAULT_PORTIONS = 64
 
 # Finished portions gather under this name, where no reader of the snapshot looks.
 _UNFINISHED = f"{MOVEMENTS}_unfinished"
@@ -75,7 +76,11 @@ def _record_manifest(draft: Draft, table: str, source: Source, seconds: float, f
 
 
 def extract_movements_in_portions(
-    source: Source, target: TableFolder, run_id: str, portions: int = 64, max_portions: int | None = None
+    source: Source,
+    target: TableFolder,
+    run_id: str,
+    portions: int = DEFAULT_PORTIONS,
+    max_portions: int | None = None,
 ) -> dict | None:
     """Copy the movements by ranges of id, so that a run that stops can go on where it was.
 

@@ -18,7 +18,7 @@ from matflow.operators.cleaning import clean_movements
 from matflow.operators.joins import Keys, having_key, lacking_key
 from matflow.operators.lineage import trace_origin
 from matflow.operators.lots import lot_summary
-from matflow.session import materialize
+from matflow.session import cached
 from matflow.sources.plant import MOVEMENTS
 from matflow.sources.table_folder import Bucketing, Draft
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
@@ -83,7 +83,15 @@ def merge_lot_summary(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAU
     """
     keyed = updates.where(F.col("id").isNotNull())
     replaced = having_key(draft.read(MOVEMENTS, draft.buckets_of(MOVEMENTS, keyed)), keyed, "id")
-    touched = materialize(replaced.select("lote").union(keyed.select("lote")).dropna().distinct(), "touched-lots")
     merge_movements(draft, updates)
-    fresh = _summarise(having_key(draft.read(MOVEMENTS), touched, "lote"), spec)
-    rewrite_keys(draft, LOT_SUMMARY, touched.toDF("lot"), "lot", lambda outdated: fresh)
+    with cached(replaced.select("lote").union(keyed.select("lote")).dropna().distinct()) as touched:
+        fresh = _summarise(having_key(draft.read(MOVEMENTS), touched, "lote"), spec)
+        rewrite_keys(draft, LOT_SUMMARY, touched.toDF("lot"), "lot", lambda outdated: fresh)
+
+
+def merge_delivery(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:
+    """Merge `updates` into the keyed table, and into the lot summary if one is kept beside it."""
+    if LOT_SUMMARY in draft.names():
+        merge_lot_summary(draft, updates, spec)
+    else:
+        merge_movements(draft, updates)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import cleaning, overview, quality, sketches, versions
-from matflow.session import concurrently
+from matflow.sources.plant import CLEAN_MOVEMENTS
 from matflow.sources.table_folder import TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
 
 log = logging.getLogger(__name__)
 
-CLEAN_MOVEMENTS = "clean_movements"
 DOCUMENT_LINES = "document_lines"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -52,16 +51,10 @@ def store_monthly_pivot(
 def validate_movements(raw: DataFrame, target: TableFolder) -> dict[str, int]:
     """Split the movements into the tables `accepted` and `quarantine`; return the failures per check."""
     checked = quality.check_movements(raw)
-    passes = F.col("reasons") == ""
+    verdict = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINE)
     with target.update() as draft:
-
-        def set_aside() -> dict[str, int]:
-            failing = draft.replace(QUARANTINE, checked.where(~passes))
-            return quality.failures_per_check(failing).first().asDict()
-
-        failures, _ = concurrently(
-            target.spark, set_aside, lambda: draft.replace(ACCEPTED, checked.where(passes).drop("reasons"))
-        )
+        draft.split(checked, verdict, {ACCEPTED: raw.schema, QUARANTINE: checked.schema})
+        failures = quality.failures_per_check(draft.read(QUARANTINE)).first().asDict()
         draft.note("failures", failures)
     log.info("Rows failing each check: %s", failures)
     return failures

@@ -9,12 +9,28 @@ The `.sql` files beside the queries state the same results independently; see `e
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from matflow.session import scratch_folder
 from matflow.sources.table_folder import TableFolder
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that the subpackages define."""
+    packages = [info.name for info in pkgutil.iter_modules(__path__, f"{__name__}.") if info.ispkg]
+    return {
+        name: query
+        for package in packages
+        for name, query in inspect.getmembers(importlib.import_module(package), inspect.isfunction)
+        if query.__module__ == package and not name.startswith("_")
+    }
+
+
 def scratch_tables(spark: SparkSession, label: str) -> TableFolder:
     """An empty `TableFolder` in the cluster's shared scratch space."""
     return TableFolder(spark, scratch_folder(spark, label))

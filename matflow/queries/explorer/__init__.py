@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import explorer, overview
+from matflow.operators.lineage import trace_any
 from matflow.plans.preparation import store_monthly_pivot
 from matflow.queries import scratch_tables
 from matflow.sources.plant import PlantTables
@@ -52,6 +53,15 @@ def explore_family(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     return as_doubles(explorer.explore_family(PlantTables(spark, data_dir).movements, **settings))
 
 
+def explore_family_views(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """The family explorer in every view that it offers: five group keys, each ranked by three metrics.
+
+    `filters` are those of `explorer.filter_family`: descriptions, warehouses and years.
+    """
+    rows = explorer.filter_family(trace_any(PlantTables(spark, data_dir).movements), **filters)
+    return as_doubles(explorer.rank_all_views(rows, explorer.FAMILY_GROUP_KEYS).drop("n_lots"))
+
+
 def monthly_family_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family's quantity per description in the last 24 months with data; the wide form is stored too."""
     return store_monthly_pivot(PlantTables(spark, data_dir).movements, scratch_tables(spark, "pivot"))

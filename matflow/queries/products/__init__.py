@@ -42,6 +42,11 @@ def layer_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.layer_composition(PlantTables(spark, data_dir).layers)
 
 
+def order_family_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's use of the family, with its lots; this needs no notifications or product tables."""
+    return as_doubles(products.order_consumption(trace_origin(PlantTables(spark, data_dir).movements)))
+
+
 def order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family order's consumption and lots beside the product it made, its formula and its status."""
     return as_doubles(_order_products(PlantTables(spark, data_dir)))

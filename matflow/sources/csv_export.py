@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matflow.sources.table_folder import Draft
+from matflow.errors import MissingTableError
+from matflow.sources.table_folder import Draft, TableFolder
 
 # RFC 4180 with a header line: quotes are doubled, and white space around a value belongs to it.
 _DIALECT = {
@@ -34,3 +36,14 @@ def replace_with_csv(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     # that would take empty text too; a random marker matches nothing else.
     options = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
     return draft.adopt(name, [subfolder], rows.schema, file_format="csv", read_options=options)
+
+
+def export_tables(source: TableFolder, target: TableFolder, names: Sequence[str] | None = None) -> dict[str, str]:
+    """Replace the CSV export of the named tables, by default all, and return the folder of each."""
+    names = names or source.names()
+    if not names:
+        raise MissingTableError(f"{source.path} has no tables to export.")
+    with target.update() as draft:
+        for name in names:
+            replace_with_csv(draft, name, source.read(name))
+    return {name: target.locations(name)[0] for name in names}

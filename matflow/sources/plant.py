@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from matflow import schemas
-from matflow.errors import MissingTableError
+from matflow.errors import MissingTableError, SettingsError
 from matflow.operators import cleaning
 from matflow.sources.readers import FileSource, Source, StoredSource
 from matflow.sources.table_folder import TableFolder, empty_table
@@ -22,6 +22,7 @@ NOTIFICATIONS = "stage_notifications"
 PRODUCT_HEADERS = "product_headers"
 BOM_LAYERS = "bom_layers"
 LOOKUP_REQUESTS = "lookup_requests"
+CLEAN_MOVEMENTS = "clean_movements"
 
 
 class PlantTables:
@@ -31,9 +32,9 @@ class PlantTables:
     published in `folder`, or else the file or folder `<folder>/<table>.parquet`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sources: Mapping[str, Source] | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None, sources: Mapping[str, Source] | None = None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder and str(folder).rstrip("/")
         self._sources = dict(sources or {})
 
     @cached_property
@@ -43,6 +44,8 @@ class PlantTables:
     def source(self, table: str) -> Source:
         if table in self._sources:
             return self._sources[table]
+        if not self.folder:
+            raise SettingsError(f"No source is set for {table}: name a data folder or a database table.")
         if table in self._snapshots:
             return StoredSource(self.folder, table)
         return FileSource(f"{self.folder}/{table}.parquet")
@@ -68,6 +71,9 @@ class PlantTables:
 
     @cached_property
     def movements(self) -> DataFrame:
+        """The cleaned movements. List a stored copy as `CLEAN_MOVEMENTS` in `sources` to skip the parsing."""
+        if CLEAN_MOVEMENTS in self._sources:
+            return self._sources[CLEAN_MOVEMENTS].load(self.spark)
         return cleaning.clean_movements(self.raw_movements)
 
     @cached_property

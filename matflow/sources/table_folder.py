@@ -52,6 +52,7 @@ class Bucketing:
 class _Commit:
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict)
+    attachments: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -77,6 +78,9 @@ class _TableReader:
         """What the writers recorded along with the tables, such as manifests and stream progress."""
         return self._commit().notes
 
+    def attachment(self, name: str) -> str:
+        return f"{self.path}/{self._commit().attachments[name]}"
+
     def locations(self, name: str) -> list[str]:
         """The plain folders that hold the table's files, for tools that read them directly."""
         return [f"{self.path}/{folder}" for folder in self._table(name)["folders"]]
@@ -120,7 +124,7 @@ class TableFolder(_TableReader):
     def update(self) -> Iterator[Draft]:
         """Collect changes in a draft and publish all of them if the block ends without an error."""
         base = self._commit()
-        commit = _Commit(base.version + 1, dict(base.tables), dict(base.notes))
+        commit = _Commit(base.version + 1, dict(base.tables), dict(base.attachments), dict(base.notes))
         yield Draft(self.spark, self.path, commit)
         self._record(commit.version).create_json(asdict(commit))
         self._latest = commit
@@ -133,10 +137,11 @@ class TableFolder(_TableReader):
     def superseded(self) -> list[str]:
         """Subfolders of earlier versions and failed attempts that no published table uses any more."""
         commit = self._commit()
-        in_use = {folder.split("/")[1] for table in commit.tables.values() for folder in table["folders"]}
-        unused = []
-        for name in commit.tables:
-            for child in ClusterPath(self.spark, f"{self.path}/{name}").children():
+        folders = [folder for table in commit.tables.values() for folder in table["folders"]]
+        in_use = {folder.split("/")[1] for folder in [*folders, *commit.attachments.values()]}
+        root, unused = ClusterPath(self.spark, self.path), []
+        for name in root.children():
+            for child in (root / name).children():
                 written_for = _VERSION_FOLDER.fullmatch(child)
                 if written_for and int(written_for[1]) <= commit.version and child not in in_use:
                     unused.append(f"{self.path}/{name}/{child}")
@@ -184,6 +189,19 @@ class Draft(_TableReader):
         """Let `rows` be the whole table, and return it as read back."""
         return self.adopt(name, self.write_files(name, rows, bucketing), rows.schema, bucketing)
 
+    def split(self, rows: DataFrame, destination: Column, schemas: dict[str, StructType]) -> None:
+        """Replace several tables in one pass over `rows`; each row goes to the one that `destination` names."""
+        subfolder = self.new_subfolder("_and_".join(schemas))
+        target = ClusterPath(self.spark, f"{self.path}/{subfolder}")
+        rows.withColumn("table", destination).write.partitionBy("table").parquet(str(target), compression="snappy")
+        for name, schema in schemas.items():
+            self.adopt(name, [f"{subfolder}/{child}" for child in target.children() if child == f"table={name}"], schema)
+
+    def attach(self, name: str) -> str:
+        """An unused folder for something other than a table, such as a model, to be published with the draft."""
+        self._pending.attachments[name] = self.new_subfolder(name)
+        return self.attachment(name)
+
     def replace_buckets(self, name: str, buckets: set[int], rows: DataFrame) -> None:
         """Let `rows` take the place of the given buckets. The files of other buckets stay as they are."""
         table = self._table(name)

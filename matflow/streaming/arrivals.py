@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from matflow.session import scratch_folder
 
+# A replayed batch has a file for each core, unless that makes the files smaller than this.
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -27,6 +30,9 @@ def replay(table: DataFrame, batches: int) -> DataFrame:
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    rows_per_batch = math.ceil(table.count() / batches)
+    rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
+    rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_FILE))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     return arriving_files(spark, folder, table.schema, math.ceil(len(files) / batches))

@@ -11,10 +11,10 @@ from matflow.operators.joins import lookup
 from matflow.operators.lineage import TRACE_COLUMNS, lineage_label, origin_lots
 from matflow.operators.lots import MAX_IDLE_DAYS, merge_spells, usage_days
 from matflow.plans.incremental import rewrite_keys
-from matflow.session import concurrently
+from matflow.session import cached, concurrently
 from matflow.sources.table_folder import Draft, TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
-from matflow.streaming.sink import apply_batches, cached, declare_table
+from matflow.streaming.sink import apply_batches, declare_table
 
 FAMILY_MOVEMENTS = "family_movements"
 SEEDED_LOTS = "seeded_lots"

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from matflow import schemas
 from matflow.operators.cleaning import clean_movements
 from matflow.operators.overview import daily_consumption
-from matflow.plans.incremental import merge_movements, rewrite_keys
+from matflow.plans.incremental import merge_delivery, rewrite_keys
+from matflow.session import cached
 from matflow.sources.plant import MOVEMENTS
 from matflow.sources.table_folder import Draft, TableFolder
-from matflow.streaming.sink import apply_batches, cached, declare_table, triggered
+from matflow.spec import DEFAULT_FAMILY, FamilySpec
+from matflow.streaming.sink import apply_batches, declare_table, triggered
 
 DAILY_CONSUMPTION = "daily_consumption"
 
@@ -26,11 +28,15 @@ def append_clean_movements(raw: DataFrame, folder: str, interval: str | None = N
 
 
 def merge_deliveries(
-    raw: DataFrame, target: TableFolder, interval: str | None = None, buckets: int | None = None
+    raw: DataFrame,
+    target: TableFolder,
+    interval: str | None = None,
+    buckets: int | None = None,
+    spec: FamilySpec = DEFAULT_FAMILY,
 ) -> StreamingQuery:
     """Merge each delivery into the table keyed by id, which `incremental.load_movements` may have started."""
     declare_table(target, MOVEMENTS, schemas.MOVEMENTS, "id", buckets)
-    return apply_batches(raw, target, merge_movements, interval)
+    return apply_batches(raw, target, lambda draft, delivery: merge_delivery(draft, delivery, spec), interval)
 
 
 def maintain_daily_consumption(

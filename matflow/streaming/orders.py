@@ -10,9 +10,10 @@ from matflow.functions.aggregates import sums
 from matflow.operators.cleaning import clean_movements, clean_notifications
 from matflow.operators.status import status_label
 from matflow.plans.incremental import rewrite_keys
+from matflow.session import cached
 from matflow.sources.table_folder import Draft, TableFolder
 from matflow.spec import PREPACKED, has_real_order, is_issue
-from matflow.streaming.sink import apply_batches, cached, declare_table
+from matflow.streaming.sink import apply_batches, declare_table
 
 ORDERS = "orders"
 
