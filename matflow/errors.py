@@ -5,7 +5,7 @@ class MatflowError(Exception):
     """Base class; the command line prints these without a stack trace."""
 
 
-class SettingsError(MatflowError):
+class SettingsError(MatflowError, ValueError):
     """A setting that the job needs is absent or unusable."""
 
 

@@ -10,11 +10,14 @@ from matflow.functions.text import stripped
 # Quantities and amounts are decimals, so that a total does not depend on the order of addition.
 MEASURE_TYPE = "decimal(24,6)"
 
-# Group 1 is a number without outer white space and trailing minus signs. Exponents of five or more
-# digits are refused here because rescaling them would stall a task.
-_NUMBER_BODY = r"(?U)^\s*+(?!.*[eE][-+0,]*[1-9](?:,*[0-9]){4})([-+0-9.,eE]*?)-*+\s*+\z"
+# Group 1 is a number without outer white space and trailing minus signs.
+_NUMBER_BODY = r"(?U)^\s*+([-+0-9.,eE]*?)-*+\s*+\z"
 _TRAILING_MINUS = r"(?U)-\s*+\z"
 
+# Exponents that the cast can't take: it refuses '0e99', stalls on '1e-99999999' and fails on '1e2147483647'.
+_EXTREME_ZERO = r"^[-+]?(?=\.?[0-9])(?:0*+\.?0*+[eE][-+]?[0-9]+|[0-9]*+\.?[0-9]*+[eE]-0*+[0-9]{5,})\z"
+_EXTREME_EXPONENT = r"[eE]\+?0*+[0-9]{5,}"
+
 
 def padded_key(text: Column, width: int) -> Column:
     """The stripped text, left-padded with zeros. Longer keys stay whole, where `lpad` would cut them."""
@@ -51,8 +54,9 @@ def _regular_number(text: Column) -> Column:
 
 def _irregular_number(text: Column) -> Column:
     body = F.replace(F.regexp_extract(text, _NUMBER_BODY, 1), F.lit(","))
+    tamed = F.regexp_replace(F.regexp_replace(body, _EXTREME_ZERO, "0"), _EXTREME_EXPONENT, "e9999")
     sign = F.when(text.rlike(_TRAILING_MINUS), -1).otherwise(1)
-    return (body.try_cast(MEASURE_TYPE) * sign).cast(MEASURE_TYPE)
+    return (tamed.try_cast(MEASURE_TYPE) * sign).cast(MEASURE_TYPE)
 
 
 def compact_date(text: Column) -> Column:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matflow.errors import SettingsError
 from matflow.functions.aggregates import sorted_set
 from matflow.operators.joins import fan_out, lookup
 from matflow.operators.recipes import recipe_text
@@ -85,7 +86,7 @@ def frequent_sets(
     limit, so a few long recipes that resemble each other would make it list exponentially many sets.
     """
     if max_size < 2 or min_support <= 0:
-        raise ValueError("Frequent sets need a positive support and at least two members.")
+        raise SettingsError("Frequent sets need a positive support and at least two members.")
     weighted = recipes.where(has_real_order()).groupBy("members").agg(F.count("*").alias("weight"))
     distinct, facts = materialize_measured(weighted, "recipes", orders=F.sum("weight"))
     n_orders = facts["orders"] or 0

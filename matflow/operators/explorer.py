@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matflow.errors import SettingsError
 from matflow.functions.aggregates import by_known, measures
 from matflow.functions.text import matches
 from matflow.operators.lineage import trace_any
@@ -58,9 +59,9 @@ def filter_family(
 def _check_choices(group_keys: Sequence[str], metrics: Sequence[str], n: int) -> None:
     for chosen, offered in ((group_keys, GROUP_KEYS), (metrics, METRICS)):
         if not chosen or not set(chosen) <= set(offered):
-            raise ValueError(f"Choose among {', '.join(offered)}; got {list(chosen)}.")
+            raise SettingsError(f"Choose among {', '.join(offered)}; got {list(chosen)}.")
     if not 0 < n <= MAX_TOP:
-        raise ValueError(f"A ranking has from 1 to {MAX_TOP} places; got {n}.")
+        raise SettingsError(f"A ranking has from 1 to {MAX_TOP} places; got {n}.")
 
 
 def _shown_totals() -> list[Column | str]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matflow.errors import SettingsError
 from matflow.functions.aggregates import by_known, measures, sorted_set, sums
 from matflow.functions.parsing import compact_date
 from matflow.operators.explorer import DEFAULT_TOP, filter_movements, top_by_metrics
@@ -82,7 +83,7 @@ def widen_grid(grid: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFra
     """`monthly_grid` with one row per month, oldest first, and one column per description."""
     found = grid.select("description").distinct().limit(max_columns + 1).collect()
     if len(found) > max_columns:
-        raise ValueError(f"More than {max_columns} descriptions cannot be columns; use the long grid.")
+        raise SettingsError(f"More than {max_columns} descriptions cannot be columns; use the long grid.")
     descriptions = sorted(row.description for row in found)
     months = grid.groupBy("month").agg(
         F.sort_array(F.collect_list(F.struct("description", "quantity")))["quantity"].alias("cells")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matflow import schemas
-from matflow.errors import ConflictError
+from matflow.errors import ConflictError, SettingsError
 from matflow.operators.cleaning import stage_notifications
 from matflow.sources.filesystem import ClusterPath
 from matflow.sources.plant import MOVEMENTS, NOTIFICATIONS
@@ -92,7 +92,7 @@ def extract_movements_in_portions(
     source had at the start. If they don't, the source has changed and `ConflictError` is raised.
     """
     if portions < 1:
-        raise ValueError(f"An extract has at least one portion; got {portions}.")
+        raise SettingsError(f"An extract has at least one portion; got {portions}.")
     manifest = manifest_of(target, MOVEMENTS)
     if manifest and manifest["run_id"] == run_id:
         return manifest

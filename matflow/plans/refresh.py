@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matflow.errors import SettingsError
 from matflow.plans import extract, reports
 from matflow.sources.plant import BOM_LAYERS, MOVEMENTS, NOTIFICATIONS, PRODUCT_HEADERS, PlantTables
 from matflow.sources.table_folder import TableFolder
@@ -74,7 +75,7 @@ class Refresh:
     def run(self, stop_after: str = JOBS[-1]) -> list[str]:
         """Do the unfinished `JOBS` up to `stop_after`, and return their names."""
         if stop_after not in JOBS:
-            raise ValueError(f"Choose among {', '.join(JOBS)}; got {stop_after}.")
+            raise SettingsError(f"Choose among {', '.join(JOBS)}; got {stop_after}.")
         due = [job for job in JOBS[: JOBS.index(stop_after) + 1] if not self.is_finished(job)]
         for job in due:
             log.info("Refresh %s: starting %s.", self.run_id, job)

@@ -153,9 +153,10 @@ class JdbcSource(Source):
 
     def describe(self) -> str:
         # URLs carry logins before an '@' or among their properties, so only known-safe parts are kept.
-        address = re.sub(r"(?<=[:/])[^/:@]*[:/][^/@]+@", "", re.split(r"[;?]", self.url)[0])
+        product = ":".join(self.url.split(":")[:2])
+        address = re.search(r"(?://|@)([\w.-]+(?::\d+)?(?:/[\w.-]*)?)$", re.split(r"[;?]|:\w+=", self.url)[0])
         database = re.search(r";database(?:Name)?=\w+", self.url, re.IGNORECASE)
-        return f"{address}{database[0] if database else ''} {self.table}"
+        return f"{product}://{address[1] if address else ''}{database[0] if database else ''} {self.table}"
 
 
 def _as_range(extremes: DataFrame) -> KeyRange | None:
