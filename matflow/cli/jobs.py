@@ -9,7 +9,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from matflow import schemas
-from matflow.cli.options import add_command, data, family, open_plant, target
+from matflow.cli.options import add_command, data, family, open_plant, rows, show, target
 from matflow.errors import SettingsError
 from matflow.models import composition, family_quantity, forecast, misbooked_lots, prepack_days, recipe_families
 from matflow.operators.recipes import order_recipes
@@ -36,7 +36,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "prepare", prepare, data, target, family)
     parser.add_argument("job", choices=["clean", "validate", "dedupe", "sketches", "pivot"])
 
-    parser = add_command(commands, "report", report, data, target, family)
+    parser = add_command(commands, "report", report, data, target, family, rows)
     parser.add_argument("kind", choices=_REPORTS)
 
     parser = add_command(commands, "refresh", run_refresh, data, target, family)
@@ -61,6 +61,8 @@ def add_commands(commands) -> None:
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--buckets", type=int, help="default: one per core of the cluster")
 
+    add_command(commands, "compact", compact, target).add_argument("table")
+
     parser = add_command(commands, "learn", learn, data, target, family)
     models = ["composition", "family-quantity", "prepack-days", "forecast", "misbooked-lots", "recipe-families"]
     parser.add_argument("model", choices=models)
@@ -104,8 +106,8 @@ def prepare(spark: SparkSession, options: Namespace) -> None:
 def report(spark: SparkSession, options: Namespace) -> None:
     """Write the lot, order or product report, and print its figures."""
     written = _REPORTS[options.kind](open_plant(spark, options), TableFolder(spark, options.target), options.family)
-    summary = {"figures": written.figures.first().asDict(), "highlights": written.highlights}
-    print(json.dumps(summary, indent=1, ensure_ascii=False, default=str))
+    written.figures.show(vertical=True)
+    show("Highlights", written.highlights, options.rows)
 
 
 def run_refresh(spark: SparkSession, options: Namespace) -> None:
@@ -163,6 +165,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a table that a stream has appended to many times. Stop the stream first."""
+    with TableFolder(spark, options.target).update() as draft:
+        draft.compact(options.table)
+
+
 def learn(spark: SparkSession, options: Namespace) -> None:
     """Fit a model, and publish its predictions and its result on held-out data."""
     plant, folder, spec = open_plant(spark, options), TableFolder(spark, options.target), options.family

@@ -16,11 +16,11 @@ from matflow.spec import DEFAULT_FAMILY, FamilySpec
 
 DEFAULT_JDBC_PREFIX = "MATFLOW_JDBC"
 
-# The tables that can come from a database, each with the integer column by which a read is split.
+# The tables that can come from a database, each with the column by which a read is split.
 _SPLIT_COLUMNS = {
     plant.MOVEMENTS: "id",
     plant.MOVEMENT_UPDATES: "id",
-    plant.NOTIFICATIONS: None,
+    plant.NOTIFICATIONS: "date_notif",
     plant.PRODUCT_HEADERS: "material",
     plant.BOM_LAYERS: "material",
 }

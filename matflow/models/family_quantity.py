@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matflow.functions.aggregates import gross
 from matflow.models.fitting import DEFAULT_CUTOFF, Predictions, fit_and_reload, publish_estimates, sheet_area
 from matflow.operators.joins import lookup
-from matflow.operators.lineage import with_origin_seed
+from matflow.operators.lineage import origin_lots, with_seed
 from matflow.session import materialize_measured
 from matflow.sources.table_folder import TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
@@ -33,7 +33,7 @@ def order_features(
     Area and inputs come from the product's layers and from the issues that `trace_origin` leaves out.
     """
     traced, other = F.col("traced"), ~F.col("traced")
-    issues = with_origin_seed(movements.where(spec.is_issue() & has_real_order()), movements, spec).withColumn(
+    issues = with_seed(movements.where(spec.is_issue() & has_real_order()), origin_lots(movements, spec)).withColumn(
         "traced", F.coalesce(spec.is_consumption() & (F.col("is_seeded") | spec.names_family()), F.lit(False))
     )
     orders = issues.groupBy("order_id").agg(

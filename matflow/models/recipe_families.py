@@ -20,6 +20,7 @@ FAMILIES = "families"
 # Only the commonest descriptions are dimensions; rarer ones would barely move a cluster's centre.
 _N_DIMENSIONS = 4_096
 _RECIPES_PER_PARTITION = 50_000
+_MIN_PARTITIONS = 4
 
 
 def cluster_recipes(recipes: DataFrame, target: TableFolder, k: int = 8, n_typical: int = 10) -> DataFrame:
@@ -53,7 +54,8 @@ def _assign_families(distinct: DataFrame, n_recipes: int, k: int) -> DataFrame:
     vocabulary = [row.description for row in commonest.collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "members", "features", binary=True)
     # The seeded choice of first centres depends on where each row lies, so that is fixed by its content.
-    layout = distinct.repartition(n_recipes // _RECIPES_PER_PARTITION + 1, "recipe").sortWithinPartitions("recipe")
+    partitions = max(n_recipes // _RECIPES_PER_PARTITION, _MIN_PARTITIONS)
+    layout = distinct.repartition(partitions, "recipe").sortWithinPartitions("recipe")
     kmeans = KMeans(k=k, weightCol="n_orders", predictionCol="family_id", tol=0.02, seed=1)
     return kmeans.fit(vectorizer.transform(layout)).transform(vectorizer.transform(distinct)).drop("features")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matflow.functions.aggregates import by_known, gross
 from matflow.functions.text import is_filled, matches
 from matflow.operators.joins import fan_out, lookup
-from matflow.operators.lineage import with_origin_seed
+from matflow.operators.lineage import origin_lots, with_seed
 from matflow.operators.ranking import with_running_total
 from matflow.session import materialize
 from matflow.spec import DEFAULT_FAMILY, REVERSAL_TYPES, FamilySpec, has_real_order
@@ -101,8 +101,9 @@ def _consumed_sheets(movements: DataFrame, orders: DataFrame, slots: DataFrame,
     )
     sheets = lookup(lookup(sheets, orders, "order_id", "inner"), family_layers, ["product", "thickness"])
     kind = F.coalesce(F.when(F.col("is_seeded"), F.col("family_kind")), named_sheet_kind(spec))
+    classified = with_seed(sheets, origin_lots(movements, spec)).withColumn("kind", kind)
     return (
-        by_known(with_origin_seed(sheets, movements, spec).withColumn("kind", kind), "order_id", "product", *_SHEET, "lot")
+        by_known(classified, "order_id", "product", *_SHEET, "lot")
         .agg(
             F.min("material").alias("material"),
             F.min("entry_date").alias("first_date"),

@@ -26,17 +26,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", mat
 
     Adaptive execution broadcasts `table` if its measured size allows, and otherwise splits oversized
     partitions over many tasks. But it splits only if both sides come straight from a shuffle and nothing
-    downstream relies on the join's partitioning, and a plain join before or after an aggregate on the
-    same key fails that test. A null-safe comparison partitions by derived expressions that no aggregate
-    shares, which keeps the join splittable wherever it stands.
+    downstream relies on the join's partitioning, and a plain join next to an aggregate or another join on
+    the same key fails that test. Comparing private copies of the keys, null-safely, gives a partitioning
+    that no other step shares, which keeps the join splittable. The optimizer sees through the copies in
+    a semi join, so use 'inner' instead if another lookup on the same key follows directly.
 
     Null keys find each other only with `match_null`.
     """
-    aliases = {key: f"_lookup_{key}" for key in _names(keys)}
-    if not match_null:
-        table = table.dropna(subset=list(aliases))
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    names = _names(keys)
+    sought, offered = ([f"_{side}_{name}" for name in names] for side in ("sought", "offered"))
+    left = rows.withColumns(dict(zip(sought, map(F.col, names))))
+    right = (table if match_null else table.dropna(subset=names)).withColumnsRenamed(dict(zip(names, offered)))
+    condition = [F.col(one).eqNullSafe(F.col(other)) for one, other in zip(sought, offered)]
+    return left.join(right, condition, how).drop(*sought, *offered)
 
 
 def having_key(rows: DataFrame, others: DataFrame, keys: Keys, match_null: bool = False) -> DataFrame:

@@ -52,16 +52,12 @@ def origin_lots(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> Data
     return seeded_lots(movements, spec.in_origin() & spec.seeds_lot())
 
 
-def _with_seed(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+def with_seed(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Add `is_seeded`: whether the row's lot is among the distinct lots in `seeds`."""
     joined = lookup(rows, seeds.withColumn("is_seeded", F.lit(True)), "lot", match_null=True)
     return joined.withColumn("is_seeded", F.col("is_seeded").isNotNull())
 
 
-def with_origin_seed(rows: DataFrame, movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
-    """Add `is_seeded`: whether the row's lot is among the `origin_lots` of `movements`."""
-    return _with_seed(rows, origin_lots(movements, spec))
-
-
 def trace_lots(movements: DataFrame, seeds: DataFrame, scope: Column, direct: Column, heir: Column) -> DataFrame:
     """The rows in `scope` that are `direct`, or are an `heir` and have one of the distinct lots in `seeds`.
 
@@ -69,7 +65,7 @@ def trace_lots(movements: DataFrame, seeds: DataFrame, scope: Column, direct: Co
     """
     candidates = movements.where(scope & (direct | heir))
     return (
-        _with_seed(candidates, seeds)
+        with_seed(candidates, seeds)
         .withColumns({"is_direct": direct, "is_inherited": F.col("is_seeded") & heir})
         .where(F.col("is_inherited") | F.col("is_direct"))
         .drop("is_seeded")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matflow.functions.aggregates import by_known, gross, joined_list, measures, total
 from matflow.operators.joins import having_key, lookup
 from matflow.operators.status import with_status
+from matflow.session import materialize
 from matflow.spec import DEFAULT_FAMILY, ISSUE_TYPES, REVERSAL_TYPES, FamilySpec, is_issue
 
 MATERIAL_LINE = ("order_id", "material", "description", "unit")
@@ -18,6 +19,11 @@ def family_order_issues(movements: DataFrame, family: DataFrame, spec: FamilySpe
     return having_key(movements.where(spec.is_issue()), family, "order_id")
 
 
+def stored_usage(family: DataFrame) -> DataFrame:
+    """The part of `family` that `order_materials` needs, stored so that its two uses don't trace twice."""
+    return materialize(family.select("order_id", "material", "is_direct", "is_inherited"), "family")
+
+
 def order_materials(movements: DataFrame, family: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
     """One line per family order and material that it consumed.
 

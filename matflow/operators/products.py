@@ -15,6 +15,7 @@ from matflow.functions.aggregates import LIST_SEPARATOR, by_known, gross, sorted
 from matflow.operators.joins import lookup
 from matflow.operators.layers import bom_summary, layer_composition, planned_family_layers
 from matflow.operators.status import names_product, with_product
+from matflow.session import materialize
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
 
 
@@ -55,7 +56,7 @@ def family_products(family: DataFrame, latest: DataFrame) -> DataFrame:
 
 def of_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The headers or layers of the distinct `products`, however many those are."""
-    return lookup(rows, products, "product", "left_semi")
+    return lookup(rows, products, "product", "inner")
 
 
 def with_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def composition_summary(orders: DataFrame) -> DataFrame:
 
 def composition_frequency(compositions: DataFrame) -> DataFrame:
     """The rows of `product_compositions` per label, beside the totals over all labels."""
-    labels = compositions.groupBy("composition").agg(F.count("*").alias("n_rows"))
+    labels = materialize(compositions.groupBy("composition").agg(F.count("*").alias("n_rows")), "labels")
     totals = labels.agg(F.struct(F.sum("n_rows").alias("total_rows"), F.count("*").alias("n_compositions")))
     return labels.withColumn("totals", totals.scalar()).select("composition", "n_rows", "totals.*")
 

@@ -67,7 +67,7 @@ def _jaccard(left: Column, right: Column) -> Column:
 
 
 def similar_recipes(
-    recipes: DataFrame, threshold: float = 0.7, orderings: int = 24, neighbours: int = 2
+    recipes: DataFrame, threshold: float = 0.7, orderings: int = 24, neighbours: int = 1
 ) -> DataFrame:
     """Pair each distinct recipe of a real order with a near-best one of similarity `threshold` or more.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matflow.operators import versions
 from matflow.operators.cleaning import clean_movements
-from matflow.operators.joins import Keys, having_key, lacking_key
+from matflow.operators.joins import Keys, having_key, lacking_key, lookup
 from matflow.operators.lineage import trace_origin
 from matflow.operators.lots import lot_summary
 from matflow.session import cached
@@ -26,6 +26,9 @@ from matflow.spec import DEFAULT_FAMILY, FamilySpec
 QUARANTINE = "quarantine"
 LOT_SUMMARY = "lot_summary"
 
+# This many ids, lots or orders make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def bucketing_for(draft: Draft, key: str, buckets: int | None) -> Bucketing:
     """Without a choice, a new table gets one bucket per core of the cluster that creates it."""
@@ -37,13 +40,21 @@ def rewrite_keys(
 ) -> None:
     """Replace a bucketed table's rows under the keys that occur in `changes` by `recompute(those rows)`.
 
-    This inserts, updates and deletes. Only the buckets that hold such keys are read and written again.
+    This inserts, updates and deletes. Only the buckets that hold such keys are read and written again. If
+    the changes are few, their keys are broadcast, and the other rows pass from file to file unshuffled.
     """
-    buckets = draft.buckets_of(table, changes)
-    if buckets:
-        stored = draft.read(table, buckets)
+    changes_per_bucket = draft.buckets_of(table, changes)
+    if not changes_per_bucket:
+        return
+    stored, bucketing = draft.read(table, changes_per_bucket), draft.bucketing(table)
+    if sum(changes_per_bucket.values()) <= MAX_BROADCAST_KEYS:
+        changed = F.broadcast(changes.select(keys))
+        fresh = recompute(stored.join(changed, keys, "left_semi"))
+        rows = stored.join(changed, keys, "left_anti").unionByName(bucketing.cluster(fresh))
+    else:
         fresh = recompute(having_key(stored, changes, keys))
-        draft.replace_buckets(table, buckets, lacking_key(stored, changes, keys).unionByName(fresh))
+        rows = bucketing.cluster(lacking_key(stored, changes, keys).unionByName(fresh))
+    draft.replace_buckets(table, changes_per_bucket, rows)
 
 
 def load_movements(draft: Draft, snapshot: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -85,7 +96,7 @@ def merge_lot_summary(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAU
     replaced = having_key(draft.read(MOVEMENTS, draft.buckets_of(MOVEMENTS, keyed)), keyed, "id")
     merge_movements(draft, updates)
     with cached(replaced.select("lote").union(keyed.select("lote")).dropna().distinct()) as touched:
-        fresh = _summarise(having_key(draft.read(MOVEMENTS), touched, "lote"), spec)
+        fresh = _summarise(lookup(draft.read(MOVEMENTS), touched, "lote", "inner"), spec)
         rewrite_keys(draft, LOT_SUMMARY, touched.toDF("lot"), "lot", lambda outdated: fresh)
 
 

@@ -42,14 +42,15 @@ PRODUCT_COMPOSITIONS = "composicion_sl_pc"
 ORDER_COMPOSITIONS = "ordenes_composicion"
 
 N_HIGHLIGHTS = 10
+_MAX_LOGGED_ROWS = 100
 
 
 @dataclass(frozen=True)
 class Report:
-    """What a run has to tell besides its tables: one row of `figures`, and the leading rows of a ranking."""
+    """What a run has to tell besides its tables: one row of `figures`, and a ranking of `highlights`."""
 
     figures: DataFrame
-    highlights: list[dict]
+    highlights: DataFrame
 
 
 def lot_report(
@@ -70,7 +71,7 @@ def lot_report(
             lambda: _save(draft, LOT_ORDERS, lots.lot_orders(family, notifications), "lot", "order_id"),
             lambda: _save(draft, COMPANIONS, lots.companion_materials(movements, family, spec), *by_orders),
         )
-        highlights = _conclude(draft, run_id, companions.orderBy(*by_orders).limit(N_HIGHLIGHTS))
+        draft.note("run_id", run_id)
 
     figures = _side_by_side(
         _figures(lineage.origin_lots(movements, spec), seed_lots=F.count("*")),
@@ -92,7 +93,7 @@ def lot_report(
             max_orders=F.max(n_orders),
         ),
     )
-    return Report(figures, highlights)
+    return _logged(Report(figures, companions.orderBy(*by_orders).limit(N_HIGHLIGHTS)))
 
 
 def order_report(
@@ -103,8 +104,7 @@ def order_report(
     The highlights are the most frequent recipes.
     """
     movements, notifications = plant.movements, plant.notifications
-    traced = lineage.trace_consumption(movements, spec)
-    family = materialize(traced.select("order_id", "material", "is_direct", "is_inherited"), "family")
+    family = orders.stored_usage(lineage.trace_consumption(movements, spec))
     by_orders, newest_first = (F.desc("n_orders"), "recipe"), (F.desc("order_date"), "order_id")
     with target.update() as draft:
         materials = orders.order_materials(movements, family, spec)
@@ -115,7 +115,7 @@ def order_report(
             lambda: _save(draft, ORDER_SUMMARY, orders.order_summary(detail, notifications), *newest_first),
             lambda: _save(draft, RECIPE_FREQUENCY, counted, *by_orders),
         )
-        highlights = _conclude(draft, run_id, frequency.orderBy(*by_orders).limit(N_HIGHLIGHTS))
+        draft.note("run_id", run_id)
 
     figures = _side_by_side(
         _figures(
@@ -128,7 +128,7 @@ def order_report(
         _figures(summary, summary_rows=F.count("*")),
         _figures(frequency, recipe_rows=F.count("*")),
     )
-    return Report(figures, highlights)
+    return _logged(Report(figures, frequency.orderBy(*by_orders).limit(N_HIGHLIGHTS)))
 
 
 def product_report(
@@ -166,8 +166,7 @@ def product_report(
             lambda: _save(draft, PRODUCT_BOM, products.with_headers(layers, headers), "product", "position"),
             lambda: _save(draft, ORDER_BOM, products.order_bom(order_rows, layers), "order_id"),
         )
-        summary = products.composition_summary(draft.read(ORDER_COMPOSITIONS))
-        highlights = _conclude(draft, run_id, summary.orderBy(F.desc("n_orders"), "composition"))
+        draft.note("run_id", run_id)
 
     n_products = F.count_distinct(F.when(names_product(), F.col("product")))
     figures = _side_by_side(
@@ -189,7 +188,8 @@ def product_report(
         _figures(target.read(ORDER_COMPOSITIONS), order_composition_rows=F.count("*")),
         _figures(target.read(PRODUCT_COMPOSITIONS), n_compositions=F.count_distinct("composition")),
     )
-    return Report(figures, highlights)
+    summary = products.composition_summary(target.read(ORDER_COMPOSITIONS))
+    return _logged(Report(figures, summary.orderBy(F.desc("n_orders"), "composition")))
 
 
 def search_compositions(report: TableFolder, labels: Sequence[str]) -> DataFrame:
@@ -202,12 +202,10 @@ def _save(draft: Draft, name: str, rows: DataFrame, *order: Column | str) -> Dat
     return draft.replace(name, rows.orderBy([F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]))
 
 
-def _conclude(draft: Draft, run_id: str | None, leading_rows: DataFrame) -> list[dict]:
-    highlights = [row.asDict() for row in leading_rows.collect()]
-    draft.note("run_id", run_id)
-    draft.note("highlights", highlights)
-    log.info("Highlights of %s:\n%s", draft.path, "\n".join(map(str, highlights)))
-    return highlights
+def _logged(report: Report) -> Report:
+    for row in report.highlights.take(_MAX_LOGGED_ROWS):
+        log.info("%s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    return report
 
 
 def _orders_where(condition: Column) -> Column:

@@ -12,7 +12,7 @@ from matflow.sources.plant import PlantTables
 
 
 def _material_lines(plant: PlantTables) -> DataFrame:
-    return orders.order_materials(plant.movements, trace_consumption(plant.movements))
+    return orders.order_materials(plant.movements, orders.stored_usage(trace_consumption(plant.movements)))
 
 
 def _recipes(plant: PlantTables) -> DataFrame:

@@ -9,17 +9,21 @@ from matflow.operators.cleaning import CLEANED_COLUMNS
 from matflow.plans.incremental import load_movements
 from matflow.queries import scratch_tables
 from matflow.session import scratch_folder
-from matflow.sources.plant import MOVEMENTS, PlantTables
+from matflow.sources.plant import MOVEMENT_UPDATES, MOVEMENTS, NOTIFICATIONS, SCHEMAS, PlantTables
 from matflow.streaming import lots, movements, orders
 from matflow.streaming.arrivals import replay
 
 BATCHES = 3
 
 
+def _replayed(plant: PlantTables, table: str, batches: int) -> DataFrame:
+    return replay(plant.spark, plant.source(table), SCHEMAS[table], batches)
+
+
 def stream_clean_movements(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The typed movement table, appended to as files arrive."""
     plant, folder = PlantTables(spark, data_dir), scratch_folder(spark, "cleaned")
-    movements.append_clean_movements(replay(plant.raw_movements, batches), folder).awaitTermination()
+    movements.append_clean_movements(_replayed(plant, MOVEMENTS, batches), folder).awaitTermination()
     return as_doubles(spark.read.schema(plant.movements.schema).parquet(folder).select(*CLEANED_COLUMNS))
 
 
@@ -28,34 +32,34 @@ def stream_upsert_movements(spark: SparkSession, data_dir: str, batches: int = B
     plant, target = PlantTables(spark, data_dir), scratch_tables(spark, "keyed")
     with target.update() as draft:
         load_movements(draft, plant.raw_movements)
-    movements.merge_deliveries(replay(plant.raw_updates, batches), target).awaitTermination()
+    movements.merge_deliveries(_replayed(plant, MOVEMENT_UPDATES, batches), target).awaitTermination()
     return target.read(MOVEMENTS)
 
 
 def stream_daily_consumption(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Daily consumption per material, kept current while movements arrive, late ones included."""
-    raw, target = PlantTables(spark, data_dir).raw_movements, scratch_tables(spark, "daily")
-    movements.maintain_daily_consumption(replay(raw, batches), target).awaitTermination()
+    plant, target = PlantTables(spark, data_dir), scratch_tables(spark, "daily")
+    movements.maintain_daily_consumption(_replayed(plant, MOVEMENTS, batches), target).awaitTermination()
     return as_doubles(target.read(movements.DAILY_CONSUMPTION))
 
 
 def stream_family_trace(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Family consumption identified as movements arrive, also when a lot's origin row comes afterwards."""
-    raw, target = PlantTables(spark, data_dir).raw_movements, scratch_tables(spark, "trace")
-    lots.maintain_family_trace(replay(raw, batches), target).awaitTermination()
+    plant, target = PlantTables(spark, data_dir), scratch_tables(spark, "trace")
+    lots.maintain_family_trace(_replayed(plant, MOVEMENTS, batches), target).awaitTermination()
     return as_doubles(target.read(lots.FAMILY_MOVEMENTS))
 
 
 def stream_lot_usage_spells(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each lot's spells of continuous use, kept current while movements arrive."""
-    raw, target = PlantTables(spark, data_dir).raw_movements, scratch_tables(spark, "spells")
-    lots.maintain_usage_spells(replay(raw, batches), target).awaitTermination()
+    plant, target = PlantTables(spark, data_dir), scratch_tables(spark, "spells")
+    lots.maintain_usage_spells(_replayed(plant, MOVEMENTS, batches), target).awaitTermination()
     return as_doubles(target.read(lots.USAGE_SPELLS))
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The board of orders with their consumption, status and product, fed by both streams."""
     plant, target = PlantTables(spark, data_dir), scratch_tables(spark, "board")
-    streams = replay(plant.raw_movements, batches), replay(plant.raw_notifications, batches)
+    streams = _replayed(plant, MOVEMENTS, batches), _replayed(plant, NOTIFICATIONS, batches)
     orders.maintain_order_board(*streams, target).awaitTermination()
     return as_doubles(orders.order_board(target))

@@ -24,6 +24,15 @@ BOM_LAYERS = "bom_layers"
 LOOKUP_REQUESTS = "lookup_requests"
 CLEAN_MOVEMENTS = "clean_movements"
 
+SCHEMAS = {
+    MOVEMENTS: schemas.MOVEMENTS,
+    MOVEMENT_UPDATES: schemas.MOVEMENTS,
+    NOTIFICATIONS: schemas.NOTIFICATIONS,
+    PRODUCT_HEADERS: schemas.PRODUCT_HEADERS,
+    BOM_LAYERS: schemas.BOM_ITEMS,
+    LOOKUP_REQUESTS: schemas.LOOKUP_REQUESTS,
+}
+
 
 class PlantTables:
     """Opens each table on first use, checks its columns and cleans it.
@@ -50,23 +59,26 @@ class PlantTables:
             return StoredSource(self.folder, table)
         return FileSource(f"{self.folder}/{table}.parquet")
 
+    def read(self, table: str) -> DataFrame:
+        """The table in the source's form, with exactly its declared columns."""
+        return self.source(table).read(self.spark, SCHEMAS[table])
+
     @cached_property
     def raw_movements(self) -> DataFrame:
-        return self.source(MOVEMENTS).read(self.spark, schemas.MOVEMENTS)
+        return self.read(MOVEMENTS)
 
     @cached_property
     def raw_updates(self) -> DataFrame:
         """New and corrected movements delivered after the snapshot, in the source's form."""
-        return self.source(MOVEMENT_UPDATES).read(self.spark, schemas.MOVEMENTS)
+        return self.read(MOVEMENT_UPDATES)
 
     @cached_property
     def raw_notifications(self) -> DataFrame:
         """Notifications of every stage. They are optional: without them, every order is pending."""
-        source = self.source(NOTIFICATIONS)
         try:
-            return source.read(self.spark, schemas.NOTIFICATIONS)
-        except MissingTableError:
-            log.warning("No notifications at %s; every order counts as pending.", source.describe())
+            return self.read(NOTIFICATIONS)
+        except MissingTableError as missing:
+            log.warning("%s Until then, every order counts as pending.", missing)
             return empty_table(self.spark, schemas.NOTIFICATIONS)
 
     @cached_property
@@ -83,16 +95,16 @@ class PlantTables:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return cleaning.clean_headers(self.source(PRODUCT_HEADERS).read(self.spark, schemas.PRODUCT_HEADERS))
+        return cleaning.clean_headers(self.read(PRODUCT_HEADERS))
 
     @cached_property
     def layers(self) -> DataFrame:
-        return cleaning.clean_layers(self.source(BOM_LAYERS).read(self.spark, schemas.BOM_ITEMS))
+        return cleaning.clean_layers(self.read(BOM_LAYERS))
 
     @cached_property
     def requests(self) -> DataFrame:
         """The searches entered in the explorer's order and lot boxes."""
-        return self.source(LOOKUP_REQUESTS).read(self.spark, schemas.LOOKUP_REQUESTS)
+        return self.read(LOOKUP_REQUESTS)
 
     def register_views(self, *tables: str) -> None:
         """Offer tables to `spark.sql` under their attribute names, such as `movements` or `layers`."""

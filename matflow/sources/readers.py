@@ -7,10 +7,12 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +22,10 @@ from matflow.sources.table_folder import TableFolder
 
 
 class KeyRange(NamedTuple):
-    """Integer keys from `lowest` to `highest`, both included."""
+    """The whole numbers or points in time from `lowest` to `highest`, both included."""
 
-    lowest: int
-    highest: int
+    lowest: int | datetime
+    highest: int | datetime
 
 
 class Source(ABC):
@@ -48,7 +50,7 @@ class Source(ABC):
         return self.load(spark).count()
 
     def key_range(self, spark: SparkSession, column: str) -> KeyRange | None:
-        """The span of an integer column; None if it holds no values."""
+        """The span of an integer or timestamp column; None if it holds no values."""
         return _as_range(self.load(spark).agg(F.min(column), F.max(column)))
 
 
@@ -90,9 +92,9 @@ class StoredSource(Source):
 class JdbcSource(Source):
     """A database table.
 
-    With `split_by`, an integer column, the table is read over `connections` parallel connections, each
-    taking a range of that column; rows in which it is null go with the first. Column lists and filters
-    are pushed to the database, and counts and ranges are computed there.
+    With `split_by`, an integer or timestamp column, the table is read over `connections` parallel
+    connections, each taking a range of that column; rows in which it is null go with the first. Column lists
+    and filters are pushed to the database, and counts and ranges are computed there.
     """
 
     url: str = field(repr=False)
@@ -118,31 +120,26 @@ class JdbcSource(Source):
         url, user, password = (os.environ[name] for name in names)
         return cls(url, table, user, password, **settings)
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
+    def _properties(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}
         given = {name: value for name, value in login.items() if value is not None}
-        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=self.fetch_size, **given)
-        return reader.option("preferTimestampNTZ", True).options(**self.options)
+        return {"fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true", **given, **self.options}
 
     def _ask(self, spark: SparkSession, select_list: str) -> DataFrame:
-        return self._reader(spark).option("query", f"SELECT {select_list} FROM {self.table}").load()
+        question = f"(SELECT {select_list} FROM {self.table}) answer"
+        return spark.read.jdbc(self.url, question, properties=self._properties())
 
     def load(self, spark: SparkSession) -> DataFrame:
-        return self._reader(spark).option("dbtable", self.table).load()
+        return spark.read.jdbc(self.url, self.table, properties=self._properties())
 
     def read(self, spark: SparkSession, schema: StructType, focus: KeyRange | None = None) -> DataFrame:
         whole = super().read(spark, schema)
-        span = self.split_by and (focus or self.key_range(spark, self.split_by))
+        span = self.split_by and self.connections > 1 and (focus or self.key_range(spark, self.split_by))
         if not span:
             return whole
-        parallel = self._reader(spark).options(
-            dbtable=self.table,
-            partitionColumn=self.split_by,
-            lowerBound=span.lowest,
-            upperBound=span.highest,
-            numPartitions=self.connections,
-        )
-        return conform(parallel.load(), schema, self.describe())
+        shares = _range_conditions(self.split_by, span, self.connections)
+        parallel = spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._properties())
+        return conform(parallel, schema, self.describe())
 
     def count(self, spark: SparkSession) -> int:
         # COUNT(*) is a 32-bit integer in some databases.
@@ -160,5 +157,13 @@ class JdbcSource(Source):
 
 
 def _as_range(extremes: DataFrame) -> KeyRange | None:
-    lowest, highest = extremes.collect()[0]
-    return None if lowest is None else KeyRange(int(lowest), int(highest))
+    ends = extremes.collect()[0]
+    return None if ends[0] is None else KeyRange(*(end if isinstance(end, date) else int(end) for end in ends))
+
+
+def _range_conditions(column: str, span: KeyRange, parts: int) -> list[str]:
+    """SQL conditions that cut `span` into even parts. Any row meets exactly one, also if null or outside."""
+    cuts = sorted({span.lowest + (span.highest - span.lowest) * part // parts for part in range(1, parts)})
+    bounds = [f"{{ts '{cut:%Y-%m-%d %H:%M:%S}'}}" if isinstance(cut, date) else str(cut) for cut in cuts]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]

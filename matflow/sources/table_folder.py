@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -47,6 +47,10 @@ class Bucketing:
         text = F.col(self.key).cast("string")
         return F.pmod(F.xxhash64(F.left(text, F.length(text) - self.ignored_digits)), F.lit(self.count))
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of a bucket together; an oversized bucket is split over several tasks."""
+        return rows.withColumn(_BUCKET, self.bucket()).hint("rebalance", _BUCKET).drop(_BUCKET)
+
 
 @dataclass
 class _Commit:
@@ -85,7 +89,7 @@ class _TableReader:
         """The plain folders that hold the table's files, for tools that read them directly."""
         return [f"{self.path}/{folder}" for folder in self._table(name)["folders"]]
 
-    def read(self, name: str, buckets: set[int] | None = None) -> DataFrame:
+    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
         """The table, or only some buckets of a bucketed one."""
         table = self._table(name)
         schema = StructType.fromJson(table["schema"])
@@ -95,10 +99,13 @@ class _TableReader:
         reader = self.spark.read.schema(schema).format(table["format"]).options(**table["options"])
         return reader.load([f"{self.path}/{folder}" for folder in folders])
 
-    def buckets_of(self, name: str, keys: DataFrame) -> set[int]:
-        """The buckets of the table that the rows of `keys` fall into; at most its bucket count."""
-        bucket = Bucketing(**self._table(name)["bucketing"]).bucket()
-        return {row[0] for row in keys.select(bucket).distinct().collect()}
+    def bucketing(self, name: str) -> Bucketing | None:
+        settings = self._table(name)["bucketing"]
+        return settings and Bucketing(**settings)
+
+    def buckets_of(self, name: str, keys: DataFrame) -> dict[int, int]:
+        """The table's buckets that rows of `keys` fall into, each with their number."""
+        return dict(keys.groupBy(self.bucketing(name).bucket()).count().collect())
 
 
 class TableFolder(_TableReader):
@@ -187,7 +194,8 @@ class Draft(_TableReader):
 
     def replace(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
         """Let `rows` be the whole table, and return it as read back."""
-        return self.adopt(name, self.write_files(name, rows, bucketing), rows.schema, bucketing)
+        files = self.write_files(name, bucketing.cluster(rows) if bucketing else rows, bucketing)
+        return self.adopt(name, files, rows.schema, bucketing)
 
     def split(self, rows: DataFrame, destination: Column, schemas: dict[str, StructType]) -> None:
         """Replace several tables in one pass over `rows`; each row goes to the one that `destination` names."""
@@ -202,20 +210,27 @@ class Draft(_TableReader):
         self._pending.attachments[name] = self.new_subfolder(name)
         return self.attachment(name)
 
-    def replace_buckets(self, name: str, buckets: set[int], rows: DataFrame) -> None:
-        """Let `rows` take the place of the given buckets. The files of other buckets stay as they are."""
+    def replace_buckets(self, name: str, buckets: Collection[int], rows: DataFrame) -> None:
+        """Let `rows` take the place of the given buckets. The files of other buckets stay as they are.
+
+        Each task writes a file per bucket that it holds, so rows that come out of a shuffle should pass
+        through `Bucketing.cluster` first.
+        """
         table = self._table(name)
         kept = [folder for folder in table["folders"] if _bucket_of(folder) not in buckets]
-        bucketing = Bucketing(**table["bucketing"]) if table["bucketing"] else None
         typed = rows.to(StructType.fromJson(table["schema"]).toNullable())
-        self._pending.tables[name] = {**table, "folders": kept + self.write_files(name, typed, bucketing)}
+        self._pending.tables[name] = {**table, "folders": kept + self.write_files(name, typed, self.bucketing(name))}
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` to the table, in few files. A table that does not exist yet is created."""
+        if name not in self.names():
+            self.adopt(name, [], rows.schema)
+        bucketing = self.bucketing(name)
+        self.replace_buckets(name, (), bucketing.cluster(rows) if bucketing else rows.hint("rebalance"))
 
-    def append(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> None:
-        """Add `rows` to the table. `bucketing` applies only if this creates it."""
-        if name in self.names():
-            self.replace_buckets(name, set(), rows)
-        else:
-            self.replace(name, rows, bucketing)
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have spread over many small files."""
+        self.replace(name, self.read(name), self.bucketing(name))
 
     def drop(self, name: str) -> None:
         del self._pending.tables[name]
@@ -227,9 +242,7 @@ class Draft(_TableReader):
         if bucketing is None:
             rows.write.parquet(target, compression="snappy")
             return [subfolder]
-        # Rebalancing gives each bucket few files, and splits an oversized bucket over several tasks.
-        spread = rows.withColumn(_BUCKET, bucketing.bucket()).hint("rebalance", _BUCKET)
-        spread.write.partitionBy(_BUCKET).parquet(target, compression="snappy")
+        rows.withColumn(_BUCKET, bucketing.bucket()).write.partitionBy(_BUCKET).parquet(target, compression="snappy")
         children = ClusterPath(self.spark, target).children()
         return [f"{subfolder}/{child}" for child in children if _bucket_of(child) is not None]
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matflow.session import scratch_folder
+from matflow.sources.readers import FileSource, Source
 
 # A replayed batch has a file for each core, unless that makes the files smaller than this.
 _MIN_ROWS_PER_FILE = 20_000
@@ -23,16 +24,27 @@ def arriving_files(
     return reader.parquet(str(folder))
 
 
-def replay(table: DataFrame, batches: int) -> DataFrame:
+def replay(spark: SparkSession, source: Source, schema: StructType, batches: int) -> DataFrame:
     """An existing table, unchanged, as a stream of about `batches` batches.
 
-    This rehearses a streaming job on history before it is pointed at a live folder.
+    This rehearses a streaming job on history before it is pointed at a live folder. A folder of enough
+    Parquet files is read where it lies; any other source is first copied into files in the scratch space.
     """
+    stored = source.load(spark)
+    is_streamable = isinstance(source, FileSource) and source.file_format == "parquet" and stored.schema == schema
+    if is_streamable and len(stored.inputFiles()) >= batches:
+        folder = str(source.path)
+    else:
+        folder = _split_into_files(source.read(spark, schema), batches)
+    n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return arriving_files(spark, folder, schema, math.ceil(n_files / batches))
+
+
+def _split_into_files(table: DataFrame, batches: int) -> str:
     spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
     rows_per_batch = math.ceil(table.count() / batches)
     rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
     rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_FILE))
+    folder = scratch_folder(spark, "replay")
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return arriving_files(spark, folder, table.schema, math.ceil(len(files) / batches))
+    return folder

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matflow.operators.cleaning import clean_movements
 from matflow.operators.joins import lookup
-from matflow.operators.lineage import TRACE_COLUMNS, lineage_label, origin_lots
+from matflow.operators.lineage import TRACE_COLUMNS, lineage_label, origin_lots, with_seed
 from matflow.operators.lots import MAX_IDLE_DAYS, merge_spells, usage_days
 from matflow.plans.incremental import rewrite_keys
 from matflow.session import cached, concurrently
@@ -38,28 +38,31 @@ def maintain_family_trace(
     rows = clean_movements(raw).select(*TRACE_COLUMNS)
     declare_table(target, FAMILY_MOVEMENTS, _labelled(rows, spec).schema)
     declare_table(target, UNDECIDED_MOVEMENTS, rows.schema, "lot", buckets)
-    declare_table(target, SEEDED_LOTS, rows.select("lot").schema)
+    declare_table(target, SEEDED_LOTS, rows.select("lot").schema, "lot", buckets)
 
     def trace(draft: Draft, batch: DataFrame) -> None:
-        known = draft.read(SEEDED_LOTS)
-        unseen = lookup(origin_lots(batch, spec), known, "lot", "left_anti", match_null=True)
-        with cached(batch), cached(unseen) as new_seeds:
-            seeds = known.union(new_seeds).withColumn("is_seeded", F.lit(True))
-            consumption = lookup(batch.where(spec.is_consumption()), seeds, "lot", match_null=True)
-            is_family = F.col("is_seeded").isNotNull() | spec.names_family()
-            waiting = draft.read(UNDECIDED_MOVEMENTS, draft.buckets_of(UNDECIDED_MOVEMENTS, new_seeds))
-            released = lookup(waiting, new_seeds, "lot", "left_semi", match_null=True)
-            family = consumption.where(is_family).drop("is_seeded").unionByName(released)
-            concurrently(
-                draft.spark,
-                lambda: draft.append(FAMILY_MOVEMENTS, _labelled(family, spec)),
-                lambda: draft.append(UNDECIDED_MOVEMENTS, consumption.where(~is_family).drop("is_seeded")),
-                lambda: draft.append(SEEDED_LOTS, new_seeds.hint("rebalance")),
-            )
+        with cached(batch):
+            _trace_batch(draft, batch, spec)
 
     return apply_batches(rows.where(spec.is_consumption() | spec.in_origin()), target, trace, interval)
 
 
+def _trace_batch(draft: Draft, batch: DataFrame, spec: FamilySpec) -> None:
+    known = draft.read(SEEDED_LOTS, draft.buckets_of(SEEDED_LOTS, batch))
+    with cached(lookup(origin_lots(batch, spec), known, "lot", "left_anti", match_null=True)) as new_seeds:
+        consumption = with_seed(batch.where(spec.is_consumption()), known.union(new_seeds))
+        is_family = F.col("is_seeded") | spec.names_family()
+        waiting = draft.read(UNDECIDED_MOVEMENTS, draft.buckets_of(UNDECIDED_MOVEMENTS, new_seeds))
+        released = lookup(waiting, new_seeds, "lot", "left_semi", match_null=True)
+        family = consumption.where(is_family).drop("is_seeded").unionByName(released)
+        concurrently(
+            draft.spark,
+            lambda: draft.append(FAMILY_MOVEMENTS, _labelled(family, spec)),
+            lambda: draft.append(UNDECIDED_MOVEMENTS, consumption.where(~is_family).drop("is_seeded")),
+            lambda: draft.append(SEEDED_LOTS, new_seeds),
+        )
+
+
 def _labelled(family: DataFrame, spec: FamilySpec) -> DataFrame:
     return family.withColumn("lineage", lineage_label(spec.names_family(), spec))
 

@@ -11,22 +11,13 @@ from pyspark.sql import DataFrame
 from matflow.queries.equivalent_sql import equivalent_sql
 from matflow.sources import plant
 
-TABLES = (
-    plant.MOVEMENTS,
-    plant.MOVEMENT_UPDATES,
-    plant.NOTIFICATIONS,
-    plant.PRODUCT_HEADERS,
-    plant.BOM_LAYERS,
-    plant.LOOKUP_REQUESTS,
-)
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in plant.SCHEMAS:
         path = Path(data_dir) / f"{table}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

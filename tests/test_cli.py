@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 
@@ -21,8 +22,8 @@ def test_from_extracts_to_a_csv_report(matflow, example_dir, tmp_path):
     snapshots, report = tmp_path / "snapshots", tmp_path / "report"
     assert json.loads(matflow("extract-movements", "--data", example_dir, "--target", snapshots))["rows"] == 12
     assert json.loads(matflow("extract-notifications", "--data", example_dir, "--target", snapshots))["rows"] == 4
-    summary = json.loads(matflow("report", "orders", "--data", snapshots, "--target", report))
-    assert summary["figures"]["family_orders"] == 5
+    summary = matflow("report", "orders", "--data", snapshots, "--target", report)
+    assert re.search(r"family_orders +\| 5", summary) and "PU Y3 + VIDRIO" in summary
     assert "recetas" in json.loads(matflow("export-csv", report, "--target", tmp_path / "csv"))
     assert "current\tdetalle" in matflow("tables", report)
 

@@ -1,5 +1,7 @@
 from datetime import datetime
 
+import pytest
+
 from matflow import TableFolder
 from matflow.plans import incremental
 from matflow.sources.plant import MOVEMENTS
@@ -13,7 +15,9 @@ def merge(folder: TableFolder, rows: list[dict]) -> None:
         incremental.merge_delivery(draft, raw(folder.spark, rows))
 
 
-def test_the_latest_load_wins_in_any_split_and_order(spark, folder):
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_the_latest_load_wins_in_any_split_and_order(spark, folder, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", broadcast_limit)
     snapshot = [movement(id=number, lote="old", processdate=MONDAY) for number in (1, 2, 3, None)]
     updates = [
         movement(id=1, lote=None, processdate=TUESDAY),

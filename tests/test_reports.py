@@ -21,7 +21,7 @@ def test_lot_report(example, folder):
     report = reports.lot_report(example, folder)
     assert set(folder.names()) == {"lotes", "lotes_ordenes", "acompañantes", "movimientos"}
     assert tuple(report.figures.first()) == (1, 7, 4, 6, 2, 5, 4, 5, 3, 3, 0, 2)
-    assert [row["description"] for row in report.highlights] == ["VIDRIO", "PU MODMED", "PVB"]
+    assert [row["description"] for row in report.highlights.collect()] == ["VIDRIO", "PU MODMED", "PVB"]
     assert stored_order(folder, "lotes", "n_orders") == [2, 1, 1, 1]
     assert stored_order(folder, "lotes_ordenes", "order_id") == [order_id(n) for n in (0, 1, 2, 5, 3)]
     assert set(example.movements.columns) < set(folder.read("movimientos").columns)
@@ -30,7 +30,7 @@ def test_lot_report(example, folder):
 def test_order_report(example, folder):
     report = reports.order_report(example, folder)
     assert tuple(report.figures.first()) == (3, 2, 5, 7, 5, 4)
-    assert report.highlights[0] == {"recipe": "PU Y3", "n_orders": 2}
+    assert report.highlights.first().asDict() == {"recipe": "PU Y3", "n_orders": 2}
     assert stored_order(folder, "resumen_ordenes", "order_id") == [order_id(n) for n in (4, 3, 0, 2, 1)]
     assert stored_order(folder, "detalle", "material") == list("AACBCAB")
     assert stored_order(folder, "recetas", "n_orders") == [2, 1, 1, 1]
@@ -41,7 +41,7 @@ def test_product_report_and_search_of_the_saved_copy(spark, example, folder):
         reports.search_compositions(folder, ["Y3x2"])
     report = reports.product_report(example, folder)
     assert tuple(report.figures.first()) == (1, 7, 5, 3, 3, 3, 2, 3, 1, 14, 5, 14, 5, 2, 5, 2)
-    assert [row["composition"] for row in report.highlights] == ["OTROSx2", "Y3x2+MODMEDx1"]
+    assert [row["composition"] for row in report.highlights.collect()] == ["OTROSx2", "Y3x2+MODMEDx1"]
     assert stored_order(folder, "ordenes_composicion", "order_id") == [order_id(n) for n in (3, 1, 0, 2, 5)]
 
     saved = TableFolder(spark, folder.path)

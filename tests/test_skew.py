@@ -28,6 +28,7 @@ def as_if_large(settings):
     """Scales Spark's size thresholds down, so that small tables are planned like huge ones."""
     settings(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -48,6 +49,13 @@ def test_a_lookup_is_split_even_between_aggregates_on_its_key(hot, as_if_large,
     assert "skew=true" in executed_plan(joined.groupBy("key").sum())
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookups_in_a_row_on_one_key_are_each_split(hot, as_if_large, how):
+    counted = joins.lookup(hot, hot.groupBy("key").count(), "key", how)
+    twice = joins.lookup(counted, hot.groupBy("key").agg(F.max("id").alias("last")), "key")
+    assert executed_plan(twice).count("skew=true") == 2
+
+
 def test_null_keys_match_only_on_request(spark):
     keys = table(spark, [("a",), (None,)], "key string")
     assert values(joins.having_key(keys, keys, "key"), "key") == ["a"]

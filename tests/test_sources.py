@@ -64,8 +64,10 @@ def test_a_database_is_copied_in_portions(spark, database, folder, name, rows):
     assert folder.read(plant.MOVEMENTS).schema == schemas.MOVEMENTS
 
 
-def test_notifications_are_copied_from_a_database(database, folder):
-    extract.extract_notifications(JdbcSource(database, "notifications"), folder)
+def test_notifications_are_copied_from_a_database_by_ranges_of_time(spark, database, folder):
+    source = JdbcSource(database, "notifications", split_by="date_notif", connections=4)
+    assert source.read(spark, schemas.NOTIFICATIONS).rdd.getNumPartitions() == 4
+    extract.extract_notifications(source, folder)
     expected = [(order_id(int(row["orden"])), row["date_notif"]) for row in example_plant.NOTIFICATIONS[:4]]
     assert values(folder.read(plant.NOTIFICATIONS), "orden", "date_notif") == expected
 

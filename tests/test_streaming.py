@@ -11,6 +11,7 @@ from matflow import TableFolder, schemas
 from matflow.plans.incremental import QUARANTINE
 from matflow.sources.filesystem import ClusterPath
 from matflow.sources.plant import MOVEMENTS
+from matflow.sources.readers import FileSource
 from matflow.streaming import lots, movements, orders, sink
 from matflow.streaming.arrivals import arriving_files, replay
 from tests.builders import movement, notification, order_id, origin_receipt, values, write_file
@@ -29,8 +30,12 @@ def deliver(spark, tmp_path, folder):
     return run
 
 
-def test_replay_takes_several_batches(spark, example, tmp_path):
-    query = movements.append_clean_movements(replay(example.raw_movements, 3), tmp_path)
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_replay_takes_several_batches(spark, tmp_path, n_files):
+    for number in range(n_files):
+        write_file(tmp_path / "history" / f"{number}.parquet", [movement()] * (12 // n_files))
+    stream = replay(spark, FileSource(tmp_path / "history"), schemas.MOVEMENTS, 3)
+    query = movements.append_clean_movements(stream, tmp_path / "clean")
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [4, 4, 4]
 

@@ -51,6 +51,16 @@ def test_replacing_buckets_leaves_the_other_files_alone(spark, folder):
     assert values(folder.read("numbers"), "id") == [n for n in range(0, 20_000, 500) if n != 7_500]
 
 
+def test_compaction_keeps_the_rows_in_fewer_folders(spark, folder):
+    for _ in range(3):
+        with folder.update() as draft:
+            draft.append("numbers", spark.range(2))
+    with folder.update() as draft:
+        draft.compact("numbers")
+    assert len(folder.locations("numbers")) == 1
+    assert values(folder.read("numbers"), "id") == [0, 0, 0, 1, 1, 1]
+
+
 def test_a_missing_table_is_named(folder):
     with pytest.raises(MissingTableError, match="no table 'numbers'"):
         folder.read("numbers")
