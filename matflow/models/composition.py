@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import total
-from matflow.models.fitting import DEFAULT_CUTOFF, PREDICTIONS, Predictions, evaluate, fit_and_reload, sheet_area
+from matflow.models import fitting
+from matflow.models.fitting import DEFAULT_CUTOFF, PREDICTIONS, Predictions
 from matflow.operators.as_built import named_sheet_kind, sheet_kinds
 from matflow.operators.joins import having_key
 from matflow.operators.lineage import trace_origin
 from matflow.operators.products import labelled_orders
 from matflow.session import materialize, materialize_measured
-from matflow.sources.table_folder import TableFolder
+from matflow.sources.table_folder import Draft, TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
 
 # The commonest materials each become an input of the model.
@@ -31,7 +33,7 @@ def order_features(issues: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> Data
     """
     kind = F.col("kind")
     groups = [kind == name for name in sheet_kinds(spec)] + [kind.isin(spec.name, spec.carrier_name)]
-    size, area = F.abs("quantity").cast("double"), sheet_area(kind.isNotNull())
+    size, area = F.abs("quantity").cast("double"), fitting.sheet_area(kind.isNotNull())
     features = []
     for number, belongs in enumerate(groups):
         features.append(F.count_if(belongs).alias(f"issues_{number}"))
@@ -56,27 +58,35 @@ def predict_composition(
     labelled = labelled_orders(trace_origin(movements, spec).where(has_real_order()), latest, layers, spec)
     label = F.col("composition")
     is_training = F.coalesce(label.isNotNull() & (F.col("order_date") < cutoff), F.lit(False))
-    labelled, known = materialize_measured(labelled, "labels", commonest=F.mode(F.when(is_training, label), True))
+    labelled, known = materialize_measured(
+        labelled,
+        "labels",
+        n_training=F.count_if(is_training),
+        commonest=F.mode(F.when(is_training, label), deterministic=True),
+    )
     features = order_features(having_key(movements.where(spec.is_issue()), labelled, "order_id"), spec)
     orders = materialize(features.join(labelled, "order_id"), "orders")
 
     with target.update() as draft:
-        if known["commonest"] is None:
-            scored = orders.withColumn("predicted_composition", F.lit(None).cast("string"))
+        if known["n_training"]:
+            training = fitting.in_fixed_order(orders.where(is_training), "order_id", known["n_training"])
+            scored = _fit_forest(draft, training, features.drop("order_id", "materials").columns).transform(orders)
         else:
-            amounts = features.drop("order_id", "materials").columns
-            stages = [
-                StringIndexer(inputCol="composition", outputCol="label"),
-                CountVectorizer(inputCol="materials", outputCol="has_material", vocabSize=_N_MATERIALS),
-                VectorAssembler(inputCols=["has_material", *amounts], outputCol="features"),
-                RandomForestClassifier(numTrees=16, maxDepth=8, maxBins=16, featureSubsetStrategy="0.3", seed=1),
-            ]
-            model = fit_and_reload(draft, stages, orders.where(is_training))
-            labels = model.stages[0].labels
-            naming = IndexToString(inputCol="prediction", outputCol="predicted_composition", labels=labels)
-            scored = naming.transform(model.transform(orders))
+            scored = orders.withColumn("predicted_composition", F.lit(None).cast("string"))
         others = scored.where(~is_training).withColumnRenamed("composition", "actual_composition")
         rows = draft.replace(PREDICTIONS, others.select("order_id", "actual_composition", "predicted_composition"))
         actual = F.col("actual_composition")
         hits = actual == F.col("predicted_composition"), actual == known["commonest"]
-        return Predictions(rows, evaluate(draft, rows, "accuracy", *hits))
+        return Predictions(rows, fitting.evaluate(draft, rows, "accuracy", *hits))
+
+
+def _fit_forest(draft: Draft, training: DataFrame, numeric_inputs: list[str]) -> PipelineModel:
+    numbering = StringIndexer(inputCol="composition", outputCol="label").fit(training)
+    stages = [
+        numbering,
+        fitting.indicators(training, "materials", "has_material", _N_MATERIALS),
+        VectorAssembler(inputCols=["has_material", *numeric_inputs], outputCol="features"),
+        RandomForestClassifier(numTrees=16, maxDepth=8, maxBins=16, featureSubsetStrategy="0.3", seed=1),
+        IndexToString(inputCol="prediction", outputCol="predicted_composition", labels=numbering.labels),
+    ]
+    return fitting.fit_and_reload(draft, stages, training)

@@ -7,6 +7,7 @@ import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +18,12 @@ log = logging.getLogger(__name__)
 PREDICTIONS = "predictions"
 MODEL = "model"
 
-# Order models learn from the time before this day, and are judged on the time since.
+# Order models learn from the time before this day, and are evaluated on the time since.
 DEFAULT_CUTOFF = datetime.date(2025, 1, 1)
 
+_ROWS_PER_PARTITION = 50_000
+_MIN_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -37,6 +41,25 @@ class Predictions:
     evaluation: Evaluation
 
 
+def in_fixed_order(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """The rows laid out by their unique `key` alone.
+
+    A seeded model samples by position, so only this makes the same rows give the same model every time.
+    """
+    partitions = max(n_rows // _ROWS_PER_PARTITION, _MIN_PARTITIONS)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def indicators(
+    training: DataFrame, column: str, output: str, n: int, weight: str | None = None
+) -> CountVectorizerModel:
+    """A stage that turns an array column into one 0 or 1 for each of its `n` commonest values."""
+    occurrences = training.select(F.explode(column).alias("value"), F.col(weight) if weight else F.lit(1))
+    counts = occurrences.groupBy("value").sum().toDF("value", "count")
+    vocabulary = [row.value for row in counts.orderBy(F.desc("count"), "value").take(n)]
+    return CountVectorizerModel.from_vocabulary(vocabulary, column, output, binary=True)
+
+
 def fit_and_reload(draft: Draft, stages: list, training: DataFrame) -> PipelineModel:
     """Fit a pipeline, save it with the draft and return the saved copy, so that scoring proves it usable."""
     Pipeline(stages=stages).fit(training).save(draft.attach(MODEL))

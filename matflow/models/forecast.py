@@ -24,6 +24,9 @@ DEFAULT_FIRST_MONTH = datetime.date(2026, 1, 1)
 # A material's level is taken from this many of the plant's latest working months.
 _LEVEL_MONTHS = 24
 
+# A month above this multiple of a material's usual one says more about a typing slip than about workload.
+_MAX_RELATIVE_USE = 5.0
+
 
 @dataclass(frozen=True)
 class Workload:
@@ -66,13 +69,18 @@ def _monthly_series(movements: DataFrame, first_month: datetime.date, min_months
 
 
 def _activity(materials: DataFrame) -> dict[int, float]:
-    """One figure per calendar month with consumption. Each material counts relative to its usual month."""
-    relative = F.try_divide("quantity", "usual")
+    """One figure per calendar month with consumption.
+
+    Each material counts relative to its usual month, since units differ, and the more so the more
+    regularly it is used.
+    """
+    relative = F.least(F.col("quantity") / F.col("usual"), F.lit(_MAX_RELATIVE_USE))
     months = (
         materials.withColumn("usual", _median_of(F.map_values("past")))
-        .select(F.explode("past").alias("number", "quantity"), "usual", F.size("past").alias("weight"))
+        .where(F.col("usual") > 0)
+        .select(F.explode("past").alias("number", "quantity"), "usual", F.size("past").alias("months_used"))
         .groupBy("number")
-        .agg(F.sum(F.pow("weight", 2) * F.when(relative > 5, 5).otherwise(relative)).alias("activity"))
+        .agg(F.sum(F.col("months_used") ** 2 * relative).alias("activity"))
     )
     return {row.number: row.activity for row in months.where(F.col("activity") > 0).collect()}
 

@@ -1,6 +1,6 @@
 """Which lots without an origin record are probably family material booked under another name.
 
-The origin rule cannot judge such lots. But lots that do have an origin record show what hidden family
+The origin rule cannot decide such lots. But lots that do have an origin record show what hidden family
 material looks like in production, and a model trained on those can score the rest.
 """
 
@@ -90,7 +90,7 @@ def score_lots(
             scored = scored.withColumn("score", vector_to_array("probability")[1])
         else:
             scored = lots.withColumn("score", F.lit(base_rate))
-        unjudged = scored.where(label.isNull()).select("lot", "score", "n_rows", "quantity", *EVIDENCE)
+        undecided = scored.where(label.isNull()).select("lot", "score", "n_rows", "quantity", *EVIDENCE)
         errors = ((label - guess) ** 2 for guess in (F.col("score"), base_rate))
         evaluation = evaluate(draft, scored.where(is_held_out), "Brier score", *errors)
-        return Predictions(draft.replace(PREDICTIONS, unjudged), evaluation)
+        return Predictions(draft.replace(PREDICTIONS, undecided), evaluation)

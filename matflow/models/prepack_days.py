@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime
 import math
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import gross
-from matflow.models.fitting import DEFAULT_CUTOFF, Predictions, fit_and_reload, publish_estimates
+from matflow.models.fitting import DEFAULT_CUTOFF, Predictions, fit_and_reload, indicators, publish_estimates
 from matflow.operators.timing import order_milestones
 from matflow.session import materialize_measured
 from matflow.sources.table_folder import TableFolder
@@ -55,7 +55,7 @@ def predict_prepack_days(
         else:
             training = orders.withColumn("label", F.log1p(known_days)).dropna(subset=["label"])
             stages = [
-                CountVectorizer(inputCol="traits", outputCol="has_trait", vocabSize=_N_TRAITS, binary=True),
+                indicators(training, "traits", "has_trait", _N_TRAITS),
                 VectorAssembler(inputCols=["has_trait", "log_issues", "log_quantity"], outputCol="features"),
                 LinearRegression(solver="normal", regParam=0.001, standardization=False),
             ]

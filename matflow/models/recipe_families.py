@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import LIST_SEPARATOR, sums
+from matflow.models.fitting import in_fixed_order, indicators
 from matflow.operators.joins import lookup
 from matflow.operators.ranking import top_per_group
 from matflow.session import materialize, materialize_measured
@@ -19,8 +19,6 @@ FAMILIES = "families"
 
 # Only the commonest descriptions are dimensions; rarer ones would barely move a cluster's centre.
 _N_DIMENSIONS = 4_096
-_RECIPES_PER_PARTITION = 50_000
-_MIN_PARTITIONS = 4
 
 
 def cluster_recipes(recipes: DataFrame, target: TableFolder, k: int = 8, n_typical: int = 10) -> DataFrame:
@@ -43,25 +41,18 @@ def cluster_recipes(recipes: DataFrame, target: TableFolder, k: int = 8, n_typic
     return families.select("order_id", "recipe", "family_id")
 
 
-def _orders_per_description(recipes: DataFrame, *keys: str) -> DataFrame:
-    return recipes.withColumn("description", F.explode("members")).groupBy(*keys, "description").agg(*sums("n_orders"))
-
-
 def _assign_families(distinct: DataFrame, n_recipes: int, k: int) -> DataFrame:
     if n_recipes < 2:
         return distinct.withColumn("family_id", F.lit(0))
-    commonest = _orders_per_description(distinct).orderBy(F.desc("n_orders"), "description").limit(_N_DIMENSIONS)
-    vocabulary = [row.description for row in commonest.collect()]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "members", "features", binary=True)
-    # The seeded choice of first centres depends on where each row lies, so that is fixed by its content.
-    partitions = max(n_recipes // _RECIPES_PER_PARTITION, _MIN_PARTITIONS)
-    layout = distinct.repartition(partitions, "recipe").sortWithinPartitions("recipe")
+    vectorizer = indicators(distinct, "members", "features", _N_DIMENSIONS, weight="n_orders")
+    layout = in_fixed_order(distinct, "recipe", n_recipes)
     kmeans = KMeans(k=k, weightCol="n_orders", predictionCol="family_id", tol=0.02, seed=1)
     return kmeans.fit(vectorizer.transform(layout)).transform(vectorizer.transform(distinct)).drop("features")
 
 
 def _describe_families(assigned: DataFrame, n_typical: int) -> DataFrame:
-    usage = _orders_per_description(assigned, "family_id")
+    members = assigned.withColumn("description", F.explode("members"))
+    usage = members.groupBy("family_id", "description").agg(*sums("n_orders"))
     ranked = F.sort_array(F.collect_list(F.struct("rank", "description")))
     typical = (
         top_per_group(usage, ["family_id"], [F.desc("n_orders"), F.asc("description")], n_typical)

@@ -11,12 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matflow.functions.aggregates import LIST_SEPARATOR, by_known, joined_list, measures, total
+from matflow.functions.aggregates import LIST_SEPARATOR, by_known, joined_list, measures, sums, total
 from matflow.functions.text import stripped
 from matflow.operators.cleaning import order_key
-from matflow.operators.joins import having_key, lookup
+from matflow.operators.joins import fan_out, having_key, lookup
 from matflow.operators.ranking import top_per_group
 from matflow.operators.status import with_product, with_status
+from matflow.session import materialize
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order, is_issue
 
 # The kinds of search request: the order box and the lot box.
@@ -113,9 +114,29 @@ def lot_recent_issues(rows: DataFrame, n: int = 30) -> DataFrame:
     return newest.select("lot", "rank", "movement_id", "entry_date", *_RECENT_DETAILS)
 
 
+def _use_by_orders(rows: DataFrame) -> DataFrame:
+    issues = rows.where(is_issue() & has_real_order())
+    return by_known(issues, "lot", "order_id").agg(*measures("first_date", "quantity"))
+
+
 def recall_impact(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """The orders and products that each lot went into, and whether they are already pre-packed."""
-    usage = by_known(rows.where(is_issue() & has_real_order()), "lot", "order_id").agg(
-        *measures("first_date", "quantity")
+    orders = with_product(_use_by_orders(rows), latest)
+    return orders.select("lot", "order_id", "product", "status", "first_date", "quantity")
+
+
+def recall_reach(movements: DataFrame, recalled: DataFrame, genealogy: DataFrame, latest: DataFrame) -> DataFrame:
+    """`recall_impact` of the lots in `recalled`, including the lots that they were transferred into.
+
+    `genealogy` is the output of `genealogy.lot_genealogy`. `hops` is the fewest transfers between the recalled
+    lot and a lot that the order consumed, 0 for the lot itself; the other figures cover all such lots.
+    """
+    itself = recalled.select("lot", F.col("lot").alias("ancestor_lot"), F.lit(0).alias("hops")).distinct()
+    suspects = materialize(itself.unionByName(having_key(genealogy, itself, "ancestor_lot")), "suspects")
+    reached = (
+        fan_out(_use_by_orders(having_key(movements, suspects, "lot")), suspects, "lot")
+        .groupBy(F.col("ancestor_lot").alias("lot"), "order_id")
+        .agg(F.min("hops").alias("hops"), F.min("first_date").alias("first_date"), *sums("quantity"))
     )
-    return with_product(usage, latest).select("lot", "order_id", "product", "status", "first_date", "quantity")
+    orders = with_product(reached, latest)
+    return orders.select("lot", "order_id", "hops", "product", "status", "first_date", "quantity")

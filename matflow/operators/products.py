@@ -133,10 +133,10 @@ def filter_compositions(compositions: DataFrame, labels: Sequence[str]) -> DataF
 def planned_vs_actual(
     family: DataFrame, latest: DataFrame, layers: DataFrame, spec: FamilySpec = DEFAULT_FAMILY
 ) -> DataFrame:
-    """Judge each pre-packed order that should have used the family, or did use it.
+    """Classify each pre-packed order that should have used the family, or did use it.
 
     The `verdict` is 'AS_PLANNED' if both hold, 'MISSING' if only the product calls for the family, and
-    'UNPLANNED' if only the movements show it. Orders whose product has no layers cannot be judged.
+    'UNPLANNED' if only the movements show it. Orders whose product has no layers are left out.
     """
     made = latest.where(has_real_order()).join(order_consumption(family), "order_id", "left")
     is_planned, is_used = F.col("planned_layers") > 0, F.col("family_rows").isNotNull()

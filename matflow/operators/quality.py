@@ -94,7 +94,8 @@ def unit_cost_outliers(movements: DataFrame, factor: float = 5) -> DataFrame:
     unit_cost, median = F.col("unit_cost"), F.col("median_cost")
     issues = movements.where(is_issue()).withColumnRenamed("moneda", "currency")
     cost = F.abs(F.try_divide(F.col("amount").cast("double"), F.col("quantity").cast("double")))
-    costs = issues.select("movement_id", *_PRICE_GROUP, "order_id", "lot", "quantity", "amount", cost.alias("unit_cost"))
+    shown = ("movement_id", *_PRICE_GROUP, "order_id", "lot", "quantity", "amount")
+    costs = issues.select(*shown, cost.alias("unit_cost"))
     # Three passes follow, so the text is parsed once, up front.
     priced = materialize(costs, "unit-costs").dropna(subset=[*_PRICE_GROUP, "unit_cost"])
     medians = exact_median(priced, _PRICE_GROUP, "unit_cost").withColumnRenamed("median", "median_cost")

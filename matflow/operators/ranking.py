@@ -97,10 +97,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int
         .groupBy(*keys, number > high, F.when(number.between(low, high), number))
         .agg(nearest.alias("_value"), F.count("*").alias("_count"))
     )
-    group = Window.partitionBy(*keys)
-    placed = steps.withColumns(
-        {"_through": F.sum("_count").over(group.orderBy("_value")), "_total": F.sum("_count").over(group)}
-    )
-    lower_middle = F.min(F.when(2 * F.col("_through") >= F.col("_total"), F.col("_value")))
-    upper_middle = F.min(F.when(2 * F.col("_through") > F.col("_total"), F.col("_value")))
+    placed = with_running_total(steps.select(*keys, "_value", "_count"), keys, ["_value"], F.col("_count"))
+    lower_middle = F.min(F.when(2 * F.col("running") >= F.col("total"), F.col("_value")))
+    upper_middle = F.min(F.when(2 * F.col("running") > F.col("total"), F.col("_value")))
     return placed.groupBy(*keys).agg(((lower_middle + upper_middle) / 2).alias("median"))

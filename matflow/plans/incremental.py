@@ -18,7 +18,7 @@ from matflow.operators.cleaning import clean_movements
 from matflow.operators.joins import Keys, having_key, lacking_key, lookup
 from matflow.operators.lineage import trace_origin
 from matflow.operators.lots import lot_summary
-from matflow.session import cached
+from matflow.session import staged
 from matflow.sources.plant import MOVEMENTS
 from matflow.sources.table_folder import Bucketing, Draft
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
@@ -95,7 +95,7 @@ def merge_lot_summary(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAU
     keyed = updates.where(F.col("id").isNotNull())
     replaced = having_key(draft.read(MOVEMENTS, draft.buckets_of(MOVEMENTS, keyed)), keyed, "id")
     merge_movements(draft, updates)
-    with cached(replaced.select("lote").union(keyed.select("lote")).dropna().distinct()) as touched:
+    with staged(replaced.select("lote").union(keyed.select("lote")).dropna().distinct()) as touched:
         fresh = _summarise(lookup(draft.read(MOVEMENTS), touched, "lote", "inner"), spec)
         rewrite_keys(draft, LOT_SUMMARY, touched.toDF("lot"), "lot", lambda outdated: fresh)
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matflow.errors import SettingsError
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import cleaning, overview, quality, sketches, versions
 from matflow.sources.plant import CLEAN_MOVEMENTS
@@ -41,10 +42,14 @@ def store_usage_sketches(movements: DataFrame, target: TableFolder) -> DataFrame
 def store_monthly_pivot(
     movements: DataFrame, target: TableFolder, months: int = 24, spec: FamilySpec = DEFAULT_FAMILY
 ) -> DataFrame:
-    """Publish the family's monthly quantities in long and in wide form, and return the long one."""
+    """Publish the family's monthly quantities in long form, which is returned, and if it fits in wide form."""
     with target.update() as draft:
         grid = draft.replace(MONTHLY_GRID, as_doubles(overview.monthly_grid(movements, months, spec)))
-        draft.replace(MONTHLY_PIVOT, overview.widen_grid(grid))
+        try:
+            draft.replace(MONTHLY_PIVOT, overview.widen_grid(grid))
+        except SettingsError as too_wide:
+            log.warning("%s", too_wide)
+            draft.drop(MONTHLY_PIVOT)
     return grid
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,10 +74,10 @@ class Refresh:
         return record.get("run_id") == self.run_id
 
     def run(self, stop_after: str = JOBS[-1]) -> list[str]:
-        """Do the unfinished `JOBS` up to `stop_after`, and return their names."""
+        """Do the `JOBS` from the first unfinished one up to `stop_after`, and return their names."""
         if stop_after not in JOBS:
             raise SettingsError(f"Choose among {', '.join(JOBS)}; got {stop_after}.")
-        due = [job for job in JOBS[: JOBS.index(stop_after) + 1] if not self.is_finished(job)]
+        due = list(dropwhile(self.is_finished, JOBS[: JOBS.index(stop_after) + 1]))
         for job in due:
             log.info("Refresh %s: starting %s.", self.run_id, job)
             if job in _EXTRACTS:

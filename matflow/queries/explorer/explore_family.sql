@@ -11,7 +11,8 @@ WITH totals AS (
 SELECT (row_number() OVER (ORDER BY total_quantity DESC, lot))::INTEGER AS rank, lot, n_movements,
        -- Four places, half to even.
        (floor(total_quantity * 10000)
-           + (total_quantity * 10000 % 2 >= 1.5 OR total_quantity * 10000 % 1 > 0.5)::INTEGER)::DOUBLE / 10000 AS quantity,
+           + (total_quantity * 10000 % 2 >= 1.5 OR total_quantity * 10000 % 1 > 0.5)::INTEGER)::DOUBLE / 10000
+           AS quantity,
        (floor(total_amount * 0.00001)
            + (total_amount * 0.00001 % 2 >= 1.5 OR total_amount * 0.00001 % 1 > 0.5)::INTEGER)::DOUBLE / 10000
            AS amount_billions,

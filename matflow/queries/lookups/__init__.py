@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import lookups
+from matflow.operators.genealogy import lot_genealogy
 from matflow.operators.joins import having_key
 from matflow.operators.status import latest_order_product
 from matflow.sources.plant import PlantTables
@@ -53,3 +54,10 @@ def lot_recall_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     plant = PlantTables(spark, data_dir)
     rows = having_key(plant.movements, lookups.requested_lots(plant.requests), "lot")
     return as_doubles(lookups.recall_impact(rows, latest_order_product(plant.notifications)))
+
+
+def lot_recall_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and products that each lot asked for reached, also through transfers into other lots."""
+    plant = PlantTables(spark, data_dir)
+    recalled, latest = lookups.requested_lots(plant.requests), latest_order_product(plant.notifications)
+    return as_doubles(lookups.recall_reach(plant.movements, recalled, lot_genealogy(plant.movements), latest))

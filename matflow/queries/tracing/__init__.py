@@ -17,7 +17,7 @@ FILM_FAMILIES = ("y3", "pvb", "modmed")
 
 
 def trace_origin(spark: SparkSession, data_dir: str, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
-    """Production consumption of the family under any name, judged by the origin warehouse."""
+    """Production consumption of the family under any name, going by the origin warehouse."""
     family = lineage.trace_origin(PlantTables(spark, data_dir).movements, spec)
     return as_doubles(family.select(*TRACE_COLUMNS, "is_direct", "is_inherited", "lineage"))
 

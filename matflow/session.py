@@ -49,9 +49,18 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/matflow-{label}-{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the cluster's shared checkpoint folder."""
-    folder = f"{_shared_root(spark).rstrip('/')}/matflow-{label}-{uuid.uuid4().hex}"
+    folder = _unused_path(spark, label)
     _scratch_folders.append(folder)
     return folder
 
@@ -68,10 +77,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives the loss of executors and cuts the plan, which iterative jobs
     need. It also tells Spark the true size of the data, so the next join is planned on facts.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, label: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -82,12 +88,14 @@ def materialize_measured(rows: DataFrame, label: str, /, **aggregates: Column) -
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` at hand within a block, leaving no files behind. Lost parts are computed again."""
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running stream leaves no scratch behind."""
+    spark = rows.sparkSession
+    folder = _unused_path(spark, "staged")
     try:
-        yield rows.persist()
+        yield _write_and_read(rows, folder)
     finally:
-        rows.unpersist()
+        ClusterPath(spark, folder).remove()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -14,7 +14,9 @@ Nothing is deleted: `superseded` lists what a retention job may remove. A folder
 from __future__ import annotations
 
 import re
+import unicodedata
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -60,14 +62,15 @@ class _Commit:
     notes: dict = field(default_factory=dict)
 
 
-class _TableReader:
+class _TableReader(ABC):
     """Reads the tables of one commit."""
 
     spark: SparkSession
     path: str
 
+    @abstractmethod
     def _commit(self) -> _Commit:
-        raise NotImplementedError
+        """The commit to read from."""
 
     def _table(self, name: str) -> dict:
         tables = self._commit().tables
@@ -171,7 +174,9 @@ class Draft(_TableReader):
 
     def new_subfolder(self, name: str) -> str:
         """An unused place for files of the table, relative to the folder."""
-        return f"{name}/v{self._pending.version}-{uuid.uuid4().hex[:8]}"
+        # Accents are left out, because a JVM in the POSIX locale cannot use them in local file names.
+        plain = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode() or "table"
+        return f"{plain}/v{self._pending.version}-{uuid.uuid4().hex[:8]}"
 
     def adopt(
         self,
@@ -203,7 +208,8 @@ class Draft(_TableReader):
         target = ClusterPath(self.spark, f"{self.path}/{subfolder}")
         rows.withColumn("table", destination).write.partitionBy("table").parquet(str(target), compression="snappy")
         for name, schema in schemas.items():
-            self.adopt(name, [f"{subfolder}/{child}" for child in target.children() if child == f"table={name}"], schema)
+            written = [child for child in target.children() if child == f"table={name}"]
+            self.adopt(name, [f"{subfolder}/{child}" for child in written], schema)
 
     def attach(self, name: str) -> str:
         """An unused folder for something other than a table, such as a model, to be published with the draft."""
@@ -233,7 +239,7 @@ class Draft(_TableReader):
         self.replace(name, self.read(name), self.bucketing(name))
 
     def drop(self, name: str) -> None:
-        del self._pending.tables[name]
+        self._pending.tables.pop(name, None)
 
     def write_files(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> list[str]:
         """Write `rows` to new subfolders of the table and return those. No table uses them yet."""

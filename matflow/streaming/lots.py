@@ -10,11 +10,10 @@ from matflow.operators.cleaning import clean_movements
 from matflow.operators.joins import lookup
 from matflow.operators.lineage import TRACE_COLUMNS, lineage_label, origin_lots, with_seed
 from matflow.operators.lots import MAX_IDLE_DAYS, merge_spells, usage_days
-from matflow.plans.incremental import rewrite_keys
-from matflow.session import cached, concurrently
+from matflow.session import concurrently, staged
 from matflow.sources.table_folder import Draft, TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
-from matflow.streaming.sink import apply_batches, declare_table
+from matflow.streaming.sink import RunningSummary, apply_batches, declare_table
 
 FAMILY_MOVEMENTS = "family_movements"
 SEEDED_LOTS = "seeded_lots"
@@ -41,15 +40,15 @@ def maintain_family_trace(
     declare_table(target, SEEDED_LOTS, rows.select("lot").schema, "lot", buckets)
 
     def trace(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            _trace_batch(draft, batch, spec)
+        with staged(batch) as parsed:
+            _trace_batch(draft, parsed, spec)
 
     return apply_batches(rows.where(spec.is_consumption() | spec.in_origin()), target, trace, interval)
 
 
 def _trace_batch(draft: Draft, batch: DataFrame, spec: FamilySpec) -> None:
     known = draft.read(SEEDED_LOTS, draft.buckets_of(SEEDED_LOTS, batch))
-    with cached(lookup(origin_lots(batch, spec), known, "lot", "left_anti", match_null=True)) as new_seeds:
+    with staged(lookup(origin_lots(batch, spec), known, "lot", "left_anti", match_null=True)) as new_seeds:
         consumption = with_seed(batch.where(spec.is_consumption()), known.union(new_seeds))
         is_family = F.col("is_seeded") | spec.names_family()
         waiting = draft.read(UNDECIDED_MOVEMENTS, draft.buckets_of(UNDECIDED_MOVEMENTS, new_seeds))
@@ -76,12 +75,5 @@ def maintain_usage_spells(
 ) -> StreamingQuery:
     """Keep each lot's spells of continuous use current. A late row can extend a spell or join two."""
     rows = clean_movements(raw).select("lot", "movement_type", "entry_date", "quantity")
-    declare_table(target, USAGE_SPELLS, usage_days(rows).schema, "lot", buckets)
-
-    def extend(draft: Draft, batch: DataFrame) -> None:
-        with cached(usage_days(batch)) as days:
-            rewrite_keys(
-                draft, USAGE_SPELLS, days, "lot", lambda stored: merge_spells(stored.union(days), max_idle_days)
-            )
-
-    return apply_batches(rows, target, extend, interval)
+    summary = RunningSummary(USAGE_SPELLS, ["lot"], usage_days, lambda spells: merge_spells(spells, max_idle_days))
+    return summary.start(rows, target, interval, buckets)

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matflow import schemas
+from matflow.functions.aggregates import sums
 from matflow.operators.cleaning import clean_movements
 from matflow.operators.overview import daily_consumption
-from matflow.plans.incremental import merge_delivery, rewrite_keys
-from matflow.session import cached
+from matflow.plans.incremental import merge_delivery
 from matflow.sources.plant import MOVEMENTS
-from matflow.sources.table_folder import Draft, TableFolder
+from matflow.sources.table_folder import TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
-from matflow.streaming.sink import apply_batches, declare_table, triggered
+from matflow.streaming.sink import RunningSummary, apply_batches, declare_table, triggered
 
 DAILY_CONSUMPTION = "daily_consumption"
 
@@ -42,17 +42,12 @@ def merge_deliveries(
 def maintain_daily_consumption(
     raw: DataFrame, target: TableFolder, interval: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
-    """Keep the totals per day, material and movement type current.
+    """Keep the totals per day, material and movement type current. The days of a month share a bucket."""
+    keys = ["entry_date", "material", "movement_type"]
 
-    Spark's state store holds the totals, which the calendar and the material catalogue bound. Each batch
-    brings those that changed, and the days of one month share a bucket.
-    """
-    totals = daily_consumption(clean_movements(raw))
-    declare_table(target, DAILY_CONSUMPTION, totals.schema, "entry_date", buckets)
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(keys).agg(*sums("n_movements", "quantity", "amount"))
 
-    def store(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            keys = ["entry_date", "material", "movement_type"]
-            rewrite_keys(draft, DAILY_CONSUMPTION, changed, keys, lambda outdated: changed)
-
-    return apply_batches(totals, target, store, interval)
+    rows = clean_movements(raw).select(*keys, "movement_id", "quantity", "amount")
+    summary = RunningSummary(DAILY_CONSUMPTION, keys, daily_consumption, add_up)
+    return summary.start(rows, target, interval, buckets)

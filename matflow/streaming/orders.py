@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from matflow.functions.aggregates import sums
 from matflow.operators.cleaning import clean_movements, clean_notifications
 from matflow.operators.status import status_label
-from matflow.plans.incremental import rewrite_keys
-from matflow.session import cached
-from matflow.sources.table_folder import Draft, TableFolder
+from matflow.sources.table_folder import TableFolder
 from matflow.spec import PREPACKED, has_real_order, is_issue
-from matflow.streaming.sink import apply_batches, declare_table
+from matflow.streaming.sink import RunningSummary
 
 ORDERS = "orders"
 
@@ -43,13 +41,7 @@ def maintain_order_board(
     )
     notices = clean_notifications(raw_notifications).withColumn("status", F.lit(PREPACKED))
     events = issues.unionByName(notices, allowMissingColumns=True).where(has_real_order())
-    declare_table(target, ORDERS, _combine(events).schema, "order_id", buckets)
-
-    def post(draft: Draft, batch: DataFrame) -> None:
-        with cached(_combine(batch)) as news:
-            rewrite_keys(draft, ORDERS, news, "order_id", lambda stored: _combine(stored.union(news)))
-
-    return apply_batches(events, target, post, interval)
+    return RunningSummary(ORDERS, ["order_id"], _combine, _combine).start(events, target, interval, buckets)
 
 
 def _combine(partial_rows: DataFrame) -> DataFrame:

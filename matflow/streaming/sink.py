@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from matflow.errors import ConflictError
-from matflow.plans.incremental import bucketing_for
+from matflow.plans.incremental import bucketing_for, rewrite_keys
+from matflow.session import staged
 from matflow.sources.table_folder import Draft, TableFolder
 
 CHECKPOINT = "_checkpoint"
@@ -49,13 +51,33 @@ def apply_batches(
         progress = target.notes().get(_PROGRESS, {"query_id": query_id, "batch_id": -1})
         if progress["query_id"] != query_id:
             raise ConflictError(f"{target.path} was filled under another checkpoint; its rows would be doubled.")
-        if batch_id <= progress["batch_id"]:
-            # Stateful operators save their state only when the batch is computed to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with target.update() as draft:
-            apply(draft, batch)
-            draft.note(_PROGRESS, {"query_id": query_id, "batch_id": batch_id})
+        if batch_id > progress["batch_id"]:
+            with target.update() as draft:
+                apply(draft, batch)
+                draft.note(_PROGRESS, {"query_id": query_id, "batch_id": batch_id})
+
+    return triggered(stream.writeStream.foreachBatch(publish), target.path, interval).start()
+
+
+@dataclass(frozen=True)
+class RunningSummary:
+    """A stored table that is kept current by folding each batch into it.
+
+    `summarise` turns a batch into rows of the table's form, and `combine` reduces such rows that share
+    `keys`. The table is bucketed by the first key.
+    """
+
+    table: str
+    keys: list[str]
+    summarise: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+    def start(
+        self, stream: DataFrame, target: TableFolder, interval: str | None = None, buckets: int | None = None
+    ) -> StreamingQuery:
+        declare_table(target, self.table, self.summarise(stream).schema, self.keys[0], buckets)
+        return apply_batches(stream, target, self._fold, interval)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    return triggered(writer, target.path, interval).start()
+    def _fold(self, draft: Draft, batch: DataFrame) -> None:
+        with staged(self.summarise(batch)) as news:
+            rewrite_keys(draft, self.table, news, self.keys, lambda stored: self.combine(stored.unionByName(news)))

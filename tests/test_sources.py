@@ -15,7 +15,7 @@ from tests.builders import movement, order_id, raw, values, write_file
 # The login is made up for the tests.
 USER, PASSWORD = "APP", "not-a-real-password"
 
-_SQL_TYPES = {"bigint": "BIGINT", "int": "INT", "double": "DOUBLE", "string": "VARCHAR(99)", "timestamp_ntz": "TIMESTAMP"}
+_SQL_TYPES = {"string": "VARCHAR(99)", "timestamp_ntz": "TIMESTAMP"}
 _DATABASE_MOVEMENTS = [*example_plant.MOVEMENTS, movement(id=None), movement(id=3)]
 
 
@@ -30,7 +30,8 @@ def database(spark) -> str:
         return "NULL" if value is None else str(value) if isinstance(value, (int, float)) else f"'{value}'"
 
     def create(name: str, schema: StructType, rows: list) -> None:
-        columns = ", ".join(f"{field.name} {_SQL_TYPES[field.dataType.simpleString()]}" for field in schema)
+        types = [field.dataType.simpleString() for field in schema]
+        columns = ", ".join(f"{column} {_SQL_TYPES.get(kind, kind)}" for column, kind in zip(schema.names, types))
         statement.execute(f"CREATE TABLE {name} ({columns})")
         for row in rows:
             cells = [row.get(column) for column in schema.names] if isinstance(row, dict) else row
@@ -86,7 +87,7 @@ def test_product_tables_can_come_from_a_database(spark, database, example_dir, f
 @pytest.mark.parametrize(
     ("url", "shown"),
     [
-        ("jdbc:sqlserver://db.example:1433;user=u;password=p@ss;databaseName=erp", "//db.example:1433;databaseName=erp"),
+        ("jdbc:sqlserver://db.example;user=u;password=p@ss;databaseName=erp", "//db.example;databaseName=erp"),
         ("jdbc:postgresql://db.example/erp?user=u&password=p@ss", "//db.example/erp"),
         ("jdbc:mysql://u:p@ss@db.example/erp", "db.example/erp"),
         ("jdbc:oracle:thin:u/p@ss@db.example:1521/erp", "db.example:1521/erp"),
