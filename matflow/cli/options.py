@@ -9,7 +9,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matflow.functions.aggregates import as_doubles
 from matflow.sources import plant
 from matflow.sources.readers import JdbcSource, Source, StoredSource
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
@@ -97,4 +96,4 @@ def open_plant(spark: SparkSession, options: argparse.Namespace) -> plant.PlantT
 
 def show(title: str, table: DataFrame, most_rows: int) -> None:
     print(title)
-    as_doubles(table).show(most_rows, truncate=60)
+    table.show(most_rows, truncate=60)

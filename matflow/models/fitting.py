@@ -11,7 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matflow.sources.table_folder import Draft, TableFolder
+from matflow.sources.table_folder import Draft, Tables
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def fit_and_reload(draft: Draft, stages: list, training: DataFrame) -> PipelineM
     return load_model(draft)
 
 
-def load_model(folder: TableFolder | Draft) -> PipelineModel:
+def load_model(folder: Tables) -> PipelineModel:
     """The model that a job last saved in the folder."""
     return PipelineModel.load(folder.attachment(MODEL))
 

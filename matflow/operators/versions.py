@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matflow import schemas
 from matflow.functions.parsing import signed_number
-from matflow.operators.joins import having_key
+from matflow.operators.joins import having_key, lacking_key
 
 DOCUMENT_LINE = ("mandt", "doc_material", "posicion")
 
@@ -40,6 +40,12 @@ def latest_by_id(raw: DataFrame) -> DataFrame:
     return winners.select(_unpacked("winner"))
 
 
+def with_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """`stored`, which has one row per id, after `updates`. Only contested rows go through the aggregate."""
+    contested = having_key(stored, updates, "id").unionByName(updates)
+    return lacking_key(stored, updates, "id").unionByName(latest_by_id(contested))
+
+
 def dedupe_document_lines(raw: DataFrame) -> DataFrame:
     """The winning version of each document line, with `n_copies`. Rows that name no line stay as they are."""
     names_line = F.least(*[F.col(name).isNotNull() for name in DOCUMENT_LINE])

@@ -18,8 +18,8 @@ from matflow.operators.cleaning import clean_movements
 from matflow.operators.joins import Keys, having_key, lacking_key, lookup
 from matflow.operators.lineage import trace_origin
 from matflow.operators.lots import lot_summary
-from matflow.session import staged
-from matflow.sources.plant import MOVEMENTS
+from matflow.session import concurrently, staged
+from matflow.sources.keyed import SETTLED, UNSETTLED, current_movements
 from matflow.sources.table_folder import Bucketing, Draft
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
 
@@ -29,6 +29,8 @@ LOT_SUMMARY = "lot_summary"
 # This many ids, lots or orders make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
+_SETTLED_ROWS = "settled_rows"
+
 
 def bucketing_for(draft: Draft, key: str, buckets: int | None) -> Bucketing:
     """Without a choice, a new table gets one bucket per core of the cluster that creates it."""
@@ -59,19 +61,41 @@ def rewrite_keys(
 
 def load_movements(draft: Draft, snapshot: DataFrame, buckets: int | None = None) -> DataFrame:
     """Start the table keyed by id from a raw snapshot. Rows without an id start the quarantine table."""
-    draft.replace(QUARANTINE, versions.without_id(snapshot))
-    return draft.replace(MOVEMENTS, versions.latest_by_id(snapshot), bucketing_for(draft, "id", buckets))
+    settled, _ = concurrently(
+        draft.spark,
+        lambda: draft.replace(SETTLED, versions.latest_by_id(snapshot), bucketing_for(draft, "id", buckets)),
+        lambda: draft.replace(QUARANTINE, versions.without_id(snapshot)),
+    )
+    _mark_settled(draft)
+    return settled
 
 
-def merge_movements(draft: Draft, updates: DataFrame) -> None:
+def merge_movements(draft: Draft, updates: DataFrame, unsettled_share: float = 0.0) -> None:
     """Merge raw `updates` into the keyed table; see `versions` for which row of an id wins.
 
-    Merging the same rows again leaves the keyed table as it is. The quarantine table is a log of
-    rejections, and lists a row each time it is delivered.
+    The buckets that hold the ids are rewritten, but not while the deliveries since the last rewrite are
+    within `unsettled_share` of the table; see `sources.keyed`. Merging the same rows again changes nothing
+    in the keyed table. The quarantine table is a log, and lists a row each time it is rejected.
     """
-    keyed = updates.where(F.col("id").isNotNull())
     draft.append(QUARANTINE, versions.without_id(updates))
-    rewrite_keys(draft, MOVEMENTS, keyed, "id", lambda stored: versions.latest_by_id(stored.unionByName(keyed)))
+    draft.append(UNSETTLED, versions.latest_by_id(updates))
+    delivered = draft.read(UNSETTLED)
+    if unsettled_share and delivered.count() <= unsettled_share * _settled_rows(draft):
+        return
+    rewrite_keys(draft, SETTLED, delivered, "id", lambda stored: versions.latest_by_id(stored.unionByName(delivered)))
+    _mark_settled(draft)
+
+
+def _mark_settled(draft: Draft) -> None:
+    draft.drop(UNSETTLED)
+    draft.note(_SETTLED_ROWS, None)
+
+
+def _settled_rows(draft: Draft) -> int:
+    """Counted once after each rewrite, since counting opens every file."""
+    if draft.notes().get(_SETTLED_ROWS) is None:
+        draft.note(_SETTLED_ROWS, draft.read(SETTLED).count())
+    return draft.notes()[_SETTLED_ROWS]
 
 
 def _summarise(raw: DataFrame, spec: FamilySpec) -> DataFrame:
@@ -86,23 +110,27 @@ def load_lot_summary(
     draft.replace(LOT_SUMMARY, _summarise(stored, spec), bucketing_for(draft, "lot", buckets))
 
 
-def merge_lot_summary(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:
+def merge_lot_summary(
+    draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY, unsettled_share: float = 0.0
+) -> None:
     """`merge_movements`, and summarise again the lots that the updated movements enter or leave.
 
     The origin rule never looks beyond a movement's own lot, so no other lot can change. Taking the whole
     lot again lets a late origin row bring in old consumption, and a correction take it out.
     """
     keyed = updates.where(F.col("id").isNotNull())
-    replaced = having_key(draft.read(MOVEMENTS, draft.buckets_of(MOVEMENTS, keyed)), keyed, "id")
-    merge_movements(draft, updates)
+    replaced = having_key(current_movements(draft), keyed, "id")
+    merge_movements(draft, updates, unsettled_share)
     with staged(replaced.select("lote").union(keyed.select("lote")).dropna().distinct()) as touched:
-        fresh = _summarise(lookup(draft.read(MOVEMENTS), touched, "lote", "inner"), spec)
+        fresh = _summarise(lookup(current_movements(draft), touched, "lote", "inner"), spec)
         rewrite_keys(draft, LOT_SUMMARY, touched.toDF("lot"), "lot", lambda outdated: fresh)
 
 
-def merge_delivery(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:
+def merge_delivery(
+    draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY, unsettled_share: float = 0.0
+) -> None:
     """Merge `updates` into the keyed table, and into the lot summary if one is kept beside it."""
     if LOT_SUMMARY in draft.names():
-        merge_lot_summary(draft, updates, spec)
+        merge_lot_summary(draft, updates, spec, unsettled_share)
     else:
-        merge_movements(draft, updates)
+        merge_movements(draft, updates, unsettled_share)

@@ -9,6 +9,7 @@ from matflow.operators import versions
 from matflow.operators.cleaning import CLEANED_COLUMNS
 from matflow.plans import extract, incremental, preparation
 from matflow.queries import scratch_tables
+from matflow.sources.keyed import current_movements
 from matflow.sources.plant import MOVEMENTS, NOTIFICATIONS, PlantTables
 
 
@@ -51,7 +52,7 @@ def upsert_movements(spark: SparkSession, data_dir: str) -> DataFrame:
         incremental.load_movements(draft, plant.raw_movements)
     with target.update() as draft:
         incremental.merge_movements(draft, plant.raw_updates)
-    return target.read(MOVEMENTS)
+    return current_movements(target)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from matflow.operators.cleaning import CLEANED_COLUMNS
 from matflow.plans.incremental import load_movements
 from matflow.queries import scratch_tables
 from matflow.session import scratch_folder
+from matflow.sources.keyed import current_movements
 from matflow.sources.plant import MOVEMENT_UPDATES, MOVEMENTS, NOTIFICATIONS, SCHEMAS, PlantTables
 from matflow.streaming import lots, movements, orders
 from matflow.streaming.arrivals import replay
@@ -33,7 +34,7 @@ def stream_upsert_movements(spark: SparkSession, data_dir: str, batches: int = B
     with target.update() as draft:
         load_movements(draft, plant.raw_movements)
     movements.merge_deliveries(_replayed(plant, MOVEMENT_UPDATES, batches), target).awaitTermination()
-    return target.read(MOVEMENTS)
+    return current_movements(target)
 
 
 def stream_daily_consumption(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -40,10 +40,11 @@ def replace_with_csv(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
 
 def export_tables(source: TableFolder, target: TableFolder, names: Sequence[str] | None = None) -> dict[str, str]:
     """Replace the CSV export of the named tables, by default all, and return the folder of each."""
-    names = names or source.names()
+    version = source.pinned()
+    names = names or version.names()
     if not names:
         raise MissingTableError(f"{source.path} has no tables to export.")
     with target.update() as draft:
         for name in names:
-            replace_with_csv(draft, name, source.read(name))
+            replace_with_csv(draft, name, version.read(name))
     return {name: target.locations(name)[0] for name in names}

@@ -1,0 +1,36 @@
+"""Reading the movement table that `plans.incremental` keeps keyed by id.
+
+Corrections fall anywhere in history, so even a small delivery touches most of the table's files. A stream
+cannot afford to rewrite those in every batch. The table therefore has two parts: the settled rows, one per
+id, and the deliveries since, which are applied on reading until there are enough of them to settle.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matflow.operators.versions import with_updates
+from matflow.sources.readers import StoredSource
+from matflow.sources.table_folder import TableFolder, Tables
+
+SETTLED = "settled_movements"
+UNSETTLED = "unsettled_movements"
+
+
+def current_movements(tables: Tables) -> DataFrame:
+    """One raw movement per id, with every delivery applied."""
+    version = tables.pinned()
+    settled = version.read(SETTLED)
+    return with_updates(settled, version.read(UNSETTLED)) if UNSETTLED in version.names() else settled
+
+
+@dataclass(frozen=True)
+class KeyedSource(StoredSource):
+    """The `current_movements` of a folder, as the input of other jobs."""
+
+    table: str = SETTLED
+
+    def load(self, spark: SparkSession) -> DataFrame:
+        return current_movements(TableFolder(spark, self.folder))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matflow import schemas
 from matflow.errors import MissingTableError, SettingsError
 from matflow.operators import cleaning
+from matflow.sources.keyed import SETTLED, KeyedSource
 from matflow.sources.readers import FileSource, Source, StoredSource
 from matflow.sources.table_folder import TableFolder, empty_table
 
@@ -37,7 +38,7 @@ SCHEMAS = {
 class PlantTables:
     """Opens each table on first use, checks its columns and cleans it.
 
-    A table comes from `sources` if it is listed there. Otherwise it is the snapshot that an extract
+    A table comes from `sources` if it is listed there. Otherwise it is the snapshot or keyed table
     published in `folder`, or else the file or folder `<folder>/<table>.parquet`.
     """
 
@@ -57,6 +58,8 @@ class PlantTables:
             raise SettingsError(f"No source is set for {table}: name a data folder or a database table.")
         if table in self._snapshots:
             return StoredSource(self.folder, table)
+        if table == MOVEMENTS and SETTLED in self._snapshots:
+            return KeyedSource(self.folder)
         return FileSource(f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 import unicodedata
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -62,15 +61,20 @@ class _Commit:
     notes: dict = field(default_factory=dict)
 
 
-class _TableReader(ABC):
-    """Reads the tables of one commit."""
+class Tables:
+    """The tables of a folder as of one commit."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, commit: _Commit):
+        self.spark = spark
+        self.path = path
+        self._state = commit
 
-    @abstractmethod
     def _commit(self) -> _Commit:
-        """The commit to read from."""
+        return self._state
+
+    def pinned(self) -> Tables:
+        """The present version, for reading several tables that must agree while a writer is at work."""
+        return Tables(self.spark, self.path, self._commit())
 
     def _table(self, name: str) -> dict:
         tables = self._commit().tables
@@ -111,24 +115,22 @@ class _TableReader(ABC):
         return dict(keys.groupBy(self.bucketing(name).bucket()).count().collect())
 
 
-class TableFolder(_TableReader):
-    """The published tables in a folder."""
+class TableFolder(Tables):
+    """The published tables in a folder. Every read follows the latest commit."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+        super().__init__(spark, str(path).rstrip("/"), _Commit())
         self._records = ClusterPath(spark, f"{self.path}/{_COMMITS}")
-        self._latest = _Commit()
 
     def _record(self, version: int) -> ClusterPath:
         return self._records / f"{version:010d}.json"
 
     def _commit(self) -> _Commit:
-        if self._latest.version == 0 or self._record(self._latest.version + 1).exists():
+        if self._state.version == 0 or self._record(self._state.version + 1).exists():
             records = [name for name in self._records.children() if name.endswith(".json")]
             if records:
-                self._latest = _Commit(**(self._records / records[-1]).read_json())
-        return self._latest
+                self._state = _Commit(**(self._records / records[-1]).read_json())
+        return self._state
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
@@ -137,7 +139,7 @@ class TableFolder(_TableReader):
         commit = _Commit(base.version + 1, dict(base.tables), dict(base.attachments), dict(base.notes))
         yield Draft(self.spark, self.path, commit)
         self._record(commit.version).create_json(asdict(commit))
-        self._latest = commit
+        self._state = commit
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a single table, and return it as read back."""
@@ -158,25 +160,17 @@ class TableFolder(_TableReader):
         return unused
 
 
-class Draft(_TableReader):
+class Draft(Tables):
     """Unpublished changes to a `TableFolder`. Reading from a draft shows its own changes."""
 
-    def __init__(self, spark: SparkSession, path: str, commit: _Commit):
-        self.spark = spark
-        self.path = path
-        self._pending = commit
-
-    def _commit(self) -> _Commit:
-        return self._pending
-
     def note(self, key: str, value: object) -> None:
-        self._pending.notes[key] = value
+        self._state.notes[key] = value
 
     def new_subfolder(self, name: str) -> str:
         """An unused place for files of the table, relative to the folder."""
         # Accents are left out, because a JVM in the POSIX locale cannot use them in local file names.
         plain = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode() or "table"
-        return f"{plain}/v{self._pending.version}-{uuid.uuid4().hex[:8]}"
+        return f"{plain}/v{self._state.version}-{uuid.uuid4().hex[:8]}"
 
     def adopt(
         self,
@@ -188,7 +182,7 @@ class Draft(_TableReader):
         read_options: dict[str, str] | None = None,
     ) -> DataFrame:
         """Let files that are already written be the table, and return it as read back."""
-        self._pending.tables[name] = {
+        self._state.tables[name] = {
             "folders": subfolders,
             "schema": schema.jsonValue(),
             "bucketing": asdict(bucketing) if bucketing else None,
@@ -213,7 +207,7 @@ class Draft(_TableReader):
 
     def attach(self, name: str) -> str:
         """An unused folder for something other than a table, such as a model, to be published with the draft."""
-        self._pending.attachments[name] = self.new_subfolder(name)
+        self._state.attachments[name] = self.new_subfolder(name)
         return self.attachment(name)
 
     def replace_buckets(self, name: str, buckets: Collection[int], rows: DataFrame) -> None:
@@ -225,7 +219,7 @@ class Draft(_TableReader):
         table = self._table(name)
         kept = [folder for folder in table["folders"] if _bucket_of(folder) not in buckets]
         typed = rows.to(StructType.fromJson(table["schema"]).toNullable())
-        self._pending.tables[name] = {**table, "folders": kept + self.write_files(name, typed, self.bucketing(name))}
+        self._state.tables[name] = {**table, "folders": kept + self.write_files(name, typed, self.bucketing(name))}
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to the table, in few files. A table that does not exist yet is created."""
@@ -239,7 +233,7 @@ class Draft(_TableReader):
         self.replace(name, self.read(name), self.bucketing(name))
 
     def drop(self, name: str) -> None:
-        self._pending.tables.pop(name, None)
+        self._state.tables.pop(name, None)
 
     def write_files(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> list[str]:
         """Write `rows` to new subfolders of the table and return those. No table uses them yet."""

@@ -6,6 +6,8 @@ it again on the same folder resumes where it stopped.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +16,7 @@ from matflow.functions.aggregates import sums
 from matflow.operators.cleaning import clean_movements
 from matflow.operators.overview import daily_consumption
 from matflow.plans.incremental import merge_delivery
-from matflow.sources.plant import MOVEMENTS
+from matflow.sources.keyed import SETTLED
 from matflow.sources.table_folder import TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
 from matflow.streaming.sink import RunningSummary, apply_batches, declare_table, triggered
@@ -33,10 +35,15 @@ def merge_deliveries(
     interval: str | None = None,
     buckets: int | None = None,
     spec: FamilySpec = DEFAULT_FAMILY,
+    unsettled_share: float = 0.1,
 ) -> StreamingQuery:
-    """Merge each delivery into the table keyed by id, which `incremental.load_movements` may have started."""
-    declare_table(target, MOVEMENTS, schemas.MOVEMENTS, "id", buckets)
-    return apply_batches(raw, target, lambda draft, delivery: merge_delivery(draft, delivery, spec), interval)
+    """Merge each delivery into the table keyed by id, which `incremental.load_movements` may have started.
+
+    A batch writes only its own rows, until the deliveries exceed `unsettled_share` of the table. Read the
+    result with `keyed.current_movements`.
+    """
+    declare_table(target, SETTLED, schemas.MOVEMENTS, "id", buckets)
+    return apply_batches(raw, target, partial(merge_delivery, spec=spec, unsettled_share=unsettled_share), interval)
 
 
 def maintain_daily_consumption(

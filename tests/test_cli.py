@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from matflow import TableFolder, cli
+from matflow import PlantTables, cli
 from tests.builders import movement, values, write_file
 
 
@@ -50,7 +50,7 @@ def test_deliveries_reach_the_keyed_table_by_batch_and_by_stream(spark, matflow,
     matflow("load-keyed", "--data", example_dir, "--target", keyed)
     matflow("merge", "--data", tmp_path / "monday", "--target", keyed)
     matflow("stream", "merge", "--movements", tmp_path / "landing", "--target", keyed)
-    assert values(TableFolder(spark, keyed).read("material_movements"), "id") == list(range(1, 15))
+    assert values(PlantTables(spark, keyed).raw_movements, "id") == list(range(1, 15))
 
 
 def test_mistakes_give_a_message_instead_of_a_stack_trace(matflow, example_dir, tmp_path):

@@ -4,15 +4,15 @@ import pytest
 
 from matflow import TableFolder
 from matflow.plans import incremental
-from matflow.sources.plant import MOVEMENTS
+from matflow.sources.keyed import SETTLED, UNSETTLED, current_movements
 from tests.builders import movement, origin_receipt, raw, values
 
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
 
-def merge(folder: TableFolder, rows: list[dict]) -> None:
+def merge(folder: TableFolder, rows: list[dict], **settings) -> None:
     with folder.update() as draft:
-        incremental.merge_delivery(draft, raw(folder.spark, rows))
+        incremental.merge_delivery(draft, raw(folder.spark, rows), **settings)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
@@ -30,19 +30,33 @@ def test_the_latest_load_wins_in_any_split_and_order(spark, folder, monkeypatch,
         incremental.load_movements(draft, raw(spark, snapshot))
     merge(folder, updates[2:])
     merge(folder, updates[:3])
-    assert values(folder.read(MOVEMENTS), "id", "lote") == [(1, None), (2, "old"), (3, "tie"), (9_000, "new")]
+    assert values(current_movements(folder), "id", "lote") == [(1, None), (2, "old"), (3, "tie"), (9_000, "new")]
     assert values(folder.read(incremental.QUARANTINE), "lote") == ["old", "rejected"]
 
 
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, folder):
     with folder.update() as draft:
         incremental.load_movements(draft, raw(spark, [movement(id=n * 1_000) for n in range(40)]), buckets=4)
-    before = set(folder.locations(MOVEMENTS))
+    before = set(folder.locations(SETTLED))
     merge(folder, [movement(id=5_001), movement(id=5_002)])
-    assert (len(before), len(before - set(folder.locations(MOVEMENTS)))) == (4, 1)
+    assert (len(before), len(before - set(folder.locations(SETTLED)))) == (4, 1)
 
 
-def test_corrections_move_lots_into_and_out_of_the_summary(spark, folder):
+def test_small_deliveries_show_at_once_but_are_settled_together(spark, folder):
+    with folder.update() as draft:
+        incremental.load_movements(draft, raw(spark, [movement(id=n, processdate=MONDAY) for n in range(4)]))
+    before = folder.locations(SETTLED)
+    merge(folder, [movement(id=0, lote="new", processdate=TUESDAY), movement(id=1, lote="old")], unsettled_share=0.5)
+    assert values(current_movements(folder), "lote") == ["L", "L", "L", "new"]
+    assert folder.locations(SETTLED) == before
+
+    merge(folder, [movement(id=4, lote="added")], unsettled_share=0.5)
+    assert values(folder.read(SETTLED), "lote") == ["L", "L", "L", "added", "new"]
+    assert UNSETTLED not in folder.names()
+
+
+@pytest.mark.parametrize("unsettled_share", [0, 1])
+def test_corrections_move_lots_into_and_out_of_the_summary(spark, folder, unsettled_share):
     snapshot = [
         movement(id=1, lote="late"),
         origin_receipt("revoked", id=2),
@@ -59,6 +73,6 @@ def test_corrections_move_lots_into_and_out_of_the_summary(spark, folder):
         incremental.load_lot_summary(draft, raw(spark, snapshot))
     assert values(folder.read(incremental.LOT_SUMMARY), "lot") == ["revoked", "steady", "wrong"]
     for _ in range(2):
-        merge(folder, updates)
+        merge(folder, updates, unsettled_share=unsettled_share)
         summary = folder.read(incremental.LOT_SUMMARY)
         assert values(summary, "lot", "n_movements") == [("late", 1), ("right", 1), ("steady", 1)]

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from matflow import TableFolder, schemas
 from matflow.plans.incremental import QUARANTINE
 from matflow.sources.filesystem import ClusterPath
-from matflow.sources.plant import MOVEMENTS
+from matflow.sources.keyed import current_movements
 from matflow.sources.readers import FileSource
 from matflow.streaming import lots, movements, orders, sink
 from matflow.streaming.arrivals import arriving_files, replay
@@ -111,4 +111,4 @@ def test_a_table_is_not_filled_again_under_a_new_checkpoint(deliver, folder, mon
     monkeypatch.setattr(sink, "CHECKPOINT", "_other_checkpoint")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         deliver(movements.merge_deliveries, [movement(id=2)])
-    assert folder.read(MOVEMENTS).count() == 1
+    assert current_movements(folder).count() == 1
