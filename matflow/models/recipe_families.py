@@ -46,7 +46,8 @@ def _assign_families(distinct: DataFrame, n_recipes: int, k: int) -> DataFrame:
         return distinct.withColumn("family_id", F.lit(0))
     vectorizer = indicators(distinct, "members", "features", _N_DIMENSIONS, weight="n_orders")
     layout = in_fixed_order(distinct, "recipe", n_recipes)
-    kmeans = KMeans(k=k, weightCol="n_orders", predictionCol="family_id", tol=0.02, seed=1)
+    # The default solver can fail if there are fewer distinct recipes than clusters.
+    kmeans = KMeans(k=k, solver="row", weightCol="n_orders", predictionCol="family_id", tol=0.02, seed=1)
     return kmeans.fit(vectorizer.transform(layout)).transform(vectorizer.transform(distinct)).drop("features")
 
 

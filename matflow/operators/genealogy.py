@@ -55,7 +55,7 @@ def descendants(movements: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     nodes = graphs.nearest_roots(edges, seeds.select(lot.alias("node")))
     lots = nodes.where(F.col("node").startswith(_LOT_NODE))
-    return lots.select(lot_of("node").alias("lot"), lot_of("root").alias("seed_lot"), "hops")
+    return lots.select(lot_of("node").alias("lot"), lot_of("root").alias("seed_lot"), F.col("hops").cast("int"))
 
 
 def trace_transfers(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:

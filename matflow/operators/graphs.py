@@ -57,11 +57,13 @@ def nearest_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     is_root = roots.select(F.col("node").alias("source"), F.col("node").alias("root"))
     inbound = lookup(edges.withColumnRenamed("target", "node"), roots, "node", "left_anti")
     via = F.when(F.col("root").isNull(), F.col("source"))
-    start = lookup(inbound, is_root, "source").select("node", F.inline(F.array(_link(via, "root", "hops", True))))
+    first_link = _link(via, "root", F.col("hops").cast("long"), is_new=True)
+    state, facts = _keep_best_links(lookup(inbound, is_root, "source").select("node", F.inline(F.array(first_link))))
 
-    state, unsettled = _keep_best_links(start)
-    while unsettled:
-        state, unsettled = _keep_best_links(_follow_links(state))
+    # An edge that is longer than all edges together has gone in a circle, and would go on doubling.
+    longest_useful = facts["hops"]
+    while facts["open"] and facts["improved"]:
+        state, facts = _keep_best_links(_follow_links(state).where(F.col("hops") <= longest_useful))
     return state.where(F.col("via").isNull()).select("node", "root", "hops")
 
 
@@ -73,22 +75,22 @@ def _link(via: Column | str | None, root: Column | str | None, hops: Column | st
     return F.struct([column(value).alias(name) for name, value in parts.items()])
 
 
-def _keep_best_links(links: DataFrame) -> tuple[DataFrame, bool]:
-    """One row per node and `via`, and whether another step could still improve a node's root."""
+def _keep_best_links(links: DataFrame) -> tuple[DataFrame, dict]:
+    """One row per node and `via`, with the number of `open` edges and `improved` roots and the total `hops`."""
     is_open = F.col("via").isNotNull()
     best = (
-        links.where(F.col("hops").isNotNull() & ~F.col("via").eqNullSafe(F.col("node")))
+        links.where(~F.col("via").eqNullSafe(F.col("node")))
         .groupBy("node", "via")
         .agg(F.min(F.struct("hops", "root", "is_new")).alias("best"))
         .select("node", "via", "best.*")
     )
-    state, facts = materialize_measured(
-        best, "roots", open=F.count_if(is_open), improved=F.count_if(~is_open & F.col("is_new"))
+    return materialize_measured(
+        best, "roots", open=F.count_if(is_open), improved=F.count_if(~is_open & F.col("is_new")), hops=F.sum("hops")
     )
-    return state, facts["open"] > 0 and facts["improved"] > 0
 
 
 def _follow_links(state: DataFrame) -> DataFrame:
+    """Each row kept or moved back, and the root that its edge offers. What does not apply has null `hops`."""
     is_open, hops, ways_in = F.col("via").isNotNull(), F.col("hops"), F.col("ways_in")
     upstream = state.groupBy("node").agg(
         F.min(F.when(~is_open, F.struct("hops", "root"))).alias("reached"),
@@ -96,9 +98,9 @@ def _follow_links(state: DataFrame) -> DataFrame:
         F.count("via").alias("ways_in"),
     )
     links = F.array(
-        F.when(~is_open | (ways_in > 1), _link("via", "root", hops, False)),
-        F.when(ways_in == 1, _link("way_in.via", None, hops + F.col("way_in.hops"), False)),
-        _link(None, "reached.root", hops + F.col("reached.hops"), True),
+        F.when(~is_open | (ways_in > 1), _link("via", "root", hops, is_new=False)),
+        F.when(ways_in == 1, _link("way_in.via", None, hops + F.col("way_in.hops"), is_new=False)),
+        _link(None, "reached.root", hops + F.col("reached.hops"), is_new=True),
     )
     return lookup(state, upstream.withColumnRenamed("node", "via"), "via").select("node", F.inline(links))
 

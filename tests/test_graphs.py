@@ -63,6 +63,14 @@ def test_nearest_roots(spark, edges):
     assert values(found) == sorted(nearest.values())
 
 
+def test_a_cycle_that_no_root_reaches_does_not_grow_until_it_overflows(spark):
+    chain = [(str(node), str(node + 1), 1) for node in range(20)]
+    cycle = [(source, target, 2**28) for source, target in ("ab", "bc", "ca")]
+    weighted = table(spark, chain + cycle, "source string, target string, hops int")
+    found = graphs.nearest_roots(weighted, table(spark, [("0",)], "node string"))
+    assert values(found, "hops") == list(range(1, 21))
+
+
 def test_connected_components(spark, edges):
     smallest = {}
     for other, node, _ in distances(edges + [(target, source) for source, target in edges]):

@@ -128,9 +128,10 @@ def test_recipe_families_are_tight_and_repeatable(plant, medium_dir, folder):
     assert values(recipe_families.cluster_recipes(order_recipes(plant.movements).repartition(5), folder)) == rows
 
 
-@pytest.mark.parametrize("n_recipes", [1, 3])
+@pytest.mark.parametrize("n_recipes", [1, 2, 3])
 def test_fewer_recipes_than_families(spark, folder, n_recipes):
-    movements = cleaned(spark, [movement(orden=str(n), texto_mate=f"y3 {n % n_recipes}") for n in range(1, 7)])
+    texts = [(str(n), text) for n in range(1, 7) for text in (f"y3 {n % n_recipes}", *"abcdefgh")]
+    movements = cleaned(spark, [movement(orden=order, texto_mate=text) for order, text in texts])
     rows = recipe_families.cluster_recipes(order_recipes(movements), folder)
     assert sorted(Counter(values(rows, "family_id")).values()) == [6 // n_recipes] * n_recipes
 
