@@ -2,4 +2,7 @@
 
 Unless a function says otherwise, `movements`, `notifications`, `headers` and `layers` are the outputs of
 `matflow.operators.cleaning`, and quantities and amounts stay exact decimals.
+
+Most functions only build a plan. Those that iterate or reuse a result run it at once, through
+`matflow.session.materialize`.
 """
