@@ -49,7 +49,8 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _unused_path(spark: SparkSession, label: str) -> str:
+def unused_path(spark: SparkSession, label: str) -> str:
+    """A new path in the cluster's shared checkpoint folder, which `release_scratch` leaves alone."""
     return f"{_shared_root(spark).rstrip('/')}/matflow-{label}-{uuid.uuid4().hex}"
 
 
@@ -59,8 +60,8 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the cluster's shared checkpoint folder."""
-    folder = _unused_path(spark, label)
+    """A new path in the cluster's shared checkpoint folder, to be removed by `release_scratch`."""
+    folder = unused_path(spark, label)
     _scratch_folders.append(folder)
     return folder
 
@@ -91,7 +92,7 @@ def materialize_measured(rows: DataFrame, label: str, /, **aggregates: Column) -
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running stream leaves no scratch behind."""
     spark = rows.sparkSession
-    folder = _unused_path(spark, "staged")
+    folder = unused_path(spark, "staged")
     try:
         yield _write_and_read(rows, folder)
     finally:

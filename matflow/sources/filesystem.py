@@ -25,6 +25,10 @@ class ClusterPath:
     def __truediv__(self, child: str) -> ClusterPath:
         return ClusterPath(self._spark, f"{self._text}/{child}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to readers other than Spark."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -48,12 +52,15 @@ class ClusterPath:
             stream.close()
 
     def create_json(self, record: dict) -> None:
+        self.create(json.dumps(record, indent=1, ensure_ascii=False, default=str).encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear complete or not at all. Raises `ConflictError` if it is already there."""
         folder, _, name = self._text.rpartition("/")
         pending = ClusterPath(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(pending._path, False)
         try:
-            stream.write(json.dumps(record, indent=1, ensure_ascii=False, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(pending._path, self._path):
