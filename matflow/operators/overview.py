@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matflow.errors import SettingsError
 from matflow.functions.aggregates import by_known, measures, sorted_set, sums
 from matflow.functions.parsing import compact_date
 from matflow.operators.explorer import DEFAULT_TOP, filter_movements, top_by_metrics
+from matflow.operators.joins import lookup
+from matflow.operators.ranking import with_running_total
+from matflow.session import materialize_measured
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, is_issue
 
 CUBE_DIMENSIONS = ("year", "warehouse", "movement_type", "material")
-MAX_PIVOT_COLUMNS = 10_000
+DAILY_KEYS = ("entry_date", "material", "movement_type")
+
+# A pivot with more descriptions goes on in further tables. Spark plans much wider ones slowly.
+COLUMNS_PER_BLOCK = 1_000
 
 _TOTALS = ("n_movements", "quantity", "amount")
 
@@ -52,7 +57,12 @@ def top_materials(movements: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
 def daily_consumption(movements: DataFrame) -> DataFrame:
     """Issues per day, material and movement type. Works on streams too."""
     issues = movements.where(is_issue())
-    return by_known(issues, "entry_date", "material", "movement_type").agg(*measures(*_TOTALS))
+    return by_known(issues, *DAILY_KEYS).agg(*measures(*_TOTALS))
+
+
+def add_daily_totals(totals: DataFrame) -> DataFrame:
+    """Add up rows of `daily_consumption` that were taken from different batches."""
+    return totals.groupBy(*DAILY_KEYS).agg(*sums(*_TOTALS))
 
 
 def trend(movements: DataFrame) -> DataFrame:
@@ -79,18 +89,25 @@ def monthly_grid(movements: DataFrame, months: int = 24, spec: FamilySpec = DEFA
     )
 
 
-def widen_grid(grid: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
-    """`monthly_grid` with one row per month, oldest first, and one column per description."""
-    found = grid.select("description").distinct().limit(max_columns + 1).collect()
-    if len(found) > max_columns:
-        raise SettingsError(f"More than {max_columns} descriptions cannot be columns; use the long grid.")
-    descriptions = sorted(row.description for row in found)
-    months = grid.groupBy("month").agg(
-        F.sort_array(F.collect_list(F.struct("description", "quantity")))["quantity"].alias("cells")
-    )
-    titles = _distinct_titles(descriptions, taken={"month"})
-    cells = [F.col("cells")[place].alias(title) for place, title in enumerate(titles)]
-    return months.select("month", *cells).orderBy("month")
+def widen_grid(grid: DataFrame, block_columns: int = COLUMNS_PER_BLOCK) -> Iterator[DataFrame]:
+    """`monthly_grid` with one row per month, oldest first, and one column per description.
+
+    The sorted descriptions are dealt out in blocks, and each block is a table of its own.
+    """
+    # Counting within the one group `is_named` spreads the numbering over tasks, unlike a plain window.
+    named = grid.select(F.col("description").isNotNull().alias("is_named"), "description").distinct()
+    numbered = with_running_total(named, ["is_named"], ["description"], F.lit(1))
+    blocks = numbered.select("description", F.floor((F.col("running") - 1) / block_columns).alias("block"))
+    placed = lookup(grid, blocks, "description", "inner").orderBy("block")
+    placed, found = materialize_measured(placed, "pivot", last=F.max("block"))
+    for block in range((found["last"] or 0) + 1):
+        cells = placed.where(F.col("block") == block)
+        descriptions = sorted(row.description for row in cells.select("description").distinct().collect())
+        months = cells.groupBy("month").agg(
+            F.sort_array(F.collect_list(F.struct("description", "quantity")))["quantity"].alias("cells")
+        )
+        wide = months.orderBy("month").selectExpr("month", *(f"cells[{place}]" for place in range(len(descriptions))))
+        yield wide.toDF("month", *_distinct_titles(descriptions, taken={"month"}))
 
 
 def _distinct_titles(texts: Sequence[str], taken: set[str]) -> list[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matflow.functions.aggregates import sums
 from matflow.operators.joins import lookup
 from matflow.operators.ranking import top_per_group
 from matflow.spec import PENDING, PREPACKED
@@ -28,16 +29,37 @@ def latest_order_product(notifications: DataFrame) -> DataFrame:
     return top_per_group(notifications, ["order_id"], preference, 1).drop("rank")
 
 
-def _with_notice(rows: DataFrame, notified: DataFrame) -> DataFrame:
-    joined = lookup(rows, notified.withColumn("status", F.lit(True)), "order_id")
+def _with_notice(rows: DataFrame, notified: DataFrame, one_per_order: bool) -> DataFrame:
+    marked = notified.withColumn("status", F.lit(True))
+    joined = rows.join(marked, "order_id", "left") if one_per_order else lookup(rows, marked, "order_id")
     return joined.withColumn("status", status_label(F.col("status")))
 
 
-def with_status(rows: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Add `status`: pre-packed if the row's order has any notification, else pending."""
-    return _with_notice(rows, notifications.select("order_id").distinct())
+def with_status(rows: DataFrame, notifications: DataFrame, one_per_order: bool = False) -> DataFrame:
+    """Add `status`: pre-packed if the row's order has any notification, else pending.
+
+    Rows that are `one_per_order` have no hot key, and are joined where they were aggregated.
+    """
+    return _with_notice(rows, notifications.select("order_id").distinct(), one_per_order)
 
 
-def with_product(rows: DataFrame, latest: DataFrame) -> DataFrame:
+def with_product(rows: DataFrame, latest: DataFrame, one_per_order: bool = False) -> DataFrame:
     """Add `product` and `status` from `latest_order_product`. A pending order has no product."""
-    return _with_notice(rows, latest.select("order_id", "product"))
+    return _with_notice(rows, latest.select("order_id", "product"), one_per_order)
+
+
+def combine_board(partial_rows: DataFrame) -> DataFrame:
+    """Reduce partial rows of the order board to one per order. They combine in any order and grouping."""
+    # The smallest value of this is the latest notification, ties going to the smallest product, nulls last.
+    notified_at, product = F.col("notified_at"), F.col("product")
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - notified_at
+    preference = F.struct(notified_at.isNull(), age, product.isNull(), product, notified_at)
+    latest = F.min(F.when(F.col("status") == PREPACKED, preference))
+    return partial_rows.groupBy("order_id").agg(
+        status_label(latest.isNotNull()).alias("status"),
+        latest["product"].alias("product"),
+        latest["notified_at"].alias("notified_at"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *sums("n_rows", "amount"),
+    )

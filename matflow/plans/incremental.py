@@ -1,5 +1,8 @@
 """Keeping stored tables current from deliveries of new and corrected movements.
 
+A merge writes only what its delivery changes, whatever the size of either. Every reader gets the merged
+rows at once (see `sources.layout`), and `Draft.compact` settles them when reading has become too slow.
+
 Every function changes a `Draft`, so the caller decides which changes are published together::
 
     with folder.update() as draft:
@@ -8,129 +11,90 @@ Every function changes a `Draft`, so the caller decides which changes are publis
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matflow.operators import versions
 from matflow.operators.cleaning import clean_movements
-from matflow.operators.joins import Keys, having_key, lacking_key, lookup
+from matflow.operators.joins import having_key, lookup
 from matflow.operators.lineage import trace_origin
 from matflow.operators.lots import lot_summary
 from matflow.session import concurrently, staged
-from matflow.sources.keyed import SETTLED, UNSETTLED, current_movements
-from matflow.sources.table_folder import Bucketing, Draft
+from matflow.sources.layout import REVISION, Layout
+from matflow.sources.plant import MOVEMENTS
+from matflow.sources.table_folder import Draft
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
 
 QUARANTINE = "quarantine"
 LOT_SUMMARY = "lot_summary"
 
-# This many ids, lots or orders make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
-
-_SETTLED_ROWS = "settled_rows"
-
+# The movements that bear on the lot summary once more, sorted by the lot that they are `_FILED_UNDER`.
+LOT_INDEX = "lot_index"
+_FILED_UNDER = "filed_under"
 
-def bucketing_for(draft: Draft, key: str, buckets: int | None) -> Bucketing:
-    """Without a choice, a new table gets one bucket per core of the cluster that creates it."""
-    return Bucketing(key, buckets or draft.spark.sparkContext.defaultParallelism)
-
-
-def rewrite_keys(
-    draft: Draft, table: str, changes: DataFrame, keys: Keys, recompute: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace a bucketed table's rows under the keys that occur in `changes` by `recompute(those rows)`.
-
-    This inserts, updates and deletes. Only the buckets that hold such keys are read and written again. If
-    the changes are few, their keys are broadcast, and the other rows pass from file to file unshuffled.
-    """
-    changes_per_bucket = draft.buckets_of(table, changes)
-    if not changes_per_bucket:
-        return
-    stored, bucketing = draft.read(table, changes_per_bucket), draft.bucketing(table)
-    if sum(changes_per_bucket.values()) <= MAX_BROADCAST_KEYS:
-        changed = F.broadcast(changes.select(keys))
-        fresh = recompute(stored.join(changed, keys, "left_semi"))
-        rows = stored.join(changed, keys, "left_anti").unionByName(bucketing.cluster(fresh))
-    else:
-        fresh = recompute(having_key(stored, changes, keys))
-        rows = bucketing.cluster(lacking_key(stored, changes, keys).unionByName(fresh))
-    draft.replace_buckets(table, changes_per_bucket, rows)
+KEYED_BY_ID = Layout("id", "latest_load")
+_REVISED_BY_LOT = Layout("lot", "latest_revision", {"key": "lot", "required": "material"})
 
 
-def load_movements(draft: Draft, snapshot: DataFrame, buckets: int | None = None) -> DataFrame:
+def load_movements(draft: Draft, snapshot: DataFrame) -> DataFrame:
     """Start the table keyed by id from a raw snapshot. Rows without an id start the quarantine table."""
-    settled, _ = concurrently(
+    keyed, _ = concurrently(
         draft.spark,
-        lambda: draft.replace(SETTLED, versions.latest_by_id(snapshot), bucketing_for(draft, "id", buckets)),
+        lambda: draft.replace(MOVEMENTS, versions.latest_by_id(snapshot), KEYED_BY_ID),
         lambda: draft.replace(QUARANTINE, versions.without_id(snapshot)),
     )
-    _mark_settled(draft)
-    return settled
+    return keyed
 
 
-def merge_movements(draft: Draft, updates: DataFrame, unsettled_share: float = 0.0) -> None:
+def merge_movements(draft: Draft, updates: DataFrame) -> None:
     """Merge raw `updates` into the keyed table; see `versions` for which row of an id wins.
 
-    The buckets that hold the ids are rewritten, but not while the deliveries since the last rewrite are
-    within `unsettled_share` of the table; see `sources.keyed`. Merging the same rows again changes nothing
-    in the keyed table. The quarantine table is a log, and lists a row each time it is rejected.
+    Merging the same rows again changes nothing in the keyed table. The quarantine table is a log, and
+    lists a row each time it is rejected.
     """
-    draft.append(QUARANTINE, versions.without_id(updates))
-    draft.append(UNSETTLED, versions.latest_by_id(updates))
-    delivered = draft.read(UNSETTLED)
-    if unsettled_share and delivered.count() <= unsettled_share * _settled_rows(draft):
-        return
-    rewrite_keys(draft, SETTLED, delivered, "id", lambda stored: versions.latest_by_id(stored.unionByName(delivered)))
-    _mark_settled(draft)
-
-
-def _mark_settled(draft: Draft) -> None:
-    draft.drop(UNSETTLED)
-    draft.note(_SETTLED_ROWS, None)
-
-
-def _settled_rows(draft: Draft) -> int:
-    """Counted once after each rewrite, since counting opens every file."""
-    if draft.notes().get(_SETTLED_ROWS) is None:
-        draft.note(_SETTLED_ROWS, draft.read(SETTLED).count())
-    return draft.notes()[_SETTLED_ROWS]
+    concurrently(
+        draft.spark,
+        lambda: draft.merge(MOVEMENTS, versions.latest_by_id(updates)),
+        lambda: draft.append(QUARANTINE, versions.without_id(updates)),
+    )
 
 
 def _summarise(raw: DataFrame, spec: FamilySpec) -> DataFrame:
     return lot_summary(trace_origin(clean_movements(raw), spec))
 
 
-def load_lot_summary(
-    draft: Draft, snapshot: DataFrame, spec: FamilySpec = DEFAULT_FAMILY, buckets: int | None = None
-) -> None:
+def load_lot_summary(draft: Draft, snapshot: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:
     """`load_movements`, and store the lot summary of the keyed table beside it."""
-    stored = load_movements(draft, snapshot, buckets)
-    draft.replace(LOT_SUMMARY, _summarise(stored, spec), bucketing_for(draft, "lot", buckets))
+    bears_on_lots = F.col("almacen").isin(*spec.origin_warehouses, *spec.production_warehouses)
+    relevant = load_movements(draft, snapshot).where(bears_on_lots & F.col("lote").isNotNull())
+    index = draft.replace(LOT_INDEX, relevant.withColumn(_FILED_UNDER, F.col("lote")), Layout(_FILED_UNDER))
+    draft.replace(LOT_SUMMARY, _summarise(index, spec), _REVISED_BY_LOT)
 
 
-def merge_lot_summary(
-    draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY, unsettled_share: float = 0.0
-) -> None:
+def merge_lot_summary(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:
     """`merge_movements`, and summarise again the lots that the updated movements enter or leave.
 
     The origin rule never looks beyond a movement's own lot, so no other lot can change. Taking the whole
-    lot again lets a late origin row bring in old consumption, and a correction take it out.
+    lot again lets a late origin row bring in old consumption, and a correction take it out. A movement's
+    new version is also filed under the lot that it leaves, where it then outdates the old one.
     """
     keyed = updates.where(F.col("id").isNotNull())
-    replaced = having_key(current_movements(draft), keyed, "id")
-    merge_movements(draft, updates, unsettled_share)
-    with staged(replaced.select("lote").union(keyed.select("lote")).dropna().distinct()) as touched:
-        fresh = _summarise(lookup(current_movements(draft), touched, "lote", "inner"), spec)
-        rewrite_keys(draft, LOT_SUMMARY, touched.toDF("lot"), "lot", lambda outdated: fresh)
+    contenders = having_key(draft.read(MOVEMENTS, near=keyed), keyed, "id").unionByName(keyed)
+    merge_movements(draft, updates)
+    with staged(contenders) as known:
+        filings = known.select("id", F.col("lote").alias(_FILED_UNDER)).dropna().distinct()
+        draft.append(LOT_INDEX, lookup(filings, versions.latest_by_id(known), "id", "inner"))
+
+        touched = filings.select(_FILED_UNDER).distinct()
+        filed = lookup(draft.read(LOT_INDEX, near=touched), touched, _FILED_UNDER, "inner")
+        with staged(lookup(versions.latest_by_id(filed), touched.toDF("lote"), "lote", "inner")) as members:
+            revised = _summarise(members, spec).unionByName(touched.toDF("lot"), allowMissingColumns=True)
+            draft.merge(LOT_SUMMARY, revised.withColumn(REVISION, F.lit(draft.n_merges(LOT_SUMMARY))))
 
 
-def merge_delivery(
-    draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY, unsettled_share: float = 0.0
-) -> None:
+def merge_delivery(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:
     """Merge `updates` into the keyed table, and into the lot summary if one is kept beside it."""
     if LOT_SUMMARY in draft.names():
-        merge_lot_summary(draft, updates, spec, unsettled_share)
+        merge_lot_summary(draft, updates, spec)
     else:
-        merge_movements(draft, updates, unsettled_share)
+        merge_movements(draft, updates)

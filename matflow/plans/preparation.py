@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matflow.errors import SettingsError
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import cleaning, overview, quality, sketches, versions
 from matflow.sources.plant import CLEAN_MOVEMENTS
@@ -23,10 +23,16 @@ USAGE_SKETCHES = "usage_sketches"
 MONTHLY_GRID = "monthly_grid"
 MONTHLY_PIVOT = "monthly_pivot"
 
+_PIVOT_BLOCK = re.compile(rf"{MONTHLY_PIVOT}_\d+")
+
 
 def store_clean_movements(raw: DataFrame, target: TableFolder) -> DataFrame:
-    """Publish the typed movements. Analyses that start from them skip the parsing and filter in the scan."""
-    return target.publish(CLEAN_MOVEMENTS, cleaning.clean_movements(raw))
+    """Publish the typed movements. Analyses that start from them skip the parsing and filter in the scan.
+
+    Each file is sorted by year and order, so that a search for either skips most pages. Since the source is
+    roughly in the order of time, most files are skipped whole, and that takes no shuffle.
+    """
+    return target.publish(CLEAN_MOVEMENTS, cleaning.clean_movements(raw).sortWithinPartitions("year", "order_id"))
 
 
 def store_document_lines(raw: DataFrame, target: TableFolder) -> DataFrame:
@@ -42,14 +48,16 @@ def store_usage_sketches(movements: DataFrame, target: TableFolder) -> DataFrame
 def store_monthly_pivot(
     movements: DataFrame, target: TableFolder, months: int = 24, spec: FamilySpec = DEFAULT_FAMILY
 ) -> DataFrame:
-    """Publish the family's monthly quantities in long form, which is returned, and if it fits in wide form."""
+    """Publish the family's monthly quantities in long form, which is returned, and in wide form.
+
+    Columns that do not fit in the table `monthly_pivot` go on in `monthly_pivot_2` and so forth.
+    """
     with target.update() as draft:
         grid = draft.replace(MONTHLY_GRID, as_doubles(overview.monthly_grid(movements, months, spec)))
-        try:
-            draft.replace(MONTHLY_PIVOT, overview.widen_grid(grid))
-        except SettingsError as too_wide:
-            log.warning("%s", too_wide)
-            draft.drop(MONTHLY_PIVOT)
+        for outdated in filter(_PIVOT_BLOCK.fullmatch, draft.names()):
+            draft.drop(outdated)
+        for number, block in enumerate(overview.widen_grid(grid), start=1):
+            draft.replace(MONTHLY_PIVOT if number == 1 else f"{MONTHLY_PIVOT}_{number}", block)
     return grid
 
 

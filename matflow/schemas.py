@@ -70,6 +70,16 @@ BOM_ITEMS = _table(
     tipo_posicion=_TEXT,
 )
 
+MATERIAL_MASTER = _table(
+    material=LongType(),
+    texto_breve_material=_TEXT,
+    tipo_material=_TEXT,
+    unidad=_TEXT,
+    tipo=_TEXT,
+    clase=_TEXT,
+    espesor=DoubleType(),
+)
+
 LOOKUP_REQUESTS = _table(request_id=LongType(), kind=_TEXT, search_text=_TEXT)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matflow import schemas
 from matflow.errors import MissingTableError, SettingsError
 from matflow.operators import cleaning
-from matflow.sources.keyed import SETTLED, KeyedSource
 from matflow.sources.readers import FileSource, Source, StoredSource
 from matflow.sources.table_folder import TableFolder, empty_table
 
@@ -22,6 +21,7 @@ MOVEMENT_UPDATES = "movement_updates"
 NOTIFICATIONS = "stage_notifications"
 PRODUCT_HEADERS = "product_headers"
 BOM_LAYERS = "bom_layers"
+MATERIAL_MASTER = "material_master"
 LOOKUP_REQUESTS = "lookup_requests"
 CLEAN_MOVEMENTS = "clean_movements"
 
@@ -31,6 +31,7 @@ SCHEMAS = {
     NOTIFICATIONS: schemas.NOTIFICATIONS,
     PRODUCT_HEADERS: schemas.PRODUCT_HEADERS,
     BOM_LAYERS: schemas.BOM_ITEMS,
+    MATERIAL_MASTER: schemas.MATERIAL_MASTER,
     LOOKUP_REQUESTS: schemas.LOOKUP_REQUESTS,
 }
 
@@ -58,8 +59,6 @@ class PlantTables:
             raise SettingsError(f"No source is set for {table}: name a data folder or a database table.")
         if table in self._snapshots:
             return StoredSource(self.folder, table)
-        if table == MOVEMENTS and SETTLED in self._snapshots:
-            return KeyedSource(self.folder)
         return FileSource(f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import unicodedata
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -24,33 +24,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matflow.errors import MissingTableError
+from matflow.errors import ConflictError, MissingTableError
 from matflow.sources.filesystem import ClusterPath
+from matflow.sources.layout import Layout
 
 _COMMITS = "_commits"
-_BUCKET = "bucket"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
+# The changes that wait to be settled in a table are kept under its name with this ending.
+_CHANGES = ".changes"
 
-@dataclass(frozen=True)
-class Bucketing:
-    """Spreads a table over `count` subfolders by `key`, so that a change rewrites only some of them.
-
-    Keys that differ only in their last `ignored_digits` characters share a bucket. The ERP hands out
-    ids, lots and orders in sequence, so recent activity falls into few buckets.
-    """
-
-    key: str
-    count: int
-    ignored_digits: int = 3
-
-    def bucket(self) -> Column:
-        text = F.col(self.key).cast("string")
-        return F.pmod(F.xxhash64(F.left(text, F.length(text) - self.ignored_digits)), F.lit(self.count))
-
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of a bucket together; an oversized bucket is split over several tasks."""
-        return rows.withColumn(_BUCKET, self.bucket()).hint("rebalance", _BUCKET).drop(_BUCKET)
+# So many appended subfolders of about one size are united, so a row is rewritten a logarithmic number of times.
+_FOLDERS_PER_TIER = 8
 
 
 @dataclass
@@ -83,7 +68,7 @@ class Tables:
         return tables[name]
 
     def names(self) -> list[str]:
-        return list(self._commit().tables)
+        return [name for name in self._commit().tables if not name.endswith(_CHANGES)]
 
     def notes(self) -> dict:
         """What the writers recorded along with the tables, such as manifests and stream progress."""
@@ -93,26 +78,37 @@ class Tables:
         return f"{self.path}/{self._commit().attachments[name]}"
 
     def locations(self, name: str) -> list[str]:
-        """The plain folders that hold the table's files, for tools that read them directly."""
-        return [f"{self.path}/{folder}" for folder in self._table(name)["folders"]]
+        """The plain folders that hold the table's files. Other tools can read them if `n_merges` is 0."""
+        changes = self._commit().tables.get(name + _CHANGES, {"folders": []})
+        return [f"{self.path}/{folder}" for folder in self._table(name)["folders"] + changes["folders"]]
+
+    def n_merges(self, name: str) -> int:
+        """How many deliveries have been merged into the table since it was last written whole."""
+        return self._commit().tables.get(name + _CHANGES, {"appends": 0})["appends"]
 
-    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table, or only some buckets of a bucketed one."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table with all changes merged in.
+
+        With `near`, only the stretches of a sorted table are read that can hold the keys in those rows.
+        """
+        version = self.pinned()
+        layout = version._layout(name)
+        parts = [version._scan(part) for part in (name, name + _CHANGES) if part in version._state.tables]
+        if near is not None:
+            is_near = layout.near(near)
+            parts = [part.where(is_near) for part in parts]
+        return layout.merge(*parts) if len(parts) > 1 else parts[0]
+
+    def _layout(self, name: str) -> Layout:
+        return Layout(**self._table(name).get("layout", {}))
+
+    def _scan(self, name: str, newest: int = 0) -> DataFrame:
         table = self._table(name)
         schema = StructType.fromJson(table["schema"])
-        folders = [folder for folder in table["folders"] if buckets is None or _bucket_of(folder) in buckets]
-        if not folders:
+        if not table["folders"]:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).format(table["format"]).options(**table["options"])
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
-
-    def bucketing(self, name: str) -> Bucketing | None:
-        settings = self._table(name)["bucketing"]
-        return settings and Bucketing(**settings)
-
-    def buckets_of(self, name: str, keys: DataFrame) -> dict[int, int]:
-        """The table's buckets that rows of `keys` fall into, each with their number."""
-        return dict(keys.groupBy(self.bucketing(name).bucket()).count().collect())
+        return reader.load([f"{self.path}/{folder}" for folder in table["folders"][-newest:]])
 
 
 class TableFolder(Tables):
@@ -177,24 +173,26 @@ class Draft(Tables):
         name: str,
         subfolders: list[str],
         schema: StructType,
-        bucketing: Bucketing | None = None,
+        layout: Layout | None = None,
         file_format: str = "parquet",
         read_options: dict[str, str] | None = None,
     ) -> DataFrame:
         """Let files that are already written be the table, and return it as read back."""
+        self._state.tables.pop(name + _CHANGES, None)
         self._state.tables[name] = {
             "folders": subfolders,
             "schema": schema.jsonValue(),
-            "bucketing": asdict(bucketing) if bucketing else None,
+            "layout": asdict(layout or Layout()),
+            "appends": 0,
             "format": file_format,
             "options": read_options or {},
         }
         return self.read(name)
 
-    def replace(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Let `rows` be the whole table, and return it as read back."""
-        files = self.write_files(name, bucketing.cluster(rows) if bucketing else rows, bucketing)
-        return self.adopt(name, files, rows.schema, bucketing)
+        subfolder = self.write_files(name, layout.arrange(rows) if layout else rows)
+        return self.adopt(name, [subfolder], rows.schema, layout)
 
     def split(self, rows: DataFrame, destination: Column, schemas: dict[str, StructType]) -> None:
         """Replace several tables in one pass over `rows`; each row goes to the one that `destination` names."""
@@ -210,49 +208,57 @@ class Draft(Tables):
         self._state.attachments[name] = self.new_subfolder(name)
         return self.attachment(name)
 
-    def replace_buckets(self, name: str, buckets: Collection[int], rows: DataFrame) -> None:
-        """Let `rows` take the place of the given buckets. The files of other buckets stay as they are.
+    def append(self, name: str, rows: DataFrame, thin_out: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add `rows` to the table, which is created if need be.
 
-        Each task writes a file per bucket that it holds, so rows that come out of a shuffle should pass
-        through `Bucketing.cluster` first.
+        Now and then the newest subfolders are united, so that their number stays small however long a
+        stream runs. On that occasion `thin_out` may remove rows that are no longer needed.
         """
+        if name not in self._state.tables:
+            self.adopt(name, [], rows.schema)
+        self._put_last(name, rows, replacing=0)
         table = self._table(name)
-        kept = [folder for folder in table["folders"] if _bucket_of(folder) not in buckets]
-        typed = rows.to(StructType.fromJson(table["schema"]).toNullable())
-        self._state.tables[name] = {**table, "folders": kept + self.write_files(name, typed, self.bucketing(name))}
+        appends = table["appends"] = table.get("appends", 0) + 1
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to the table, in few files. A table that does not exist yet is created."""
-        if name not in self.names():
-            self.adopt(name, [], rows.schema)
-        bucketing = self.bucketing(name)
-        self.replace_buckets(name, (), bucketing.cluster(rows) if bucketing else rows.hint("rebalance"))
+        in_full_tiers = 1
+        while appends % _FOLDERS_PER_TIER == 0:
+            in_full_tiers, appends = in_full_tiers + _FOLDERS_PER_TIER - 1, appends // _FOLDERS_PER_TIER
+        if in_full_tiers > 1:
+            united = self._scan(name, newest=in_full_tiers)
+            self._put_last(name, thin_out(united) if thin_out else united, replacing=in_full_tiers)
+
+    def _put_last(self, name: str, rows: DataFrame, replacing: int) -> None:
+        table = self._table(name)
+        typed = rows.to(StructType.fromJson(table["schema"]).toNullable())
+        kept = table["folders"][: len(table["folders"]) - replacing]
+        added = self.write_files(name, self._layout(name).arrange(typed))
+        self._state.tables[name] = {**table, "folders": [*kept, added]}
+
+    def merge(self, name: str, changes: DataFrame) -> None:
+        """Change the table by its layout's merge rule. Only the changes are written."""
+        layout = self._layout(name)
+        if not layout.merge_rule:
+            raise ConflictError(f"The table '{name}' in {self.path} is a plain copy and takes no changes.")
+        if not self.n_merges(name):
+            self.adopt(name + _CHANGES, [], changes.schema, Layout(layout.sorted_by))
+        self.append(name + _CHANGES, changes)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have spread over many small files."""
-        self.replace(name, self.read(name), self.bucketing(name))
+        """Write the table whole again, with all merged changes settled."""
+        self.replace(name, self.read(name), self._layout(name))
 
     def drop(self, name: str) -> None:
         self._state.tables.pop(name, None)
+        self._state.tables.pop(name + _CHANGES, None)
 
-    def write_files(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> list[str]:
-        """Write `rows` to new subfolders of the table and return those. No table uses them yet."""
+    def write_files(self, name: str, rows: DataFrame) -> str:
+        """Write `rows` to a new subfolder of the table and return that. No table uses it yet."""
         subfolder = self.new_subfolder(name)
-        target = f"{self.path}/{subfolder}"
-        if bucketing is None:
-            rows.write.parquet(target, compression="snappy")
-            return [subfolder]
-        rows.withColumn(_BUCKET, bucketing.bucket()).write.partitionBy(_BUCKET).parquet(target, compression="snappy")
-        children = ClusterPath(self.spark, target).children()
-        return [f"{subfolder}/{child}" for child in children if _bucket_of(child) is not None]
+        rows.write.parquet(f"{self.path}/{subfolder}", compression="snappy")
+        return subfolder
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so joins with it cost nothing."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(columns).limit(0)
-
-
-def _bucket_of(folder: str) -> int | None:
-    _, found, number = folder.rpartition(f"{_BUCKET}=")
-    return int(number) if found else None

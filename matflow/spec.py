@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from matflow.functions.text import is_filled, matches
 
-# ERP movement types: issues to an order or a cost centre, their reversals, and lot-to-lot transfers.
+# ERP movement types: issues to an order or a cost centre, their reversals, receipts and lot-to-lot transfers.
 ISSUE_TYPES = ("261", "201")
 REVERSAL_TYPES = ("262", "202")
+RECEIPT_TYPE = "101"
 LOT_TRANSFER_TYPE = "309"
 
+# ERP unit in which sheets are planned: square metres.
+AREA_UNIT = "M2"
+
 # ERP codes of the pre-packing stage and of the bill-of-materials items that are layers.
 PREPACK_STAGE = "PREEMPQ"
 LAYER_ITEM_CATEGORY = "K"

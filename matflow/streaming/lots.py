@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from matflow.operators.cleaning import clean_movements
 from matflow.operators.joins import lookup
 from matflow.operators.lineage import TRACE_COLUMNS, lineage_label, origin_lots, with_seed
-from matflow.operators.lots import MAX_IDLE_DAYS, merge_spells, usage_days
+from matflow.operators.lots import MAX_IDLE_DAYS, usage_days
 from matflow.session import concurrently, staged
+from matflow.sources.layout import Layout
 from matflow.sources.table_folder import Draft, TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
-from matflow.streaming.sink import RunningSummary, apply_batches, declare_table
+from matflow.streaming.sink import apply_batches, declare_table, keep_summary
 
 FAMILY_MOVEMENTS = "family_movements"
 SEEDED_LOTS = "seeded_lots"
@@ -22,22 +23,18 @@ USAGE_SPELLS = "usage_spells"
 
 
 def maintain_family_trace(
-    raw: DataFrame,
-    target: TableFolder,
-    interval: str | None = None,
-    buckets: int | None = None,
-    spec: FamilySpec = DEFAULT_FAMILY,
+    raw: DataFrame, target: TableFolder, interval: str | None = None, spec: FamilySpec = DEFAULT_FAMILY
 ) -> StreamingQuery:
     """Append each row of `trace_origin` to `family_movements` in the batch in which it becomes known.
 
-    Consumption that is not yet known to be family waits in `undecided_movements`, bucketed by lot, and
-    is released when its lot's first origin row arrives. A lot is seeded only once, so released rows can
-    stay there and all three tables only ever grow by appending.
+    Consumption that is not yet known to be family waits in `undecided_movements`, and is released when its
+    lot's first origin row arrives. That table is sorted by lot, so only the stretches around new seeds are
+    read. A lot is seeded only once, so released rows do no harm there until their files are next united.
     """
     rows = clean_movements(raw).select(*TRACE_COLUMNS)
     declare_table(target, FAMILY_MOVEMENTS, _labelled(rows, spec).schema)
-    declare_table(target, UNDECIDED_MOVEMENTS, rows.schema, "lot", buckets)
-    declare_table(target, SEEDED_LOTS, rows.select("lot").schema, "lot", buckets)
+    declare_table(target, UNDECIDED_MOVEMENTS, rows.schema, Layout("lot"))
+    declare_table(target, SEEDED_LOTS, rows.select("lot").schema, Layout("lot"))
 
     def trace(draft: Draft, batch: DataFrame) -> None:
         with staged(batch) as parsed:
@@ -47,17 +44,20 @@ def maintain_family_trace(
 
 
 def _trace_batch(draft: Draft, batch: DataFrame, spec: FamilySpec) -> None:
-    known = draft.read(SEEDED_LOTS, draft.buckets_of(SEEDED_LOTS, batch))
+    def still_waiting(rows: DataFrame) -> DataFrame:
+        return lookup(rows, seeded_before, "lot", "left_anti", match_null=True)
+
+    seeded_before, known = draft.read(SEEDED_LOTS), draft.read(SEEDED_LOTS, near=batch)
     with staged(lookup(origin_lots(batch, spec), known, "lot", "left_anti", match_null=True)) as new_seeds:
         consumption = with_seed(batch.where(spec.is_consumption()), known.union(new_seeds))
         is_family = F.col("is_seeded") | spec.names_family()
-        waiting = draft.read(UNDECIDED_MOVEMENTS, draft.buckets_of(UNDECIDED_MOVEMENTS, new_seeds))
+        waiting = draft.read(UNDECIDED_MOVEMENTS, near=new_seeds)
         released = lookup(waiting, new_seeds, "lot", "left_semi", match_null=True)
         family = consumption.where(is_family).drop("is_seeded").unionByName(released)
         concurrently(
             draft.spark,
             lambda: draft.append(FAMILY_MOVEMENTS, _labelled(family, spec)),
-            lambda: draft.append(UNDECIDED_MOVEMENTS, consumption.where(~is_family).drop("is_seeded")),
+            lambda: draft.append(UNDECIDED_MOVEMENTS, consumption.where(~is_family).drop("is_seeded"), still_waiting),
             lambda: draft.append(SEEDED_LOTS, new_seeds),
         )
 
@@ -67,13 +67,9 @@ def _labelled(family: DataFrame, spec: FamilySpec) -> DataFrame:
 
 
 def maintain_usage_spells(
-    raw: DataFrame,
-    target: TableFolder,
-    interval: str | None = None,
-    buckets: int | None = None,
-    max_idle_days: int = MAX_IDLE_DAYS,
+    raw: DataFrame, target: TableFolder, interval: str | None = None, max_idle_days: int = MAX_IDLE_DAYS
 ) -> StreamingQuery:
     """Keep each lot's spells of continuous use current. A late row can extend a spell or join two."""
     rows = clean_movements(raw).select("lot", "movement_type", "entry_date", "quantity")
-    summary = RunningSummary(USAGE_SPELLS, ["lot"], usage_days, lambda spells: merge_spells(spells, max_idle_days))
-    return summary.start(rows, target, interval, buckets)
+    layout = Layout(merge_rule="usage_spells", rule_settings={"max_idle_days": max_idle_days})
+    return keep_summary(rows, target, USAGE_SPELLS, usage_days, layout, interval)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matflow import schemas
-from matflow.functions.aggregates import sums
 from matflow.operators.cleaning import clean_movements
-from matflow.operators.overview import daily_consumption
-from matflow.plans.incremental import merge_delivery
-from matflow.sources.keyed import SETTLED
+from matflow.operators.overview import DAILY_KEYS, daily_consumption
+from matflow.plans.incremental import KEYED_BY_ID, merge_delivery
+from matflow.sources.layout import Layout
+from matflow.sources.plant import MOVEMENTS
 from matflow.sources.table_folder import TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
-from matflow.streaming.sink import RunningSummary, apply_batches, declare_table, triggered
+from matflow.streaming.sink import apply_batches, declare_table, keep_summary, triggered
 
 DAILY_CONSUMPTION = "daily_consumption"
 
@@ -30,31 +30,14 @@ def append_clean_movements(raw: DataFrame, folder: str, interval: str | None = N
 
 
 def merge_deliveries(
-    raw: DataFrame,
-    target: TableFolder,
-    interval: str | None = None,
-    buckets: int | None = None,
-    spec: FamilySpec = DEFAULT_FAMILY,
-    unsettled_share: float = 0.1,
+    raw: DataFrame, target: TableFolder, interval: str | None = None, spec: FamilySpec = DEFAULT_FAMILY
 ) -> StreamingQuery:
-    """Merge each delivery into the table keyed by id, which `incremental.load_movements` may have started.
+    """Merge each delivery into the table keyed by id, which `incremental.load_movements` may have started."""
+    declare_table(target, MOVEMENTS, schemas.MOVEMENTS, KEYED_BY_ID)
+    return apply_batches(raw, target, partial(merge_delivery, spec=spec), interval)
 
-    A batch writes only its own rows, until the deliveries exceed `unsettled_share` of the table. Read the
-    result with `keyed.current_movements`.
-    """
-    declare_table(target, SETTLED, schemas.MOVEMENTS, "id", buckets)
-    return apply_batches(raw, target, partial(merge_delivery, spec=spec, unsettled_share=unsettled_share), interval)
 
-
-def maintain_daily_consumption(
-    raw: DataFrame, target: TableFolder, interval: str | None = None, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep the totals per day, material and movement type current. The days of a month share a bucket."""
-    keys = ["entry_date", "material", "movement_type"]
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(keys).agg(*sums("n_movements", "quantity", "amount"))
-
-    rows = clean_movements(raw).select(*keys, "movement_id", "quantity", "amount")
-    summary = RunningSummary(DAILY_CONSUMPTION, keys, daily_consumption, add_up)
-    return summary.start(rows, target, interval, buckets)
+def maintain_daily_consumption(raw: DataFrame, target: TableFolder, interval: str | None = None) -> StreamingQuery:
+    """Keep the totals per day, material and movement type current."""
+    rows = clean_movements(raw).select(*DAILY_KEYS, "movement_id", "quantity", "amount")
+    return keep_summary(rows, target, DAILY_CONSUMPTION, daily_consumption, Layout(merge_rule="daily_totals"), interval)

@@ -6,22 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matflow.functions.aggregates import sums
 from matflow.operators.cleaning import clean_movements, clean_notifications
-from matflow.operators.status import status_label
+from matflow.operators.status import combine_board
+from matflow.sources.layout import Layout
 from matflow.sources.table_folder import TableFolder
 from matflow.spec import PREPACKED, has_real_order, is_issue
-from matflow.streaming.sink import RunningSummary
+from matflow.streaming.sink import keep_summary
 
 ORDERS = "orders"
 
 
 def maintain_order_board(
-    raw_movements: DataFrame,
-    raw_notifications: DataFrame,
-    target: TableFolder,
-    interval: str | None = None,
-    buckets: int | None = None,
+    raw_movements: DataFrame, raw_notifications: DataFrame, target: TableFolder, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one stored row per order current from both streams; read it with `order_board`.
 
@@ -41,23 +37,7 @@ def maintain_order_board(
     )
     notices = clean_notifications(raw_notifications).withColumn("status", F.lit(PREPACKED))
     events = issues.unionByName(notices, allowMissingColumns=True).where(has_real_order())
-    return RunningSummary(ORDERS, ["order_id"], _combine, _combine).start(events, target, interval, buckets)
-
-
-def _combine(partial_rows: DataFrame) -> DataFrame:
-    # The smallest value of this is the latest notification, ties going to the smallest product, nulls last.
-    notified_at, product = F.col("notified_at"), F.col("product")
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - notified_at
-    preference = F.struct(notified_at.isNull(), age, product.isNull(), product, notified_at)
-    latest = F.min(F.when(F.col("status") == PREPACKED, preference))
-    return partial_rows.groupBy("order_id").agg(
-        status_label(latest.isNotNull()).alias("status"),
-        latest["product"].alias("product"),
-        latest["notified_at"].alias("notified_at"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        *sums("n_rows", "amount"),
-    )
+    return keep_summary(events, target, ORDERS, combine_board, Layout(merge_rule="order_board"), interval)
 
 
 def order_board(target: TableFolder) -> DataFrame:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from matflow.errors import ConflictError
-from matflow.plans.incremental import bucketing_for, rewrite_keys
-from matflow.session import staged
+from matflow.sources.layout import Layout
 from matflow.sources.table_folder import Draft, TableFolder
 
 CHECKPOINT = "_checkpoint"
@@ -28,13 +26,11 @@ def triggered(writer: DataStreamWriter, folder: str, interval: str | None) -> Da
     return writer.option("checkpointLocation", f"{folder}/{CHECKPOINT}").trigger(**trigger)
 
 
-def declare_table(
-    target: TableFolder, name: str, schema: StructType, key: str | None = None, buckets: int | None = None
-) -> None:
-    """Publish an empty table, bucketed if it has a `key`, unless an earlier run has made the table."""
+def declare_table(target: TableFolder, name: str, schema: StructType, layout: Layout | None = None) -> None:
+    """Publish an empty table, unless an earlier run has made the table."""
     if name not in target.names():
         with target.update() as draft:
-            draft.adopt(name, [], schema, bucketing_for(draft, key, buckets) if key else None)
+            draft.adopt(name, [], schema, layout)
 
 
 def apply_batches(
@@ -59,25 +55,14 @@ def apply_batches(
     return triggered(stream.writeStream.foreachBatch(publish), target.path, interval).start()
 
 
-@dataclass(frozen=True)
-class RunningSummary:
-    """A stored table that is kept current by folding each batch into it.
-
-    `summarise` turns a batch into rows of the table's form, and `combine` reduces such rows that share
-    `keys`. The table is bucketed by the first key.
-    """
-
-    table: str
-    keys: list[str]
-    summarise: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
-
-    def start(
-        self, stream: DataFrame, target: TableFolder, interval: str | None = None, buckets: int | None = None
-    ) -> StreamingQuery:
-        declare_table(target, self.table, self.summarise(stream).schema, self.keys[0], buckets)
-        return apply_batches(stream, target, self._fold, interval)
-
-    def _fold(self, draft: Draft, batch: DataFrame) -> None:
-        with staged(self.summarise(batch)) as news:
-            rewrite_keys(draft, self.table, news, self.keys, lambda stored: self.combine(stored.unionByName(news)))
+def keep_summary(
+    stream: DataFrame,
+    target: TableFolder,
+    name: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    layout: Layout,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start a query that merges `summarise(batch)` into a table. A batch neither reads nor rewrites history."""
+    declare_table(target, name, summarise(stream).schema, layout)
+    return apply_batches(stream, target, lambda draft, batch: draft.merge(name, summarise(batch)), interval)

@@ -1,8 +1,9 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from matflow.operators import explorer, overview
+from matflow.operators import explorer
 from matflow.plans import preparation
 from matflow.queries.explorer import material_month_amount_sql
 from tests.builders import cleaned, movement, values
@@ -59,8 +60,18 @@ def test_pivot_skips_empty_months_and_keeps_old_and_look_alike_descriptions(spar
     wide = folder.read(preparation.MONTHLY_PIVOT)
     assert wide.columns == ["month", "PU Y3", "old y3 0.5", "pu y3 (2)"]
     assert sorted(map(tuple, wide.collect())) == [(date(2024, 1, 1), 1, 0, 0), (date(2024, 6, 1), 0, 0, 2)]
-    with pytest.raises(ValueError, match="long grid"):
-        overview.widen_grid(folder.read(preparation.MONTHLY_GRID), max_columns=2)
+
+
+def test_a_pivot_of_any_width_is_delivered_in_blocks(spark, folder):
+    rows = [movement(texto_mate=f"y3 {number:05d}", cantidad=str(number)) for number in range(10_001)]
+    preparation.store_monthly_pivot(cleaned(spark, rows), folder)
+    cells = {}
+    for name in set(folder.names()) - {preparation.MONTHLY_GRID}:
+        (month,) = pq.read_table(*folder.locations(name)).to_pylist()
+        cells |= month
+    assert cells == {"month": date(2024, 1, 1), **{f"y3 {number:05d}": number for number in range(10_001)}}
+    preparation.store_monthly_pivot(cleaned(spark, rows[:1]), folder)
+    assert folder.names() == [preparation.MONTHLY_GRID, preparation.MONTHLY_PIVOT]
 
 
 def test_sql_text_is_answered_and_the_standard_question_is_sorted(spark, example_dir):

@@ -3,21 +3,27 @@ from datetime import datetime
 import pytest
 
 from matflow import TableFolder
+from matflow.errors import ConflictError
 from matflow.plans import incremental
-from matflow.sources.keyed import SETTLED, UNSETTLED, current_movements
+from matflow.sources.plant import MOVEMENTS
 from tests.builders import movement, origin_receipt, raw, values
 
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
 
-def merge(folder: TableFolder, rows: list[dict], **settings) -> None:
+def merge(folder: TableFolder, rows: list[dict]) -> None:
     with folder.update() as draft:
-        incremental.merge_delivery(draft, raw(folder.spark, rows), **settings)
+        incremental.merge_delivery(draft, raw(folder.spark, rows))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
-def test_the_latest_load_wins_in_any_split_and_order(spark, folder, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", broadcast_limit)
+def settle(folder: TableFolder) -> None:
+    with folder.update() as draft:
+        for name in draft.names():
+            draft.compact(name)
+
+
+@pytest.mark.parametrize("settle_between", [False, True])
+def test_the_latest_load_wins_in_any_split_and_order(spark, folder, settle_between):
     snapshot = [movement(id=number, lote="old", processdate=MONDAY) for number in (1, 2, 3, None)]
     updates = [
         movement(id=1, lote=None, processdate=TUESDAY),
@@ -29,34 +35,33 @@ def test_the_latest_load_wins_in_any_split_and_order(spark, folder, monkeypatch,
     with folder.update() as draft:
         incremental.load_movements(draft, raw(spark, snapshot))
     merge(folder, updates[2:])
+    if settle_between:
+        settle(folder)
     merge(folder, updates[:3])
-    assert values(current_movements(folder), "id", "lote") == [(1, None), (2, "old"), (3, "tie"), (9_000, "new")]
+    assert values(folder.read(MOVEMENTS), "id", "lote") == [(1, None), (2, "old"), (3, "tie"), (9_000, "new")]
     assert values(folder.read(incremental.QUARANTINE), "lote") == ["old", "rejected"]
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, folder):
+def test_deliveries_of_any_size_show_at_once_and_only_compaction_settles_them(spark, folder):
     with folder.update() as draft:
-        incremental.load_movements(draft, raw(spark, [movement(id=n * 1_000) for n in range(40)]), buckets=4)
-    before = set(folder.locations(SETTLED))
-    merge(folder, [movement(id=5_001), movement(id=5_002)])
-    assert (len(before), len(before - set(folder.locations(SETTLED)))) == (4, 1)
+        incremental.load_movements(draft, raw(spark, [movement(id=n, processdate=MONDAY) for n in range(2)]))
+    (loaded,) = folder.locations(MOVEMENTS)
+    merge(folder, [movement(id=n, lote="new", processdate=TUESDAY) for n in range(1, 30)])
+    assert values(folder.read(MOVEMENTS), "lote") == ["L", *["new"] * 29]
+    assert loaded in folder.locations(MOVEMENTS) and sorted(folder.names()) == [MOVEMENTS, incremental.QUARANTINE]
 
+    settle(folder)
+    assert values(spark.read.parquet(*folder.locations(MOVEMENTS)), "lote") == ["L", *["new"] * 29]
+    assert loaded in folder.superseded() and folder.n_merges(MOVEMENTS) == 0
 
-def test_small_deliveries_show_at_once_but_are_settled_together(spark, folder):
-    with folder.update() as draft:
-        incremental.load_movements(draft, raw(spark, [movement(id=n, processdate=MONDAY) for n in range(4)]))
-    before = folder.locations(SETTLED)
-    merge(folder, [movement(id=0, lote="new", processdate=TUESDAY), movement(id=1, lote="old")], unsettled_share=0.5)
-    assert values(current_movements(folder), "lote") == ["L", "L", "L", "new"]
-    assert folder.locations(SETTLED) == before
 
-    merge(folder, [movement(id=4, lote="added")], unsettled_share=0.5)
-    assert values(folder.read(SETTLED), "lote") == ["L", "L", "L", "added", "new"]
-    assert UNSETTLED not in folder.names()
+def test_a_plain_snapshot_takes_no_deliveries(spark, folder):
+    folder.publish(MOVEMENTS, raw(spark, [movement(), movement()]))
+    with pytest.raises(ConflictError, match="takes no changes"):
+        merge(folder, [movement()])
 
 
-@pytest.mark.parametrize("unsettled_share", [0, 1])
-def test_corrections_move_lots_into_and_out_of_the_summary(spark, folder, unsettled_share):
+def test_corrections_move_lots_into_and_out_of_the_summary(spark, folder):
     snapshot = [
         movement(id=1, lote="late"),
         origin_receipt("revoked", id=2),
@@ -73,6 +78,9 @@ def test_corrections_move_lots_into_and_out_of_the_summary(spark, folder, unsett
         incremental.load_lot_summary(draft, raw(spark, snapshot))
     assert values(folder.read(incremental.LOT_SUMMARY), "lot") == ["revoked", "steady", "wrong"]
     for _ in range(2):
-        merge(folder, updates, unsettled_share=unsettled_share)
+        merge(folder, updates)
         summary = folder.read(incremental.LOT_SUMMARY)
         assert values(summary, "lot", "n_movements") == [("late", 1), ("right", 1), ("steady", 1)]
+
+    merge(folder, [movement(id=4, lote="wrong", texto_mate="PU Y3", processdate=datetime(2024, 1, 3))])
+    assert values(folder.read(incremental.LOT_SUMMARY), "lot") == ["late", "steady", "wrong"]

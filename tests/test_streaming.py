@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from matflow import TableFolder, schemas
 from matflow.plans.incremental import QUARANTINE
+from matflow.sources.csv_export import export_tables
 from matflow.sources.filesystem import ClusterPath
-from matflow.sources.keyed import current_movements
+from matflow.sources.plant import MOVEMENTS
 from matflow.sources.readers import FileSource
 from matflow.streaming import lots, movements, orders, sink
 from matflow.streaming.arrivals import arriving_files, replay
@@ -111,4 +112,25 @@ def test_a_table_is_not_filled_again_under_a_new_checkpoint(deliver, folder, mon
     monkeypatch.setattr(sink, "CHECKPOINT", "_other_checkpoint")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         deliver(movements.merge_deliveries, [movement(id=2)])
-    assert current_movements(folder).count() == 1
+    assert folder.read(MOVEMENTS).count() == 1
+
+
+def test_an_export_has_the_merged_rows_after_every_batch(spark, deliver, folder, tmp_path):
+    export = TableFolder(spark, tmp_path / "export")
+    for day, lot in enumerate(["first", "corrected"], start=1):
+        deliver(movements.merge_deliveries, [movement(lote=lot, processdate=datetime(2024, 1, day))])
+        assert sorted(export_tables(folder, export)) == [MOVEMENTS, QUARANTINE]
+        assert values(export.read(MOVEMENTS), "lote") == [lot]
+
+
+@pytest.mark.parametrize("job", [movements.merge_deliveries, lots.maintain_usage_spells, lots.maintain_family_trace])
+def test_a_scattered_batch_writes_as_much_after_ten_times_the_history(spark, tmp_path, job):
+    def bytes_written(n_history: int) -> int:
+        place, sizes = tmp_path / str(n_history), []
+        for numbers in (range(n_history), range(0, n_history, n_history // 20)):
+            stream = arrive(spark, place / "landing", [movement(id=n * 1_000, lote=f"{n:07d}000") for n in numbers])
+            job(stream, TableFolder(spark, place / "tables")).awaitTermination()
+            sizes.append(sum(file.stat().st_size for file in (place / "tables").rglob("*.parquet")))
+        return sizes[1] - sizes[0]
+
+    assert bytes_written(20_000) < 1.1 * bytes_written(2_000)

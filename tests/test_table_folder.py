@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from matflow import TableFolder
 from matflow.errors import ConflictError, MissingTableError
+from matflow.sources import table_folder
 from matflow.sources.csv_export import export_tables
-from matflow.sources.table_folder import Bucketing
+from matflow.sources.layout import Layout
 from tests.builders import table, values
 
 
@@ -40,15 +41,25 @@ def test_the_slower_of_two_writers_is_refused(spark, folder):
     assert folder.read("numbers").count() == 1
 
 
-def test_replacing_buckets_leaves_the_other_files_alone(spark, folder):
+def test_a_sorted_table_is_read_only_near_the_wanted_keys(spark, folder):
     with folder.update() as draft:
-        draft.replace("numbers", spark.range(0, 20_000, 500), Bucketing("id", 4))
-    before = set(folder.locations("numbers"))
-    buckets = folder.buckets_of("numbers", spark.range(7_000, 8_000))
-    with folder.update() as draft:
-        draft.replace_buckets("numbers", buckets, draft.read("numbers", buckets).where("id <> 7500"))
-    assert len(buckets) == len(before - set(folder.locations("numbers"))) == 1
-    assert values(folder.read("numbers"), "id") == [n for n in range(0, 20_000, 500) if n != 7_500]
+        draft.replace("numbers", spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("id")), Layout("id"))
+    few = table(spark, [(7,), (19_000,), (None,)], "id long")
+    assert values(folder.read("numbers", near=few), "id") == [7, 19_000, None]
+    assert set(range(1, 9_000, 10)) <= set(values(folder.read("numbers", near=spark.range(1, 9_000, 10)), "id"))
+    assert folder.read("numbers", near=few.limit(0)).isEmpty()
+
+
+def test_appended_folders_are_united_in_tiers(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_folder, "_FOLDERS_PER_TIER", 3)
+    folder.publish("numbers", spark.range(-1, 0))
+    n_folders = []
+    for number in range(10):
+        with folder.update() as draft:
+            draft.append("numbers", spark.range(number, number + 1), lambda rows: rows.where("id <> 4"))
+        n_folders.append(len(folder.locations("numbers")))
+    assert n_folders == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert values(folder.read("numbers"), "id") == [-1, 0, 1, 2, 3, 5, 6, 7, 8, 9]
 
 
 def test_compaction_keeps_the_rows_in_fewer_folders(spark, folder):
