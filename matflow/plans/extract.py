@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from matflow import schemas
 from matflow.errors import ConflictError, SettingsError
 from matflow.operators.cleaning import stage_notifications
+from matflow.operators.lineage import trace_origin
+from matflow.operators.products import family_products
+from matflow.operators.status import latest_order_product
+from matflow.session import concurrently, materialize
 from matflow.sources.filesystem import ClusterPath
-from matflow.sources.plant import MOVEMENTS, NOTIFICATIONS
+from matflow.sources.plant import BOM_LAYERS, MOVEMENTS, NOTIFICATIONS, PRODUCT_HEADERS, SCHEMAS, PlantTables
 from matflow.sources.readers import KeyRange, Source
 from matflow.sources.table_folder import Draft, TableFolder
-from matflow.spec import PREPACK_STAGE
+from matflow.spec import DEFAULT_FAMILY, LAYER_ITEM_CATEGORY, PREPACK_STAGE, FamilySpec
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +47,8 @@ def extract_movements(source: Source, target: TableFolder, run_id: str | None =
         if copied != source_rows:
             log.warning("The source had %d rows when counted, but %d were copied.", source_rows, copied)
         facts = {"run_id": run_id, "source_rows": source_rows, "rows": copied}
-        return _record_manifest(draft, MOVEMENTS, source, time.monotonic() - started, facts)
+        _note_manifest(draft, MOVEMENTS, source, time.monotonic() - started, facts)
+    return _write_manifest(target, MOVEMENTS)
 
 
 def extract_notifications(
@@ -54,24 +59,51 @@ def extract_notifications(
     rows = stage_notifications(source.read(target.spark, schemas.NOTIFICATIONS), stage)
     with target.update() as draft:
         facts = {"run_id": run_id, "stage": stage, "rows": draft.replace(NOTIFICATIONS, rows).count()}
-        return _record_manifest(draft, NOTIFICATIONS, source, time.monotonic() - started, facts)
+        _note_manifest(draft, NOTIFICATIONS, source, time.monotonic() - started, facts)
+    return _write_manifest(target, NOTIFICATIONS)
 
 
-def _record_manifest(draft: Draft, table: str, source: Source, seconds: float, facts: dict) -> dict:
-    folders = [ClusterPath(draft.spark, location) for location in draft.locations(table)]
+def extract_family_catalogue(plant: PlantTables, target: TableFolder, spec: FamilySpec = DEFAULT_FAMILY) -> None:
+    """Replace the snapshots of the distinct headers and layers of the products that the family's orders made.
+
+    A database sends only those products' rows. A product that is no plain number fetches nothing.
+    """
+    made = family_products(trace_origin(plant.movements, spec), latest_order_product(plant.notifications))
+    code = F.col("product").try_cast("long")
+    codes = materialize(made.where(code.cast("string") == F.col("product")).select(code.alias("material")), "products")
+
+    def fetch(table: str) -> DataFrame:
+        return plant.source(table).read_keys(plant.spark, SCHEMAS[table], codes).distinct()
+
+    with target.update() as draft:
+        concurrently(
+            plant.spark,
+            lambda: draft.replace(PRODUCT_HEADERS, fetch(PRODUCT_HEADERS)),
+            lambda: draft.replace(BOM_LAYERS, fetch(BOM_LAYERS).where(F.col("tipo_posicion") == LAYER_ITEM_CATEGORY)),
+        )
+
+
+def _note_manifest(draft: Draft, table: str, source: Source, seconds: float, facts: dict) -> None:
+    (snapshot,) = draft.locations(table)
     manifest = {
         "extracted_at": datetime.now(UTC).isoformat(timespec="seconds"),
         "source": source.describe(),
         **facts,
         "seconds": round(seconds, 2),
-        "megabytes": round(sum(folder.size_in_bytes() for folder in folders) / 2**20, 2),
-        "path": f"{draft.path}/{table}",
-        "folders": [str(folder) for folder in folders],
+        "megabytes": round(ClusterPath(draft.spark, snapshot).size_in_bytes() / 2**20, 2),
+        "path": snapshot,
         "manifest": f"{draft.path}/{MANIFESTS}/{draft.new_subfolder(table)}.json",
     }
-    ClusterPath(draft.spark, manifest["manifest"]).create_json(manifest)
     draft.note(f"{table}_manifest", manifest)
-    log.info("Copied %d rows from %s in %.1f s.", manifest["rows"], manifest["source"], seconds)
+
+
+def _write_manifest(target: TableFolder, table: str) -> dict:
+    """The file follows the commit, so that there is never a manifest without its snapshot."""
+    manifest = manifest_of(target, table)
+    file = ClusterPath(target.spark, manifest["manifest"])
+    if not file.exists():
+        file.create_json(manifest)
+        log.info("Copied %d rows from %s in %.1f s.", manifest["rows"], manifest["source"], manifest["seconds"])
     return manifest
 
 
@@ -82,7 +114,7 @@ def extract_movements_in_portions(
     portions: int = DEFAULT_PORTIONS,
     max_portions: int | None = None,
 ) -> dict | None:
-    """Copy the movements by ranges of id, so that a run that stops can go on where it was.
+    """Copy the movements in equally full ranges of id, so that a run that stops can go on where it was.
 
     Call again with the same `run_id` to resume; once the run is complete, that does nothing. With
     `max_portions`, the call stops after that many, for instance to fit a maintenance window. Returns the
@@ -95,7 +127,7 @@ def extract_movements_in_portions(
         raise SettingsError(f"An extract has at least one portion; got {portions}.")
     manifest = manifest_of(target, MOVEMENTS)
     if manifest and manifest["run_id"] == run_id:
-        return manifest
+        return _write_manifest(target, MOVEMENTS)
     if target.notes().get(_UNFINISHED, {}).get("run_id") != run_id:
         _plan_portions(source, target, run_id, portions)
 
@@ -109,8 +141,8 @@ def extract_movements_in_portions(
 def _plan_portions(source: Source, target: TableFolder, run_id: str, portions: int) -> None:
     schemas.require_columns(source.load(target.spark), schemas.MOVEMENTS, source.describe())
     span = source.key_range(target.spark, _PORTION_KEY) or KeyRange(0, 0)
-    width = (span.highest - span.lowest) // portions + 1
-    ranges = [(start, min(start + width - 1, span.highest)) for start in range(span.lowest, span.highest + 1, width)]
+    starts = sorted({span.lowest, *source.key_cuts(target.spark, _PORTION_KEY, span, portions)})
+    ranges = list(zip(starts, [*(start - 1 for start in starts[1:]), span.highest]))
     plan = {"run_id": run_id, "source_rows": source.count(target.spark), "ranges": ranges, "copied": []}
     with target.update() as draft:
         draft.adopt(_UNFINISHED, [], schemas.MOVEMENTS)
@@ -129,21 +161,28 @@ def _copy_portion(source: Source, target: TableFolder, portion: int) -> None:
     started = time.monotonic()
     with target.update() as draft:
         plan = draft.notes()[_UNFINISHED]
-        files = draft.write_files(MOVEMENTS, _read_portion(target.spark, source, plan["ranges"], portion))
-        copied = [*plan["copied"], {"subfolders": files, "seconds": time.monotonic() - started}]
-        draft.adopt(_UNFINISHED, _subfolders(copied), schemas.MOVEMENTS)
+        subfolder = draft.write_files(MOVEMENTS, _read_portion(target.spark, source, plan["ranges"], portion))
+        copied = [*plan["copied"], {"subfolder": subfolder, "seconds": time.monotonic() - started}]
+        draft.adopt(_UNFINISHED, [done["subfolder"] for done in copied], schemas.MOVEMENTS)
         draft.note(_UNFINISHED, {**plan, "copied": copied})
     log.info("Copied portion %d of %d.", len(copied), len(plan["ranges"]))
 
 
-def _subfolders(copied: list[dict]) -> list[str]:
-    return [subfolder for portion in copied for subfolder in portion["subfolders"]]
+def _gather(target: TableFolder, first: str, others: list[str]) -> None:
+    """Move the files of the other portions to those of the first. After a stop, this moves the rest."""
+    root = ClusterPath(target.spark, target.path)
+    for subfolder in others:
+        for name in (root / subfolder).children():
+            if name.startswith("part-"):
+                (root / subfolder / name).move_to(root / first / name)
 
 
 def _publish_portions(source: Source, target: TableFolder) -> dict:
     with target.update() as draft:
         plan = draft.notes()[_UNFINISHED]
-        rows = draft.adopt(MOVEMENTS, _subfolders(plan["copied"]), schemas.MOVEMENTS).count()
+        first, *others = (portion["subfolder"] for portion in plan["copied"])
+        _gather(target, first, others)
+        rows = draft.adopt(MOVEMENTS, [first], schemas.MOVEMENTS).count()
         if rows != plan["source_rows"]:
             raise ConflictError(
                 f"Run {plan['run_id']} copied {rows} rows, but the source had {plan['source_rows']} when it "
@@ -153,4 +192,5 @@ def _publish_portions(source: Source, target: TableFolder) -> dict:
         draft.note(_UNFINISHED, {})
         facts = {"run_id": plan["run_id"], "source_rows": rows, "rows": rows, "portions": len(plan["copied"])}
         seconds = sum(portion["seconds"] for portion in plan["copied"])
-        return _record_manifest(draft, MOVEMENTS, source, seconds, facts)
+        _note_manifest(draft, MOVEMENTS, source, seconds, facts)
+    return _write_manifest(target, MOVEMENTS)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import versions
 from matflow.operators.cleaning import CLEANED_COLUMNS
 from matflow.plans import extract, incremental, preparation
 from matflow.queries import scratch_tables
-from matflow.sources.keyed import current_movements
-from matflow.sources.plant import MOVEMENTS, NOTIFICATIONS, PlantTables
+from matflow.sources.plant import BOM_LAYERS, MOVEMENTS, NOTIFICATIONS, PRODUCT_HEADERS, PlantTables
 
 
 def extract_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,16 @@ def extract_prepack_notifications(spark: SparkSession, data_dir: str) -> DataFra
     return target.read(NOTIFICATIONS)
 
 
+def extract_family_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers and layers of the family's products, fetched into two snapshots and listed together."""
+    target = scratch_tables(spark, "catalogue")
+    extract.extract_family_catalogue(PlantTables(spark, data_dir), target)
+    headers, layers = (
+        target.read(table).select(F.lit(table).alias("source_table"), "*") for table in (PRODUCT_HEADERS, BOM_LAYERS)
+    )
+    return headers.unionByName(layers.drop("tipo_posicion"), allowMissingColumns=True)
+
+
 def clean_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements with their order ids, signed number text and compact dates turned into typed values."""
     raw = PlantTables(spark, data_dir).raw_movements
@@ -52,7 +62,7 @@ def upsert_movements(spark: SparkSession, data_dir: str) -> DataFrame:
         incremental.load_movements(draft, plant.raw_movements)
     with target.update() as draft:
         incremental.merge_movements(draft, plant.raw_updates)
-    return current_movements(target)
+    return target.read(MOVEMENTS)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ class ClusterPath:
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def move_to(self, target: ClusterPath) -> None:
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise ConflictError(f"{self} could not be moved to {target}.")
+
     def read_json(self) -> dict:
         stream = self._fs.open(self._path)
         try:

@@ -5,20 +5,25 @@ from __future__ import annotations
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from matflow.errors import MissingTableError, SettingsError
+from matflow.operators.joins import having_key
 from matflow.schemas import conform
-from matflow.sources.table_folder import TableFolder
+from matflow.session import scratch_folder
+from matflow.sources.table_folder import TableFolder, empty_table
+
+# The longest list after IN that all common databases accept.
+_KEYS_PER_STATEMENT = 1_000
 
 
 class KeyRange(NamedTuple):
@@ -46,9 +51,17 @@ class Source(ABC):
         """
         return conform(self.load(spark), schema, self.describe())
 
+    def read_keys(self, spark: SparkSession, schema: StructType, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the whole numbers in the one column of `keys`, however many those are."""
+        return having_key(self.read(spark, schema), keys, keys.columns)
+
     def count(self, spark: SparkSession) -> int:
         return self.load(spark).count()
 
+    def key_cuts(self, spark: SparkSession, column: str, span: KeyRange, parts: int) -> list:
+        """The distinct, ascending keys that divide the rows in `span` into parts of about equal size."""
+        return _quantiles(self.load(spark), column, span, parts)
+
     def key_range(self, spark: SparkSession, column: str) -> KeyRange | None:
         """The span of an integer or timestamp column; None if it holds no values."""
         return _as_range(self.load(spark).agg(F.min(column), F.max(column)))
@@ -92,9 +105,10 @@ class StoredSource(Source):
 class JdbcSource(Source):
     """A database table.
 
-    With `split_by`, an integer or timestamp column, the table is read over `connections` parallel
-    connections, each taking a range of that column; rows in which it is null go with the first. Column lists
-    and filters are pushed to the database, and counts and ranges are computed there.
+    The table is read over `connections` parallel connections. Each takes a range of `split_by`, by default
+    the first declared 64-bit integer or timestamp; rows in which it is null go with the first. The ranges
+    are cut at quantiles, for which that column is fetched beforehand. Column lists and filters are pushed to
+    the database, and counts are computed there.
     """
 
     url: str = field(repr=False)
@@ -134,12 +148,34 @@ class JdbcSource(Source):
 
     def read(self, spark: SparkSession, schema: StructType, focus: KeyRange | None = None) -> DataFrame:
         whole = super().read(spark, schema)
-        span = self.split_by and self.connections > 1 and (focus or self.key_range(spark, self.split_by))
+        splittable = [column.name for column in schema if isinstance(column.dataType, (LongType, TimestampNTZType))]
+        key = self.split_by or next(iter(splittable), None)
+        span = key and self.connections > 1 and (focus or self.key_range(spark, key))
         if not span:
             return whole
-        shares = _range_conditions(self.split_by, span, self.connections)
-        parallel = spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._properties())
-        return conform(parallel, schema, self.describe())
+        shares = _range_conditions(key, self.key_cuts(spark, key, span, self.connections))
+        return conform(self._load_shares(spark, shares), schema, self.describe())
+
+    def _load_shares(self, spark: SparkSession, conditions: list[str]) -> DataFrame:
+        return spark.read.jdbc(self.url, self.table, predicates=conditions, properties=self._properties())
+
+    def read_keys(self, spark: SparkSession, schema: StructType, keys: DataFrame) -> DataFrame:
+        """The database is asked for lists of keys, one list per connection at a time, and sends only their rows."""
+        schema = super().read(spark, schema).schema
+        (column,), folder = keys.columns, scratch_folder(spark, "fetched")
+        fetched = empty_table(spark, schema)
+        pending = (str(int(row[0])) for row in keys.dropna().distinct().orderBy(column).toLocalIterator())
+        lists = iter(lambda: ", ".join(islice(pending, _KEYS_PER_STATEMENT)), "")
+        while wave := list(islice(lists, self.connections)):
+            rows = self._load_shares(spark, [f"{column} IN ({listed})" for listed in wave])
+            conform(rows, schema, self.describe()).write.mode("append").parquet(folder)
+            fetched = spark.read.schema(schema).parquet(folder)
+        return fetched
+
+    def key_cuts(self, spark: SparkSession, column: str, span: KeyRange, parts: int) -> list:
+        width = span.highest - span.lowest
+        even = sorted({span.lowest + width * part // self.connections for part in range(1, self.connections)})
+        return _quantiles(self._load_shares(spark, _range_conditions(column, even)), column, span, parts)
 
     def count(self, spark: SparkSession) -> int:
         # COUNT(*) is a 32-bit integer in some databases.
@@ -156,14 +192,28 @@ class JdbcSource(Source):
         return f"{product}://{address[1] if address else ''}{database[0] if database else ''} {self.table}"
 
 
+def _as_key(value: object) -> int | datetime:
+    return value if isinstance(value, date) else int(value)
+
+
 def _as_range(extremes: DataFrame) -> KeyRange | None:
     ends = extremes.collect()[0]
-    return None if ends[0] is None else KeyRange(*(end if isinstance(end, date) else int(end) for end in ends))
+    return None if ends[0] is None else KeyRange(*map(_as_key, ends))
+
+
+def _quantiles(rows: DataFrame, column: str, span: KeyRange, parts: int) -> list:
+    if parts < 2:
+        return []
+    key_type = rows.select(column).schema[0].dataType
+    within = rows.where(F.col(column).between(*(F.lit(str(end)).cast(key_type) for end in span)))
+    cuts = within.agg(F.percentile_approx(column, [part / parts for part in range(1, parts)])).first()[0]
+    return sorted(set(map(_as_key, cuts or [])))
 
 
-def _range_conditions(column: str, span: KeyRange, parts: int) -> list[str]:
-    """SQL conditions that cut `span` into even parts. Any row meets exactly one, also if null or outside."""
-    cuts = sorted({span.lowest + (span.highest - span.lowest) * part // parts for part in range(1, parts)})
+def _range_conditions(column: str, cuts: Sequence) -> list[str]:
+    """SQL conditions for the parts before, between and from the cuts. Any row meets exactly one, also if null."""
+    if not cuts:
+        return ["1 = 1"]
     bounds = [f"{{ts '{cut:%Y-%m-%d %H:%M:%S}'}}" if isinstance(cut, date) else str(cut) for cut in cuts]
     inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
     return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]

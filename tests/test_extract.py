@@ -1,16 +1,17 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from matflow import TableFolder
 from matflow.errors import ConflictError, MissingTableError
-from matflow.plans.extract import extract_movements, extract_movements_in_portions
+from matflow.plans.extract import MANIFESTS, extract_movements, extract_movements_in_portions, extract_notifications
 from matflow.sources.filesystem import ClusterPath
-from matflow.sources.plant import MOVEMENTS
+from matflow.sources.plant import MOVEMENTS, NOTIFICATIONS
 from matflow.sources.readers import FileSource
 from tests.builders import movement, raw, values, write_file
 
-ROWS = [movement(id=number) for number in (None, None, -(2**63), 1, 1, 40, 2**62, 2**63 - 1)]
+ROWS = [movement(id=number) for number in (None, None, -(2**63), 1, 1, 40, 41, 42, 2**62, 2**63 - 1)]
 
 
 @pytest.fixture
@@ -56,7 +57,7 @@ def test_output_of_an_unrecorded_portion_is_ignored(spark, source, folder, monke
         extract_movements_in_portions(source, folder, "monday")
     extract_movements_in_portions(source, folder, "monday")
     assert values(folder.read(MOVEMENTS)) == values(raw(spark, ROWS))
-    assert len(folder.superseded()) == 1
+    assert sum(any(Path(unused).glob("part-*")) for unused in folder.superseded()) == 1
 
 
 def test_readers_keep_the_old_snapshot_if_the_source_changes_during_a_run(source, folder):
@@ -66,3 +67,37 @@ def test_readers_keep_the_old_snapshot_if_the_source_changes_during_a_run(source
     with pytest.raises(ConflictError, match="source has changed"):
         extract_movements_in_portions(source, folder, "tuesday")
     assert folder.read(MOVEMENTS).count() == len(ROWS)
+
+
+@pytest.mark.parametrize(
+    ("table", "copy"),
+    [
+        (MOVEMENTS, extract_movements),
+        (MOVEMENTS, lambda *run: extract_movements_in_portions(*run, portions=3)),
+        (NOTIFICATIONS, extract_notifications),
+    ],
+)
+def test_the_path_in_the_manifest_holds_exactly_the_snapshot(spark, example, folder, table, copy):
+    copy(example.source(table), folder, "monday")
+    manifest = copy(example.source(table), folder, "tuesday")
+    assert values(spark.read.parquet(manifest["path"])) == values(folder.read(table))
+    assert pq.read_table(manifest["path"]).num_rows == manifest["rows"]
+
+
+def test_a_failed_commit_leaves_no_manifest(source, folder, monkeypatch):
+    def refuse_commits(path: ClusterPath, record: dict) -> None:
+        if "_commits" in str(path):
+            raise OSError("machine lost")
+        create_json(path, record)
+
+    create_json = ClusterPath.create_json
+    monkeypatch.setattr(ClusterPath, "create_json", refuse_commits)
+    with pytest.raises(OSError):
+        extract_movements(source, folder)
+    assert not Path(folder.path, MANIFESTS).exists()
+
+
+def test_portions_stay_even_beside_an_outlying_id(tmp_path, folder):
+    source = FileSource(write_file(tmp_path / "source.parquet", [movement(id=n) for n in (*range(299), 10**12)]))
+    manifest = extract_movements_in_portions(source, folder, "monday", portions=3)
+    assert sorted(pq.read_metadata(file).num_rows for file in Path(manifest["path"]).glob("part-*")) == [99, 100, 101]

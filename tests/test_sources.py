@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from matflow import PlantTables, schemas
 from matflow.errors import MissingTableError, SchemaError, SettingsError
 from matflow.plans import extract, preparation, reports
-from matflow.sources import plant
+from matflow.sources import plant, readers
 from matflow.sources.readers import FileSource, JdbcSource, StoredSource
 from tests import example_plant
 from tests.builders import movement, order_id, raw, values, write_file
@@ -83,6 +83,23 @@ def test_product_tables_can_come_from_a_database(spark, database, example_dir, f
     assert values(saved, "product", "product_text") == [("701", "front"), ("703", None)]
 
 
+def test_a_database_is_asked_only_for_the_family_products(spark, database, example_dir, folder, monkeypatch):
+    def recording(source, session, conditions):
+        asked.extend((source.table, condition) for condition in conditions)
+        return load_shares(source, session, conditions)
+
+    load_shares, asked = JdbcSource._load_shares, []
+    monkeypatch.setattr(JdbcSource, "_load_shares", recording)
+    monkeypatch.setattr(readers, "_KEYS_PER_STATEMENT", 2)
+    tables = {plant.PRODUCT_HEADERS: "headers", plant.BOM_LAYERS: "layers"}
+    catalogue = {name: JdbcSource(database, table, connections=1) for name, table in tables.items()}
+    extract.extract_family_catalogue(PlantTables(spark, example_dir, catalogue), folder)
+    lists = ["material IN (701, 702)", "material IN (703)"]
+    assert sorted(asked) == [(table, listed) for table in tables.values() for listed in lists]
+    assert values(folder.read(plant.PRODUCT_HEADERS)) == example_plant.HEADERS
+    assert values(folder.read(plant.BOM_LAYERS), "material") == [701] * 8 + [702] * 2 + [703] * 4
+
+
 # All addresses and logins below are made up.
 @pytest.mark.parametrize(
     ("url", "shown"),
