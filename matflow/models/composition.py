@@ -21,8 +21,8 @@ from matflow.session import materialize, materialize_measured
 from matflow.sources.table_folder import Draft, TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
 
-# The commonest materials each become an input of the model.
-_N_MATERIALS = 64
+# All materials are hashed into this many inputs of the model.
+_MATERIAL_INPUTS = 256
 
 
 def order_features(issues: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
@@ -84,7 +84,7 @@ def _fit_forest(draft: Draft, training: DataFrame, numeric_inputs: list[str]) ->
     numbering = StringIndexer(inputCol="composition", outputCol="label").fit(training)
     stages = [
         numbering,
-        fitting.indicators(training, "materials", "has_material", _N_MATERIALS),
+        fitting.indicators("materials", "has_material", _MATERIAL_INPUTS),
         VectorAssembler(inputCols=["has_material", *numeric_inputs], outputCol="features"),
         RandomForestClassifier(numTrees=16, maxDepth=8, maxBins=16, featureSubsetStrategy="0.3", seed=1),
         IndexToString(inputCol="prediction", outputCol="predicted_composition", labels=numbering.labels),

@@ -20,13 +20,13 @@ from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
 _INPUTS = ["family_layers", "carrier_layers", "plans_no_family", "family_elsewhere", "carrier_issued"]
 
 
-def _in_layers(quantity: str) -> Column:
-    """A quantity in layers' worth, limited to twice the whole stack so that a mistyped one cannot tilt the fit."""
-    return F.least(F.col(quantity) / F.col("area"), 2.0 * F.col("all_layers"))
+def _in_layers(quantity: str, max_stacks: float) -> Column:
+    """A quantity in layers' worth, limited to `max_stacks` times the whole stack."""
+    return F.least(F.col(quantity) / F.col("area"), max_stacks * F.col("all_layers"))
 
 
 def order_features(
-    movements: DataFrame, latest: DataFrame, layers: DataFrame, spec: FamilySpec = DEFAULT_FAMILY
+    movements: DataFrame, latest: DataFrame, layers: DataFrame, max_stacks: float, spec: FamilySpec = DEFAULT_FAMILY
 ) -> DataFrame:
     """Per dated family order with a known stack: `family_quantity`, the `area` of a layer, and the inputs.
 
@@ -54,7 +54,7 @@ def order_features(
     return (
         lookup(made, stacks, "product", "inner")
         .withColumn("area", F.coalesce("area", "piece_area", F.lit(1.0)))
-        .withColumns({name: _in_layers(name) for name in ("family_elsewhere", "carrier_issued")})
+        .withColumns({name: _in_layers(name, max_stacks) for name in ("family_elsewhere", "carrier_issued")})
         .withColumn("plans_no_family", F.col("family_layers") == 0)
     )
 
@@ -66,15 +66,17 @@ def predict_family_quantity(
     target: TableFolder,
     cutoff: datetime.date = DEFAULT_CUTOFF,
     spec: FamilySpec = DEFAULT_FAMILY,
+    max_stacks: float = 2.0,
 ) -> Predictions:
     """Learn from the orders dated before `cutoff`, and give the later ones an `expected_quantity`.
 
     A linear model predicts how many layers' worth of the family an order uses, which holds for orders of
     any size; the order's layer area turns that into a quantity. The baseline is the training median.
+    The model sees no quantity above `max_stacks` whole stacks, so that a mistyped one cannot tilt the fit.
     """
     is_training = F.col("order_date") < cutoff
     orders, known = materialize_measured(
-        order_features(movements, latest, layers, spec),
+        order_features(movements, latest, layers, max_stacks, spec),
         "orders",
         median=F.percentile_approx(F.when(is_training, F.col("family_quantity")), 0.5),
     )
@@ -83,7 +85,7 @@ def predict_family_quantity(
         if known["median"] is None:
             scored = later.withColumn("prediction", F.col("family_layers"))
         else:
-            training = orders.where(is_training).withColumn("label", _in_layers("family_quantity"))
+            training = orders.where(is_training).withColumn("label", _in_layers("family_quantity", max_stacks))
             stages = [
                 VectorAssembler(inputCols=_INPUTS, outputCol="features"),
                 LinearRegression(solver="normal", regParam=0.001),

@@ -7,7 +7,7 @@ import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,14 +50,12 @@ def in_fixed_order(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def indicators(
-    training: DataFrame, column: str, output: str, n: int, weight: str | None = None
-) -> CountVectorizerModel:
-    """A stage that turns an array column into one 0 or 1 for each of its `n` commonest values."""
-    occurrences = training.select(F.explode(column).alias("value"), F.col(weight) if weight else F.lit(1))
-    counts = occurrences.groupBy("value").sum().toDF("value", "count")
-    vocabulary = [row.value for row in counts.orderBy(F.desc("count"), "value").take(n)]
-    return CountVectorizerModel.from_vocabulary(vocabulary, column, output, binary=True)
+def indicators(column: str, output: str, width: int) -> HashingTF:
+    """A stage that counts every value of an array column at the place among `width` that its hash picks.
+
+    There is no vocabulary to collect or to outgrow. Values that share a place add up, so none hides another.
+    """
+    return HashingTF(inputCol=column, outputCol=output, numFeatures=width)
 
 
 def fit_and_reload(draft: Draft, stages: list, training: DataFrame) -> PipelineModel:

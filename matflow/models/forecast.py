@@ -21,12 +21,6 @@ from matflow.spec import is_issue
 
 DEFAULT_FIRST_MONTH = datetime.date(2026, 1, 1)
 
-# A material's level is taken from this many of the plant's latest working months.
-_LEVEL_MONTHS = 24
-
-# A month above this multiple of a material's usual one says more about a typing slip than about workload.
-_MAX_RELATIVE_USE = 5.0
-
 
 @dataclass(frozen=True)
 class Workload:
@@ -68,13 +62,13 @@ def _monthly_series(movements: DataFrame, first_month: datetime.date, min_months
     )
 
 
-def _activity(materials: DataFrame) -> dict[int, float]:
+def _activity(materials: DataFrame, max_relative_use: float) -> dict[int, float]:
     """One figure per calendar month with consumption.
 
     Each material counts relative to its usual month, since units differ, and the more so the more
     regularly it is used.
     """
-    relative = F.least(F.col("quantity") / F.col("usual"), F.lit(_MAX_RELATIVE_USE))
+    relative = F.least(F.col("quantity") / F.col("usual"), F.lit(max_relative_use))
     months = (
         materials.withColumn("usual", _median_of(F.map_values("past")))
         .where(F.col("usual") > 0)
@@ -96,20 +90,25 @@ def forecast_consumption(
     first_month: datetime.date = DEFAULT_FIRST_MONTH,
     horizon: int = 6,
     min_months: int = 24,
+    level_months: int = 24,
+    max_relative_use: float = 5.0,
 ) -> Predictions:
     """Forecast `horizon` months from `first_month` on, for materials issued in `min_months` earlier months.
 
     Only earlier movements are learned from. The baseline repeats the same month of the year before.
+
+    A material's level is taken from the plant's latest `level_months` working months. In the workload, a
+    month counts as `max_relative_use` times the material's usual one at most, since more is likely a typing slip.
     """
     first_month = first_month.replace(day=1)
     materials = materialize(_monthly_series(movements, first_month, min_months), "series")
-    activity = _activity(materials)
+    activity = _activity(materials, max_relative_use)
     workload = Workload.fit(activity)
 
     def quantity_in(series: str, month: Column | int) -> Column:
         return F.coalesce(F.col(series)[month], F.lit(0.0))
 
-    recent = [month for month in sorted(activity) if workload.at(month) > 0][-_LEVEL_MONTHS:]
+    recent = [month for month in sorted(activity) if workload.at(month) > 0][-level_months:]
     levels = [quantity_in("past", month) / workload.at(month) for month in recent] or [F.lit(0.0)]
     ahead = F.posexplode(F.lit([workload.at(month) for month in range(horizon)])).alias("number", "workload")
     number = F.col("number")

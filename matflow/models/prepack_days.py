@@ -16,8 +16,8 @@ from matflow.operators.timing import order_milestones
 from matflow.session import materialize_measured
 from matflow.sources.table_folder import TableFolder
 
-# The commonest traits get a coefficient; so few that the regression is solved in one pass over the orders.
-_N_TRAITS = 256
+# All traits are hashed to this many coefficients; so few that the regression takes one pass over the orders.
+_TRAIT_INPUTS = 512
 
 
 def order_features(movements: DataFrame, notifications: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def predict_prepack_days(
         else:
             training = orders.withColumn("label", F.log1p(known_days)).dropna(subset=["label"])
             stages = [
-                indicators(training, "traits", "has_trait", _N_TRAITS),
+                indicators("traits", "has_trait", _TRAIT_INPUTS),
                 VectorAssembler(inputCols=["has_trait", "log_issues", "log_quantity"], outputCol="features"),
                 LinearRegression(solver="normal", regParam=0.001, standardization=False),
             ]

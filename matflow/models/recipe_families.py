@@ -17,8 +17,8 @@ from matflow.spec import has_real_order
 RECIPES = "recipes"
 FAMILIES = "families"
 
-# Only the commonest descriptions are dimensions; rarer ones would barely move a cluster's centre.
-_N_DIMENSIONS = 4_096
+# Every description marks two of these dimensions, so that two descriptions practically never look the same.
+_N_DIMENSIONS = 1 << 14
 
 
 def cluster_recipes(recipes: DataFrame, target: TableFolder, k: int = 8, n_typical: int = 10) -> DataFrame:
@@ -44,11 +44,11 @@ def cluster_recipes(recipes: DataFrame, target: TableFolder, k: int = 8, n_typic
 def _assign_families(distinct: DataFrame, n_recipes: int, k: int) -> DataFrame:
     if n_recipes < 2:
         return distinct.withColumn("family_id", F.lit(0))
-    vectorizer = indicators(distinct, "members", "features", _N_DIMENSIONS, weight="n_orders")
-    layout = in_fixed_order(distinct, "recipe", n_recipes)
+    marks = F.flatten(F.transform("members", lambda text: F.array(F.xxhash64(text), F.xxhash64(text, F.lit(1)))))
+    vectors = indicators("marks", "features", _N_DIMENSIONS).transform(distinct.withColumn("marks", marks))
     # The default solver can fail if there are fewer distinct recipes than clusters.
     kmeans = KMeans(k=k, solver="row", weightCol="n_orders", predictionCol="family_id", tol=0.02, seed=1)
-    return kmeans.fit(vectorizer.transform(layout)).transform(vectorizer.transform(distinct)).drop("features")
+    return kmeans.fit(in_fixed_order(vectors, "recipe", n_recipes)).transform(vectors).drop("marks", "features")
 
 
 def _describe_families(assigned: DataFrame, n_typical: int) -> DataFrame:

@@ -2,18 +2,19 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from statistics import mean, median, mode
 
 import pytest
 from pyspark.sql import functions as F
 
-from matflow import PlantTables, TableFolder
+from matflow import PlantTables, TableFolder, schemas
 from matflow.models import composition, family_quantity, forecast, misbooked_lots, prepack_days, recipe_families
 from matflow.models.fitting import DEFAULT_CUTOFF, load_model
+from matflow.operators.cleaning import clean_layers, clean_notifications
 from matflow.operators.recipes import order_recipes
 from matflow.operators.status import latest_order_product
-from tests.builders import cleaned, movement, values
+from tests.builders import cleaned, layer, movement, notification, table, values
 from tests.comparison import assert_same_rows, select
 
 
@@ -155,3 +156,28 @@ def test_models_cope_with_a_single_training_order(example, folder):
     days = prepack_days.predict_prepack_days(example.movements, example.notifications, folder, cutoff).rows
     assert values(days, "predicted_days") == pytest.approx([1] * 4)
     assert family_quantity.predict_family_quantity(*inputs(example), folder, cutoff).rows.count() == 2
+
+
+def test_recipes_that_differ_only_in_their_rarest_description_get_different_families(spark, folder):
+    common = [f"common {number}" for number in range(4_100)]
+    orders = [(str(n), f"recipe {n % 8}", [*common, f"rare {n % 8}"]) for n in range(1, 25)]
+    recipes = table(spark, orders, "order_id string, recipe string, members array<string>")
+    assert set(values(recipe_families.cluster_recipes(recipes, folder), "family_id")) == set(range(8))
+
+
+def test_the_rarest_of_many_materials_can_decide_a_prediction(spark, folder):
+    moved, notified = [], []
+    for number in range(1, 63):
+        year, is_special = 2024 if number <= 60 else 2025, number % 2
+        codes = [f"common {code}" for code in range(300)] + ["rare"] * is_special
+        issue = {"orden": str(number), "texto_mate": "y3", "registrado_el": f"{year}0101"}
+        moved += [movement(material=code, **issue) for code in [*codes, codes[0]][:301]]
+        notified.append(notification(str(number), str(7 + is_special), datetime(year, 1, 2 + 20 * is_special)))
+    stacks = [layer(product, *sheet) for product in (7, 8) for sheet in ((1, "SL"), (2, "PU"), (9, "PC"))]
+    layers = clean_layers(table(spark, [*stacks, layer(8, 3, "PU")], schemas.BOM_ITEMS))
+    movements, notices = cleaned(spark, moved), clean_notifications(table(spark, notified, schemas.NOTIFICATIONS))
+
+    labels = composition.predict_composition(movements, latest_order_product(notices), layers, folder).rows
+    assert [guess for _, guess in values(labels, "order_id", "predicted_composition")] == ["OTROSx2", "OTROSx1"]
+    days = prepack_days.predict_prepack_days(movements, notices, folder).rows
+    assert values(days, "predicted_days") == pytest.approx([1, 21], rel=0.05)
