@@ -32,6 +32,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--max-portions", type=int, help="stop after this many portions")
 
     add_command(commands, "extract-notifications", extract_notifications, data, target)
+    add_command(commands, "extract-catalogue", extract_catalogue, data, target, family)
 
     parser = add_command(commands, "prepare", prepare, data, target, family)
     parser.add_argument("job", choices=["clean", "validate", "dedupe", "sketches", "pivot"])
@@ -39,6 +40,8 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "report", report, data, target, family, rows)
     parser.add_argument("kind", choices=_REPORTS)
 
+    add_command(commands, "usage-report", usage_report, data, target, rows)
+
     parser = add_command(commands, "refresh", run_refresh, data, target, family)
     parser.add_argument("--run-id", required=True, help="a new id starts afresh; the same id resumes")
     parser.add_argument("--stop-after", choices=refresh.JOBS, default=refresh.JOBS[-1])
@@ -48,7 +51,6 @@ def add_commands(commands) -> None:
     parser.add_argument("--table", action="append", help="default: all tables")
 
     parser = add_command(commands, "load-keyed", load_keyed, data, target, family)
-    parser.add_argument("--buckets", type=int, help="default: one per core of the cluster")
     parser.add_argument("--lot-summary", action="store_true", help="keep the lot summary beside the table")
 
     add_command(commands, "merge", merge, data, target, family)
@@ -59,7 +61,6 @@ def add_commands(commands) -> None:
     parser.add_argument("--notifications", metavar="FOLDER", help="where notification files arrive")
     parser.add_argument("--interval", help="like '1 minute'; default: work off the present files and stop")
     parser.add_argument("--files-per-batch", type=int)
-    parser.add_argument("--buckets", type=int, help="default: one per core of the cluster")
 
     add_command(commands, "compact", compact, target).add_argument("table")
 
@@ -87,6 +88,11 @@ def extract_notifications(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(extract.extract_notifications(source, TableFolder(spark, options.target)), indent=1))
 
 
+def extract_catalogue(spark: SparkSession, options: Namespace) -> None:
+    """Fetch the headers and layers of the family's products, and no others, into two snapshots."""
+    extract.extract_family_catalogue(open_plant(spark, options), TableFolder(spark, options.target), options.family)
+
+
 def prepare(spark: SparkSession, options: Namespace) -> None:
     """Store the movements typed, validated, deduplicated, as monthly sketches or as the family pivot."""
     plant, folder = open_plant(spark, options), TableFolder(spark, options.target)
@@ -110,6 +116,12 @@ def report(spark: SparkSession, options: Namespace) -> None:
     show("Highlights", written.highlights, options.rows)
 
 
+def usage_report(spark: SparkSession, options: Namespace) -> None:
+    """Store each order's sheet area, consumed against planned, and print the greatest overuse."""
+    compared = reports.usage_report(open_plant(spark, options), TableFolder(spark, options.target))
+    show("Greatest overuse", compared.orderBy("usage_ratio", ascending=False), options.rows)
+
+
 def run_refresh(spark: SparkSession, options: Namespace) -> None:
     """Run both extracts and all three reports, skipping what this run has already finished."""
     job = refresh.Refresh(open_plant(spark, options), options.target, options.run_id, options.family)
@@ -129,9 +141,9 @@ def load_keyed(spark: SparkSession, options: Namespace) -> None:
     snapshot = open_plant(spark, options).raw_movements
     with TableFolder(spark, options.target).update() as draft:
         if options.lot_summary or incremental.LOT_SUMMARY in draft.names():
-            incremental.load_lot_summary(draft, snapshot, options.family, options.buckets)
+            incremental.load_lot_summary(draft, snapshot, options.family)
         else:
-            incremental.load_movements(draft, snapshot, options.buckets)
+            incremental.load_movements(draft, snapshot)
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
@@ -145,7 +157,7 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a stored table current while files arrive. Starting again on the same target resumes."""
     raw = arriving_files(spark, options.movements, schemas.MOVEMENTS, options.files_per_batch)
-    settings = (TableFolder(spark, options.target), options.interval, options.buckets)
+    settings = (TableFolder(spark, options.target), options.interval)
     match options.job:
         case "clean":
             query = movements.append_clean_movements(raw, options.target, options.interval)
@@ -166,7 +178,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table that a stream has appended to many times. Stop the stream first."""
+    """Write a table whole again, which settles all that was merged into it. Stop its stream first."""
     with TableFolder(spark, options.target).update() as draft:
         draft.compact(options.table)
 

@@ -22,6 +22,7 @@ _SPLIT_COLUMNS = {
     plant.NOTIFICATIONS: "date_notif",
     plant.PRODUCT_HEADERS: "material",
     plant.BOM_LAYERS: "material",
+    plant.MATERIAL_MASTER: "material",
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], None]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matflow.cli.options import add_command, data, family, open_plant, rows, show
 from matflow.operators import explorer, lookups, products
+from matflow.operators.lineage import trace_any
 from matflow.operators.status import latest_order_product
 from matflow.plans import reports
 from matflow.queries import all_queries
@@ -64,20 +65,24 @@ def _deliver(name: str, result: DataFrame, options: Namespace) -> None:
     show(name, result, options.rows)
 
 
+def _show_ranking(found: DataFrame, options: Namespace, *hidden: str) -> None:
+    counts = explorer.match_counts(found, [options.group_by], options.top).first()
+    ranked = explorer.rank_groups(found, options.group_by, options.metric, options.top).drop(*hidden)
+    print(f"{counts.n_rows} movements match; {counts.n_shown} of {counts.n_groups} groups are shown.")
+    show(f"Largest {options.metric} per {options.group_by}", ranked, options.top)
+
+
 def explore(spark: SparkSession, options: Namespace) -> None:
     """Filter the movements, group them by one key and rank the groups."""
-    filters = (options.types, options.years, options.search)
-    ranking = (options.group_by, options.metric, options.top)
-    ranked = explorer.explore_movements(open_plant(spark, options).movements, *filters, *ranking)
-    show(f"Largest {options.metric} per {options.group_by}", ranked, options.top)
+    movements = open_plant(spark, options).movements
+    _show_ranking(explorer.filter_movements(movements, options.types, options.years, options.search), options)
 
 
 def explore_family(spark: SparkSession, options: Namespace) -> None:
     """Rank what moved in the lots that were ever described as the family."""
-    filters = (options.descriptions, options.warehouses, options.years)
-    ranking = (options.group_by, options.metric, options.top)
-    ranked = explorer.explore_family(open_plant(spark, options).movements, *filters, *ranking, options.family)
-    show(f"Largest {options.metric} per {options.group_by}", ranked, options.top)
+    history = trace_any(open_plant(spark, options).movements, options.family)
+    found = explorer.filter_family(history, options.descriptions, options.warehouses, options.years)
+    _show_ranking(found, options, "n_lots")
 
 
 def order(spark: SparkSession, options: Namespace) -> None:
@@ -127,10 +132,10 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def tables(spark: SparkSession, options: Namespace) -> None:
-    """List where a folder's published tables lie, and which subfolders are no longer needed."""
+    """List where a folder's tables lie and what is superseded. Compact an 'unsettled' table for other tools."""
     folder = TableFolder(spark, options.folder)
     for name in folder.names():
         for location in folder.locations(name):
-            print("current", name, location, sep="\t")
+            print("unsettled" if folder.n_merges(name) else "current", name, location, sep="\t")
     for location in folder.superseded():
         print("superseded", "-", location, sep="\t")

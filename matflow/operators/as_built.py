@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matflow.functions.aggregates import by_known, gross
+from matflow.functions.aggregates import gross
 from matflow.functions.text import is_filled, matches
 from matflow.operators.joins import fan_out, lookup
 from matflow.operators.lineage import origin_lots, with_seed
@@ -52,22 +52,27 @@ def as_built(
     - 'BY_SEQUENCE': several fit, and the order of issue decided.
     - 'NO_LOT': nothing that the order consumed fits the layer; `lot` is null.
     - 'NO_LAYER': the order consumed a sheet that its product does not call for; `position` is null.
+    - 'UNKNOWN_SHEET': the lot's text names no kind of sheet or no thickness, as for a tape; `position` is null.
     """
     slots = _numbered_layers(layers, spec)
     orders = lookup(latest.where(has_real_order()), slots.select("product").distinct(), "product", "left_semi")
     orders = materialize(orders.select("order_id", "product"), "orders")
     planned = fan_out(orders, slots.drop("n_slots"), "product")
-    assigned = _fill_slots(_consumed_sheets(movements, orders, slots, spec), slots)
+    consumed = materialize(_consumed_sheets(movements, orders, slots, spec), "sheets")
+    is_unknown = F.col("kind").isNull() | F.col("thickness").isNull()
+    assigned = _fill_slots(consumed.where(~is_unknown), slots)
+    unplaced = assigned.where(F.col("slot").isNull()).unionByName(consumed.where(is_unknown), allowMissingColumns=True)
 
     slot = ["order_id", "product", *_SHEET, "slot"]
     filled = lookup(planned, assigned, slot)
     match = (
         F.when(F.col("lot").isNull(), "NO_LOT")
+        .when(is_unknown, "UNKNOWN_SHEET")
         .when(F.col("slot").isNull(), "NO_LAYER")
         .when(F.col("is_only_lot"), "ONLY_LOT")
         .otherwise("BY_SEQUENCE")
     )
-    return filled.unionByName(assigned.where(F.col("slot").isNull()), allowMissingColumns=True).select(
+    return filled.unionByName(unplaced, allowMissingColumns=True).select(
         "order_id", "product", "position", *_SHEET, "lot", "material", "quantity", match.alias("match")
     )
 
@@ -88,14 +93,14 @@ def _numbered_layers(layers: DataFrame, spec: FamilySpec) -> DataFrame:
 
 
 def _consumed_sheets(movements: DataFrame, orders: DataFrame, slots: DataFrame, spec: FamilySpec) -> DataFrame:
-    """The net quantity per order, sheet and lot.
+    """The net quantity per order, sheet and lot. What the description does not tell is null.
 
     A family lot booked under another name counts as the family if the product has such a layer.
     """
     is_reversal = F.col("movement_type").isin(*REVERSAL_TYPES)
     thickness = F.regexp_extract("description", _THICKNESS, 1).try_cast("double")
     bookings = movements.where((spec.is_issue() | is_reversal) & is_filled(F.col("lot")))
-    sheets = bookings.withColumn("thickness", thickness).where(F.col("thickness").isNotNull())
+    sheets = bookings.withColumn("thickness", thickness)
     family_layers = slots.where((F.col("kind") == spec.name) & (F.col("slot") == 0)).select(
         "product", "thickness", F.col("kind").alias("family_kind")
     )
@@ -103,7 +108,7 @@ def _consumed_sheets(movements: DataFrame, orders: DataFrame, slots: DataFrame,
     kind = F.coalesce(F.when(F.col("is_seeded"), F.col("family_kind")), named_sheet_kind(spec))
     classified = with_seed(sheets, origin_lots(movements, spec)).withColumn("kind", kind)
     return (
-        by_known(classified, "order_id", "product", *_SHEET, "lot")
+        classified.groupBy("order_id", "product", *_SHEET, "lot")
         .agg(
             F.min("material").alias("material"),
             F.min("entry_date").alias("first_date"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matflow.errors import SettingsError
 from matflow.functions.aggregates import by_known, measures
 from matflow.functions.text import matches
-from matflow.operators.lineage import trace_any
+from matflow.operators.lineage import seeded_lots, trace_any, with_seed
 from matflow.operators.ranking import top_n, top_per_group
 from matflow.spec import DEFAULT_FAMILY, ISSUE_TYPES, FamilySpec
 
@@ -31,7 +31,11 @@ _TOTALS = ("n_movements", "quantity", "amount")
 
 
 def _in_years(years: Years) -> Column:
-    return F.col("year").between(*years) if years else F.col("entry_date").isNotNull()
+    if not years:
+        return F.col("entry_date").isNotNull()
+    # The scan of a raw table cannot filter by the parsed year, but it can by the text that this comes from.
+    first, last = (f"{min(max(year, 0), 9_999):04d}" for year in years)
+    return F.col("registrado_el").between(f"{first}0101", f"{last}1231") & F.col("year").between(*years)
 
 
 def filter_movements(
@@ -163,25 +167,43 @@ def explore_family(
     return rank_groups(rows, group_by, metric, n).drop("n_lots")
 
 
-def filter_choices(movements: DataFrame, notifications: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
-    """`facet, facet_value` pairs that start a session: the choices for each filter, and the data's size."""
+def match_counts(rows: DataFrame, group_keys: Sequence[str], n: int = DEFAULT_TOP) -> DataFrame:
+    """What stands behind a ranking of `rows` by each key: `group_by, n_rows, n_groups` and `n_shown` of these."""
+    _check_choices(group_keys, list(METRICS), n)
+    view = ["group_by", "group_value"]
+    groups = rows.select(_stack({key: F.col(key) for key in group_keys}, *view)).groupBy(view).count()
+    nothing = rows.sparkSession.range(1).select(F.explode(F.lit(list(group_keys))), F.lit(None), F.lit(0))
+    by_key = groups.union(nothing).groupBy("group_by")
+    counted = by_key.agg(F.sum("count").alias("n_rows"), F.count("group_value").alias("n_groups"))
+    return counted.withColumn("n_shown", F.least("n_groups", F.lit(n)))
 
-    def facets(rows: DataFrame, **values: Column) -> DataFrame:
-        return rows.select(_stack(values, "facet", "facet_value")).dropna()
 
-    year, description = F.col("year"), F.col("description")
-    years = movements.groupBy("year").count()
-    size = years.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"), F.min(year).alias("first"), F.max(year).alias("last")
-    )
-    notified = notifications.agg(F.count_distinct("order_id").alias("orders"))
-    history = trace_any(movements, spec)
+def filter_choices(movements: DataFrame, notifications: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
+    """`facet, facet_value` pairs that start a session: the choices for each filter, and the data's size.
+
+    The movements are read twice: once for the family's lots, and once for everything else.
+    """
+    year, description, in_family = F.col("year"), F.col("description"), F.col("is_seeded")
+    choices = {
+        "year": year,
+        "description": description,
+        "family_description": F.when(in_family, description),
+        "family_warehouse": F.when(in_family, F.col("warehouse")),
+    }
+    figures = {"n_rows": F.sum("count"), "first_year": F.min(year), "last_year": F.max(year)}
+    flagged = with_seed(movements, seeded_lots(movements, spec.seeds_lot()))
+    cells = flagged.groupBy(year, description, "warehouse", in_family).count()
+    no_rows = movements.sparkSession.range(1).toDF("count")
+    shown = [F.when(F.col("facet") == name, figure.cast("string")) for name, figure in figures.items()]
+    notified = notifications.agg(F.lit("notified_orders"), F.count_distinct("order_id").cast("string"))
     return (
-        facets(years, year=year)
-        .union(facets(movements.select(description).distinct(), description=description))
-        .union(facets(history, family_description=description, family_warehouse=F.col("warehouse")).distinct())
-        .union(facets(size, n_rows=F.col("n_rows"), first_year=F.col("first"), last_year=F.col("last")))
-        .union(facets(notified, notified_orders=F.col("orders")))
+        cells.unionByName(no_rows, allowMissingColumns=True)
+        .select(_stack(choices | dict.fromkeys(figures, F.lit(None)), "facet", "choice"), year, "count")
+        .groupBy("facet", "choice")
+        .agg(F.coalesce("choice", *shown).alias("facet_value"))
+        .drop("choice")
+        .dropna()
+        .union(notified)
     )
 
 

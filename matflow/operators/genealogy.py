@@ -27,15 +27,27 @@ def transfer_lines(movements: DataFrame) -> DataFrame:
     return lines.select(document.alias("document"), "lot", (F.col("quantity") < 0).alias("is_source")).distinct()
 
 
-def lot_genealogy(movements: DataFrame) -> DataFrame:
-    """Every `lot` with each `ancestor_lot` that feeds it, and the `hops` of the shortest chain."""
+def _feeds(movements: DataFrame) -> DataFrame:
     lines = materialize(transfer_lines(movements), "transfers")
     sources = lines.where(F.col("is_source")).select("document", F.col("lot").alias("source"))
     targets = lines.where(~F.col("is_source")).select("document", F.col("lot").alias("target"))
-    paths = graphs.shortest_paths(fan_out(sources, targets, "document"))
+    return fan_out(sources, targets, "document")
+
+
+def _as_ancestry(paths: DataFrame) -> DataFrame:
     return paths.select(F.col("target").alias("lot"), F.col("source").alias("ancestor_lot"), "hops")
 
 
+def lot_genealogy(movements: DataFrame) -> DataFrame:
+    """Every `lot` with each `ancestor_lot` that feeds it, and the `hops` of the shortest chain."""
+    return _as_ancestry(graphs.shortest_paths(_feeds(movements)))
+
+
+def lots_reached(movements: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """The rows of `lot_genealogy` that start from a `lot` in `ancestors`, and each of those itself at 0 hops."""
+    return _as_ancestry(graphs.paths_from(_feeds(movements), ancestors.select(F.col("lot").alias("source"))))
+
+
 def descendants(movements: DataFrame, seeds: DataFrame) -> DataFrame:
     """`lot, seed_lot, hops` for each other lot that transfers lead to from the distinct lots in `seeds`.
 

@@ -6,12 +6,16 @@ a lost executor costs at most that step. No step gathers the neighbours of a nod
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matflow.operators.joins import PARTNERS_PER_TASK, fan_out, lookup
 from matflow.session import materialize, materialize_measured
 
+_STEPS_PER_PLAN = 8
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """`source, target, hops` for all different nodes that a chain of the `source, target` edges connects.
@@ -45,6 +49,27 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return known
 
 
+def paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """`source, target, hops` from each `source` in `starts` to itself and to all that the edges lead to.
+
+    The search moves outwards one edge per step, and never enters a part of the graph that no start reaches.
+    """
+    steps = materialize(edges.select(F.col("source").alias("via"), "target").distinct(), "paths")
+    has_hubs = not steps.groupBy("via").count().where(F.col("count") > PARTNERS_PER_TASK).isEmpty()
+    itself = starts.select("source", F.col("source").alias("target"), F.lit(0).alias("hops"))
+    known = frontier = materialize(itself.distinct(), "paths")
+    for depth in count(1):
+        heads = frontier.select("source", F.col("target").alias("via"))
+        joined = fan_out(heads, steps, "via") if has_hubs else heads.join(steps, "via")
+        reached = joined.select("source", "target").distinct().join(known, ["source", "target"], "left_anti")
+        frontier, found = materialize_measured(reached.withColumn("hops", F.lit(depth)), "paths", rows=F.count("*"))
+        if not found["rows"]:
+            return known
+        known = known.union(frontier)
+        if depth % _STEPS_PER_PLAN == 0:
+            known = materialize(known, "paths")
+
+
 def nearest_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """`node, root, hops` for each other node that the `source, target, hops` edges reach from a root.
 

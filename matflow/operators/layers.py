@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import LIST_SEPARATOR, joined_set, sorted_set
 from matflow.functions.text import plain_decimal
-from matflow.operators.joins import lookup
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
 
 # Labels for layers that are neither family nor carrier, and for a part of a layer that is not recorded.
@@ -40,24 +39,16 @@ def layer_kind(spec: FamilySpec = DEFAULT_FAMILY) -> Column:
 def layers_between(layers: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
     """The layers strictly between a product's first polycarbonate sheet and the last glass sheet before it.
 
-    Adds `start_position`, `end_position` and `kind`. The two bounds come from aggregates rather than
-    windows, so no product has to fit in one task.
+    Adds `start_position`, `end_position` and `kind`. A stack is a physical object of at most some hundred
+    distinct layers, so one shuffle by product serves both bounds and any aggregate that follows.
     """
-    position, layer_type = F.col("position"), F.col("layer_type")
-    ends = (
-        layers.where(layer_type == spec.end_layer_type)
-        .groupBy("product")
-        .agg(F.min(position).alias("end_position"))
-    )
-    bounds = (
-        lookup(layers.where(layer_type == spec.start_layer_type), ends, "product", "inner")
-        .where(position < F.col("end_position"))
-        .groupBy("product", "end_position")
-        .agg(F.max(position).alias("start_position"))
-    )
+    position, layer_type, stack = F.col("position"), F.col("layer_type"), Window.partitionBy("product")
+    end = F.when(layer_type == spec.end_layer_type, position)
+    start = F.when((layer_type == spec.start_layer_type) & (position < F.col("end_position")), position)
     details = [name for name in layers.columns if name != "product"]
     return (
-        lookup(layers, bounds, "product", "inner")
+        layers.withColumn("end_position", F.min(end).over(stack))
+        .withColumn("start_position", F.max(start).over(stack))
         .where((position > F.col("start_position")) & (position < F.col("end_position")))
         .select("product", "start_position", "end_position", *details, layer_kind(spec).alias("kind"))
     )

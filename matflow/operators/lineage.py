@@ -76,12 +76,12 @@ def lineage_label(is_direct: Column, spec: FamilySpec = DEFAULT_FAMILY) -> Colum
     return F.when(is_direct, spec.direct_label).otherwise(spec.inherited_label)
 
 
-def trace_origin(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
+def trace_origin(movements: DataFrame, spec: FamilySpec = DEFAULT_FAMILY, seeds: DataFrame | None = None) -> DataFrame:
     """Consumption of the family under any name, taking the origin warehouse as the authority on lots.
 
-    Adds `is_direct`, `is_inherited` and the label `lineage`.
+    Adds `is_direct`, `is_inherited` and the label `lineage`. `seeds` are the `origin_lots`, if already known.
     """
-    seeds = origin_lots(movements, spec)
+    seeds = origin_lots(movements, spec) if seeds is None else seeds
     family = trace_lots(movements, seeds, spec.is_consumption(), spec.names_family(), heir=F.lit(True))
     return family.withColumn("lineage", lineage_label(F.col("is_direct"), spec))
 

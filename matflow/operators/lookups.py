@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import LIST_SEPARATOR, by_known, joined_list, measures, sums, total
-from matflow.functions.text import stripped
+from matflow.functions.text import WHITE_SPACE, stripped
 from matflow.operators.cleaning import order_key
+from matflow.operators.genealogy import lots_reached
 from matflow.operators.joins import fan_out, having_key, lookup
 from matflow.operators.ranking import top_per_group
 from matflow.operators.status import with_product, with_status
@@ -24,12 +25,15 @@ from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order, is_issue
 ORDER_SEARCH = "ORDEN"
 LOT_SEARCH = "LOTE"
 
+_ANSWER_ROWS_PER_TASK = 100
 _RECENT_DETAILS = ("description", "order_id", "movement_type", "warehouse", "quantity", "amount")
 
 
 def order_rows(movements: DataFrame, search_text: str) -> DataFrame:
     """The movements of one order, typed with or without leading zeros. Blank text finds nothing."""
-    return movements.where((F.col("order_id") == order_key(F.lit(search_text))) & has_real_order())
+    # The scan of a raw table cannot filter by the padded id, but it can by the digits that this must contain.
+    may_match = F.col("orden").contains(search_text.strip(WHITE_SPACE).lstrip("0"))
+    return movements.where(may_match & (F.col("order_id") == order_key(F.lit(search_text))) & has_real_order())
 
 
 def lot_rows(movements: DataFrame, search_text: str) -> DataFrame:
@@ -57,10 +61,20 @@ def answer(
     return lookup(requested, summarise(having_key(movements, requested, key)), key, "inner")
 
 
+def answer_at_length(
+    requested: DataFrame, movements: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`answer` for summaries with any number of rows per key, whose answers have to be spread over tasks."""
+    summaries = materialize(summarise(having_key(movements, requested, key)), "answers")
+    return fan_out(requested, summaries, key, _ANSWER_ROWS_PER_TASK)
+
+
 def order_status(rows: DataFrame, notifications: DataFrame) -> DataFrame:
     """Each order's pre-packing status and period of activity."""
     periods = by_known(rows, "order_id").agg(*measures("first_date", "last_date"))
-    return with_status(periods, notifications).select("order_id", "status", "first_date", "last_date")
+    return with_status(periods, notifications, one_per_order=True).select(
+        "order_id", "status", "first_date", "last_date"
+    )
 
 
 def order_detail(rows: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> DataFrame:
@@ -125,14 +139,13 @@ def recall_impact(rows: DataFrame, latest: DataFrame) -> DataFrame:
     return orders.select("lot", "order_id", "product", "status", "first_date", "quantity")
 
 
-def recall_reach(movements: DataFrame, recalled: DataFrame, genealogy: DataFrame, latest: DataFrame) -> DataFrame:
+def recall_reach(movements: DataFrame, recalled: DataFrame, latest: DataFrame) -> DataFrame:
     """`recall_impact` of the lots in `recalled`, including the lots that they were transferred into.
 
-    `genealogy` is the output of `genealogy.lot_genealogy`. `hops` is the fewest transfers between the recalled
-    lot and a lot that the order consumed, 0 for the lot itself; the other figures cover all such lots.
+    `hops` is the fewest transfers between the recalled lot and a lot that the order consumed, 0 for the lot
+    itself; the other figures cover all such lots.
     """
-    itself = recalled.select("lot", F.col("lot").alias("ancestor_lot"), F.lit(0).alias("hops")).distinct()
-    suspects = materialize(itself.unionByName(having_key(genealogy, itself, "ancestor_lot")), "suspects")
+    suspects = lots_reached(movements, recalled)
     reached = (
         fan_out(_use_by_orders(having_key(movements, suspects, "lot")), suspects, "lot")
         .groupBy(F.col("ancestor_lot").alias("lot"), "order_id")

@@ -49,7 +49,7 @@ def order_summary(materials: DataFrame, notifications: DataFrame) -> DataFrame:
         gross("quantity", is_family).alias("family_quantity"),
         total("quantity").alias("total_quantity"),
     )
-    return with_status(orders, notifications)
+    return with_status(orders, notifications, one_per_order=True)
 
 
 def net_consumption(movements: DataFrame) -> DataFrame:

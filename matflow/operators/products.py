@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matflow.functions.aggregates import LIST_SEPARATOR, by_known, gross, sorted_set
+from matflow.functions.aggregates import by_known, gross, joined_list, sums
 from matflow.operators.joins import lookup
 from matflow.operators.layers import bom_summary, layer_composition, planned_family_layers
 from matflow.operators.status import names_product, with_product
@@ -19,22 +19,35 @@ from matflow.session import materialize
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
 
 
-def order_consumption(family: DataFrame) -> DataFrame:
-    """Each order's use of the family. Spark computes only the columns that the caller goes on to use."""
-    lots = sorted_set("lot")
-    return by_known(family, "order_id").agg(
+def _family_use(family: DataFrame, *keys: str) -> DataFrame:
+    groups = family.where(F.col("order_id").isNotNull()).groupBy(*keys)
+    return groups.agg(
         F.min("entry_date").alias("order_date"),
         F.count("*").alias("family_rows"),
         gross("quantity").alias("family_quantity"),
         gross("amount").alias("amount"),
-        F.array_join(lots, LIST_SEPARATOR).alias("lots"),
-        F.size(lots).cast("long").alias("n_lots"),
+    )
+
+
+def order_consumption(family: DataFrame) -> DataFrame:
+    """Each order's use of the family, with all its lots.
+
+    The rows are first reduced per order and lot, which spreads the pseudo-order over the cluster. The list
+    `lots` is only built if the caller goes on to use it; `n_lots` does not need it.
+    """
+    by_order = _family_use(family, "order_id", "lot").groupBy("order_id")
+    return by_order.agg(
+        F.min("order_date").alias("order_date"),
+        *sums("family_rows", "family_quantity", "amount"),
+        joined_list("lot").alias("lots"),
+        F.count("lot").alias("n_lots"),
     )
 
 
 def order_products(family: DataFrame, latest: DataFrame, headers: DataFrame) -> DataFrame:
     """Each family order's consumption and lots beside its status, product and product header."""
-    return lookup(with_product(order_consumption(family), latest), headers, "product").select(
+    orders = with_product(order_consumption(family), latest, one_per_order=True)
+    return lookup(orders, headers, "product").select(
         "order_id",
         "lots",
         "product",
@@ -99,7 +112,7 @@ def labelled_orders(
     family: DataFrame, latest: DataFrame, layers: DataFrame, spec: FamilySpec = DEFAULT_FAMILY
 ) -> DataFrame:
     """One `order_id, order_date, product, composition` per family order; the last two can be null."""
-    orders = order_consumption(family).select("order_id", "order_date")
+    orders = _family_use(family, "order_id").select("order_id", "order_date")
     made = orders.join(latest.select("order_id", "product"), "order_id", "left")
     return lookup(made, layer_composition(layers, spec).select("product", "composition"), "product")
 
@@ -138,7 +151,7 @@ def planned_vs_actual(
     The `verdict` is 'AS_PLANNED' if both hold, 'MISSING' if only the product calls for the family, and
     'UNPLANNED' if only the movements show it. Orders whose product has no layers are left out.
     """
-    made = latest.where(has_real_order()).join(order_consumption(family), "order_id", "left")
+    made = latest.where(has_real_order()).join(_family_use(family, "order_id"), "order_id", "left")
     is_planned, is_used = F.col("planned_layers") > 0, F.col("family_rows").isNotNull()
     verdict = F.when(is_planned & is_used, "AS_PLANNED").when(is_planned, "MISSING").otherwise("UNPLANNED")
     return (

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import RECIPE_SEPARATOR, sorted_set
 from matflow.operators.joins import lookup
 from matflow.operators.lineage import trace_consumption
 from matflow.operators.orders import MATERIAL_LINE, family_order_issues
-from matflow.operators.ranking import RUN, sorted_runs, with_previous
+from matflow.operators.ranking import with_previous
 from matflow.operators.status import names_product
 from matflow.session import materialize
 from matflow.spec import DEFAULT_FAMILY, FamilySpec, has_real_order
@@ -66,14 +66,12 @@ def _jaccard(left: Column, right: Column) -> Column:
     return (F.size(left) + F.size(right) - either) / either
 
 
-def similar_recipes(
-    recipes: DataFrame, threshold: float = 0.7, orderings: int = 24, neighbours: int = 1
-) -> DataFrame:
+def similar_recipes(recipes: DataFrame, threshold: float = 0.7, orderings: int = 24) -> DataFrame:
     """Pair each distinct recipe of a real order with a near-best one of similarity `threshold` or more.
 
     Similarity is the share of two recipes' descriptions that both have. The search is approximate and
     linear in the recipes: they are sorted like words in a dictionary, under `orderings` random alphabets
-    of descriptions, and each is compared with its `neighbours` on either side. Similar recipes tend to
+    of descriptions, and each is compared with its neighbour on either side. Similar recipes tend to
     share a long beginning, and so to meet. The similarity reported for the chosen partner is exact.
     """
     distinct = materialize(
@@ -85,7 +83,7 @@ def similar_recipes(
     partners = distinct.select(
         F.col("id").alias("partner"), F.col("recipe").alias("similar_recipe"), F.col("members").alias("others")
     )
-    chosen = lookup(_closest_neighbours(distinct, threshold, orderings, neighbours), partners, "partner", "inner")
+    chosen = lookup(_closest_neighbours(distinct, threshold, orderings), partners, "partner", "inner")
     similarity = _jaccard(F.col("members"), F.col("others"))
     return (
         distinct.join(chosen, "id")
@@ -94,7 +92,7 @@ def similar_recipes(
     )
 
 
-def _closest_neighbours(distinct: DataFrame, threshold: float, orderings: int, neighbours: int) -> DataFrame:
+def _closest_neighbours(distinct: DataFrame, threshold: float, orderings: int) -> DataFrame:
     """`id, partner`: the most similar recipe that each one met in any ordering."""
     word = F.col("word")
     words = (
@@ -103,15 +101,12 @@ def _closest_neighbours(distinct: DataFrame, threshold: float, orderings: int, n
         .withColumn("word", F.sort_array(F.transform("codes", lambda code: F.hash("ordering", code))))
         .drop("codes")
     )
-    dictionary = Window.partitionBy(RUN, "ordering").orderBy("word", "id")
-    offsets = [offset for offset in range(-neighbours, neighbours + 1) if offset]
-    around = F.array([F.lag(F.struct("id", "word"), offset).over(dictionary) for offset in offsets])
+    one, other = F.col("id"), F.col("previous.id")
     return (
-        sorted_runs(words, ["ordering", "word"])
-        .withColumn("around", around)
-        .select("id", "word", F.explode("around").alias("other"))
-        .select("id", F.col("other.id").alias("partner"), _jaccard(word, F.col("other.word")).alias("score"))
-        .where(F.col("score") >= threshold)
+        with_previous(words, ["ordering"], ["word", "id"], F.struct("id", "word"))
+        .withColumn("score", _jaccard(word, F.col("previous.word")))
+        .where(other.isNotNull() & (F.col("score") >= threshold))
+        .select(F.stack(F.lit(2), one, other, other, one).alias("id", "partner"), "score")
         .groupBy("id")
         .agg(F.max(F.struct("score", "partner"))["partner"].alias("partner"))
     )

@@ -1,11 +1,13 @@
-"""How long orders take from their first consumption to pre-packing."""
+"""How long orders take from their first consumption to pre-packing, and between the stages on the way."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matflow.functions.aggregates import total
+from matflow.functions.aggregates import by_known, total
+from matflow.operators.cleaning import order_key
+from matflow.operators.ranking import with_running_total
 from matflow.spec import has_real_order, is_issue
 
 
@@ -73,3 +75,38 @@ def backlog(milestones: DataFrame) -> DataFrame:
     )
     growth = F.col("n_started") - F.col("n_closed")
     return days.withColumn("n_pending", F.sum(growth).over(Window.orderBy("day")))
+
+
+def stage_flow(raw_notifications: DataFrame, family: DataFrame) -> DataFrame:
+    """The orders that take each step from one stage to the next, and its hours, with and without the family.
+
+    An order reaches a stage at its first notification there. After its last one, `to_stage` and the hours
+    are null. The percentiles are exact; a step that most orders take is still ranked by many tasks.
+    """
+    notices = raw_notifications.select(
+        order_key(F.col("orden")).alias("order_id"), F.col("clv_model").alias("from_stage"), "date_notif"
+    ).where(has_real_order() & F.col("date_notif").isNotNull())
+    reached = by_known(notices, "order_id", "from_stage").agg(F.min("date_notif").alias("reached_at"))
+    route = Window.partitionBy("order_id").orderBy("reached_at", "from_stage")
+    seconds = (F.lead("reached_at").over(route) - F.col("reached_at")).cast("decimal(20,6)")
+    family_orders = family.select("order_id").distinct().withColumn("is_family", F.lit(True))
+    step = ["is_family", "from_stage", "to_stage"]
+    histogram = (
+        reached.withColumns({"to_stage": F.lead("from_stage").over(route), "seconds": seconds})
+        .join(family_orders, "order_id", "left")
+        .fillna({"is_family": False})
+        .groupBy(*step, "seconds")
+        .count()
+    )
+    orders = F.col("count")
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("running") >= percent * F.col("total"), F.col("seconds"))).cast("double") / 3600
+
+    by_step = with_running_total(histogram, step, ["seconds"], orders).groupBy(step)
+    return by_step.agg(
+        F.sum(orders).alias("n_orders"),
+        (F.sum(F.col("seconds") * orders).cast("double") / F.sum(orders) / 3600).alias("mean_hours"),
+        percentile(50).alias("median_hours"),
+        percentile(90).alias("p90_hours"),
+    )

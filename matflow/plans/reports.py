@@ -1,4 +1,4 @@
-"""The three traceability reports: by lot, by order and by product.
+"""The traceability reports by lot, by order and by product, and the report on material usage.
 
 A report is a folder of sorted tables, under the names that the plant knows them by. Its tables are
 published together, so a rerun replaces the whole report and a failed run leaves the previous one.
@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matflow.operators import lineage, lots, orders, products, recipes
+from matflow.operators import lineage, lots, orders, products, recipes, variance
 from matflow.operators.status import latest_order_product, names_product
 from matflow.session import concurrently, materialize
-from matflow.sources.plant import PlantTables
+from matflow.sources.plant import MATERIAL_MASTER, PlantTables
 from matflow.sources.table_folder import Draft, TableFolder
 from matflow.spec import DEFAULT_FAMILY, PENDING, PREPACKED, FamilySpec
 
@@ -40,9 +40,11 @@ PRODUCT_BOM = "bom_por_zfer"
 ORDER_BOM = "receta_orden"
 PRODUCT_COMPOSITIONS = "composicion_sl_pc"
 ORDER_COMPOSITIONS = "ordenes_composicion"
+COMPOSITION_SUMMARY = "resumen_composicion"
+
+USAGE_VARIANCE = "usage_variance"
 
 N_HIGHLIGHTS = 10
-_MAX_LOGGED_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,9 @@ def lot_report(
     """
     movements, notifications = plant.movements, plant.notifications
     n_orders = F.col("n_orders")
+    seeds = materialize(lineage.origin_lots(movements, spec), "seeds")
     with target.update() as draft:
-        family = draft.replace(FAMILY_MOVEMENTS, lineage.trace_origin(movements, spec))
+        family = draft.replace(FAMILY_MOVEMENTS, lineage.trace_origin(movements, spec, seeds))
         by_orders = (n_orders.desc(), "material", "description")
         summary, usage, companions = concurrently(
             plant.spark,
@@ -74,7 +77,7 @@ def lot_report(
         draft.note("run_id", run_id)
 
     figures = _side_by_side(
-        _figures(lineage.origin_lots(movements, spec), seed_lots=F.count("*")),
+        _figures(seeds, seed_lots=F.count("*")),
         _figures(
             family,
             family_movements=F.count("*"),
@@ -136,17 +139,22 @@ def product_report(
 ) -> Report:
     """Link the family's orders to products, bills of materials and layer compositions.
 
-    The highlights are the summary of each composition, most orders first. Headers and layers are read
-    from their sources once, which matters when those are database tables.
+    The highlights are the summary of each composition, most orders first, which is stored too. Headers and
+    layers are read from their sources once, which matters when those are database tables.
     """
-    traced = lineage.trace_origin(plant.movements, spec)
-    family, latest, headers = concurrently(
+
+    def trace() -> tuple[DataFrame, DataFrame]:
+        seeded = materialize(lineage.origin_lots(plant.movements, spec), "seeds")
+        traced = lineage.trace_origin(plant.movements, spec, seeded)
+        return seeded, materialize(traced.select("order_id", "lot", "entry_date", "quantity", "amount"), "family")
+
+    (seeds, family), latest, headers = concurrently(
         plant.spark,
-        lambda: materialize(traced.select("order_id", "lot", "entry_date", "quantity", "amount"), "family"),
+        trace,
         lambda: materialize(latest_order_product(plant.notifications), "order-products"),
         lambda: materialize(plant.headers, "headers"),
     )
-    made = products.family_products(family, latest)
+    made, by_orders = products.family_products(family, latest), (F.desc("n_orders"), "composition")
     with target.update() as draft:
         order_rows, layers = concurrently(
             plant.spark,
@@ -158,7 +166,8 @@ def product_report(
             by_product = products.product_compositions(layers, headers, spec)
             labelled = _save(draft, PRODUCT_COMPOSITIONS, by_product, "composition", "product")
             by_order = products.order_compositions(order_rows, labelled)
-            _save(draft, ORDER_COMPOSITIONS, by_order, "composition", "order_id")
+            saved = _save(draft, ORDER_COMPOSITIONS, by_order, "composition", "order_id")
+            _save(draft, COMPOSITION_SUMMARY, products.composition_summary(saved), *by_orders)
 
         concurrently(
             plant.spark,
@@ -170,7 +179,7 @@ def product_report(
 
     n_products = F.count_distinct(F.when(names_product(), F.col("product")))
     figures = _side_by_side(
-        _figures(lineage.origin_lots(plant.movements, spec), seed_lots=F.count("*")),
+        _figures(seeds, seed_lots=F.count("*")),
         _figures(family, family_movements=F.count("*"), family_orders=F.count_distinct("order_id")),
         _figures(latest, notified_orders=F.count("*"), notified_products=n_products),
         _figures(
@@ -188,8 +197,15 @@ def product_report(
         _figures(target.read(ORDER_COMPOSITIONS), order_composition_rows=F.count("*")),
         _figures(target.read(PRODUCT_COMPOSITIONS), n_compositions=F.count_distinct("composition")),
     )
-    summary = products.composition_summary(target.read(ORDER_COMPOSITIONS))
-    return _logged(Report(figures, summary.orderBy(F.desc("n_orders"), "composition")))
+    return _logged(Report(figures, target.read(COMPOSITION_SUMMARY).orderBy(*by_orders)))
+
+
+def usage_report(plant: PlantTables, target: TableFolder) -> DataFrame:
+    """Store each finished order's sheet area, consumed against planned, and return the table as read back."""
+    latest, kinds = latest_order_product(plant.notifications), variance.material_kinds(plant.read(MATERIAL_MASTER))
+    compared = variance.usage_variance(plant.movements, latest, plant.layers, kinds)
+    with target.update() as draft:
+        return _save(draft, USAGE_VARIANCE, compared, "order_id", *variance.SHEET_KIND)
 
 
 def search_compositions(report: TableFolder, labels: Sequence[str]) -> DataFrame:
@@ -203,7 +219,8 @@ def _save(draft: Draft, name: str, rows: DataFrame, *order: Column | str) -> Dat
 
 
 def _logged(report: Report) -> Report:
-    for row in report.highlights.take(_MAX_LOGGED_ROWS):
+    """Log the first highlights. All of them are in one of the report's tables."""
+    for row in report.highlights.take(N_HIGHLIGHTS):
         log.info("%s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     return report
 

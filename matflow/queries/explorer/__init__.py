@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import explorer, overview
@@ -11,6 +14,11 @@ from matflow.plans.preparation import store_monthly_pivot
 from matflow.queries import scratch_tables
 from matflow.sources.plant import PlantTables
 
+# The usual search: recent issues of the family and its carrier to production orders.
+SEARCH_PATTERN = "y3|modmed"
+SEARCH_TYPES = ("261",)
+SEARCH_YEARS = (2022, 2025)
+
 AMOUNT_PER_MATERIAL_AND_MONTH = """
     SELECT material, month, CAST(SUM(ABS(amount)) AS DOUBLE) AS amount
     FROM movements
@@ -36,9 +44,9 @@ def explore_movements(spark: SparkSession, data_dir: str, **settings) -> DataFra
 def explore_movements_search(
     spark: SparkSession,
     data_dir: str,
-    pattern: str = "y3|modmed",
-    movement_types: tuple[str, ...] = ("261",),
-    years: explorer.Years = (2022, 2025),
+    pattern: str = SEARCH_PATTERN,
+    movement_types: tuple[str, ...] = SEARCH_TYPES,
+    years: explorer.Years = SEARCH_YEARS,
 ) -> DataFrame:
     """One material search in every view of the explorer: seven group keys, each ranked by three metrics."""
     found = explorer.filter_movements(PlantTables(spark, data_dir).movements, movement_types, years, pattern)
@@ -62,6 +70,19 @@ def explore_family_views(spark: SparkSession, data_dir: str, **filters) -> DataF
     return as_doubles(explorer.rank_all_views(rows, explorer.FAMILY_GROUP_KEYS).drop("n_lots"))
 
 
+def explorer_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movements and groups stand behind the default ranking of both explorers, and behind the search."""
+    movements = PlantTables(spark, data_dir).movements
+    found = explorer.filter_movements(movements, SEARCH_TYPES, SEARCH_YEARS, SEARCH_PATTERN)
+    rankings = {
+        "explore_movements": explorer.match_counts(explorer.filter_movements(movements), ["description"]),
+        "explore_family": explorer.match_counts(explorer.filter_family(trace_any(movements)), ["lot"]),
+        "explore_movements_search": explorer.match_counts(found, explorer.GROUP_KEYS),
+    }
+    named = [counts.select(F.lit(name).alias("ranking"), "*") for name, counts in rankings.items()]
+    return reduce(DataFrame.union, named)
+
+
 def monthly_family_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family's quantity per description in the last 24 months with data; the wide form is stored too."""
     return store_monthly_pivot(PlantTables(spark, data_dir).movements, scratch_tables(spark, "pivot"))

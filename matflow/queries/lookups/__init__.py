@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import lookups
-from matflow.operators.genealogy import lot_genealogy
 from matflow.operators.joins import having_key
 from matflow.operators.status import latest_order_product
 from matflow.sources.plant import PlantTables
@@ -31,7 +30,9 @@ def order_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lookup_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every material and lot moved by each order asked for."""
-    return _answer_orders(PlantTables(spark, data_dir), lookups.order_detail)
+    plant = PlantTables(spark, data_dir)
+    requested = lookups.requested_orders(plant.requests)
+    return as_doubles(lookups.answer_at_length(requested, plant.movements, "order_id", lookups.order_detail))
 
 
 def lot_lookup_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +61,4 @@ def lot_recall_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and products that each lot asked for reached, also through transfers into other lots."""
     plant = PlantTables(spark, data_dir)
     recalled, latest = lookups.requested_lots(plant.requests), latest_order_product(plant.notifications)
-    return as_doubles(lookups.recall_reach(plant.movements, recalled, lot_genealogy(plant.movements), latest))
+    return as_doubles(lookups.recall_reach(plant.movements, recalled, latest))

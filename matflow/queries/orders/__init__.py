@@ -77,3 +77,9 @@ def pending_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how many orders had started consuming but not yet reached pre-packing."""
     plant = PlantTables(spark, data_dir)
     return timing.backlog(timing.order_milestones(plant.movements, plant.notifications))
+
+
+def stage_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps that orders take between production stages, how long each lasts, and where orders stop."""
+    plant = PlantTables(spark, data_dir)
+    return timing.stage_flow(plant.raw_notifications, trace_origin(plant.movements))

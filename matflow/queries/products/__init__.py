@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import layers, products, status
 from matflow.operators.lineage import trace_origin
+from matflow.session import materialize
 from matflow.sources.plant import PlantTables
 
 
@@ -67,14 +68,15 @@ def order_bom(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer composition, name and formula of every product made by a family order."""
     plant = PlantTables(spark, data_dir)
-    return _of_family_products(products.product_compositions(plant.layers, plant.headers), plant)
+    return products.product_compositions(_of_family_products(plant.layers, plant), plant.headers)
 
 
 def order_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer composition that each family order produced, with its date, consumption and lots."""
     plant = PlantTables(spark, data_dir)
-    compositions = products.product_compositions(plant.layers, plant.headers)
-    return as_doubles(products.order_compositions(_order_products(plant), compositions))
+    orders = materialize(_order_products(plant), "order-products")
+    made = products.of_products(plant.layers, orders.select("product").distinct())
+    return as_doubles(products.order_compositions(orders, products.product_compositions(made, plant.headers)))
 
 
 def composition_summary(spark: SparkSession, data_dir: str) -> DataFrame:

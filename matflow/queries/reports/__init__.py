@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matflow.functions.aggregates import as_doubles
 from matflow.plans import reports
 from matflow.plans.refresh import Refresh
 from matflow.queries import products, scratch_tables
@@ -28,10 +29,15 @@ def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bom_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five tables of the product report, and return its coverage figures."""
+    """Write the five tables of the product report and its composition summary, and return its coverage figures."""
     return reports.product_report(PlantTables(spark, data_dir), scratch_tables(spark, "product-report")).figures
 
 
+def material_usage_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the usage report: each finished order's sheet area, consumed against planned."""
+    return as_doubles(reports.usage_report(PlantTables(spark, data_dir), scratch_tables(spark, "usage-report")))
+
+
 def saved_composition_search(
     spark: SparkSession, data_dir: str, labels: Sequence[str] = DOUBLE_FAMILY_STACKS
 ) -> DataFrame:

@@ -76,6 +76,7 @@ _TABLES = {
             "tipo_posicion": ["K", "K", "K", "L"],
         },
     ),
+    "material_master": (schemas.MATERIAL_MASTER, 30, {"material": _PRODUCTS, "tipo": ["SL", "PU"], "espesor": [3.0]}),
 }
 
 

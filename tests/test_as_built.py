@@ -26,6 +26,8 @@ def test_lots_are_assigned_by_kind_thickness_and_order_of_issue(spark):
         movement(texto_mate="PVB 0.38 MM", lote="extra"),
         movement(texto_mate="POLICARBONATO 3 MM", lote=None),
         movement(texto_mate="CINTA 19 MM", lote="tape"),
+        movement(texto_mate="VIDRIO", lote="unmeasured"),
+        movement(texto_mate=None, lote="unnamed"),
         movement(texto_mate="VIDRIO 4 MM", lote="pending", orden="2"),
     ]
     latest = latest_order_product(clean_notifications(table(spark, [notification("1", "7")], schemas.NOTIFICATIONS)))
@@ -38,4 +40,7 @@ def test_lots_are_assigned_by_kind_thickness_and_order_of_issue(spark):
         (50, "MODMED", "carrier", 1, "ONLY_LOT"),
         (60, "PC", None, None, "NO_LOT"),
         (None, "PVB", "extra", 1, "NO_LAYER"),
+        (None, "SL", "unmeasured", 1, "UNKNOWN_SHEET"),
+        (None, None, "tape", 1, "UNKNOWN_SHEET"),
+        (None, None, "unnamed", 1, "UNKNOWN_SHEET"),
     ]

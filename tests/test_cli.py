@@ -29,7 +29,8 @@ def test_from_extracts_to_a_csv_report(matflow, example_dir, tmp_path):
 
 
 def test_questions(matflow, example_dir):
-    assert "VIDRIO" in matflow("explore", "--data", example_dir, "--years", 2024, 2024, "--top", 1)
+    ranking = matflow("explore", "--data", example_dir, "--years", 2024, 2024, "--top", 1)
+    assert "VIDRIO" in ranking and "9 movements match; 1 of 4 groups" in ranking
     assert "PREEMPAQUE" in matflow("order", "1", "--data", example_dir)
     assert "No movement" in matflow("order", "99", "--data", example_dir)
     assert "PP04=6" in matflow("lot", "LA", "--data", example_dir)
@@ -51,6 +52,9 @@ def test_deliveries_reach_the_keyed_table_by_batch_and_by_stream(spark, matflow,
     matflow("merge", "--data", tmp_path / "monday", "--target", keyed)
     matflow("stream", "merge", "--movements", tmp_path / "landing", "--target", keyed)
     assert values(PlantTables(spark, keyed).raw_movements, "id") == list(range(1, 15))
+    assert "unsettled\tmaterial_movements" in matflow("tables", keyed)
+    matflow("compact", "material_movements", "--target", keyed)
+    assert "unsettled" not in matflow("tables", keyed)
 
 
 def test_mistakes_give_a_message_instead_of_a_stack_trace(matflow, example_dir, tmp_path):

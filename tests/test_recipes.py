@@ -6,7 +6,7 @@ import pytest
 
 from matflow import PlantTables
 from matflow.operators import baskets, recipes
-from tests.builders import cleaned, movement, values
+from tests.builders import cleaned, movement, table, values
 from tests.comparison import assert_same_rows, select
 
 
@@ -58,3 +58,10 @@ def test_nearly_every_recipe_finds_a_near_best_partner(spark, medium_dir):
         assert row.n_orders == known[row.recipe][1]
     near_best = {row.recipe for row in found if row.similarity >= best[row.recipe] - 0.1}
     assert len(near_best) >= 0.97 * sum(value >= 0.7 for value in best.values())
+
+
+def test_recipes_meet_across_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    two = [("1", "short", list("abcdefgh")), ("2", "long", list("abcdefghi"))]
+    found = recipes.similar_recipes(table(spark, two, "order_id string, recipe string, members array<string>"))
+    assert values(found) == [("long", "short", 8 / 9, 1), ("short", "long", 8 / 9, 1)]

@@ -8,7 +8,7 @@ from matflow.errors import MissingTableError, SchemaError
 from matflow.plans import preparation, refresh, reports
 from matflow.sources.table_folder import Draft
 from tests import example_plant
-from tests.builders import movement, order_id, raw, values
+from tests.builders import layer, movement, notification, order_id, raw, values, write_file
 
 
 def stored_order(folder: TableFolder, name: str, column: str) -> list:
@@ -49,6 +49,19 @@ def test_product_report_and_search_of_the_saved_copy(spark, example, folder):
     assert reports.search_compositions(saved, []).isEmpty()
 
 
+def test_the_whole_composition_summary_is_stored(spark, tmp_path, folder):
+    products = range(1, 102)
+    films = [layer(product, position, "PU") for product in products for position in range(1, product + 1)]
+    sheets = [layer(product, *sheet) for product in products for sheet in ((0, "SL"), (999, "PC"))]
+    write_file(tmp_path / "bom_layers.parquet", films + sheets, schemas.BOM_ITEMS)
+    write_file(tmp_path / "product_headers.parquet", [], schemas.PRODUCT_HEADERS)
+    write_file(tmp_path / "material_movements.parquet", [movement(orden=str(n), texto_mate="y3") for n in products])
+    notices = [notification(str(n), str(n)) for n in products]
+    write_file(tmp_path / "stage_notifications.parquet", notices, schemas.NOTIFICATIONS)
+    reports.product_report(PlantTables(spark, tmp_path), folder)
+    assert stored_order(folder, reports.COMPOSITION_SUMMARY, "composition") == sorted(f"OTROSx{n}" for n in products)
+
+
 def test_without_notifications_every_order_is_pending_and_product_tables_are_empty(spark, tmp_path, folder):
     plant = PlantTables(spark, example_plant.write(tmp_path / "data", with_notifications=False))
     for write_report in (reports.lot_report, reports.order_report, reports.product_report):
