@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matflow.llm.arrays import from_lists, to_lists
@@ -107,19 +107,19 @@ def _join_regions(members: DataFrame, threshold: Fraction, task_load: int) -> Da
     """Edges `source, target` that connect whatever links connect within each region.
 
     A member with an `anchor` is already connected with its region's pivot, so a region of only such members
-    is finished. An oversized region is split again as long as that makes it smaller.
+    is finished. An oversized region is split again as long as splitting leaves fewer pairs to look at.
     """
-    members = members.withColumns({"anchor": F.lit(None).cast("long"), "parent_load": F.lit(None).cast("long")})
-    total = F.col("region_load")
-    splits = (total > task_load) & F.coalesce(total <= PROGRESS * F.col("parent_load"), F.lit(True))
+    members = members.withColumns(dict.fromkeys(("anchor", "parent", "parent_load"), F.lit(None).cast("long")))
+    pairs_left = F.sum((F.col("region_load") / F.col("parent_load")) ** 2)
+    siblings = Window.partitionBy(F.coalesce("parent", "region"))
+    splits = (F.col("region_load") > task_load) & (F.coalesce(pairs_left.over(siblings), F.lit(0)) <= PROGRESS)
     edges = []
     while True:
-        loads = members.groupBy("region").agg(
+        loads = members.groupBy("region", "parent", "parent_load").agg(
             F.sum("load").alias("region_load"),
             F.sum(F.when(F.col("anchor").isNull(), F.col("load"))).alias("loose_load"),
-            F.max("parent_load").alias("parent_load"),
         )
-        loads = loads.dropna(subset="loose_load").withColumn("splits", splits).drop("parent_load")
+        loads = loads.dropna(subset="loose_load").withColumn("splits", splits).drop("parent", "parent_load")
         loads, found = materialize_measured(loads, "jaccard", splitting=F.count_if("splits"))
         final = lookup(members, loads.where(~F.col("splits")), "region", "inner")
         edges.append(_join_in_tasks(final, threshold, task_load))
@@ -158,7 +158,7 @@ def _split_regions(members: DataFrame, threshold: Fraction, task_load: int) -> D
 
     schema = "region long, pivot long, doc_id long, load long, shingles array<long>, anchor long, parent_load long"
     children = map_groups(parts, ["region", "part"], split, schema)
-    return children.withColumn("region", F.xxhash64("region", "pivot")).drop("pivot")
+    return children.withColumns({"parent": F.col("region"), "region": F.xxhash64("region", "pivot")}).drop("pivot")
 
 
 def _join_in_tasks(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:

@@ -12,8 +12,9 @@ from matflow.llm.arrays import offsets_of, ranges, row_sums, unite
 
 SAMPLED_PIVOTS = 16
 
-# A region is split again only if the last split left it with at most this share of its parent.
-PROGRESS = 0.9
+# Regions are split again only if together they hold at most this share of the pairs that their parent held.
+# Otherwise their windows overlap so much that the recursion would multiply the work.
+PROGRESS = 0.75
 
 # One more pivot lies at this distance from every set, and takes the sets that are near no other.
 _ELSEWHERE = 0.5
@@ -60,7 +61,6 @@ class Region(NamedTuple):
     """The sets nearest to one pivot, and those in the window around them."""
 
     members: np.ndarray
-    distances: np.ndarray
     # For each member, a sampled set that it links with and that is connected with the pivot; otherwise -1.
     anchors: np.ndarray
 
@@ -85,14 +85,14 @@ def voronoi_regions(space: SetSpace, sample: np.ndarray, members: np.ndarray) ->
     nearest = distances[pivots].min(axis=0)
     home = np.where(nearest < _ELSEWHERE, distances[pivots].argmin(axis=0), -1)
 
-    # The distance to the last pivot never changes, so its window is half as wide.
+    # The pivot that is `_ELSEWHERE` comes first. The distance to it never changes, so its window is half as wide.
     inside = nearest >= _ELSEWHERE - space.radius
-    yield Region(members[inside], nearest[inside], np.full(inside.sum(), -1))
+    yield Region(members[inside], np.full(inside.sum(), -1))
     for number, pivot in enumerate(pivots):
         inside = (home >= number) & (distances[pivot] - nearest <= 2 * space.radius)
         ties = linked[:, inside] & (families == families[pivot])[:, None]
         anchors = np.where(ties.any(axis=0), sample[ties.argmax(axis=0)], -1)
-        yield Region(members[inside], distances[pivot, inside], anchors)
+        yield Region(members[inside], anchors)
 
 
 def connect(space: SetSpace, roots: np.ndarray) -> None:
@@ -108,26 +108,29 @@ def connect(space: SetSpace, roots: np.ndarray) -> None:
             unite(roots, *(members[side] for side in np.nonzero(linked)))
             continue
         sample = members[np.arange(SAMPLED_PIVOTS) * len(members) // SAMPLED_PIVOTS]
-        for region in voronoi_regions(space, sample, members):
+        regions = list(voronoi_regions(space, sample, members))
+        for region in regions:
             anchored = region.anchors >= 0
             unite(roots, region.members[anchored], region.anchors[anchored])
-            if len(np.unique(roots[region.members])) < 2:
-                continue
-            if len(region.members) <= PROGRESS * len(members):
-                pending.append(region.members)
-            else:
-                _connect_directly(space, region, roots)
+        unfinished = [region.members for region in regions if len(np.unique(roots[region.members])) > 1]
+        if sum(len(part) ** 2 for part in unfinished) <= PROGRESS * len(members) ** 2:
+            pending += unfinished
+        else:
+            _connect_directly(space, sample, members, roots)
 
 
-def _connect_directly(space: SetSpace, region: Region, roots: np.ndarray) -> None:
-    """Finish a region that pivots cannot split. Any missing link has an end outside the largest group."""
-    members = region.members
+def _connect_directly(space: SetSpace, pivots: np.ndarray, members: np.ndarray, roots: np.ndarray) -> None:
+    """Finish a region that pivots cannot split, comparing only sets that are about equally far from each pivot.
+
+    Any missing link has an end outside the largest group, so only those sets look for partners.
+    """
+    distances = space.compare(pivots, members)[0].T
     groups, sizes = np.unique(roots[members], return_counts=True)
     unvisited = np.ones(len(members), bool)
     for place in np.flatnonzero(roots[members] != groups[sizes.argmax()]):
         one, unvisited[place] = members[place], False
-        in_window = np.abs(region.distances - region.distances[place]) <= space.radius
-        others = members[unvisited & in_window & (roots[members] != roots[one]) & space.may_link(one, members)]
+        possible = np.flatnonzero(unvisited & (roots[members] != roots[one]) & space.may_link(one, members))
+        others = members[possible[np.abs(distances[possible] - distances[place]).max(axis=1) <= space.radius]]
         if len(others):
             partners = others[space.compare(members[[place]], others)[1][0]]
             unite(roots, np.full(len(partners), one), partners)
