@@ -27,6 +27,10 @@ Columns = Mapping[str, Sequence]
 # Working arrays take some tens of times the size of the text that they describe.
 CHUNK_BYTES = 2 << 20
 
+# Spark's default lets a batch of texts take 64 MB, several times over in the JVM and in Python. Unless the
+# session has chosen a value, this is lowered.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -46,7 +50,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
