@@ -13,6 +13,8 @@ MAX_BROADCAST_IDS = 4_000_000
 
 TILE = ("low_part", "high_part")
 
+_TEXTS_PER_STRIPE = 50
+
 
 def whole_text() -> Column:
     """The column `text`, with null as empty and U+FFFD for bytes that are not UTF-8."""
@@ -54,7 +56,12 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_texts: int, max
     texts = identified_texts(documents).withColumn("draw", F.xxhash64("text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
     distinct = sizes.join(labels, "doc_id").groupBy("label", "draw", "size").agg(F.min("doc_id").alias("doc_id"))
-    drawn = top_per_group(distinct.where(F.col("size") > 0), ["label"], [F.col("draw")], max_texts // n_labels)
+    # Spark cuts only short rankings before their shuffle, so a label is first cut down in stripes.
+    share, draw = max_texts // n_labels, F.col("draw")
+    stripe = F.pmod(draw, F.lit(1 + share // _TEXTS_PER_STRIPE))
+    striped = distinct.where(F.col("size") > 0).withColumn("stripe", stripe)
+    shortlist = top_per_group(striped, ["label", "stripe"], [draw], 2 * _TEXTS_PER_STRIPE)
+    drawn = top_per_group(shortlist, ["label"], [draw], share)
     bytes_before = F.sum("size").over(Window.partitionBy("label").orderBy("rank")) - F.col("size")
     chosen = drawn.withColumn("fits", bytes_before < max_bytes / n_labels).where("fits")
     sample = texts.join(F.broadcast(chosen.select("doc_id", "draw", "label")), ["doc_id", "draw"])
