@@ -104,8 +104,8 @@ case(
 case(
     "dedupe_document_lines",
     [(2, 4), (5, 1), (5, 1)],
-    [movement(id=n, doc_material="D", posicion="1", processdate=when) for n, when in ((1, on(2)), (2, on(2)), (9, None))]
-    + [movement(id=None, doc_material="D", posicion="1", processdate=on(2)), *[movement(id=5, posicion="1")] * 2],
+    [movement(id=n, doc_material="D", posicion="1", processdate=on(2)) for n in (1, 2, None)]
+    + [movement(id=9, doc_material="D", posicion="1"), *[movement(id=5, posicion="1")] * 2],
     columns=("id", "n_copies"),
 )
 case(
@@ -146,7 +146,8 @@ case(
 case(
     "movement_trend",
     [("day", day(1), 1, 2, 20), ("day", day(31), 1, 1, 10), ("month", day(1), 2, 3, 30)],
-    [movement(), movement(id=None), movement(registrado_el="20240131"), movement(registrado_el=None), origin_receipt("L")],
+    [movement(), movement(id=None), movement(registrado_el="20240131"), movement(registrado_el=None)]
+    + [origin_receipt("L")],
 )
 case(
     "explorer_load",
@@ -178,8 +179,10 @@ case(
 )
 case(
     "order_lookup_detail",
-    [(n, FIRST, "M", *line) for n in (1, 2) for line in (("GLASS", "L", "M2", 2, 1, False), ("PU Y3", "", "M2", 1, 1, True))],
-    [movement(), movement(id=None, clase_mov="262", cantidad="1"), family(lote=""), movement(lote=None), movement(orden="")],
+    [(n, FIRST, "M", "GLASS", "L", "M2", 2, 1, False) for n in (1, 2)]
+    + [(n, FIRST, "M", "PU Y3", "", "M2", 1, 1, True) for n in (1, 2)],
+    [movement(), movement(id=None, clase_mov="262", cantidad="1"), family(lote="")]
+    + [movement(lote=None), movement(orden="")],
     lookup_requests=searches("ORDEN", " 1\t", "000000000001", "0", "", None, "99"),
 )
 case(
@@ -233,7 +236,8 @@ case(
 )
 case(
     "stage_flow",
-    [(False, "A", "B", 3, 4.0, 2.0, 10.0), (False, "B", None, 3, None, None, None), (True, "B", None, 1, None, None, None)],
+    [(False, "A", "B", 3, 4.0, 2.0, 10.0), (False, "B", None, 3, None, None, None)]
+    + [(True, "B", None, 1, None, None, None)],
     [family(orden="4")],
     [notification(order, None, on(1), clv_model="A") for order in ("1", "2", "03", "")]
     + [notification(order, None, on(1, hour), clv_model="B") for order, hour in zip("122344", (0, 2, 9, 10, 1, 1))]
@@ -241,12 +245,14 @@ case(
 )
 case(
     "material_usage_variance",
-    [(FIRST, "7", "PC", 3.0, 2, 0, 1, None), (FIRST, "7", "PU", 1.0, 2, 1, 0, 0), (FIRST, "7", "SL", 4.0, 2, 4, 5, 1.25)],
+    [(FIRST, "7", "PC", 3.0, 2, 0, 1, None), (FIRST, "7", "PU", 1.0, 2, 1, 0, 0)]
+    + [(FIRST, "7", "SL", 4.0, 2, 4, 5, 1.25)],
     [movement(material="7", clase_mov="101", cantidad=size) for size in ("3", "1-")]
     + [movement(material="1", cantidad="6-"), movement(material="1", clase_mov="262"), movement(material="2")]
     + [movement(material="1", unidad="KG"), movement(material="3"), movement(material="1", orden="2")],
     [notification("1", "7"), notification("2", "7")],
-    bom_layers=[layer(7, n, "SL", 4, cantidad=1) for n in (1, 2, 2)] + [layer(7, 3, "PU", 1, cantidad=0.5), layer(7, 4, "PU")],
+    bom_layers=[layer(7, n, "SL", 4, cantidad=1) for n in (1, 2, 2)]
+    + [layer(7, 3, "PU", 1, cantidad=0.5), layer(7, 4, "PU")],
     material_master=[
         {"material": code, "tipo": kind, "espesor": thickness}
         for code, kind, thickness in ((1, "SL", 5), (1, "SL", 4), (1, "PC", None), (2, "PC", 3))
