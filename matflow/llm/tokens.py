@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -30,6 +31,12 @@ RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 REMEMBERED_WORDS = 690_000
 
 _WORDS_PER_CALL = 2_000
+
+# Most words of Western languages are Latin-1 letters with at most some punctuation after them.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_PUNCTUATION = ".,:;!?#$%&*)"
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([{_PLAIN_PUNCTUATION}]{{0,4}})")
+
 _WHITE_SPACE_PROBE = " It's  a\ttest,\r\n\n12 .\x0b\x0cÉ "
 
 
@@ -109,8 +116,8 @@ class Encoder(ABC):
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._ids([self._word_prefix + distinct[place] for place in places])):
-                encoded[place] = array(self.dtype.char, ids).tobytes()
+            for place, ids in zip(places, self._encode_new([distinct[place] for place in places])):
+                encoded[place] = ids
             self._remember((distinct[place], encoded[place]) for place in places)
 
         by_word = pa.array(encoded, pa.large_binary())
@@ -118,6 +125,10 @@ class Encoder(ABC):
         offsets = offsets_of(row_sums(lengths[words.codes], words.offsets))
         return np.frombuffer(by_word.take(words.codes).buffers()[2], self.dtype, offsets[-1]), offsets
 
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        spaced = [self._word_prefix + word for word in words]
+        return [array(self.dtype.char, ids).tobytes() for ids in self._ids(spaced)]
+
     def _remember(self, words: Iterable[tuple[str, bytes]]) -> None:
         # Frequent words turn up early, so a full memory is kept as it is.
         if len(self._known) < self._room:
@@ -136,6 +147,37 @@ class _JsonEncoder(Encoder):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         super().__init__(self._tokenizer.get_vocab_size(), remembered_words)
+        self._encode_punctuation = cache(lambda marks: Encoder._encode_new(self, [marks])[0])
+
+    @cached_property
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """How the model sees each plain letter, if the vocabulary always hands it a run of those as one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not (normalizer and splitter and all(token.strip(_PLAIN_LETTERS + _PLAIN_PUNCTUATION) for token in added)):
+            return None
+        spelling = {
+            ord(letter): "".join(piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(letter)))
+            for letter in _PLAIN_LETTERS
+        }
+        stems = [_PLAIN_LETTERS, *(f"{letter}a{letter}{letter}" for letter in _PLAIN_LETTERS)]
+        probes = [stem + marks for stem in stems for marks in ("", "?!..", *_PLAIN_PUNCTUATION)]
+        return spelling if self._encode_plain(probes, spelling) == super()._encode_new(probes) else None
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        return self._encode_plain(words, self._plain_spelling) if self._plain_spelling else super()._encode_new(words)
+
+    def _encode_plain(self, words: list[str], spelling: dict[int, str]) -> list[bytes]:
+        """Hand plain words straight to the library's model. Its other steps take twice as long as that."""
+        tokenize, width, known = self._tokenizer.model.tokenize, self.dtype.char, self._known.get
+
+        def encode(letters: str, marks: str) -> bytes:
+            stem = known(letters) or array(width, [token.id for token in tokenize(letters.translate(spelling))])
+            return bytes(stem) + self._encode_punctuation(marks)
+
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(super()._encode_new([word for word, match in zip(words, matches) if not match]))
+        return [encode(*match.groups()) if match else next(others) for match in matches]
 
     def _ids(self, texts: list[str]) -> Iterable[list[int]]:
         return (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))

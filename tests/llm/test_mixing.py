@@ -2,7 +2,6 @@ from collections import Counter
 from fractions import Fraction
 
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import settings as limits
 from hypothesis import strategies as st
