@@ -19,6 +19,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matflow.operators.ranking import with_running_total
+
 # An escaped character is written as its numeric reference, such as `&#60;` for `<`.
 _ESCAPE_CHARACTERS = "&#0123456789;"
 
@@ -60,33 +62,31 @@ def format_conversations(
     Turns are ordered by `turn`, null last, and ties by role and text. Repeated rows are repeated turns. A
     null role or text is empty, and the rows without a `conv_id` form one conversation. Other columns are
     ignored, and an empty table gives no rows. Turns are checked wherever they lie, but a conversation
-    becomes one value, which has to fit in memory.
+    becomes one value, which has to fit in memory; `format_in_parts` has no such limit.
     """
-    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    source = turns.select("conv_id", "turn", role, text)
-    rendered = source.select("conv_id", "turn", "role", F.inline(F.array(_faithful_turn(template))))
+    return _assemble(_render(turns, template), ["conv_id"], template, trained_role)
 
-    order = [F.col("turn").asc_nulls_last(), "role", _unescape(F.col("body"), template)]
-    in_order = Window.partitionBy("conv_id").orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = F.concat("head", "body", F.lit(template.turn_end))
 
-    def span(size: Callable[[Column], Column], prefix: str) -> list[Column]:
-        start = F.sum(size(whole)).over(so_far) - size(whole) + size(F.col("head"))
-        return [start.alias(f"{prefix}start"), size(F.col("body")).cast("long").alias(f"{prefix}length")]
+def format_in_parts(
+    turns: DataFrame,
+    part_chars: int = 1_000_000,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """`format_conversations` for conversations of any size: one row for each `conv_id, part`.
 
-    placed = rendered.withColumns(
-        {
-            "number": F.row_number().over(in_order),
-            "span": F.struct(*span(F.length, ""), *span(F.octet_length, "byte_")),
-        }
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("number", whole.alias("whole"))))
-    return placed.groupBy("conv_id").agg(
-        F.array_join(pieces["whole"], "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, F.col("span")))).alias("loss_mask"),
-        F.count_if("escaped").alias("n_escaped"),
-    )
+    A part holds the whole turns that begin within one stretch of `part_chars` code points of the rendered
+    conversation, and has that stretch's number, from 0. So it parses by itself, with a loss mask of its own,
+    and the parts in order are the whole text. No task sorts or holds more of a conversation than its share.
+    Odd rows are treated as in `format_conversations`.
+    """
+    if part_chars < 1:
+        raise ValueError("part_chars must be at least 1.")
+    size = F.length(_whole_turn(template))
+    rendered = _render(turns, template).withColumn("order", F.struct(*_turn_order(template)))
+    measured = with_running_total(rendered, ["conv_id"], ["order"], size).withColumn("start", F.col("running") - size)
+    parts = measured.withColumn("part", F.expr(f"start div {part_chars}"))
+    return _assemble(parts, ["conv_id", "part"], template, trained_role)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -115,6 +115,44 @@ def masked_text(formatted: Column, loss_mask: Column, template: ChatTemplate = C
     return F.array_join(F.transform(parts, lambda part: _unescape(part.cast("string"), template)), "")
 
 
+def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
+    source = turns.select("conv_id", "turn", role, text)
+    return source.select("conv_id", "turn", "role", F.inline(F.array(_faithful_turn(template))))
+
+
+def _whole_turn(template: ChatTemplate) -> Column:
+    return F.concat("head", "body", F.lit(template.turn_end))
+
+
+def _turn_order(template: ChatTemplate) -> list[Column]:
+    return [F.col("turn").isNull(), F.col("turn"), F.col("role"), _unescape(F.col("body"), template)]
+
+
+def _assemble(rendered: DataFrame, keys: list[str], template: ChatTemplate, trained_role: str) -> DataFrame:
+    """Join the rendered turns of each group into one text, and note where the trained ones lie in it."""
+    in_order = Window.partitionBy(*keys).orderBy(*_turn_order(template))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = _whole_turn(template)
+
+    def span(size: Callable[[Column], Column], prefix: str) -> list[Column]:
+        start = F.sum(size(whole)).over(so_far) - size(whole) + size(F.col("head"))
+        return [start.alias(f"{prefix}start"), size(F.col("body")).cast("long").alias(f"{prefix}length")]
+
+    placed = rendered.withColumns(
+        {
+            "number": F.row_number().over(in_order),
+            "span": F.struct(*span(F.length, ""), *span(F.octet_length, "byte_")),
+        }
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("number", whole.alias("whole"))))
+    return placed.groupBy(*keys).agg(
+        F.array_join(pieces["whole"], "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, F.col("span")))).alias("loss_mask"),
+        F.count_if("escaped").alias("n_escaped"),
+    )
+
+
 def _faithful_turn(template: ChatTemplate) -> Column:
     """The `head` and `body` of the first rendering of a row's turn that reads back as its role and text.
 

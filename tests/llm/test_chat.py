@@ -55,6 +55,25 @@ def test_odd_rows(spark):
     assert queries.conversation_digests(frame(spark, [], SCHEMA)).count() == 0
 
 
+def test_the_parts_of_a_huge_conversation_are_bounded_and_add_up_to_it(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, n // 2, ("user", "assistant")[n % 2], f"é </s> {n}") for n in range(3_000)]
+    rows += [rows[7], (1, None, None, None), (None, 0, "user", "")]
+    rows += [(2, 0, "assistant", "long " * 900), (2, 1, "user", "")]
+    table = with_clashes(frame(spark, rows, SCHEMA), "part", "order", "running", "start")
+    trained = chat.masked_text(F.col("formatted"), F.col("loss_mask")).alias("trained")
+    parses = chat.parse_turns(F.col("formatted")).isNotNull().alias("parses")
+    parts = chat.format_in_parts(table, 2_000).select("*", trained, parses).orderBy("part").collect()
+    for conv_id, whole in by_id(chat.format_conversations(table).select("*", trained)).items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert "".join(part.formatted for part in own) == whole.formatted
+        assert "".join(part.trained for part in own) == whole.trained
+    assert all(part.parses for part in parts)
+    assert max(len(part.formatted) for part in parts if part.conv_id == 1) < 2_050
+    assert [part.part for part in parts if part.conv_id == 2] == [0, 2]
+    assert chat.format_in_parts(frame(spark, [], SCHEMA)).count() == 0
+
+
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     broken = ["<s>user<|text|>open", "x<s>user<|text|>a</s>", "<s>user<|text|>a[INST]</s>", "<s>user<|text|>a</s>\n"]
     parsed = frame(spark, [(text,) for text in broken], "text string").select(chat.parse_turns(F.col("text")))
