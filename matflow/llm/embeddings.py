@@ -2,8 +2,11 @@
 
 Unit vectors with a cosine of `t` or more lie within a squared distance of `2 - 2t`. Cut into blocks of a few
 dimensions, they must then stay within its proportional share of that budget in at least one block. A random
-rotation first spreads their variance evenly over the blocks. Each block is range-joined on a grid, and the
-candidates are verified on the original vectors where they are found, so no pair is ever shuffled.
+rotation first spreads their variance evenly over the blocks. Each block is range-joined, and the candidates
+are verified on the original vectors where they are found, so no pair is ever shuffled.
+
+Where the budget is tight enough for a grid to keep vectors apart, each block is spread over the cluster by
+its cells. Elsewhere that would only multiply the shuffle, so a task joins all blocks of the vectors it gets.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from statistics import NormalDist
 
 import numpy as np
@@ -31,6 +34,8 @@ _SCALE = 1 << 14
 _SWEEP_ROWS = 128
 _NUMBERS_AT_ONCE = 1 << 21
 _CELL = ["space", "block", "cell"]
+_DIGEST = ["vector_key", "vector_check"]
+_ALL_BLOCKS = -1
 
 
 def embedding_groups(
@@ -48,7 +53,7 @@ def embedding_groups(
     id that links lead to, and that vector is the one `kept`. Without `label`, all vectors are compared.
 
     A task joins about twice `task_rows` vectors at most. Neither that, `block_dims` nor the rotation's `seed`
-    changes the result. Equal vectors are joined once, however many there are.
+    changes the result. Equal vectors, told by a 128-bit hash, are joined once however many there are.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero, or has a null or
     non-finite component. Rows without an id are left out. Repeated rows count once, and an id with several
@@ -64,14 +69,17 @@ def embedding_groups(
     ).dropna(subset="vec_id")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-    points = usable.groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("point"), F.count_distinct("vec_id").alias("copies")
-    )
-    points = materialize(points.withColumn("dims", F.size("embedding")), "embeddings")
+    hashes = {name: F.xxhash64(F.lit(name), "label", "embedding") for name in _DIGEST}
+    usable = usable.withColumns({**hashes, "dims": F.size("embedding")})
+
+    # One point stands for all equal vectors. Only ids and hashes travel to count them.
+    ids = materialize(usable.select("vec_id", *_DIGEST).distinct(), "embeddings")
+    counted = ids.groupBy(_DIGEST).agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
+    distinct = usable.drop("vec_id").dropDuplicates(_DIGEST)
+    points = materialize(distinct.join(counted, _DIGEST).drop(*_DIGEST), "embeddings")
     found = materialize(_join_points(points, element, threshold, block_dims, task_rows, seed), "embeddings")
 
-    named = lookup(usable, points, ["label", "embedding"], "inner").select("vec_id", "point", "copies").distinct()
-    named = materialize(named, "embeddings")
+    named = lookup(ids, counted, _DIGEST, "inner")
     others = found.groupBy("point").agg(F.sum("n_links").alias("others"))
     n_links = F.sum(F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
     degrees = lookup(named, others, "point").groupBy("vec_id").agg(n_links.alias("n_links"))
@@ -101,14 +109,15 @@ def _join_points(
         "cells array<struct<block: int, cell: long>>"
     )
     place = partial(_place, threshold, block_dims, task_rows, seed)
-    sized = lookup(points, spaces, ["label", "dims"], "inner").drop("label")
+    # The counts are stored first: knowing their size, Spark sends them to the vectors where they are small.
+    sized = lookup(points, materialize(spaces, "embeddings"), ["label", "dims"], "inner").drop("label")
     stored = materialize(map_partitions(sized, place, schema), "embeddings")
     placed = stored.select("*", F.inline("cells")).drop("cells")
 
     crowded = placed.groupBy(_CELL).agg(F.ceil(F.count("*") / task_rows).alias("n_parts")).where("n_parts > 2")
-    n_parts = F.coalesce("n_parts", F.lit(1))
+    crowded, n_parts = materialize(crowded, "embeddings"), F.coalesce("n_parts", F.lit(1))
     tiles = with_tiles(lookup(placed, crowded, _CELL), F.pmod(F.xxhash64("point"), n_parts), n_parts)
-    join = partial(_join_tile, threshold, block_dims)
+    join = partial(_join_tile, threshold, block_dims, seed)
     return map_groups(tiles, [*_CELL, *TILE], join, "point long, n_links long, root long")
 
 
@@ -137,10 +146,19 @@ class _Subspaces:
         return math.isqrt(self.budget(block))
 
     def depth(self, n_points: np.ndarray, task_rows: int) -> np.ndarray:
-        """The number of grid axes after which the fullest cell of evenly spread vectors fits in a task."""
+        """The number of grid axes that takes the fewest copies of evenly spread vectors; 0 for no grid.
+
+        Each axis copies a vector into more cells, and makes those emptier so that they need fewer tiles.
+        """
         radius, coordinate = self.radius(self.blocks[0]), NormalDist(0, _SCALE / math.sqrt(self.dims))
-        share = min(coordinate.cdf(2.5 * radius) - coordinate.cdf(-0.5 * radius), 0.99)
-        return np.clip(np.ceil(np.log(task_rows / n_points) / math.log(share)), 0, self.block_dims).astype(np.int32)
+        starts = range(-radius // 2, _SCALE, 2 * radius)
+        shares = np.array([coordinate.cdf(start + 3 * radius) - coordinate.cdf(start) for start in starts])
+        # The cells below zero mirror those above.
+        n_cells, overlap = 2 * shares.sum(), 2 * (shares**2).sum()
+        axes = np.arange(self.blocks[0].stop + 1)
+        copies = np.maximum(n_cells**axes, np.outer(n_points / task_rows, overlap**axes))
+        copies[:, 1:] *= len(self.blocks)
+        return copies.argmin(axis=1).astype(np.int32)
 
     def _step(self, values: np.ndarray, block: slice) -> np.ndarray:
         radius = self.radius(block)
@@ -174,75 +192,104 @@ def _well_scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+@lru_cache(maxsize=4)
+def _rotation(dims: int, seed: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(seed).standard_normal((dims, dims))).Q
+
+
+def _rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.rint(_SCALE * units @ _rotation(vectors.shape[1], seed)).astype(np.int64)
+
+
 def _place(
     threshold: float, block_dims: int, task_rows: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    rotations: dict[int, np.ndarray] = {}
     for batch in batches:
         lengths = batch["dims"].to_numpy()
         for dims in np.unique(lengths).tolist():
-            if dims not in rotations:
-                rotations[dims] = np.linalg.qr(np.random.default_rng(seed).standard_normal((dims, dims))).Q
             subspaces = _Subspaces(dims, block_dims, threshold)
             depths = subspaces.depth(batch["n_points"].to_numpy(), task_rows)
             for depth in np.unique(depths[lengths == dims]).tolist():
                 alike = batch.filter((lengths == dims) & (depths == depth))
-                yield _place_alike(alike, subspaces, rotations[dims], depth)
+                yield {
+                    **{name: alike[name] for name in ("point", "copies", "space", "embedding")},
+                    "depth": np.full(len(alike), depth, np.int32),
+                    **(_on_grid(alike["embedding"], subspaces, depth, seed) if depth else _off_grid(len(alike))),
+                }
 
 
-def _place_alike(points: pa.RecordBatch, subspaces: _Subspaces, rotation: np.ndarray, depth: int) -> Columns:
-    vectors = _well_scaled(points["embedding"])
-    rotated = np.rint(_SCALE * (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ rotation).astype(np.int64)
+def _off_grid(n_points: int) -> Columns:
+    """One cell for all blocks. A pair then meets in just one task, which can rotate the vectors itself."""
+    return {"rotated": [None] * n_points, "cells": [[(_ALL_BLOCKS, 0)]] * n_points}
+
+
+def _on_grid(embeddings: pa.Array, subspaces: _Subspaces, depth: int, seed: int) -> Columns:
+    rotated = _rotate(_well_scaled(embeddings), seed)
     rows, cells = zip(*(subspaces.cells_near(rotated[:, block][:, :depth], block) for block in subspaces.blocks))
     blocks = np.repeat(np.arange(len(rows), dtype=np.int32), list(map(len, rows)))
     rows, cells = np.concatenate(rows), np.concatenate(cells)
     order = np.argsort(rows, kind="stable")
     entries = pa.StructArray.from_arrays([blocks[order], cells[order]], ["block", "cell"])
     return {
-        **{name: points[name] for name in ("point", "copies", "space", "embedding")},
-        "depth": np.full(len(points), depth, np.int32),
-        "rotated": to_lists(rotated.astype(np.int16).ravel(), np.arange(len(points) + 1) * subspaces.dims),
+        "rotated": to_lists(rotated.astype(np.int16).ravel(), np.arange(len(rotated) + 1) * subspaces.dims),
         "cells": to_lists(entries, offsets_of(np.bincount(rows))),
     }
 
 
-def _range_join(
-    values: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of `left` and `right` rows within the squared distance, by a sweep along the last coordinate."""
-    values = values.astype(np.float64)
-    along, halves, radius = values[:, -1], (values**2).sum(axis=1) / 2, math.isqrt(budget)
-    left, right = left[np.argsort(along[left])], right[np.argsort(along[right])]
-    right_along, right_values, right_halves = along[right], values[right], halves[right]
-    for start in range(0, len(left), _SWEEP_ROWS):
-        slab = left[start : start + _SWEEP_ROWS]
-        near = slice(*np.searchsorted(right_along, [along[slab[0]] - radius, along[slab[-1]] + radius + 1]))
-        is_close = values[slab] @ right_values[near].T - right_halves[near] >= halves[slab, None] - budget / 2
-        ones, others = np.nonzero(is_close)
-        yield slab[ones], right[near][others]
+def _within(values: np.ndarray, pairs: np.ndarray, budget: int) -> np.ndarray:
+    gaps = values[pairs[0]] - values[pairs[1]]
+    return np.einsum("ij,ij->i", gaps, gaps) <= budget
+
 
+def _range_join(values: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int) -> Iterator[np.ndarray]:
+    """The pairs of `left` and `right` rows within the squared distance, by a sweep along the last coordinate.
 
-def _join_tile(threshold: float, block_dims: int, tile: pa.Table) -> Columns:
+    The two sides are disjoint or the same. In the second case, each pair of different rows comes once.
+    """
+    is_self_join = np.array_equal(left, right)
+    along, radius = values[:, -1], math.isqrt(budget)
+    left, right = (side[np.argsort(along[side], kind="stable")] for side in (left, right))
+    # One product in single precision gives the squared distances, off by less than the slack.
+    squares, ones = (values**2).sum(axis=1), np.ones(len(values))
+    left_terms = np.column_stack([-2 * values, squares, ones])[left].astype(np.float32)
+    right_terms = np.column_stack([values, ones, squares])[right].astype(np.float32)
+    slack = 8 * left_terms.shape[1] * _SCALE**2 * np.finfo(np.float32).eps
+    right_along = along[right]
+    for start in range(0, len(left), _SWEEP_ROWS):
+        slab = slice(start, start + _SWEEP_ROWS)
+        first, end = np.searchsorted(right_along, along[left[slab][[0, -1]]] + [-radius, radius + 1])
+        first = start if is_self_join else first
+        close = np.flatnonzero(left_terms[slab] @ right_terms[first:end].T <= budget + slack)
+        places = np.stack(np.divmod(close, max(end - first, 1))) + [[start], [first]]
+        places = places[:, places[0] < places[1]] if is_self_join else places
+        pairs = np.stack([left[places[0]], right[places[1]]])
+        yield pairs[:, _within(values, pairs, budget)]
+
+
+def _candidates(tile: pa.Table, rotated: np.ndarray, subspaces: _Subspaces) -> Iterator[np.ndarray]:
+    """A pair can meet in several cells and blocks. It comes up in its own cell of the first block it is close in."""
+    own_block, cell, depth = (tile[name][0].as_py() for name in ("block", "cell", "depth"))
+    sides = [np.flatnonzero(tile["part"].to_numpy() == tile[name][0].as_py()) for name in TILE]
+    for number, block in enumerate(subspaces.blocks):
+        if own_block not in (number, _ALL_BLOCKS):
+            continue
+        values = np.ascontiguousarray(rotated[:, block])
+        for pairs in _range_join(values, *sides, subspaces.budget(block)):
+            for earlier in subspaces.blocks[:number]:
+                pairs = pairs[:, ~_within(rotated[:, earlier], pairs, subspaces.budget(earlier))]
+            yield pairs[:, subspaces.cell_of(values[pairs, :depth].max(axis=0), block) == cell] if depth else pairs
+
+
+def _join_tile(threshold: float, block_dims: int, seed: int, tile: pa.Table) -> Columns:
     tile = tile.sort_by("point")
-    number, cell, depth, low, high = (tile[name][0].as_py() for name in ("block", "cell", "depth", *TILE))
-    points, copies, parts = (tile[name].to_numpy() for name in ("point", "copies", "part"))
-    vectors, rotated = _well_scaled(tile["embedding"]), _matrix(tile["rotated"]).astype(np.int64)
+    points, copies, vectors = tile["point"].to_numpy(), tile["copies"].to_numpy(), _well_scaled(tile["embedding"])
+    rotated = _rotate(vectors, seed) if tile["rotated"].null_count else _matrix(tile["rotated"]).astype(np.int64)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     subspaces = _Subspaces(vectors.shape[1], block_dims, threshold)
-    block = subspaces.blocks[number]
-    on_grid = rotated[:, block][:, :depth]
 
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    sides = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-    for candidates in _range_join(rotated[:, block], *sides, subspaces.budget(block)):
-        # A pair can meet in several cells and blocks. It counts in its own cell of the first block it is close in.
-        pairs = np.stack(candidates)
-        pairs = pairs[:, pairs[0] < pairs[1]] if low == high else pairs
-        for earlier in subspaces.blocks[:number]:
-            gaps = rotated[pairs[0], earlier] - rotated[pairs[1], earlier]
-            pairs = pairs[:, np.einsum("ij,ij->i", gaps, gaps) > subspaces.budget(earlier)]
-        pairs = pairs[:, subspaces.cell_of(np.maximum(on_grid[pairs[0]], on_grid[pairs[1]]), block) == cell]
-
+    for pairs in _candidates(tile, rotated, subspaces):
         for ones, others in np.array_split(pairs, 1 + pairs.shape[1] * subspaces.dims // _NUMBERS_AT_ONCE, axis=1):
             cosines = np.einsum("ij,ij->i", vectors[ones], vectors[others]) / np.sqrt(squares[ones] * squares[others])
             ones, others = ones[cosines >= threshold], others[cosines >= threshold]

@@ -14,12 +14,17 @@ def test_the_sample_matches_its_sql(spark, medium_dir):
     assert_matches_sql(queries.similar_embeddings(spark, medium_dir), "similar_embeddings", embeddings=table)
 
 
-@pytest.mark.parametrize("dims, threshold, block_dims, task_rows", [(64, 0.93, 8, 4_096), (10, 0.93, 3, 25)])
-def test_every_link_is_counted_once(spark, dims, threshold, block_dims, task_rows):
+@pytest.mark.parametrize(
+    "dims, threshold, block_dims, task_rows, on_grid",
+    [(64, 0.93, 8, 4_096, False), (10, 0.93, 3, 25, False), (7, 0.99, 4, 6, True)],
+)
+def test_every_link_is_counted_once(spark, dims, threshold, block_dims, task_rows, on_grid):
+    assert embeddings._Subspaces(dims, block_dims, threshold).depth(np.array([200]), task_rows).all() == on_grid
     random = np.random.default_rng(0)
     # A third of the vectors crowd around one centre, at distances on both sides of the threshold.
     centres = random.standard_normal((40, dims))[np.maximum(random.integers(-20, 40, 500), 0)]
-    vectors = centres + random.standard_normal((500, dims)) * random.choice([0, 0.15, 0.25, 0.3, 0.4], (500, 1))
+    spreads = random.choice([0, 0.15, 0.25, 0.3, 0.4], (500, 1)) * math.sqrt((1 - threshold) / 0.07)
+    vectors = centres + random.standard_normal((500, dims)) * spreads
     labels = random.integers(0, 2, 500)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= threshold) & (labels[:, None] == labels) & ~np.eye(500, dtype=bool)
@@ -31,6 +36,21 @@ def test_every_link_is_counted_once(spark, dims, threshold, block_dims, task_row
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def test_a_grid_is_used_only_where_it_saves_copies():
+    sizes = np.array([1, 10**4, 10**7])
+    assert embeddings._Subspaces(64, 8, 0.93).depth(sizes, 4_096).tolist() == [0, 0, 0]
+    assert (embeddings._Subspaces(64, 8, 0.995).depth(sizes, 4_096) > 0).tolist() == [False, False, True]
+
+
+@pytest.mark.parametrize("left, right", [(range(700), range(700)), (range(300), range(300, 700)), (range(9), ())])
+def test_the_range_join_is_exact_where_single_precision_is_not(left, right):
+    values = 8_000 + np.random.default_rng(0).integers(0, 8, (700, 4))
+    is_close = ((values[:, None] - values) ** 2).sum(axis=2) <= 9
+    found = embeddings._range_join(values, np.array(left, int), np.array(right, int), 9)
+    pairs = sorted((min(pair), max(pair)) for batch in found for pair in batch.T.tolist())
+    assert pairs == [(one, other) for one in left for other in right if one < other and is_close[one, other]]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)] + [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None)]
