@@ -48,7 +48,8 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_texts: int, max
     are whole, count once however often they were copied, and are drawn by their hash, so the sample does
     not depend on the order or partitioning of the rows. Null labels and empty texts are left out.
     """
-    labels = labels.select("doc_id", "label").dropna()
+    # Without `distinct`, every copy of a repeated row would meet every copy of its label.
+    labels = labels.select("doc_id", "label").dropna().distinct()
     n_labels = max(labels.select("label").distinct().count(), 1)
     if n_labels > max_texts:
         raise ValueError(f"A sample of {max_texts} texts cannot cover {n_labels} labels.")
