@@ -13,9 +13,11 @@ from tests import example_plant
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # Generated code runs over too few rows here to repay the optimizing compiler.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"{jvm_options} -Dderby.system.home={folder}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
