@@ -7,6 +7,8 @@ are verified on the original vectors where they are found, so no pair is ever sh
 
 Where the budget is tight enough for a grid to keep vectors apart, each block is spread over the cluster by
 its cells. Elsewhere that would only multiply the shuffle, so a task joins all blocks of the vectors it gets.
+It first sets aside any crowd of near copies that are sure to link with each other, and counts those links
+without forming their pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
+from itertools import chain
 from statistics import NormalDist
 
 import numpy as np
@@ -32,18 +35,29 @@ from matflow.session import materialize
 # Rotated coordinates are whole multiples of 1 / _SCALE, so that every task computes the same block distances.
 _SCALE = 1 << 14
 _SWEEP_ROWS = 128
+_SWEEP_COLUMNS = 4_096
 _NUMBERS_AT_ONCE = 1 << 21
 _CELL = ["space", "block", "cell"]
 _DIGEST = ["vector_key", "vector_check"]
 _ALL_BLOCKS = -1
 
+# A vector is shuffled once for each part of its cell. So a large cell is cut into a few parts to spread its
+# work, and into more only as far as the memory of a task demands.
+_LEAST_PART_ROWS = 4_096
+_SPREADING_PARTS = 4
+
+# Crowds of near copies are looked for around this many vectors of a task. One that is missed is joined as usual.
+_CROWD_PROBES = 64
+_LEAST_CROWD = 32
+_ROUNDING = 1e-9
+
 
 def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.93,
     label: str | None = "label",
     block_dims: int = 8,
-    task_rows: int = 4_096,
+    task_numbers: int = 1 << 22,
     seed: int = 0,
 ) -> DataFrame:
     """`vec_id, n_links, component_id, kept` for every row of `vec_id, embedding`.
@@ -52,15 +66,15 @@ def embedding_groups(
     `threshold` or more. `n_links` counts the other vectors that one links with, `component_id` is the smallest
     id that links lead to, and that vector is the one `kept`. Without `label`, all vectors are compared.
 
-    A task joins about twice `task_rows` vectors at most. Neither that, `block_dims` nor the rotation's `seed`
-    changes the result. Equal vectors, told by a 128-bit hash, are joined once however many there are.
+    A task holds about twice `task_numbers` components at most. Neither that, `block_dims` nor the rotation's
+    `seed` changes the result. Equal vectors, told by a 128-bit hash, are joined once however many there are.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero, or has a null or
     non-finite component. Rows without an id are left out. Repeated rows count once, and an id with several
     vectors has the links of them all. Other columns are ignored, and an empty table gives no rows.
     """
-    if not -1 <= threshold <= 1 or block_dims < 1 or task_rows < 1:
-        raise ValueError("threshold must be from -1 to 1, and block_dims and task_rows at least 1.")
+    if not -1 <= threshold <= 1 or block_dims < 1 or task_numbers < 1:
+        raise ValueError("threshold must be from -1 to 1, and block_dims and task_numbers at least 1.")
     element = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
     rows = vectors.select(
         F.col("vec_id").cast("long"),
@@ -77,7 +91,7 @@ def embedding_groups(
     counted = ids.groupBy(_DIGEST).agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
     distinct = usable.drop("vec_id").dropDuplicates(_DIGEST)
     points = materialize(distinct.join(counted, _DIGEST).drop(*_DIGEST), "embeddings")
-    found = materialize(_join_points(points, element, threshold, block_dims, task_rows, seed), "embeddings")
+    found = materialize(_join_points(points, element, threshold, block_dims, task_numbers, seed), "embeddings")
 
     named = lookup(ids, counted, _DIGEST, "inner")
     others = found.groupBy("point").agg(F.sum("n_links").alias("others"))
@@ -100,23 +114,25 @@ def embedding_groups(
 
 
 def _join_points(
-    points: DataFrame, element: str, threshold: float, block_dims: int, task_rows: int, seed: int
+    points: DataFrame, element: str, threshold: float, block_dims: int, task_numbers: int, seed: int
 ) -> DataFrame:
     """`point, n_links, root` from each task that found links of a point; `root` is connected with it."""
     spaces = points.groupBy("label", "dims").agg(F.min("point").alias("space"), F.count("*").alias("n_points"))
     schema = (
-        f"point long, copies long, space long, depth int, embedding array<{element}>, rotated array<short>, "
-        "cells array<struct<block: int, cell: long>>"
+        f"point long, copies long, space long, dims int, depth int, embedding array<{element}>, "
+        "rotated array<short>, cells array<struct<block: int, cell: long>>"
     )
-    place = partial(_place, threshold, block_dims, task_rows, seed)
+    place = partial(_place, threshold, block_dims, task_numbers, seed)
     # The counts are stored first: knowing their size, Spark sends them to the vectors where they are small.
     sized = lookup(points, materialize(spaces, "embeddings"), ["label", "dims"], "inner").drop("label")
     stored = materialize(map_partitions(sized, place, schema), "embeddings")
     placed = stored.select("*", F.inline("cells")).drop("cells")
 
-    crowded = placed.groupBy(_CELL).agg(F.ceil(F.count("*") / task_rows).alias("n_parts")).where("n_parts > 2")
-    crowded, n_parts = materialize(crowded, "embeddings"), F.coalesce("n_parts", F.lit(1))
-    tiles = with_tiles(lookup(placed, crowded, _CELL), F.pmod(F.xxhash64("point"), n_parts), n_parts)
+    to_fit = F.ceil(F.sum("dims") / task_numbers)
+    to_spread = F.least(F.ceil(F.count("*") / _LEAST_PART_ROWS), F.lit(_SPREADING_PARTS))
+    large = placed.groupBy(_CELL).agg(F.greatest(to_fit, to_spread).alias("n_parts")).where("n_parts > 2")
+    large, n_parts = materialize(large, "embeddings"), F.coalesce("n_parts", F.lit(1))
+    tiles = with_tiles(lookup(placed, large, _CELL), F.pmod(F.xxhash64("point"), n_parts), n_parts)
     join = partial(_join_tile, threshold, block_dims, seed)
     return map_groups(tiles, [*_CELL, *TILE], join, "point long, n_links long, root long")
 
@@ -189,7 +205,8 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _well_scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as doubles, each times a power of two so that its squares neither overflow nor vanish."""
     vectors = _matrix(embeddings).astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    largest = np.maximum(vectors.max(axis=1), -vectors.min(axis=1))
+    return np.ldexp(vectors, -np.frexp(largest)[1][:, None], out=vectors)
 
 
 @lru_cache(maxsize=4)
@@ -198,22 +215,24 @@ def _rotation(dims: int, seed: int) -> np.ndarray:
 
 
 def _rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.rint(_SCALE * units @ _rotation(vectors.shape[1], seed)).astype(np.int64)
+    rotation = _SCALE * _rotation(vectors.shape[1], seed)
+    chunks = np.array_split(vectors, 1 + vectors.size // _NUMBERS_AT_ONCE)
+    units = (chunk / np.linalg.norm(chunk, axis=1, keepdims=True) for chunk in chunks)
+    return np.concatenate([np.rint(chunk @ rotation).astype(np.int16) for chunk in units])
 
 
 def _place(
-    threshold: float, block_dims: int, task_rows: int, seed: int, batches: Iterator[pa.RecordBatch]
+    threshold: float, block_dims: int, task_numbers: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in batches:
         lengths = batch["dims"].to_numpy()
         for dims in np.unique(lengths).tolist():
             subspaces = _Subspaces(dims, block_dims, threshold)
-            depths = subspaces.depth(batch["n_points"].to_numpy(), task_rows)
+            depths = subspaces.depth(batch["n_points"].to_numpy(), max(task_numbers // dims, 1))
             for depth in np.unique(depths[lengths == dims]).tolist():
                 alike = batch.filter((lengths == dims) & (depths == depth))
                 yield {
-                    **{name: alike[name] for name in ("point", "copies", "space", "embedding")},
+                    **{name: alike[name] for name in ("point", "copies", "space", "dims", "embedding")},
                     "depth": np.full(len(alike), depth, np.int32),
                     **(_on_grid(alike["embedding"], subspaces, depth, seed) if depth else _off_grid(len(alike))),
                 }
@@ -225,7 +244,7 @@ def _off_grid(n_points: int) -> Columns:
 
 
 def _on_grid(embeddings: pa.Array, subspaces: _Subspaces, depth: int, seed: int) -> Columns:
-    rotated = _rotate(_well_scaled(embeddings), seed)
+    rotated = _rotate(_well_scaled(embeddings), seed).astype(np.int64)
     rows, cells = zip(*(subspaces.cells_near(rotated[:, block][:, :depth], block) for block in subspaces.blocks))
     blocks = np.repeat(np.arange(len(rows), dtype=np.int32), list(map(len, rows)))
     rows, cells = np.concatenate(rows), np.concatenate(cells)
@@ -238,7 +257,7 @@ def _on_grid(embeddings: pa.Array, subspaces: _Subspaces, depth: int, seed: int)
 
 
 def _within(values: np.ndarray, pairs: np.ndarray, budget: int) -> np.ndarray:
-    gaps = values[pairs[0]] - values[pairs[1]]
+    gaps = np.subtract(values[pairs[0]], values[pairs[1]], dtype=np.int64)
     return np.einsum("ij,ij->i", gaps, gaps) <= budget
 
 
@@ -259,37 +278,71 @@ def _range_join(values: np.ndarray, left: np.ndarray, right: np.ndarray, budget:
     for start in range(0, len(left), _SWEEP_ROWS):
         slab = slice(start, start + _SWEEP_ROWS)
         first, end = np.searchsorted(right_along, along[left[slab][[0, -1]]] + [-radius, radius + 1])
-        first = start if is_self_join else first
-        close = np.flatnonzero(left_terms[slab] @ right_terms[first:end].T <= budget + slack)
-        places = np.stack(np.divmod(close, max(end - first, 1))) + [[start], [first]]
-        places = places[:, places[0] < places[1]] if is_self_join else places
-        pairs = np.stack([left[places[0]], right[places[1]]])
-        yield pairs[:, _within(values, pairs, budget)]
-
-
-def _candidates(tile: pa.Table, rotated: np.ndarray, subspaces: _Subspaces) -> Iterator[np.ndarray]:
+        for column in range(start if is_self_join else first, end, _SWEEP_COLUMNS):
+            window = right_terms[column : min(column + _SWEEP_COLUMNS, end)]
+            close = np.flatnonzero(left_terms[slab] @ window.T <= budget + slack)
+            places = np.stack(np.divmod(close, len(window))) + [[start], [column]]
+            places = places[:, places[0] < places[1]] if is_self_join else places
+            pairs = np.stack([left[places[0]], right[places[1]]])
+            yield pairs[:, _within(values, pairs, budget)]
+
+
+def _candidates(
+    tile: pa.Table, joins: list[tuple[np.ndarray, np.ndarray]], rotated: np.ndarray, subspaces: _Subspaces
+) -> Iterator[np.ndarray]:
     """A pair can meet in several cells and blocks. It comes up in its own cell of the first block it is close in."""
     own_block, cell, depth = (tile[name][0].as_py() for name in ("block", "cell", "depth"))
-    sides = [np.flatnonzero(tile["part"].to_numpy() == tile[name][0].as_py()) for name in TILE]
     for number, block in enumerate(subspaces.blocks):
         if own_block not in (number, _ALL_BLOCKS):
             continue
-        values = np.ascontiguousarray(rotated[:, block])
-        for pairs in _range_join(values, *sides, subspaces.budget(block)):
+        values = rotated[:, block].astype(np.int64)
+        for pairs in chain.from_iterable(_range_join(values, *sides, subspaces.budget(block)) for sides in joins):
             for earlier in subspaces.blocks[:number]:
                 pairs = pairs[:, ~_within(rotated[:, earlier], pairs, subspaces.budget(earlier))]
             yield pairs[:, subspaces.cell_of(values[pairs, :depth].max(axis=0), block) == cell] if depth else pairs
 
 
+def _crowds(vectors: np.ndarray, lengths: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Masks of disjoint groups that lie within half the threshold's angle of a centre, so that all their pairs link."""
+    is_free, half_angle_cosine = np.ones(len(vectors), bool), math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    def around(centre: np.ndarray, cosine: float) -> np.ndarray:
+        return is_free & (vectors @ centre > cosine * np.linalg.norm(centre) * lengths)
+
+    for probe in np.random.default_rng(0).permutation(len(vectors))[: min(_CROWD_PROBES, len(vectors) // _LEAST_CROWD)]:
+        is_neighbour = around(vectors[probe], threshold)
+        if is_neighbour.sum() < _LEAST_CROWD:
+            continue
+        is_member = around((is_neighbour / lengths) @ vectors, half_angle_cosine)
+        if is_member.sum() >= _LEAST_CROWD:
+            is_free &= ~is_member
+            yield is_member
+
+
 def _join_tile(threshold: float, block_dims: int, seed: int, tile: pa.Table) -> Columns:
     tile = tile.sort_by("point")
     points, copies, vectors = tile["point"].to_numpy(), tile["copies"].to_numpy(), _well_scaled(tile["embedding"])
-    rotated = _rotate(vectors, seed) if tile["rotated"].null_count else _matrix(tile["rotated"]).astype(np.int64)
+    on_grid = tile["depth"][0].as_py() > 0
+    rotated = _matrix(tile["rotated"]) if on_grid else _rotate(vectors, seed)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     subspaces = _Subspaces(vectors.shape[1], block_dims, threshold)
-
-    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for pairs in _candidates(tile, rotated, subspaces):
+    low_part, high_part = (tile[name][0].as_py() for name in TILE)
+    left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low_part, high_part))
+
+    n_links, roots, joins = np.zeros(len(tile), np.int64), np.arange(len(tile)), []
+    # On a grid, the pairs of a crowd belong to different cells, so no task may count them all.
+    for is_member in () if on_grid else _crowds(vectors, np.sqrt(squares), threshold):
+        ones, others = left[is_member[left]], right[is_member[right]]
+        left, right = left[~is_member[left]], right[~is_member[right]]
+        roots[is_member] = is_member.argmax()
+        if low_part == high_part:
+            n_links[ones] = copies[ones].sum() - copies[ones]
+            joins += [(ones, right)]
+        else:
+            n_links[ones], n_links[others] = copies[others].sum(), copies[ones].sum()
+            joins += [(ones, right), (left, others)]
+
+    for pairs in _candidates(tile, [*joins, (left, right)], rotated, subspaces):
         for ones, others in np.array_split(pairs, 1 + pairs.shape[1] * subspaces.dims // _NUMBERS_AT_ONCE, axis=1):
             cosines = np.einsum("ij,ij->i", vectors[ones], vectors[others]) / np.sqrt(squares[ones] * squares[others])
             ones, others = ones[cosines >= threshold], others[cosines >= threshold]

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matflow.llm import embeddings, queries
@@ -31,11 +32,39 @@ def test_every_link_is_counted_once(spark, dims, threshold, block_dims, task_row
     components = smallest_reachable(range(500), zip(*np.nonzero(linked)))
 
     table = frame(spark, list(zip(range(500), vectors.tolist(), labels.tolist())), SCHEMA)
-    result = embeddings.embedding_groups(table, threshold, block_dims=block_dims, task_rows=task_rows)
+    result = embeddings.embedding_groups(table, threshold, block_dims=block_dims, task_numbers=task_rows * dims)
     expected = [(n, linked[n].sum(), components[n], components[n] == n) for n in range(500)]
     assert sorted(map(tuple, result.collect())) == expected
 
 
+@pytest.mark.parametrize("n_parts", [1, 2])
+def test_crowds_of_near_copies_are_counted_without_their_pairs(monkeypatch, n_parts):
+    def counting(*arguments):
+        for pairs in candidates(*arguments):
+            formed.append(pairs.shape[1])
+            yield pairs
+
+    candidates, formed = embeddings._candidates, []
+    monkeypatch.setattr(embeddings, "_candidates", counting)
+    monkeypatch.setattr(embeddings, "_SWEEP_COLUMNS", 300)
+    random = np.random.default_rng(0)
+    # Two crowds, each with a fringe that links with only some of it, and vectors that are far from both.
+    spreads = random.choice([0.1, 0.36, 9], (3_000, 1), p=[0.8, 0.02, 0.18])
+    vectors = random.standard_normal((2, 64))[np.arange(3_000) % 2] + random.standard_normal((3_000, 64)) * spreads
+    parts, copies = random.integers(0, n_parts, 3_000), random.integers(1, 4, 3_000)
+    place = {"depth": 0, "block": embeddings._ALL_BLOCKS, "cell": 0, "low_part": 0, "high_part": n_parts - 1}
+    columns = {"point": range(3_000), "copies": copies, "embedding": vectors.tolist(), "part": parts}
+    found = embeddings._join_tile(0.93, 8, 0, pa.table(columns | {name: [place[name]] * 3_000 for name in place}))
+
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & ~np.eye(3_000, dtype=bool)
+    in_tile = linked & (parts[:, None] + parts == n_parts - 1)
+    expected = {point: n_links for point, n_links in enumerate(in_tile @ copies) if n_links}
+    assert dict(zip(found["point"], found["n_links"])) == expected
+    assert (found["root"] % 2 == found["point"] % 2).all() and len(set(found["root"])) == 2
+    assert sum(formed) < 0.1 * in_tile.sum() / 2
+
+
 def test_a_grid_is_used_only_where_it_saves_copies():
     sizes = np.array([1, 10**4, 10**7])
     assert embeddings._Subspaces(64, 8, 0.93).depth(sizes, 4_096).tolist() == [0, 0, 0]
