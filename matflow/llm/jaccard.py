@@ -5,12 +5,16 @@ boundary are copied across it. Each region is then a smaller join of the same ki
 "Metric Space Similarity Joins" (2008). The first pivots are single shingles (`shingles`), and all later ones
 are sampled documents (`voronoi`). Regions are split across the cluster until they fit in a task, and then
 inside it.
+
+`jaccard_links` returns the join itself. `jaccard_groups` returns only what it connects, and so can skip the
+pairs among near copies that are connected already.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,8 @@ from pyspark.sql import functions as F
 
 from matflow.llm.arrays import from_lists, to_lists
 from matflow.llm.corpus import TILE, identified_texts, join_by_id, with_tiles
-from matflow.llm.shingles import first_regions, profile_sets, shingle_sets
-from matflow.llm.voronoi import PROGRESS, SAMPLED_PIVOTS, SetSpace, connect, voronoi_regions
+from matflow.llm.shingles import first_regions, profile_sets, set_keys, shingle_sets
+from matflow.llm.voronoi import PROGRESS, SAMPLED_PIVOTS, SetSpace, all_links, connect, voronoi_regions
 from matflow.llm.workers import Columns, map_groups, map_texts
 from matflow.operators.graphs import connected_components
 from matflow.operators.joins import lookup
@@ -33,6 +37,13 @@ _DIGEST = ["set_key", "set_check"]
 _LEAST_LOAD = 256
 
 
+class JaccardLinks(NamedTuple):
+    # `doc_id, n_shingles, representative, n_links` for every document.
+    members: DataFrame
+    # `source, target, similarity` for every two representatives that link, the smaller id first.
+    pairs: DataFrame
+
+
 def jaccard_groups(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, task_shingles: int = 500_000
 ) -> DataFrame:
@@ -47,25 +58,40 @@ def jaccard_groups(
     out. Rows that share an id each have a row in the result, and are in one component. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if width < 1 or not 0 < threshold <= 1 or task_shingles < 1:
-        raise ValueError("width and task_shingles must be at least 1, and threshold above 0 and at most 1.")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = identified_texts(documents)
-    profiles, totals = materialize_measured(profile_sets(texts, width), "jaccard", shingles=F.sum("n_shingles"))
-    # One document stands for all that have the same set.
-    originals = profiles.where(F.col("n_shingles") > 0).groupBy(_DIGEST).agg(F.min("doc_id").alias("original"))
-
-    regions = first_regions(texts, profiles, totals["shingles"] or 0, width, exact)
-    wanted = regions.groupBy("set_key").agg(F.collect_set("region").alias("regions")).join(originals, "set_key")
-    members = _with_sets(texts, wanted.select(F.col("original").alias("doc_id"), "regions"), width)
-    links = _join_regions(members, exact, task_shingles)
-
+    profiles, originals, links = _join_sets(documents, width, threshold, task_shingles, every_link=False)
     copies = lookup(profiles, originals, _DIGEST, "inner").select("doc_id", "original").toDF("source", "target")
     components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     component_id = F.coalesce("component", "doc_id").alias("component_id")
     return profiles.join(components, "doc_id", "left").select("doc_id", "n_shingles", component_id)
 
 
+def jaccard_links(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, task_shingles: int = 500_000
+) -> JaccardLinks:
+    """Every link of `jaccard_groups`, and for each document the number of others that it links with directly.
+
+    Documents with the same set have the smallest of their ids as `representative`. They count as links of each
+    other but form no pairs, so exact copies cost nothing. The pairs of near copies grow with their square.
+
+    A document with an empty set represents itself and has no links. Rows that share an id count as one
+    document if their sets are equal, and else as several. Other odd rows are treated as in `jaccard_groups`.
+    """
+    profiles, originals, links = _join_sets(documents, width, threshold, task_shingles, every_link=True)
+    links = materialize(links.distinct(), "jaccard")
+    source, target = ["source", "source_key"], ["target", "target_key"]
+    both_ways = links.select(*source, *target).union(links.select(*target, *source))
+    sizes = originals.select("original", "set_key", "copies").toDF(*target, "copies")
+    partners = lookup(both_ways, sizes, target, "inner").groupBy(source).sum("copies")
+    classes = originals.join(partners.toDF("original", "set_key", "partners"), ["original", "set_key"], "left")
+    members = lookup(profiles, classes, _DIGEST).select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("original", "doc_id").alias("representative"),
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
+    )
+    return JaccardLinks(members, links.select("source", "target", "similarity"))
+
+
 def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The row of `documents` with the smallest id in each of their `jaccard_groups`, unchanged.
 
@@ -83,6 +109,25 @@ def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     return kept.select([f"`{name.replace('`', '``')}`" for name in documents.columns])
 
 
+def _join_sets(
+    documents: DataFrame, width: int, threshold: float, task_shingles: int, every_link: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' `profile_sets`, the `original` and `copies` of each distinct set, and the originals' links."""
+    if width < 1 or not 0 < threshold <= 1 or task_shingles < 1:
+        raise ValueError("width and task_shingles must be at least 1, and threshold above 0 and at most 1.")
+    exact = Fraction(threshold).limit_denominator(1_000_000)
+    texts = identified_texts(documents)
+    profiles, totals = materialize_measured(profile_sets(texts, width), "jaccard", shingles=F.sum("n_shingles"))
+    # One document stands for all that have the same set.
+    alike = profiles.where(F.col("n_shingles") > 0).groupBy(_DIGEST)
+    originals = alike.agg(F.min("doc_id").alias("original"), F.count_distinct("doc_id").alias("copies"))
+
+    regions = first_regions(texts, profiles, totals["shingles"] or 0, width, exact)
+    wanted = regions.groupBy("set_key").agg(F.collect_set("region").alias("regions")).join(originals, "set_key")
+    members = _with_sets(texts, wanted.select(F.col("original").alias("doc_id"), "regions"), width)
+    return profiles, originals, _join_regions(members, exact, task_shingles, every_link)
+
+
 def _with_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """`region, doc_id, load, shingles` for the wanted `doc_id, regions`. Only these sets are ever stored."""
 
@@ -95,16 +140,18 @@ def _with_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             "shingles": to_lists(shingles.view(np.int64), offsets),
         }
 
-    wanted, found = materialize_measured(wanted, "jaccard", ids=F.sum(F.size("regions") + 1))
+    wanted, found = materialize_measured(wanted, "jaccard", rows=F.count("*"), ids=F.sum(F.size("regions") + 1))
     chosen = join_by_id(texts, wanted, found["ids"] or 0)
     sets = map_texts(chosen, shingle, "doc_id long, regions array<long>, size long, shingles array<long>")
-    stored = materialize(sets.where(F.col("size") > 0), "jaccard")
+    stored, read = materialize_measured(sets.where(F.col("size") > 0), "jaccard", rows=F.count("*"))
     load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
-    return stored.select(F.explode("regions").alias("region"), "doc_id", load, "shingles")
+    members = stored.select(F.explode("regions").alias("region"), "doc_id", load, "shingles")
+    # More rows than wanted mean that an id repeats. No salt could part the copies of one row, so they go here.
+    return materialize(members.distinct(), "jaccard") if read["rows"] > found["rows"] else members
 
 
-def _join_regions(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """Edges `source, target` that connect whatever links connect within each region.
+def _join_regions(members: DataFrame, threshold: Fraction, task_load: int, every_link: bool) -> DataFrame:
+    """Edges `source, target`: `every_link` within each region, or just enough to connect what those connect.
 
     A member with an `anchor` is already connected with its region's pivot, so a region of only such members
     is finished. An oversized region is split again as long as splitting leaves fewer pairs to look at.
@@ -122,12 +169,15 @@ def _join_regions(members: DataFrame, threshold: Fraction, task_load: int) -> Da
         loads = loads.dropna(subset="loose_load").withColumn("splits", splits).drop("parent", "parent_load")
         loads, found = materialize_measured(loads, "jaccard", splitting=F.count_if("splits"))
         final = lookup(members, loads.where(~F.col("splits")), "region", "inner")
-        edges.append(_join_in_tasks(final, threshold, task_load))
+        edges.append(_join_in_tasks(final, threshold, task_load, every_link))
         if not found["splitting"]:
             return reduce(DataFrame.union, edges)
         oversized = lookup(members, loads.where("splits"), "region", "inner")
         members = materialize(_split_regions(oversized, threshold, task_load), "jaccard")
-        edges.append(members.select("doc_id", "anchor").dropna())
+        if every_link:
+            members = members.withColumn("anchor", F.lit(None).cast("long"))
+        else:
+            edges.append(members.select("doc_id", "anchor").dropna())
 
 
 def _draw() -> Column:
@@ -161,7 +211,7 @@ def _split_regions(members: DataFrame, threshold: Fraction, task_load: int) -> D
     return children.withColumns({"parent": F.col("region"), "region": F.xxhash64("region", "pivot")}).drop("pivot")
 
 
-def _join_in_tasks(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
+def _join_in_tasks(members: DataFrame, threshold: Fraction, task_load: int, every_link: bool) -> DataFrame:
     """Join each region in one task, or in tiles if it is too large and pivots could not split it.
 
     Anchored members have parts of their own, which never meet each other.
@@ -171,6 +221,10 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction, task_load: int) -> D
     n_anchored = F.ceil((F.col("region_load") - F.col("loose_load")) / task_load)
     part = F.when(is_loose, F.pmod(_draw(), n_loose)).otherwise(n_loose + F.pmod(_draw(), n_anchored))
     tiles = with_tiles(members, part, F.when(is_loose, n_loose + n_anchored).otherwise(n_loose))
+    if every_link:
+        narrow = tiles.select("region", *TILE, "doc_id", "part", "shingles")
+        schema = "source long, source_key long, target long, target_key long, similarity double"
+        return map_groups(narrow, ["region", *TILE], partial(_link_tile, threshold), schema)
     narrow = tiles.select("region", *TILE, "doc_id", "anchor", "shingles")
     return map_groups(narrow, ["region", *TILE], partial(_connect_tile, threshold), "source long, target long")
 
@@ -183,3 +237,20 @@ def _connect_tile(threshold: Fraction, tile: pa.Table) -> Columns:
     connect(SetSpace(*from_lists(tile["shingles"]), threshold), roots)
     moved = ids[roots] != ids
     return {"source": ids[moved], "target": ids[roots[moved]]}
+
+
+def _link_tile(threshold: Fraction, tile: pa.Table) -> Columns:
+    """The links between the two parts of a tile, or within its only one."""
+    tile = tile.append_column("set_key", pa.array(set_keys(*from_lists(tile["shingles"]))))
+    tile = tile.sort_by([("doc_id", "ascending"), ("set_key", "ascending")])
+    ids, keys = tile["doc_id"].to_numpy(), tile["set_key"].to_numpy()
+    low_part, high_part = (tile[name][0].as_py() for name in TILE)
+    sides = np.arange(len(tile)) if low_part == high_part else tile["part"].to_numpy()
+    ones, others, distances = all_links(SetSpace(*from_lists(tile["shingles"]), threshold), sides)
+    return {
+        "source": ids[ones],
+        "source_key": keys[ones],
+        "target": ids[others],
+        "target_key": keys[others],
+        "similarity": 1 - distances,
+    }

@@ -78,8 +78,8 @@ def profile_sets(texts: DataFrame, width: int) -> DataFrame:
         return {
             "doc_id": chunk["doc_id"],
             "n_shingles": sizes,
-            "set_key": _set_keys(shingles, offsets),
-            "set_check": _set_keys(mixed, offsets),
+            "set_key": set_keys(shingles, offsets),
+            "set_check": set_keys(mixed, offsets),
             "drawn": to_lists(shingles[is_drawn].view(np.int64), offsets_of(is_drawn)[offsets]),
         }
 
@@ -123,7 +123,8 @@ def first_regions(texts: DataFrame, profiles: DataFrame, n_shingles: int, width:
     return lookup(windows, regions, "pivot", "inner").select("region", "set_key")
 
 
-def _set_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def set_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each set, whatever the order of its shingles."""
     return row_sums(shingles, offsets).view(np.int64)
 
 
@@ -145,7 +146,7 @@ class _ShinglePivots:
     def offer(self, chunk: pa.RecordBatch) -> Columns:
         """The shingles that may be among each set's rarest, bundled by bucket; `spare` of them are too many."""
         shingles, offsets = shingle_sets(chunk["text"], self.width)
-        sizes, keys, commonness = np.diff(offsets), _set_keys(shingles, offsets), self._commonness(shingles)
+        sizes, keys, commonness = np.diff(offsets), set_keys(shingles, offsets), self._commonness(shingles)
         is_counted = (shingles < int(COUNTED_SHARE * 2**64)) & (commonness == 0)
         for row in np.flatnonzero(row_sums(commonness, offsets)):
             own = slice(offsets[row], offsets[row + 1])

@@ -95,6 +95,40 @@ def voronoi_regions(space: SetSpace, sample: np.ndarray, members: np.ndarray) ->
         yield Region(members[inside], anchors)
 
 
+def _evenly_drawn(members: np.ndarray) -> np.ndarray:
+    return members[np.arange(SAMPLED_PIVOTS) * len(members) // SAMPLED_PIVOTS]
+
+
+def _is_progress(members: np.ndarray, parts: list[np.ndarray]) -> bool:
+    return sum(len(part) ** 2 for part in parts) <= PROGRESS * len(members) ** 2
+
+
+def all_links(space: SetSpace, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower end, higher end and distance of every link between different `sides`, by splitting recursively."""
+    n_sets = len(sides)
+    pending, pairs, lengths = [np.arange(n_sets)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    while pending:
+        members = pending.pop()
+        pivots = members[:1]
+        if len(members) > SAMPLED_PIVOTS:
+            pivots = _evenly_drawn(members)
+            parts = [region.members for region in voronoi_regions(space, pivots, members) if len(region.members) > 1]
+            if _is_progress(members, parts):
+                pending += parts
+                continue
+        distances = space.compare(pivots, members)[0].T
+        for place, one in enumerate(members):
+            possible = np.flatnonzero((members > one) & (sides[members] != sides[one]) & space.may_link(one, members))
+            others = members[possible[np.abs(distances[possible] - distances[place]).max(axis=1) <= space.radius]]
+            if len(others):
+                (apart,), (linked,) = space.compare(members[[place]], others)
+                pairs.append(one * n_sets + others[linked])
+                lengths.append(apart[linked])
+    # Two sets can meet in several windows.
+    distinct, first = np.unique(np.concatenate(pairs), return_index=True)
+    return *np.divmod(distinct, n_sets), np.concatenate(lengths)[first]
+
+
 def connect(space: SetSpace, roots: np.ndarray) -> None:
     """Merge the groups in `roots` along every link in `space`, by splitting it recursively.
 
@@ -107,13 +141,13 @@ def connect(space: SetSpace, roots: np.ndarray) -> None:
             _, linked = space.compare(members, members)
             unite(roots, *(members[side] for side in np.nonzero(linked)))
             continue
-        sample = members[np.arange(SAMPLED_PIVOTS) * len(members) // SAMPLED_PIVOTS]
+        sample = _evenly_drawn(members)
         regions = list(voronoi_regions(space, sample, members))
         for region in regions:
             anchored = region.anchors >= 0
             unite(roots, region.members[anchored], region.anchors[anchored])
         unfinished = [region.members for region in regions if len(np.unique(roots[region.members])) > 1]
-        if sum(len(part) ** 2 for part in unfinished) <= PROGRESS * len(members) ** 2:
+        if _is_progress(members, unfinished):
             pending += unfinished
         else:
             _connect_directly(space, sample, members, roots)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,15 +11,20 @@ from hypothesis import strategies as st
 
 from matflow.llm import corpus, jaccard, queries, shingles, voronoi
 from matflow.llm.arrays import offsets_of
-from tests.llm.texts import assert_matches_sql, documents, prose, smallest_reachable, with_clashes
+from tests.llm.texts import assert_matches_sql, documents, frame, prose, smallest_reachable, with_clashes
 
 
-def brute_force(rows, width, threshold):
+def shingled(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, 1)) if words else []
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
+    return sets
+
+
+def brute_force(rows, width, threshold):
+    sets = shingled(rows, width)
     components = smallest_reachable(sets, linked_pairs(sets, Fraction(str(threshold))))
     return sorted((doc_id, len(sets[doc_id]), components[doc_id]) for doc_id in sets)
 
@@ -60,6 +66,39 @@ def test_crowded_regions_are_joined_exactly(spark, monkeypatch, width, threshold
     assert sorted(map(tuple, result.collect())) == brute_force(rows, width, threshold)
 
 
+def test_every_link_is_listed_and_counted_once(spark):
+    rows = crowded_corpus()
+    sets = shingled(rows, 4)
+    links = linked_pairs(sets, Fraction(85, 100))
+    first = {doc_id: min(other for other in sets if sets[other] == sets[doc_id]) for doc_id in sets if sets[doc_id]}
+    n_links = Counter(doc_id for link in links for doc_id in link)
+
+    members, pairs = jaccard.jaccard_links(documents(spark, rows), 4, 0.85, task_shingles=12_000)
+    assert sorted(members.collect()) == [(n, len(sets[n]), first.get(n, n), n_links[n]) for n in sets]
+    assert sorted(pairs.collect()) == [
+        (a, b, pytest.approx(len(sets[a] & sets[b]) / len(sets[a] | sets[b])))
+        for a, b in links
+        if (first[a], first[b]) == (a, b)
+    ]
+
+
+def test_links_of_odd_rows(spark):
+    text, long_text = prose(1, 60), prose(2, 100_000)
+    rows = [(1, None), (2, ""), (3, text), (3, text), (3, f"{text} more"), (4, text), (None, text)]
+    table = with_clashes(documents(spark, [*rows, (5, long_text), (6, f"{long_text} more")]), "source", "n_links")
+    members, pairs = jaccard.jaccard_links(table)
+    found = sorted(members.drop("n_shingles").collect())
+    assert found == [(1, 1, 0), (2, 2, 0), *[(3, 3, 2)] * 3, (4, 3, 2), (5, 5, 1), (6, 6, 1)]
+    assert sorted(pairs.drop("similarity").collect()) == [(3, 3), (5, 6)]
+    assert [part.count() for part in jaccard.jaccard_links(documents(spark, []))] == [0, 0]
+
+
+def test_a_much_repeated_row_enters_its_regions_once(spark):
+    wanted = frame(spark, [(1, [7, 8])], "doc_id long, regions array<long>")
+    members = jaccard._with_sets(documents(spark, [(1, prose(1, 20))] * 5_000), wanted, 5)
+    assert sorted(members.select("region", "doc_id").collect()) == [(7, 1), (8, 1)]
+
+
 @given(seed=st.integers(0, 10**6), percent=st.sampled_from([50, 70, 80, 85, 95, 100]))
 @limits(max_examples=40, deadline=None)
 def test_linked_sets_share_a_region_and_end_in_one_group(seed, percent):
@@ -76,6 +115,7 @@ def test_linked_sets_share_a_region_and_end_in_one_group(seed, percent):
     roots = np.arange(120)
     voronoi.connect(space, roots)
     assert dict(enumerate(roots)) == smallest_reachable(sets, links)
+    assert list(zip(*voronoi.all_links(space, np.arange(120))[:2])) == links
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
