@@ -40,6 +40,7 @@ def mix_sources(
     short_weight: float = 0.1,
     seed: int = 0,
     frame_slots: int = 1 << 15,
+    size: str | None = None,
 ) -> DataFrame:
     """Give the documents, `doc_id, source`, their places in a mixture of the sources.
 
@@ -47,6 +48,10 @@ def mix_sources(
     documents; the default damps large sources. A source that a mapping does not name gets no place. Each
     source is shuffled by `seed`, repeated up to `epochs` times and cut into blocks of `block_size` documents.
 
+    With `size`, the name of a column such as a number of tokens, shares and blocks are measured in its unit
+    instead; choose a `block_size` of several documents. A document goes with the block in which it begins, so
+    a source can also be ahead by the rest of its latest document. A size that is null or below 1 counts as 1.
+
     The mixture is as long as the sources can fill their shares. So that a tiny source cannot end it early,
     sources with up to `short_weight` of the weight in all may give what they have instead; 0 forbids that.
 
@@ -54,21 +59,22 @@ def mix_sources(
     epoch`, the `weight` that the source has in the schedule, `block`, and `selected`. Selected rows have the
     block's `release, deadline, slot` and their own `position`, by which to sort; the others have nulls.
 
-    A null source is a source of its own. Rows without an id are left out, and repeated ones count once. Texts
-    and other columns are not read, and an empty table gives no rows. `frame_slots` is the work of one task
-    and does not change the result.
+    A null source is a source of its own. Rows without an id are left out, and repeated ones count once, at
+    their largest size. Texts and other columns are not read, and an empty table gives no rows. `frame_slots`
+    is the work of one task and does not change the result.
     """
     if min(block_size, epochs, frame_slots) < 1 or not 0 <= short_weight < 1:
         raise ValueError("block_size, epochs and frame_slots must be at least 1, and short_weight from 0 to below 1.")
     spark = documents.sparkSession
-    listed = documents.select("doc_id", F.col("source").cast("string")).dropna(subset="doc_id").distinct()
-    listed = materialize(listed, "mixing")
+    units = F.greatest(F.col(size).cast("long"), F.lit(1)) if size else F.lit(1)
+    named = documents.select("doc_id", F.col("source").cast("string"), units.alias("units")).dropna(subset="doc_id")
+    listed = materialize(named.groupBy("doc_id", "source").agg(F.max("units").alias("units")), "mixing")
 
-    counted = listed.groupBy("source").count().orderBy("source").limit(MAX_SOURCES + 1).collect()
+    counted = listed.groupBy("source").sum("units").orderBy("source").limit(MAX_SOURCES + 1).collect()
     if len(counted) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources. Group them first.")
-    targets = [weights(size) if callable(weights) else weights.get(source, 0) for source, size in counted]
-    quotas = block_quotas([-(-size * epochs // block_size) for _, size in counted], targets, short_weight)
+    targets = [weights(total) if callable(weights) else weights.get(source, 0) for source, total in counted]
+    quotas = block_quotas([-(-total * epochs // block_size) for _, total in counted], targets, short_weight)
     n_slots = max(sum(quotas), 1)
     sources = pa.table(
         {
@@ -80,11 +86,11 @@ def mix_sources(
     sources = spark.createDataFrame(sources).withColumnRenamed("source", "name")
 
     drawn = listed.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    ranked = with_running_total(drawn, ["source"], ["draw", "doc_id"], F.lit(1))
+    ranked = with_running_total(drawn, ["source"], ["draw", "doc_id"], F.col("units"))
     queued = (
         ranked.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("place", F.col("epoch") * F.col("total") + F.col("running") - 1)
+        .withColumn("place", F.col("epoch") * F.col("total") + F.col("running") - F.col("units"))
         .withColumn("block", F.expr(f"place div {block_size}"))
     )
     selected = F.col("slot").isNotNull()

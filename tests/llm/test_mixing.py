@@ -64,6 +64,21 @@ def test_target_weights_hold_in_every_prefix(spark):
     assert sorted(row.doc_id for row in mixture if row.epoch == 1) == list(range(660, 680))
 
 
+def test_shares_can_be_measured_in_tokens(spark):
+    rows = [(n, "books", 70 + n % 60) for n in range(100)] + [(n, "chat", n % 20) for n in range(100, 3_000)]
+    rows += [(3_000, "chat", None), (3_001, "chat", -5), (0, "books", 1)]
+    table = frame(spark, rows, f"{SCHEMA}, n_tokens int")
+    mixture = mixing.mix_sources(table, {"books": 1, "chat": 1}, block_size=500, size="n_tokens")
+    selected = mixture.where("selected").orderBy("position").collect()
+
+    sizes, seen = {doc_id: max(size or 1, 1) for doc_id, _, size in reversed(rows)}, Counter()
+    for row in selected:
+        seen[row.source] += sizes[row.doc_id]
+        assert abs(seen["books"] - seen["chat"]) < 500 + max(sizes.values())
+    assert seen["books"] == sum(sizes[n] for n in range(100))
+    assert len({row.position for row in selected}) == len(selected) and mixture.count() == len(sizes)
+
+
 def test_a_tiny_source_ends_the_mixture_only_if_it_must():
     assert mixing.block_quotas([1_000, 100, 1], [12, 7, 1], short_weight=0) == [12, 7, 1]
     assert mixing.block_quotas([1_000, 700, 1], [12, 7, 1], short_weight=0.1) == [1_000, 584, 1]
