@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matflow.llm.arrays import row_sums, rows_of, slices_of_size
 from matflow.llm.corpus import training_sample
+from matflow.llm.model_files import load_arrays, save_arrays
 from matflow.llm.words import Words, extend_hashes, letters_only, spell, split_words
 from matflow.llm.workers import Columns, with_text_columns
 
@@ -50,6 +51,14 @@ class LanguageModel:
         is_set = self.codewords > 0
         return if_set @ (self.reliability * is_set).T + if_clear @ (self.reliability * ~is_set).T
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, "language", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = load_arrays(spark, path, "language")
+        return cls(tuple(saved.pop("languages").tolist()), **saved)
+
 
 def fit_language_model(
     documents: DataFrame, language: str = "lang", max_texts: int = 4_000, max_bytes: int = 3_000_000

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matflow.llm.arrays import offsets_of, ranges, reduce_rows, row_argmax, rows_of, run_offsets, to_lists
 from matflow.llm.corpus import training_sample
+from matflow.llm.model_files import load_arrays, save_arrays
 from matflow.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from matflow.llm.words import Words, extend_hashes, letters_only, spell, split_words
 from matflow.llm.workers import Columns, with_text_columns
@@ -55,6 +56,25 @@ class ToxicityModel:
         worst_word = words.distinct.take(pa.array(worst, mask=score < 0.5))
         return {"score": score, "predicted": (score >= 0.5).astype(np.int32), "worst_word": worst_word}
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(
+            spark,
+            path,
+            "toxicity",
+            **vars(self.machine.kernel),
+            landmarks=self.machine.landmarks.to_pylist(),
+            coefficients=self.machine.coefficients,
+            bias=self.machine.bias,
+            calibration=self.calibration,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        saved = load_arrays(spark, path, "toxicity")
+        kernel = SubsequenceKernel(tuple(saved["lengths"].tolist()), saved["max_gap"].item(), saved["decay"].item())
+        landmarks = pa.array(saved["landmarks"].tolist(), pa.string())
+        return cls(KernelMachine(kernel, landmarks, saved["coefficients"], saved["bias"].item()), saved["calibration"])
+
 
 def fit_toxicity_model(
     documents: DataFrame,

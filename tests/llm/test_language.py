@@ -66,3 +66,11 @@ def test_the_training_sample_is_bounded_and_ignores_the_layout(spark):
     sample = corpus.training_sample(table, table, max_texts=100, max_bytes=400)
     assert sorted(sample["label"].to_pylist()) == ["common"] * 20 + ["rare"] * 3
     assert sample == corpus.training_sample(table.repartition(5), table, max_texts=40, max_bytes=10**6)
+
+
+def test_a_saved_model_identifies_alike(spark, model, tmp_path):
+    table = documents(spark, enumerate([None, *(prose(99, 50, name) for name in SYLLABLES)]))
+    for name, fitted in {"full": model, "empty": language.fit_language_model(frame(spark, [], SCHEMA))}.items():
+        fitted.save(spark, f"{tmp_path}/{name}.npz")
+        loaded = language.LanguageModel.load(spark, f"{tmp_path}/{name}.npz")
+        assert by_id(language.identify_languages(table, loaded)) == by_id(language.identify_languages(table, fitted))

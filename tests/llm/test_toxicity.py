@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matflow.llm import queries, toxicity
+from matflow.errors import ConflictError, SettingsError
+from matflow.llm import language, queries, toxicity
 from matflow.llm.string_kernel import KernelMachine, SubsequenceKernel
 from tests.llm.texts import by_id, documents, frame, prose, with_clashes
 
@@ -85,3 +86,14 @@ def test_held_out_accuracy(spark, medium_dir):
     outcomes = Counter((row.toxic, row.predicted) for row in held_out)
     assert all(0 <= row.score <= 1 for row in held_out)
     assert outcomes[1, 1] >= 2 * (outcomes[1, 0] + outcomes[0, 1])
+
+
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
+    path, table = f"{tmp_path}/model.npz", documents(spark, enumerate([None, prose(1, 40), *INSULTS]))
+    model.save(spark, path)
+    loaded = toxicity.ToxicityModel.load(spark, path)
+    assert by_id(toxicity.score_toxicity(table, loaded)) == by_id(toxicity.score_toxicity(table, model))
+    with pytest.raises(ConflictError):
+        model.save(spark, path)
+    with pytest.raises(SettingsError):
+        language.LanguageModel.load(spark, path)
