@@ -4,17 +4,23 @@ Each stage is a function `(spark, docs, sf_dir) -> DataFrame` and works on all t
 All but the last return the columns that they were given. A null or empty text is rejected by the first stage
 and is harmless in the others, a row without `doc_id` goes at the third at the latest, and an empty table
 stays empty. The operators in `matflow.llm` state the details.
+
+    spark-submit corpus_pipeline.py --data FOLDER --target FOLDER --run-id ID
 """
 
 from __future__ import annotations
 
+import argparse
+from itertools import dropwhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matflow.llm import jaccard, language, lines, mixing, packing
 from matflow.llm.queries import TRAINING_VOCABULARY
 from matflow.llm.tokens import Vocabulary
-from matflow.session import materialize
+from matflow.session import build_session, materialize, release_scratch
+from matflow.sources.table_folder import TableFolder
 
 
 def _beside_row(docs: DataFrame) -> DataFrame:
@@ -70,3 +76,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, target: TableFolder, run_id: str) -> list[str]:
+    """`run`, with each stage's result published in `target` under its name. Returns the stages that it had to run.
+
+    A result is committed together with `run_id`, so the same id resumes after the last finished stage, and a
+    new id starts over.
+    """
+    names = [name for name, _ in STAGES]
+    due = list(dropwhile(lambda name: target.notes().get(name) == run_id, names))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        if name in due:
+            with target.update() as draft:
+                draft.replace(name, stage(spark, docs, sf_dir))
+                draft.note(name, run_id)
+        docs = target.read(name)
+    return due
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="folder that holds documents.parquet")
+    parser.add_argument("--target", required=True, metavar="FOLDER", help="folder to publish each stage's table in")
+    parser.add_argument("--run-id", required=True, metavar="ID", help="the same id skips finished stages")
+    options = parser.parse_args()
+    spark = build_session("matflow-corpus")
+    try:
+        target = TableFolder(spark, options.target)
+        publish(spark, options.data, target, options.run_id)
+        for name, _ in STAGES:
+            print(f"{name}: {target.read(name).count()} rows in", *target.locations(name))
+    finally:
+        release_scratch(spark)
+        spark.stop()
+
+
+if __name__ == "__main__":
+    main()
