@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from matflow.session import materialize
@@ -37,6 +38,24 @@ def test_each_stage_takes_effect_on_odd_rows(spark, encode):
     assert packed == {doc_id: [*encode(row.text), 1] for doc_id, row in mixed.items()}
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def halve(spark, docs, sf_dir):
+        return docs.where("doc_id % 2 = 0").selectExpr("doc_id div 2 AS doc_id")
+
+    def fail(spark, docs, sf_dir):
+        raise TimeoutError
+
+    spark.range(16).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail), ("third", halve)])
+    with pytest.raises(TimeoutError):
+        corpus_pipeline.publish(spark, str(tmp_path), folder, "monday")
+    corpus_pipeline.STAGES[1] = ("second", halve)
+    assert corpus_pipeline.publish(spark, str(tmp_path), folder, "monday") == ["second", "third"]
+    assert sorted(folder.read("third").collect()) == [(0,), (1,)]
+    assert corpus_pipeline.publish(spark, str(tmp_path), folder, "monday") == []
+    assert corpus_pipeline.publish(spark, str(tmp_path), folder, "tuesday") == ["first", "second", "third"]
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
