@@ -94,20 +94,32 @@ def widen_grid(grid: DataFrame, block_columns: int = COLUMNS_PER_BLOCK) -> Itera
 
     The sorted descriptions are dealt out in blocks, and each block is a table of its own.
     """
+    for descriptions, cells in _column_blocks(grid, block_columns):
+        months = cells.groupBy("month").agg(
+            F.sort_array(F.collect_list(F.struct("description", "quantity")))["quantity"].alias("cells")
+        )
+        wide = months.orderBy("month").selectExpr("month", *(f"cells[{place}]" for place in range(len(descriptions))))
+        yield wide.toDF("month", *_distinct_titles(descriptions, taken={"month"}))
+
+
+def _column_blocks(grid: DataFrame, block_columns: int) -> Iterator[tuple[list[str], DataFrame]]:
+    """Each block's sorted descriptions and cells. Those of a single block need no numbering."""
+
+    def titles(cells: DataFrame) -> list[str]:
+        return sorted(row.description for row in cells.select("description").distinct().take(block_columns + 1))
+
+    if len(descriptions := titles(grid)) <= block_columns:
+        yield descriptions, grid
+        return
     # Counting within the one group `is_named` spreads the numbering over tasks, unlike a plain window.
     named = grid.select(F.col("description").isNotNull().alias("is_named"), "description").distinct()
     numbered = with_running_total(named, ["is_named"], ["description"], F.lit(1))
     blocks = numbered.select("description", F.floor((F.col("running") - 1) / block_columns).alias("block"))
     placed = lookup(grid, blocks, "description", "inner").orderBy("block")
     placed, found = materialize_measured(placed, "pivot", last=F.max("block"))
-    for block in range((found["last"] or 0) + 1):
+    for block in range(found["last"] + 1):
         cells = placed.where(F.col("block") == block)
-        descriptions = sorted(row.description for row in cells.select("description").distinct().collect())
-        months = cells.groupBy("month").agg(
-            F.sort_array(F.collect_list(F.struct("description", "quantity")))["quantity"].alias("cells")
-        )
-        wide = months.orderBy("month").selectExpr("month", *(f"cells[{place}]" for place in range(len(descriptions))))
-        yield wide.toDF("month", *_distinct_titles(descriptions, taken={"month"}))
+        yield titles(cells), cells
 
 
 def _distinct_titles(texts: Sequence[str], taken: set[str]) -> list[str]:
