@@ -153,7 +153,7 @@ def _with_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 def _join_regions(members: DataFrame, threshold: Fraction, task_load: int, every_link: bool) -> DataFrame:
     """Edges `source, target`: `every_link` within each region, or just enough to connect what those connect.
 
-    A member with an `anchor` is already connected with its region's pivot, so a region of only such members
+    A member with an `anchor` already has an edge to its region's pivot, so a region of only such members
     is finished. An oversized region is split again as long as splitting leaves fewer pairs to look at.
     """
     members = members.withColumns(dict.fromkeys(("anchor", "parent", "parent_load"), F.lit(None).cast("long")))

@@ -61,7 +61,8 @@ class Region(NamedTuple):
     """The sets nearest to one pivot, and those in the window around them."""
 
     members: np.ndarray
-    # For each member, a sampled set that it links with and that is connected with the pivot; otherwise -1.
+    # For each member, the pivot if links through sampled sets lead to it; otherwise -1. The anchor is the same
+    # throughout a region, so the edges to it alone connect all members that have one.
     anchors: np.ndarray
 
 
@@ -91,7 +92,7 @@ def voronoi_regions(space: SetSpace, sample: np.ndarray, members: np.ndarray) ->
     for number, pivot in enumerate(pivots):
         inside = (home >= number) & (distances[pivot] - nearest <= 2 * space.radius)
         ties = linked[:, inside] & (families == families[pivot])[:, None]
-        anchors = np.where(ties.any(axis=0), sample[ties.argmax(axis=0)], -1)
+        anchors = np.where(ties.any(axis=0), sample[pivot], -1)
         yield Region(members[inside], anchors)
 
 

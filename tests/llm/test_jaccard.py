@@ -66,6 +66,22 @@ def test_crowded_regions_are_joined_exactly(spark, monkeypatch, width, threshold
     assert sorted(map(tuple, result.collect())) == brute_force(rows, width, threshold)
 
 
+def bridged_group(draw):
+    """Two crowds of near copies that link with a few texts between them, but not with each other."""
+    core, left, right = (
+        " ".join(f"{name}{draw}x{n}" for n in range(n_words)) for name, n_words in (("c", 104), ("a", 23), ("b", 23))
+    )
+    return [f"{core} {ending} own{n}" for n, ending in enumerate([left] * 10 + [right] * 10 + [""] * 2)]
+
+
+def test_an_oversized_region_of_only_anchored_members_stays_one_group(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "DRAW_ONE_IN", 1)
+    rows = list(enumerate(text for draw in range(8) for text in bridged_group(draw)))
+    found = sorted(map(tuple, jaccard.jaccard_groups(documents(spark, rows), task_shingles=4_000).collect()))
+    assert len({component for _, _, component in found}) == 8
+    assert found == brute_force(rows, 5, 0.8)
+
+
 def test_every_link_is_listed_and_counted_once(spark):
     rows = crowded_corpus()
     sets = shingled(rows, 4)
