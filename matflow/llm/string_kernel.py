@@ -10,19 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matflow.llm.arrays import offsets_of, ranges, row_sums, rows_of, slices_of_size
-from matflow.llm.words import extend_hashes, spell
+from matflow.llm.arrays import offsets_of, ranges, row_sums, rows_of, slices_of_size, to_lists
+from matflow.llm.words import Words, extend_hashes, spell
 
 HASH_BITS = 20
 
 _CHARACTERS_AT_ONCE = 8_000
+_MATCHED_AT_ONCE = 250
+_WORDS_AT_ONCE = 8_000
 _NEWTON_STEPS = 25
 
+# Running sums count in whole multiples of this, so that no rounding error carries over from one text to the next.
+_UNIT = 2.0**-24
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -70,7 +76,7 @@ class SubsequenceKernel:
         by_hash = np.argsort(mark_hashes)
         starts = offsets_of(np.bincount(mark_hashes, minlength=1 << HASH_BITS))
         similarity = np.zeros((len(words), len(landmarks)))
-        for part in word_slices(words):
+        for part in word_slices(words, _MATCHED_AT_ONCE):
             owners, hashes, weights = self.features(words[part])
             n_matches = starts[hashes + 1] - starts[hashes]
             matches = by_hash[ranges(starts[hashes], n_matches)]
@@ -91,10 +97,81 @@ class SubsequenceKernel:
             products[part] = row_sums(sums, offsets) / np.sqrt(np.maximum(row_sums(squares, offsets), 1))
         return products
 
+    def running_sums(self, characters: np.ndarray, cuts: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """Two rows, `opening` and `closing`, that project all stretches between `cuts` in one pass.
+
+        Read as one word, the stretch from cut `i` to cut `j` has the unscaled inner product `closing[j] - opening[i]`
+        if it is at least `span` long: the subsequences that end before its end, less those that start before it.
+        """
+        n, span = len(characters), self.span
+        padded = np.pad(characters, span)
+        starting, ending = np.zeros((2, n + span), np.int64)
+
+        def units(hashes: np.ndarray, weight: float) -> np.ndarray:
+            return (direction.take(hashes >> (32 - HASH_BITS)) * (weight / _UNIT)).astype(np.int64)
+
+        for hashes, weight, last in self._subsequences([padded[span + step :][:n] for step in range(span + 1)]):
+            found = units(hashes, weight)
+            starting[:n] += found
+            ending[last : last + n] += found
+        opening, closing = offsets_of(starting)[cuts], offsets_of(ending)[cuts]
+
+        mark, around = np.full(len(cuts), ord(" "), np.uint32), [padded[cuts + step] for step in range(2 * span)]
+        opening -= sum(units(hashes, weight) for hashes, weight, _ in self._subsequences([mark, *around[span:]]))
+        for back in range(1, span + 1):
+            tails = self._subsequences([*around[span - back : span], mark])
+            closing += sum(units(hashes, weight) for hashes, weight, last in tails if last == back)
+        if 1 in self.lengths:
+            closing += units(extend_hashes(np.zeros_like(mark), mark), 1.0)
+        return np.stack([opening, closing]) * _UNIT
+
+    def norms(self, n_letters: np.ndarray) -> np.ndarray:
+        """What words of these lengths are scaled by."""
+        shapes = self._subsequences([np.zeros(0, np.uint32)] * (self.span + 1))
+        return np.sqrt(sum(weight**2 * np.maximum(n_letters + 2 - last, 0) for _, weight, last in shapes))
+
+    @property
+    def span(self) -> int:
+        """How far the last character of a subsequence can lie from its first."""
+        return (max(self.lengths) - 1) * (self.max_gap + 1)
+
+    def _subsequences(self, columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, float, int]]:
+        """The full hashes, weight and last column of each pattern of gaps that starts in the first of `columns`."""
+
+        def grow(hashes: np.ndarray, length: int, last: int) -> Iterator[tuple[np.ndarray, float, int]]:
+            hashes = extend_hashes(hashes, columns[last])
+            if length in self.lengths:
+                yield hashes, self.decay ** (last + 1 - length), last
+            if length < max(self.lengths):
+                for following in range(last + 1, min(last + self.max_gap + 2, len(columns))):
+                    yield from grow(hashes, length + 1, following)
+
+        return grow(np.zeros_like(columns[0]), 1, 0)
+
+
+class Windows(NamedTuple):
+    """For each word of some texts, the run of adjacent words from there on that has the highest margin."""
+
+    margins: np.ndarray
+    n_words: np.ndarray
+
+    @classmethod
+    def of_single_words(cls, margins: np.ndarray) -> Windows:
+        return cls(margins.copy(), np.ones(len(margins), np.int32))
+
+    def offer(self, starts: np.ndarray, n_words: int, margins: np.ndarray) -> None:
+        is_higher = margins > self.margins[starts]
+        self.margins[starts[is_higher]], self.n_words[starts[is_higher]] = margins[is_higher], n_words
+
+
+def joined(words: Words, starts: np.ndarray, n_words: np.ndarray) -> pa.StringArray:
+    """Runs of adjacent words, each written without its spaces."""
+    return pc.binary_join(to_lists(words.distinct.take(words.codes[ranges(starts, n_words)]), offsets_of(n_words)), "")
+
 
-def word_slices(words: pa.StringArray) -> Iterator[slice]:
+def word_slices(words: pa.StringArray, n_characters: int = _CHARACTERS_AT_ONCE) -> Iterator[slice]:
     """Slices of so few characters that their subsequences stay in the processor's cache."""
-    return slices_of_size(pc.binary_length(words).to_numpy() + 2, _CHARACTERS_AT_ONCE)
+    return slices_of_size(pc.binary_length(words).to_numpy() + 2, n_characters)
 
 
 @dataclass(frozen=True)
@@ -107,9 +184,33 @@ class KernelMachine:
     bias: float
 
     def margins(self, words: pa.StringArray) -> np.ndarray:
+        return self.kernel.project(words, self._direction()) + self.bias
+
+    def windows(self, words: Words, alone: np.ndarray, longest: int) -> Windows:
+        """Score every run of a text's words with up to `longest` letters; `alone` has each word's own margin."""
+        windows, direction = Windows.of_single_words(alone), self._direction()
+        characters, offsets = spell(words.distinct)
+        lengths, norms = np.diff(offsets) - 2, self.kernel.norms(np.arange(longest + 1))
+        for first in range(0, len(words.codes), _WORDS_AT_ONCE):
+            codes = words.codes[first : first + _WORDS_AT_ONCE + longest]
+            letters, cuts = characters[ranges(offsets[codes] + 1, lengths[codes])], offsets_of(lengths[codes])
+            opening, closing = self.kernel.running_sums(letters, cuts, direction)
+            places = np.arange(min(_WORDS_AT_ONCE, len(codes)))
+            text_ends = words.offsets[np.searchsorted(words.offsets, first + places, "right")] - first
+            most_words = np.minimum(text_ends, np.searchsorted(cuts, cuts[places] + longest, "right") - 1) - places
+            for n_words in range(2, most_words.max() + 1):
+                starts = np.flatnonzero(most_words >= n_words)
+                n_letters = cuts[starts + n_words] - cuts[starts]
+                products = (closing[starts + n_words] - opening[starts]) / np.maximum(norms[n_letters], 1)
+                if len(short := np.flatnonzero(n_letters < self.kernel.span)):
+                    spelled = joined(words, first + starts[short], np.full(len(short), n_words)).dictionary_encode()
+                    products[short] = self.kernel.project(spelled.dictionary, direction)[spelled.indices.to_numpy()]
+                windows.offer(first + starts, n_words, products + self.bias)
+        return windows
+
+    def _direction(self) -> np.ndarray:
         marks, hashes, weights = self.kernel.features(self.landmarks)
-        direction = np.bincount(hashes, weights * self.coefficients[marks], 1 << HASH_BITS).astype(np.float32)
-        return self.kernel.project(words, direction) + self.bias
+        return np.bincount(hashes, weights * self.coefficients[marks], 1 << HASH_BITS).astype(np.float32)
 
 
 def fit_machine(

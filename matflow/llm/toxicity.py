@@ -1,9 +1,12 @@
 """Scoring texts for insults, also when those are spaced out or have characters slipped in.
 
 A string-kernel support vector machine (`string_kernel`) is trained on labelled sentences. A sentence is as
-toxic as its worst word, so each one takes part in the training through that word, as in Andrews et al.,
+toxic as its worst window, so each one takes part in the training through that window, as in Andrews et al.,
 "Support Vector Machines for Multiple-Instance Learning" (2002). This keeps one insult from being diluted in
 a long text. There is no word list; all that counts as an insult comes from the labels.
+
+A window is a word, or any run of adjacent words with up to `_LONGEST_WORD` letters, read without its spaces.
+So an insult counts however it is split, and one made of harmless words can be learned.
 """
 
 from __future__ import annotations
@@ -19,11 +22,11 @@ from pyspark.sql import functions as F
 from matflow.llm.arrays import offsets_of, ranges, reduce_rows, row_argmax, rows_of, run_offsets, to_lists
 from matflow.llm.corpus import training_sample
 from matflow.llm.model_files import load_arrays, save_arrays
-from matflow.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
+from matflow.llm.string_kernel import KernelMachine, SubsequenceKernel, Windows, fit_machine, joined
 from matflow.llm.words import Words, extend_hashes, letters_only, spell, split_words
 from matflow.llm.workers import Columns, with_text_columns
 
-# The score of a text is calibrated on the margins of this many of its worst words, and on its length.
+# The score of a text is calibrated on the margins of this many of its worst windows, and on its length.
 N_WORST = 3
 
 _SENTENCE_END = r"[.!?]+\s|\n"
@@ -51,9 +54,9 @@ class ToxicityModel:
 
     def judge(self, texts: pa.StringArray) -> Columns:
         words = _plain_words(texts)
-        evidence, worst = _evidence(words, self.machine.margins(words.distinct))
+        evidence, worst = _evidence(words, self.machine)
         score = np.where(words.counts > 0, _logistic(evidence @ self.calibration), 0.0)
-        worst_word = words.distinct.take(pa.array(worst, mask=score < 0.5))
+        worst_word = pc.if_else(score >= 0.5, worst, None)
         return {"score": score, "predicted": (score >= 0.5).astype(np.int32), "worst_word": worst_word}
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -101,7 +104,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     - `score`: from 0 to 1, higher where a toxic label is likelier;
     - `predicted`: 1 if the score is at least 0.5, else 0;
-    - `worst_word`: for a toxic text, the word that weighs most against it, as the model read it.
+    - `worst_word`: for a toxic text, the window that weighs most against it, as the model read it.
 
     A text that is null, empty or without letters scores 0. Only the text is read, so repeated rows agree,
     and an empty table gives no rows.
@@ -148,17 +151,23 @@ def _join_single_letters(words: Words) -> Words:
     return Words(pa.concat_arrays([words.distinct, joined]), codes[stays], offsets_of(stays)[words.offsets])
 
 
-def _evidence(words: Words, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs of the calibration for each text, and its worst word."""
-    has_words, values = words.counts > 0, margins[words.codes]
-    evidence, worst = np.zeros((len(has_words), N_WORST)), np.zeros(len(has_words), np.int64)
+def _evidence(words: Words, machine: KernelMachine) -> tuple[np.ndarray, pa.StringArray]:
+    """The inputs of the calibration for each text, and its worst window. No word counts in two windows."""
+    has_words, alone = words.counts > 0, machine.margins(words.distinct)[words.codes]
+    values, n_words = machine.windows(words, alone, _LONGEST_WORD)
+    evidence, worst = np.zeros((len(has_words), N_WORST)), np.zeros((2, len(has_words)), np.int64)
     for rank in range(N_WORST):
         places = row_argmax(values, words.offsets)
         evidence[has_words, rank] = np.clip(values[places], -1, 1)
-        values[places] = -np.inf
         if rank == 0:
-            worst[has_words] = words.codes[places]
-    return np.column_stack([evidence, np.log1p(words.counts) / 10, np.ones(len(worst))]), worst
+            worst[:, has_words] = places, n_words[places]
+        counted = ranges(places, n_words[places])
+        values[counted], n_words[counted] = -np.inf, 1
+        for back in range(1, _LONGEST_WORD):
+            earlier = places[places >= back] - back
+            overlapping = earlier[n_words[earlier] > back]
+            values[overlapping], n_words[overlapping] = alone[overlapping], 1
+    return np.column_stack([evidence, np.log1p(words.counts) / 10, np.ones(len(has_words))]), joined(words, *worst)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -180,29 +189,63 @@ def _fit(texts: pa.StringArray, is_toxic: np.ndarray, n_landmarks: int, kernel:
     in_toxic_text = is_toxic[rows_of(first_sentence)]
     clean_uses = _uses(words, ~is_toxic)
     margins = _suspicion(words.distinct, _uses(words, is_toxic), clean_uses) - np.log(_TELLING_ODDS)
-
-    clean = np.argsort(-clean_uses, kind="stable")[: min(_NEW_CLEAN_WORDS // 3, np.count_nonzero(clean_uses))]
-    for _ in range(_ROUNDS):
-        worst = sentences.codes[row_argmax(margins[sentences.codes], sentences.offsets)]
+    windows = _suspect_windows(sentences, words.offsets, is_toxic, margins[words.codes])
+
+    common = np.argsort(-clean_uses, kind="stable")[: min(_NEW_CLEAN_WORDS // 3, np.count_nonzero(clean_uses))]
+    clean = dict(zip(words.distinct.take(common).to_pylist(), clean_uses[common]))
+    for rounds_left in reversed(range(_ROUNDS)):
+        places = row_argmax(windows.margins, sentences.offsets)
+        margins, spelled = windows.margins[places], joined(words, places, windows.n_words[places]).dictionary_encode()
+        worst, distinct = spelled.indices.to_numpy(), spelled.dictionary
         # A toxic text has at least one toxic sentence.
-        is_marked = margins[worst] > 0
-        is_marked[row_argmax(margins[worst], first_sentence)] = True
+        is_marked = margins > 0
+        is_marked[row_argmax(margins, first_sentence)] = True
         insults, n_sentences = np.unique(worst[in_toxic_text & is_marked], return_counts=True)
 
-        rivals = np.unique(worst[~in_toxic_text])
-        rivals = rivals[np.argsort(-margins[rivals], kind="stable")]
-        clean = np.union1d(clean, rivals[:_NEW_CLEAN_WORDS])
-        spellings, weights = _with_disguises(words.distinct.take(insults), n_sentences)
+        rivals, firsts, n_clean = np.unique(worst[~in_toxic_text], return_index=True, return_counts=True)
+        hardest = np.argsort(-margins[~in_toxic_text][firsts], kind="stable")
+        rivals = distinct.take(rivals[hardest])
+        uses_as_word = pa.array(clean_uses).take(pc.index_in(rivals, words.distinct)).fill_null(0).to_numpy()
+        clean.update(zip(rivals[:_NEW_CLEAN_WORDS].to_pylist(), np.where(uses_as_word, uses_as_word, n_clean[hardest])))
+        spellings, weights = _with_disguises(distinct.take(insults), n_sentences)
         commonest = spellings.take(np.argsort(-weights, kind="stable")[: -(-2 * n_landmarks // 3)])
         machine = fit_machine(
             kernel,
-            landmarks=pa.concat_arrays([commonest, words.distinct.take(rivals[: n_landmarks - len(commonest)])]),
-            words=pa.concat_arrays([spellings, words.distinct.take(clean)]),
+            landmarks=pa.concat_arrays([commonest, rivals[: n_landmarks - len(commonest)]]),
+            words=pa.concat_arrays([spellings, pa.array(list(clean), spellings.type)]),
             signs=np.repeat([1, -1], [len(spellings), len(clean)]),
-            costs=_COST * np.concatenate([weights, clean_uses[clean]]),
+            costs=_COST * np.concatenate([weights, list(clean.values())]),
         )
-        margins = machine.margins(words.distinct)
-    return ToxicityModel(machine, _calibrate(_evidence(words, margins)[0][has_words], is_toxic[has_words]))
+        if rounds_left:
+            windows = machine.windows(sentences, machine.margins(words.distinct)[words.codes], _LONGEST_WORD)
+    return ToxicityModel(machine, _calibrate(_evidence(words, machine)[0][has_words], is_toxic[has_words]))
+
+
+def _suspect_windows(sentences: Words, text_offsets: np.ndarray, is_toxic: np.ndarray, alone: np.ndarray) -> Windows:
+    """The first guess: a run of words takes the place of its first word where it points more to toxic texts."""
+    windows, codes = Windows.of_single_words(alone), sentences.codes
+    lengths = pc.utf8_length(sentences.distinct).to_numpy()
+    share = np.diff(text_offsets)[is_toxic].sum() / len(codes)
+    texts = np.repeat(np.arange(len(is_toxic), dtype=np.int32), np.diff(text_offsets))
+    goes_on = np.ones(len(codes) + 1, bool)
+    goes_on[sentences.offsets] = False
+
+    starts, runs, n_letters, n_words = np.arange(len(codes), dtype=np.int32), codes, lengths[codes], 1
+    while len(starts):
+        uses = np.sort(runs * np.int64(len(is_toxic)) + texts[starts])
+        used, users = np.divmod(uses[run_offsets(uses)[:-1]], len(is_toxic))
+        toxic = np.bincount(used, is_toxic[users]) / share + _PRIOR_USES
+        clean = np.bincount(used, ~is_toxic[users]) / (1 - share) + _PRIOR_USES
+        if n_words > 1:
+            telling = (toxic > _TELLING_ODDS * clean)[runs]
+            windows.offer(starts[telling], n_words, np.log(toxic / clean / _TELLING_ODDS)[runs[telling]])
+        # A longer run is in no more toxic texts than its beginning, so a rare one can never become telling.
+        grows = np.flatnonzero((toxic > _TELLING_ODDS * _PRIOR_USES)[runs] & goes_on[starts + n_words])
+        grows = grows[n_letters[grows] + lengths[codes[starts[grows] + n_words]] <= _LONGEST_WORD]
+        added = codes[starts[grows] + n_words]
+        runs = pa.array(runs[grows] * np.int64(len(lengths)) + added).dictionary_encode().indices.to_numpy()
+        starts, n_letters, n_words = starts[grows], n_letters[grows] + lengths[added], n_words + 1
+    return windows
 
 
 def _with_disguises(insults: pa.StringArray, weights: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from matflow.errors import ConflictError, SettingsError
-from matflow.llm import language, queries, toxicity
+from matflow.llm import language, queries, string_kernel, toxicity
 from matflow.llm.string_kernel import KernelMachine, SubsequenceKernel
+from matflow.llm.words import split_words
 from tests.llm.texts import by_id, documents, frame, prose, with_clashes
 
 # Made-up insults.
@@ -63,6 +64,39 @@ def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     assert result[2].worst_word == "zumbgrub"
 
 
+def test_an_insult_is_caught_however_it_is_split(model):
+    # Made-up insults, deliberately broken up.
+    splits = ["zum bgr ub", "fi zz wu mp", "blor pfa ce", "bl or pf ac e", "zumb grub"]
+    verdicts = model.judge(pa.array([with_word(n + 500, 40, split) for n, split in enumerate(splits)]))
+    assert verdicts["worst_word"].to_pylist() == [split.replace(" ", "") for split in splits]
+
+
+def test_an_insult_of_harmless_words_is_learned():
+    # A made-up insult, whose words are as common in the clean texts.
+    def text(n):
+        return with_word(n, 40, "damp biscuit") if n % 4 == 0 else f"biscuit {with_word(n, 40, 'damp')}"
+
+    model = toxicity._fit(pa.array(map(text, range(200))), np.arange(200) % 4 == 0, 768, SubsequenceKernel())
+    verdicts = model.judge(pa.array(map(text, range(200, 240))))
+    assert verdicts["worst_word"].to_pylist() == ["dampbiscuit", None, None, None] * 10
+
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(lengths=(1, 3), max_gap=2, decay=0.6)])
+def test_windows_score_like_their_words_written_together(monkeypatch, kernel):
+    monkeypatch.setattr(string_kernel, "_WORDS_AT_ONCE", 25)
+    texts = [prose(1, 70), "", "a b c", prose(2, 40, "east")]
+    landmarks = pa.array(f"{prose(3, 30)} {prose(4, 30, 'east')}".split())
+    machine = KernelMachine(kernel, landmarks, np.linspace(-1, 2, 60), -1.0)
+    expected = []
+    for parts in map(str.split, texts):
+        for start in range(len(parts)):
+            runs = ["".join(parts[start:stop]) for stop in range(start + 1, len(parts) + 1)]
+            expected.append(machine.margins(pa.array([run for run in runs if len(run) <= 32])).max())
+    words = split_words(pa.array(texts))
+    windows = machine.windows(words, machine.margins(words.distinct)[words.codes], 32)
+    assert windows.margins == pytest.approx(expected, abs=1e-4)
+
+
 def test_odd_rows(spark, model):
     long_text = prose(0, 400_000)
     rows = [(1, None), (2, ""), (3, "12 ?!"), (4, long_text), (5, f"{long_text} {INSULTS[0]}"), (None, "a b")]
