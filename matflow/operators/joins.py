@@ -16,6 +16,9 @@ Keys = str | Sequence[str]
 # In a many-to-many join, a row meets about this many partners in one task, and the rest in others.
 PARTNERS_PER_TASK = 2_000
 
+# The Bloom filter of `sift` has at most this many 64-bit words, enough for a few million keys.
+_FILTER_WORDS = 1 << 19
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -51,6 +54,22 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Keys, match_null: bool
     return lookup(rows, others.select(_names(keys)).distinct(), keys, "left_anti", match_null)
 
 
+def sift(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in `others`, and few besides, found without shuffling `rows`.
+
+    A Bloom filter of bounded size is broadcast, so that an exact join afterwards moves only the likely matches.
+    """
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    word, bits = F.pmod(hashed, F.lit(_FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def fan_out(left: DataFrame, right: DataFrame, keys: Keys, partners: int = PARTNERS_PER_TASK) -> DataFrame:
     """Inner join for keys that may be frequent on both sides.
 

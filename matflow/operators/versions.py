@@ -37,7 +37,8 @@ def without_id(raw: DataFrame) -> DataFrame:
 def latest_by_id(raw: DataFrame) -> DataFrame:
     """The winning version of each non-null id."""
     winners = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(_version()).alias("winner"))
-    return winners.select(_unpacked("winner"))
+    # Returning the grouping key itself lets Spark see that an input ranged by id stays so.
+    return winners.select([name if name == "id" else f"winner.{name}" for name in schemas.MOVEMENTS.names])
 
 
 def with_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:

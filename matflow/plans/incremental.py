@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from matflow.operators import versions
 from matflow.operators.cleaning import clean_movements
-from matflow.operators.joins import having_key, lookup
+from matflow.operators.joins import having_key, lookup, sift
 from matflow.operators.lineage import trace_origin
 from matflow.operators.lots import lot_summary
-from matflow.session import concurrently, staged
+from matflow.session import concurrently, n_tasks, staged
 from matflow.sources.layout import REVISION, Layout
 from matflow.sources.plant import MOVEMENTS
 from matflow.sources.table_folder import Draft
@@ -28,19 +28,34 @@ from matflow.spec import DEFAULT_FAMILY, FamilySpec
 QUARANTINE = "quarantine"
 LOT_SUMMARY = "lot_summary"
 
-# The movements that bear on the lot summary once more, sorted by the lot that they are `_FILED_UNDER`.
+# The movements that bear on the lot summary once more, sorted by lot, with only the columns that cleaning needs.
 LOT_INDEX = "lot_index"
-_FILED_UNDER = "filed_under"
+_INDEXED_COLUMNS = (
+    "id",
+    "registrado_el",
+    "material",
+    "texto_mate",
+    "almacen",
+    "lote",
+    "orden",
+    "clase_mov",
+    "cantidad",
+    "unidad",
+    "importe",
+)
 
 KEYED_BY_ID = Layout("id", "latest_load")
+_FILED_BY_LOT = Layout("lote", "latest_revision", {"key": "id", "required": "almacen"})
 _REVISED_BY_LOT = Layout("lot", "latest_revision", {"key": "lot", "required": "material"})
 
 
 def load_movements(draft: Draft, snapshot: DataFrame) -> DataFrame:
     """Start the table keyed by id from a raw snapshot. Rows without an id start the quarantine table."""
+    # One shuffle by ranges of ids serves both to choose among an id's versions and to sort the table.
+    ranged = snapshot.dropna(subset="id").repartitionByRange(n_tasks(draft.spark, snapshot.count()), "id")
     keyed, _ = concurrently(
         draft.spark,
-        lambda: draft.replace(MOVEMENTS, versions.latest_by_id(snapshot), KEYED_BY_ID),
+        lambda: draft.replace(MOVEMENTS, versions.latest_by_id(ranged), KEYED_BY_ID),
         lambda: draft.replace(QUARANTINE, versions.without_id(snapshot)),
     )
     return keyed
@@ -63,11 +78,14 @@ def _summarise(raw: DataFrame, spec: FamilySpec) -> DataFrame:
     return lot_summary(trace_origin(clean_movements(raw), spec))
 
 
+def _index_entries(raw: DataFrame, spec: FamilySpec) -> DataFrame:
+    bears_on_lots = F.col("almacen").isin(*spec.origin_warehouses, *spec.production_warehouses)
+    return raw.where(bears_on_lots & F.col("lote").isNotNull()).select(*_INDEXED_COLUMNS)
+
+
 def load_lot_summary(draft: Draft, snapshot: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:
     """`load_movements`, and store the lot summary of the keyed table beside it."""
-    bears_on_lots = F.col("almacen").isin(*spec.origin_warehouses, *spec.production_warehouses)
-    relevant = load_movements(draft, snapshot).where(bears_on_lots & F.col("lote").isNotNull())
-    index = draft.replace(LOT_INDEX, relevant.withColumn(_FILED_UNDER, F.col("lote")), Layout(_FILED_UNDER))
+    index = draft.replace(LOT_INDEX, _index_entries(load_movements(draft, snapshot), spec), _FILED_BY_LOT)
     draft.replace(LOT_SUMMARY, _summarise(index, spec), _REVISED_BY_LOT)
 
 
@@ -76,20 +94,24 @@ def merge_lot_summary(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAU
 
     The origin rule never looks beyond a movement's own lot, so no other lot can change. Taking the whole
     lot again lets a late origin row bring in old consumption, and a correction take it out. A movement's
-    new version is also filed under the lot that it leaves, where it then outdates the old one.
+    new revision is also marked under the lot that it leaves, where it then outdates the old entry.
+    An index that was stored with other columns is built anew first.
     """
+    if tuple(draft.read(LOT_INDEX).columns) != _INDEXED_COLUMNS:
+        draft.replace(LOT_INDEX, _index_entries(draft.read(MOVEMENTS), spec), _FILED_BY_LOT)
+
     keyed = updates.where(F.col("id").isNotNull())
-    contenders = having_key(draft.read(MOVEMENTS, near=keyed), keyed, "id").unionByName(keyed)
+    contenders = having_key(sift(draft.read(MOVEMENTS, near=keyed), keyed, "id"), keyed, "id").unionByName(keyed)
     merge_movements(draft, updates)
     with staged(contenders) as known:
-        filings = known.select("id", F.col("lote").alias(_FILED_UNDER)).dropna().distinct()
-        draft.append(LOT_INDEX, lookup(filings, versions.latest_by_id(known), "id", "inner"))
-
-        touched = filings.select(_FILED_UNDER).distinct()
-        filed = lookup(draft.read(LOT_INDEX, near=touched), touched, _FILED_UNDER, "inner")
-        with staged(lookup(versions.latest_by_id(filed), touched.toDF("lote"), "lote", "inner")) as members:
-            revised = _summarise(members, spec).unionByName(touched.toDF("lot"), allowMissingColumns=True)
-            draft.merge(LOT_SUMMARY, revised.withColumn(REVISION, F.lit(draft.n_merges(LOT_SUMMARY))))
+        filings = known.select("id", "lote").dropna().distinct()
+        entries = _index_entries(versions.latest_by_id(known), spec).unionByName(filings, allowMissingColumns=True)
+        draft.merge(LOT_INDEX, entries.withColumn(REVISION, F.lit(draft.n_merges(LOT_INDEX))))
+
+        touched = filings.select("lote").distinct()
+        members = lookup(draft.read(LOT_INDEX, near=touched), touched, "lote", "inner")
+        revised = _summarise(members, spec).unionByName(touched.toDF("lot"), allowMissingColumns=True)
+        draft.merge(LOT_SUMMARY, revised.withColumn(REVISION, F.lit(draft.n_merges(LOT_SUMMARY))))
 
 
 def merge_delivery(draft: Draft, updates: DataFrame, spec: FamilySpec = DEFAULT_FAMILY) -> None:

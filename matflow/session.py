@@ -27,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# So many rows of the widest table, the movements, take about 100 MB in a task that sorts or groups them.
+ROWS_PER_TASK = 250_000
+
 _scratch_folders: list[str] = []
 
 
@@ -38,6 +41,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def n_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Enough partitions to use every core and to leave none with more than about `ROWS_PER_TASK` rows.
+
+    Adaptive execution never goes beyond the configured number for a sort or an aggregate, however large the input.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

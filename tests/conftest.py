@@ -7,6 +7,7 @@ import pytest
 
 from matflow import PlantTables, TableFolder, build_session
 from matflow.session import release_scratch
+from matflow.sources.table_folder import Draft
 from tests import example_plant
 
 
@@ -43,6 +44,19 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan with which each table was last written."""
+    plans, write_files = {}, Draft.write_files
+
+    def recording(draft, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write_files(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "write_files", recording)
+    return plans
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.", pytrace=False)

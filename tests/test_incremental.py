@@ -5,6 +5,7 @@ import pytest
 from matflow import TableFolder
 from matflow.errors import ConflictError
 from matflow.plans import incremental
+from matflow.sources.layout import Layout
 from matflow.sources.plant import MOVEMENTS
 from tests.builders import movement, origin_receipt, raw, values
 
@@ -84,3 +85,23 @@ def test_corrections_move_lots_into_and_out_of_the_summary(spark, folder):
 
     merge(folder, [movement(id=4, lote="wrong", texto_mate="PU Y3", processdate=datetime(2024, 1, 3))])
     assert values(folder.read(incremental.LOT_SUMMARY), "lot") == ["late", "steady", "wrong"]
+
+
+def test_whole_movements_are_shuffled_only_once(spark, folder, write_plans):
+    with folder.update() as draft:
+        incremental.load_lot_summary(draft, raw(spark, [origin_receipt("L", id=1), movement(id=2), movement(id=2)]))
+    assert write_plans[MOVEMENTS].count("Exchange") == 1
+    assert "usuario" not in folder.read(incremental.LOT_INDEX).columns
+    assert values(folder.read(incremental.LOT_SUMMARY), "lot", "n_movements") == [("L", 1)]
+
+
+def test_a_movement_that_left_its_lot_stays_out_when_the_lot_is_touched_again(spark, folder):
+    with folder.update() as draft:
+        incremental.load_lot_summary(draft, raw(spark, [origin_receipt("L", id=1), movement(id=2), movement(id=3)]))
+        # An index of whole rows, which the first merge has to build anew.
+        draft.replace(incremental.LOT_INDEX, draft.read(MOVEMENTS), Layout("lote"))
+    merge(folder, [movement(id=2, lote=None, processdate=MONDAY), movement(id=4, processdate=MONDAY)])
+    merge(folder, [movement(id=2), movement(id=4, lote="other", processdate=TUESDAY)])
+    assert values(folder.read(incremental.LOT_SUMMARY), "lot", "n_movements") == [("L", 1)]
+    settle(folder)
+    assert values(folder.read(incremental.LOT_INDEX), "id", "lote") == [(1, "L"), (3, "L"), (4, "other")]

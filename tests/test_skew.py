@@ -63,6 +63,13 @@ def test_null_keys_match_only_on_request(spark):
     assert values(joins.having_key(keys, keys, "key", match_null=True), "key") == ["a", None]
 
 
+def test_sifting_keeps_every_match_and_shuffles_only_the_filter(spark, hot, as_if_large):
+    wanted = table(spark, [(7,), (7,), (19_999,), (-1,), (None,)], "id int")
+    sifted = joins.sift(hot.union(hot), wanted, "id")
+    assert values(sifted, "id") == [7, 7, 19_999, 19_999]
+    assert "SortMergeJoin" not in executed_plan(sifted)
+
+
 def test_fan_out_spreads_the_pairs_of_one_key(hot, as_if_large):
     left = hot.where("id < 10").select("key", F.col("id").alias("left_id"))
     pairs = joins.fan_out(left, hot, "key", partners=100)
