@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import by_known, gross, sums, total
 from matflow.operators.joins import fan_out, lookup
-from matflow.session import concurrently, materialize
+from matflow.session import concurrently, materialize, n_tasks
 from matflow.spec import AREA_UNIT, ISSUE_TYPES, RECEIPT_TYPE, REVERSAL_TYPES, has_real_order, is_issue
 
 SHEET_KIND = ("layer_type", "thickness")
@@ -49,8 +49,12 @@ def usage_variance(movements: DataFrame, latest: DataFrame, layers: DataFrame, k
     net = gross("quantity", is_issue()) - gross("quantity", ~is_issue())
     consumed = lookup(bookings, kinds, "material", "inner").groupBy("order_id", *SHEET_KIND)
     actual = lookup(consumed.agg(net.alias("actual_quantity")), orders, "order_id", "inner")
+    # Each side has one row per order and kind, so combining before the shuffle would only fill the joins' memory.
+    n_kinds, n_products = per_piece.agg(F.count("*"), F.approx_count_distinct("product")).first()
+    n_rows = 2 * orders.count() * max(n_kinds, 1) // max(n_products, 1)
     return (
         planned.unionByName(actual, allowMissingColumns=True)
+        .repartition(n_tasks(movements.sparkSession, n_rows), "order_id", *SHEET_KIND)
         .groupBy("order_id", "product", *SHEET_KIND, "pieces")
         .agg(*sums("planned_quantity", "actual_quantity"))
         .withColumn("usage_ratio", F.try_divide("actual_quantity", "planned_quantity"))

@@ -1,14 +1,16 @@
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from matflow import PlantTables, TableFolder, schemas
+from matflow import PlantTables, TableFolder, schemas, session
 from matflow.errors import MissingTableError, SchemaError
+from matflow.operators import variance
 from matflow.plans import preparation, refresh, reports
 from matflow.sources.table_folder import Draft
 from tests import example_plant
-from tests.builders import layer, movement, notification, order_id, raw, values, write_file
+from tests.builders import cleaned, layer, movement, notification, order_id, raw, table, values, write_file
 
 
 def stored_order(folder: TableFolder, name: str, column: str) -> list:
@@ -102,3 +104,18 @@ def test_validation_splits_the_source_and_counts_each_check(spark, folder):
     assert values(accepted.union(failing.drop("reasons"))) == values(raw(spark, rows))
     with pytest.raises(SchemaError, match="hora"):
         preparation.validate_movements(raw(spark, rows).drop("hora"), folder)
+
+
+def test_usage_is_totalled_in_tasks_of_bounded_size_and_not_in_those_that_join(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4, raising=False)
+    receipts = [movement(orden=str(n), material="P", clase_mov="101", cantidad="2") for n in range(1, 41)]
+    movements = cleaned(spark, [*receipts, *(movement(orden=str(n), cantidad="3-") for n in range(1, 41))])
+    latest = table(spark, [(order_id(n), "P") for n in range(1, 41)], "order_id string, product string")
+    kind = "layer_type string, thickness double"
+    layers = table(spark, [("P", "SL", 3.0, 1.0), ("P", "PC", 4.0, 0.5)], f"product string, {kind}, quantity double")
+    kinds = table(spark, [("M", "SL", 3.0)], f"material string, {kind}")
+    compared = variance.usage_variance(movements, latest, layers, kinds)
+    assert values(compared, "layer_type", "usage_ratio") == [("PC", 0.0)] * 40 + [("SL", 1.5)] * 40
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), .*\n.*Union", plan)
+    assert len(shuffles) == 1 and int(shuffles[0]) >= 40
