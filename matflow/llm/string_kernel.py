@@ -17,13 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matflow.llm.arrays import offsets_of, ranges, row_sums, rows_of, slices_of_size, to_lists
-from matflow.llm.words import Words, extend_hashes, spell
+from matflow.llm.words import Words, extend_hashes, finish_hashes, spell, stir_hashes
 
 HASH_BITS = 20
 
-_CHARACTERS_AT_ONCE = 8_000
+_CHARACTERS_AT_ONCE = 32_000
 _MATCHED_AT_ONCE = 250
 _WORDS_AT_ONCE = 8_000
+_SHORT_RUNS_AT_ONCE = 400_000
 _NEWTON_STEPS = 25
 
 # Running sums count in whole multiples of this, so that no rounding error carries over from one text to the next.
@@ -87,14 +88,21 @@ class SubsequenceKernel:
 
     def project(self, words: pa.StringArray, direction: np.ndarray) -> np.ndarray:
         """The inner product of each word with a vector that has one entry for each hash."""
-        products = np.zeros(len(words))
+        products, steps = np.zeros(len(words)), np.arange(self.span + 1)
+        squares = np.zeros(len(steps), np.float32)
+        for _, weight, last in self._subsequences([np.zeros(0, np.uint32)] * len(steps)):
+            squares[last:] += np.square(np.float32(weight))
         for part in word_slices(words):
-            patterns, offsets = self.patterns(words[part])
-            sums, squares = np.zeros((2, offsets[-1]), np.float32)
-            for hashes, weights in patterns:
-                sums += direction.take(hashes) * weights
-                squares += weights * weights
-            products[part] = row_sums(sums, offsets) / np.sqrt(np.maximum(row_sums(squares, offsets), 1))
+            characters, offsets = spell(words[part])
+            room = np.minimum(np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(characters)), self.span)
+            # With the roomiest places first, those at which a pattern fits into its word are a prefix.
+            places = np.argsort(-room.astype(np.int16), kind="stable")
+            columns = [characters.take(places[: np.count_nonzero(room >= step)] + step) for step in steps]
+            found, sums = np.zeros((2, len(characters)), np.float32)
+            for hashes, weight, _ in self._subsequences(columns):
+                found[: len(hashes)] += _entries(direction, hashes, weight)
+            sums[places] = found
+            products[part] = row_sums(sums, offsets) / np.sqrt(np.maximum(row_sums(squares[room], offsets), 1))
         return products
 
     def running_sums(self, characters: np.ndarray, cuts: np.ndarray, direction: np.ndarray) -> np.ndarray:
@@ -108,7 +116,7 @@ class SubsequenceKernel:
         starting, ending = np.zeros((2, n + span), np.int64)
 
         def units(hashes: np.ndarray, weight: float) -> np.ndarray:
-            return (direction.take(hashes >> (32 - HASH_BITS)) * (weight / _UNIT)).astype(np.int64)
+            return _entries(direction, hashes, weight / _UNIT).astype(np.int64)
 
         for hashes, weight, last in self._subsequences([padded[span + step :][:n] for step in range(span + 1)]):
             found = units(hashes, weight)
@@ -136,19 +144,30 @@ class SubsequenceKernel:
         return (max(self.lengths) - 1) * (self.max_gap + 1)
 
     def _subsequences(self, columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, float, int]]:
-        """The full hashes, weight and last column of each pattern of gaps that starts in the first of `columns`."""
+        """The full hashes, weight and last column of each pattern of gaps that starts in the first of `columns`.
 
-        def grow(hashes: np.ndarray, length: int, last: int) -> Iterator[tuple[np.ndarray, float, int]]:
-            hashes = extend_hashes(hashes, columns[last])
+        Columns may get shorter; a pattern has as many hashes as its last column has characters.
+        """
+
+        def grow(stem: np.ndarray, length: int, last: int) -> Iterator[tuple[np.ndarray, float, int]]:
+            hashes = finish_hashes(stem[: len(columns[last])], columns[last])
             if length in self.lengths:
                 yield hashes, self.decay ** (last + 1 - length), last
-            if length < max(self.lengths):
+            if length < max(self.lengths) and last + 1 < len(columns):
+                stem = stir_hashes(hashes)
                 for following in range(last + 1, min(last + self.max_gap + 2, len(columns))):
-                    yield from grow(hashes, length + 1, following)
+                    yield from grow(stem, length + 1, following)
 
         return grow(np.zeros_like(columns[0]), 1, 0)
 
 
+def _entries(direction: np.ndarray, hashes: np.ndarray, weight: float) -> np.ndarray:
+    """The weighted entries for full hashes. Those are always in range, and 'wrap' spares the slower check."""
+    entries = direction.take((hashes >> (32 - HASH_BITS)).astype(np.intp), mode="wrap")
+    entries *= weight
+    return entries
+
+
 class Windows(NamedTuple):
     """For each word of some texts, the run of adjacent words from there on that has the highest margin."""
 
@@ -169,6 +188,24 @@ def joined(words: Words, starts: np.ndarray, n_words: np.ndarray) -> pa.StringAr
     return pc.binary_join(to_lists(words.distinct.take(words.codes[ranges(starts, n_words)]), offsets_of(n_words)), "")
 
 
+def _short_runs(words: Words, lengths: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Where runs of two words with up to `longest` letters start, then those of three and so on.
+
+    Such runs repeat as words do, so many are handed out together, to be scored once per spelling.
+    """
+    goes_on = np.ones(len(words.codes) + 1, bool)
+    goes_on[words.offsets] = False
+    for first in range(0, len(words.codes), _SHORT_RUNS_AT_ONCE):
+        starts = np.arange(first, min(first + _SHORT_RUNS_AT_ONCE, len(words.codes)))
+        n_letters = lengths[words.codes[starts]]
+        for n_words in range(2, longest + 1):
+            n_letters = n_letters + lengths[words.codes.take(starts + n_words - 1, mode="clip")]
+            fits = goes_on[starts + n_words - 1] & (n_letters <= longest)
+            starts, n_letters = starts[fits], n_letters[fits]
+            if len(starts):
+                yield starts, n_words
+
+
 def word_slices(words: pa.StringArray, n_characters: int = _CHARACTERS_AT_ONCE) -> Iterator[slice]:
     """Slices of so few characters that their subsequences stay in the processor's cache."""
     return slices_of_size(pc.binary_length(words).to_numpy() + 2, n_characters)
@@ -191,6 +228,10 @@ class KernelMachine:
         windows, direction = Windows.of_single_words(alone), self._direction()
         characters, offsets = spell(words.distinct)
         lengths, norms = np.diff(offsets) - 2, self.kernel.norms(np.arange(longest + 1))
+        for starts, n_words in _short_runs(words, lengths, min(self.kernel.span - 1, longest)):
+            spelled = joined(words, starts, np.full(len(starts), n_words)).dictionary_encode()
+            products = self.kernel.project(spelled.dictionary, direction)[spelled.indices.to_numpy()]
+            windows.offer(starts, n_words, products + self.bias)
         for first in range(0, len(words.codes), _WORDS_AT_ONCE):
             codes = words.codes[first : first + _WORDS_AT_ONCE + longest]
             letters, cuts = characters[ranges(offsets[codes] + 1, lengths[codes])], offsets_of(lengths[codes])
@@ -202,9 +243,7 @@ class KernelMachine:
                 starts = np.flatnonzero(most_words >= n_words)
                 n_letters = cuts[starts + n_words] - cuts[starts]
                 products = (closing[starts + n_words] - opening[starts]) / np.maximum(norms[n_letters], 1)
-                if len(short := np.flatnonzero(n_letters < self.kernel.span)):
-                    spelled = joined(words, first + starts[short], np.full(len(short), n_words)).dictionary_encode()
-                    products[short] = self.kernel.project(spelled.dictionary, direction)[spelled.indices.to_numpy()]
+                products[n_letters < self.kernel.span] = -np.inf
                 windows.offer(first + starts, n_words, products + self.bias)
         return windows
 

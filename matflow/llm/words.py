@@ -61,10 +61,21 @@ def letters_only(words: Words) -> Words:
 
 def spell(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The code points and offsets of the words, each with a space before and after it to mark its ends."""
-    spaced = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
+    spaced = f" {'  '.join(words.to_numpy(zero_copy_only=False))} " if len(words) else ""
     return np.frombuffer(spaced.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(words).to_numpy() + 2)
 
 
 def extend_hashes(hashes: np.ndarray, code_points: np.ndarray) -> np.ndarray:
     """32-bit hashes of character sequences after one more character. The high bits are the good ones."""
-    return ((hashes ^ (hashes >> 15)) + code_points) * np.uint32(0x9E3779B1)
+    return finish_hashes(stir_hashes(hashes), code_points)
+
+
+def stir_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The half of `extend_hashes` that all continuations of a sequence share."""
+    return hashes ^ (hashes >> 15)
+
+
+def finish_hashes(stirred: np.ndarray, code_points: np.ndarray) -> np.ndarray:
+    hashes = stirred + code_points
+    hashes *= np.uint32(0x9E3779B1)
+    return hashes

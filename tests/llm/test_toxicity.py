@@ -97,6 +97,20 @@ def test_windows_score_like_their_words_written_together(monkeypatch, kernel):
     assert windows.margins == pytest.approx(expected, abs=1e-4)
 
 
+def test_only_subsequences_that_fit_in_a_word_are_looked_up():
+    class Counting(np.ndarray):
+        def take(self, indices, **options):
+            n_lookups.append(len(indices))
+            return np.asarray(self).take(indices, **options)
+
+    kernel, words, n_lookups = SubsequenceKernel(), pa.array(["a", *prose(1, 50).split()]), []
+    direction = np.random.default_rng(0).random(1 << string_kernel.HASH_BITS, np.float32)
+    owners, hashes, weights = kernel.features(words)
+    expected = np.bincount(owners, direction[hashes] * weights)
+    assert kernel.project(words, direction.view(Counting)) == pytest.approx(expected, rel=1e-5)
+    assert sum(n_lookups) == len(hashes)
+
+
 def test_odd_rows(spark, model):
     long_text = prose(0, 400_000)
     rows = [(1, None), (2, ""), (3, "12 ?!"), (4, long_text), (5, f"{long_text} {INSULTS[0]}"), (None, "a b")]
