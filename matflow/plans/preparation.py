@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matflow.functions.aggregates import as_doubles
 from matflow.operators import cleaning, overview, quality, sketches, versions
+from matflow.session import n_tasks
 from matflow.sources.plant import CLEAN_MOVEMENTS
 from matflow.sources.table_folder import TableFolder
 from matflow.spec import DEFAULT_FAMILY, FamilySpec
@@ -29,10 +30,12 @@ _PIVOT_BLOCK = re.compile(rf"{MONTHLY_PIVOT}_\d+")
 def store_clean_movements(raw: DataFrame, target: TableFolder) -> DataFrame:
     """Publish the typed movements. Analyses that start from them skip the parsing and filter in the scan.
 
-    Each file is sorted by year and order, so that a search for either skips most pages. Since the source is
-    roughly in the order of time, most files are skipped whole, and that takes no shuffle.
+    Each file holds a stretch of days and is sorted by year and order, so that a search for either skips most
+    files and pages. The stretches have a bounded number of rows, which bounds the memory of their sorts.
     """
-    return target.publish(CLEAN_MOVEMENTS, cleaning.clean_movements(raw).sortWithinPartitions("year", "order_id"))
+    # The raw dates already sort in the order of time, so sampling for the ranges parses nothing.
+    stretches = raw.repartitionByRange(n_tasks(raw.sparkSession, raw.count()), "registrado_el", "id")
+    return target.publish(CLEAN_MOVEMENTS, cleaning.clean_movements(stretches).sortWithinPartitions("year", "order_id"))
 
 
 def store_document_lines(raw: DataFrame, target: TableFolder) -> DataFrame:

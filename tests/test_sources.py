@@ -1,10 +1,11 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from matflow import PlantTables, schemas
+from matflow import PlantTables, schemas, session
 from matflow.errors import MissingTableError, SchemaError, SettingsError
 from matflow.plans import extract, preparation, reports
 from matflow.sources import plant, readers
@@ -151,3 +152,13 @@ def test_stored_clean_movements_keep_the_source_columns_and_can_feed_the_analyse
     stored = PlantTables(spark, None, {plant.CLEAN_MOVEMENTS: StoredSource(folder.path, plant.CLEAN_MOVEMENTS)})
     assert values(stored.movements) == values(example.movements)
     assert values(stored.movements, "orden", "cantidad") == values(example.raw_movements, "orden", "cantidad")
+
+
+def test_one_large_file_is_cleaned_and_sorted_in_bounded_parts(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    rows = [movement(id=n, orden=str(n % 7), registrado_el="20240101" if n % 5 else None) for n in range(3_000)]
+    source = spark.read.parquet(write_file(tmp_path / "movements.parquet", rows))
+    assert values(preparation.store_clean_movements(source, folder), "movement_id") == list(range(3_000))
+    for file in Path(folder.locations(plant.CLEAN_MOVEMENTS)[0]).glob("*.parquet"):
+        keys = [(row["year"] or 0, row["order_id"]) for row in pq.read_table(file).to_pylist()]
+        assert len(keys) <= 200 and keys == sorted(keys)
